@@ -28,7 +28,7 @@ def hub_scores(
 
     venue = node("Venue", "venue_id").alias("venue")
     poi_label = look_up(F.col("kind"), {near.poi_kind: near.to_label for near in PROXIMITY_EDGES})
-    programmes = shows_per_venue(tables["shows"]).join(
+    programmes = shows_per_venue(tables["shows"].where(F.col("venue_id") != "")).join(
         tables["venues"].select(F.col("id").alias("venue_id")), "venue_id", "left_semi"
     )
     ties = programmes.select(

@@ -156,6 +156,38 @@ def rejects(raw: DataFrame, dataset: str, towns: DataFrame | None = None) -> Dat
     return union_all([checked.where(F.col("reason").isNotNull()), duplicates])
 
 
+def repairs_made(raw: DataFrame, dataset: str, towns: DataFrame | None = None) -> DataFrame:
+    """Per field, how many values of the valid records cleaning does not pass on as delivered.
+
+    `unreadable` values could not be converted, `filled` ones were null after converting and got
+    a default or derived value, and `trimmed` ones lost their padding.
+    """
+
+    def tally(name: str) -> Column:
+        typed, cleaned = typed_value(dataset, name), clean_value(dataset, name)
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count("*").alias("records"),
+            F.count_if(raw_value(name).isNotNull() & typed.isNull()).alias("unreadable"),
+            F.count_if(typed.isNull() & cleaned.isNotNull()).alias("filled"),
+            F.count_if(typed != cleaned).alias("trimmed"),
+        )
+
+    repairs = REPAIRS[dataset]
+    repaired = {*repairs.trimmed, *repairs.town_defaults}
+    tallies = [
+        tally(name)
+        for name, data_type in schemas.SILVER[dataset].items()
+        if name in repaired or data_type != schemas.BRONZE[dataset][name]
+    ]
+    return (
+        with_reason(raw, dataset, towns)
+        .where(F.col("reason").isNull())
+        .agg(F.array(*tallies).alias("tallies"))
+        .select(F.lit(dataset).alias("dataset"), F.inline("tallies"))
+    )
+
+
 def account(raw: DataFrame, silver: DataFrame, dataset: str, towns: DataFrame | None) -> DataFrame:
     """Per town, how the rows read divide into invalid, duplicate and written ones."""
     read = (

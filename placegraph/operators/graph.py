@@ -59,6 +59,7 @@ def all_edges(shows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges whose two ends are nodes. An id shared by several labels multiplies nothing."""
+    linked = edges
     for end in ("from_id", "to_id"):
-        edges = lookup_join(edges, nodes.select(F.col("id").alias(end)), [end], "left_semi")
-    return edges
+        linked = lookup_join(linked, nodes.select(F.col("id").alias(end)), [end], "left_semi")
+    return linked.select(*edges.columns)

@@ -4,6 +4,7 @@ They run until they are done, with no cap on steps, and never gather a neighbour
 component in one place. State is staged as it goes, so a lost executor costs a few steps at most.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -19,6 +20,14 @@ BASE_SCORE = 0.15
 _STEPS_PER_STAGE = 4
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse, in a single pass over the edges."""
+    forward = F.struct("source", "target")
+    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    others = edges.drop("source", "target").columns
+    return edges.select(F.inline(F.array(forward, backward)), *others)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with a `component` label common to its component.
 
@@ -28,14 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component analysis", 2020).
     """
     source, target = F.col("source"), F.col("target")
-    both_ways = F.array(
-        F.struct(source, target), F.struct(target.alias("source"), source.alias("target"))
-    )
     merges = []
     for step in count():
-        edges, left = stage_counting(
-            edges.where(source != target).select(F.inline(both_ways)).distinct()
-        )
+        edges, left = stage_counting(both_ways(edges.where(source != target)).distinct())
         if merges and not left:
             break
         source_rank, target_rank = (
@@ -61,7 +65,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def shortest_paths(
-    starts: DataFrame, edges: DataFrame, by: Sequence[str] = (), max_cost: float | None = None
+    starts: DataFrame,
+    edges: DataFrame,
+    by: Sequence[str] = (),
+    max_cost: float = math.inf,
+    whole_path: bool = False,
 ) -> DataFrame:
     """The least `cost` of every reachable `node`, and the `previous` node on such a path.
 
@@ -69,7 +77,8 @@ def shortest_paths(
         starts: the `node`s at which paths begin, at no cost.
         edges: directed edges with a `cost` that is not negative.
         by: columns of `starts` that mark separate searches.
-        max_cost: if given, paths that cost more are not followed.
+        max_cost: paths that cost more are not followed.
+        whole_path: make `previous` the list of all nodes before this one.
 
     A node passes on only a cost that has just improved. It changes its predecessor only for a
     strictly lower cost, so edges that cost nothing cannot make predecessors go in circles.
@@ -78,21 +87,22 @@ def shortest_paths(
     nodes = union_all([starts.select("node"), edges.select(F.col("target").alias("node"))])
     # A move without a target keeps a node's state, so that a step reads the state only once.
     moves = stage(union_all([edges, nodes.distinct()]))
-    if max_cost is None:
-        max_cost = float("inf")
+    previous, via = F.lit(None).cast(starts.schema["node"].dataType), F.col("node")
+    if whole_path:
+        previous, via = F.array_repeat(previous, 0), F.array_append("previous", via)
 
     stays, cost = F.col("target").isNull(), F.col("cost") + F.zeroifnull("step")
     offer = F.struct(
         cost.alias("cost"),
         (~stays).alias("improved"),
-        F.when(stays, F.col("previous")).otherwise(F.col("node")).alias("previous"),
+        F.when(stays, F.col("previous")).otherwise(via).alias("previous"),
     )
     reached = starts.select(
         *by,
         "node",
         F.lit(0.0).alias("cost"),
         F.lit(True).alias("improved"),
-        F.lit(None).cast(starts.schema["node"].dataType).alias("previous"),
+        previous.alias("previous"),
     )
     improving = 1
     while improving:

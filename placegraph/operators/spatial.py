@@ -61,11 +61,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     looks into one cell of each grid that is in use.
     """
     bounds = ("lat_min", "lat_max", "lon_min", "lon_max")
-    extent = F.greatest(
-        F.col("lat_max") - F.col("lat_min"),
-        F.col("lon_max") - F.col("lon_min"),
-        F.lit(_SMALLEST_BOX_DEGREES),
-    )
+    sides = (F.abs(F.col(f"{axis}_max") - F.col(f"{axis}_min")) for axis in ("lat", "lon"))
+    extent = F.greatest(*sides, F.lit(_SMALLEST_BOX_DEGREES))
     sized = boxes.withColumn("_size", F.pow(2, F.ceil(F.log2(extent))))
     sizes_in_use = sized.agg(F.collect_set("_size")).scalar()  # at most 30 powers of two
 

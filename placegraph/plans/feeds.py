@@ -9,7 +9,7 @@ from placegraph.operators import batches, bus_lines, discovery, feeds, profiles
 from placegraph.operators.relational import spread
 from placegraph.operators.snapshots import SNAPSHOT_KEY
 from placegraph.plans.festival import scratch_lake
-from placegraph.sources import frames
+from placegraph.sources import frames, gtfs
 from placegraph.sources.inputs import InputTables
 from placegraph.workspace import stage
 
@@ -52,6 +52,18 @@ def _ingested(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return frames.conform(lake.bronze(feed).read(), schemas.NORMALISED[feed])
 
 
+def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a full ingest: whether each batch went in live, fell back or was rejected."""
+    return ingest(InputTables(spark, data_dir), scratch_lake(spark))
+
+
+def gtfs_zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops of every readable GTFS archive as delivered, before any check or conversion."""
+    payloads = InputTables(spark, data_dir).read("feed_payloads")
+    archives = payloads.where(F.col("feed") == batches.ARCHIVE_FEED).select("payload_id", "content")
+    return gtfs.read_member(spread(archives), "stops.txt", feeds.STOP_FIELDS)
+
+
 def gtfs_stop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and number of trips of each ingested bus stop, from its archive's timetable."""
     inputs = InputTables(spark, data_dir)

@@ -31,6 +31,7 @@ class Festival:
         data_dir: str,
         choose: Callable[[DataFrame], DataFrame] = snapshots.newest,
     ) -> None:
+        self.spark = spark
         self.inputs = InputTables(spark, data_dir)
         self._choose = choose
         self._places: dict[str, DataFrame] = {}
@@ -53,7 +54,7 @@ class Festival:
     def places(self, datasets: Sequence[str] = PLACE_DATASETS) -> dict[str, DataFrame]:
         raw = self.raw([dataset for dataset in datasets if dataset not in self._places])
         self._places |= for_each(
-            self.inputs.spark, raw, lambda name: stage(cleaning.clean(raw[name], name, self.towns))
+            self.spark, raw, lambda name: stage(cleaning.clean(raw[name], name, self.towns))
         )
         return {dataset: self._places[dataset] for dataset in datasets}
 

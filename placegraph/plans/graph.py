@@ -19,6 +19,18 @@ def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.all_edges(festival.shows(), festival.near_pairs())
 
 
+def node_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node with its non-null properties as one JSON object, ready for a graph database."""
+    return graph.node_documents(graph_nodes(spark, data_dir))
+
+
+def edge_endpoint_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that a load into an empty store keeps, because both their ends are nodes."""
+    festival = Festival(spark, data_dir)
+    edges = graph.all_edges(festival.shows(), festival.near_pairs())
+    return graph.with_both_ends(edges, graph.all_nodes(festival.tables()))
+
+
 def hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degree and PageRank of every node."""
     festival = Festival(spark, data_dir)

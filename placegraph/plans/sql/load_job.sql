@@ -33,7 +33,7 @@ WITH model (dataset, label, edge_type, properties) AS (
         FROM first_and_last_records node
         WHERE node.id = (s.doc ->> 'venue_id') AND node.side IN ('old', s.side)
     )
-    FROM first_and_last_records s WHERE dataset = 'shows'
+    FROM first_and_last_records s WHERE dataset = 'shows' AND (doc ->> 'venue_id') <> ''
 ), outcomes (store, dataset, submitted, was_stored, is_stored, changed) AS (
     SELECT 'documents', dataset, after IS NOT NULL, before IS NOT NULL, true, before <> after
     FROM documents

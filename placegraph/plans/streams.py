@@ -1,56 +1,65 @@
 """The streaming jobs, each started afresh and run until it has caught up with its table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placegraph.plans.festival import Festival
-from placegraph.sources.inputs import InputTables
 from placegraph.streaming.feeds import CurrentStations, EnrichedShows
 from placegraph.streaming.graph import GraphLoader
 from placegraph.streaming.requests import RequestMetrics
+from placegraph.streaming.runner import StreamingJob
 from placegraph.streaming.stations import HourlyAvailability, StationSilences, VenueBikeBoard
 from placegraph.workspace import scratch_path
 
+# How to set up each job under a root folder, with the static tables it needs.
+STREAMS: dict[str, Callable[[Festival, str], StreamingJob]] = {
+    "stations": lambda data, root: CurrentStations(data.spark, root, data.towns),
+    "shows": lambda data, root: EnrichedShows(data.spark, root, data.venues()),
+    "graph": lambda data, root: GraphLoader(data.spark, root),
+    "station_hours": lambda data, root: HourlyAvailability(data.spark, root),
+    "venue_bikes": lambda data, root: VenueBikeBoard(data.spark, root, data.station_pairs()),
+    "silences": lambda data, root: StationSilences(data.spark, root),
+    "requests": lambda data, root: RequestMetrics(data.spark, root),
+}
+
 
 def stream_ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bike station table, kept up to date from landing payloads."""
-    inputs = InputTables(spark, data_dir)
-    job = CurrentStations(spark, scratch_path(spark, "stream"), inputs.read("towns"))
-    return job.catch_up(inputs.stream("feed_payloads"))
+    return _caught_up(spark, data_dir, "stations")
 
 
 def stream_shows_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows cleaned, enriched and upserted as their Bronze records arrive."""
-    festival = Festival(spark, data_dir)
-    job = EnrichedShows(spark, scratch_path(spark, "stream"), festival.venues())
-    return job.catch_up(festival.inputs.stream("bronze_shows"))
+    return _caught_up(spark, data_dir, "shows")
 
 
 def stream_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of landing graph files, linked or still waiting for their nodes."""
-    job = GraphLoader(spark, scratch_path(spark, "stream"))
-    return job.catch_up(InputTables(spark, data_dir).stream("graph_files"))
+    return _caught_up(spark, data_dir, "graph")
 
 
 def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each town's bike availability per hour, with late polls set aside."""
-    job = HourlyAvailability(spark, scratch_path(spark, "stream"))
-    return job.catch_up(InputTables(spark, data_dir).stream("station_polls"))
+    return _caught_up(spark, data_dir, "station_hours")
 
 
 def stream_venue_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of the bikes and free stands within walking range of each venue."""
-    festival = Festival(spark, data_dir)
-    job = VenueBikeBoard(spark, scratch_path(spark, "stream"), festival.station_pairs())
-    return job.catch_up(festival.inputs.stream("station_polls"))
+    return _caught_up(spark, data_dir, "venue_bikes")
 
 
 def stream_station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a bike station stopped reporting for more than three hours."""
-    job = StationSilences(spark, scratch_path(spark, "stream"))
-    return job.catch_up(InputTables(spark, data_dir).stream("station_polls"))
+    return _caught_up(spark, data_dir, "silences")
 
 
 def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request volume, server errors and latency over sliding 15-minute windows."""
-    job = RequestMetrics(spark, scratch_path(spark, "stream"))
-    return job.catch_up(InputTables(spark, data_dir).stream("api_requests"))
+    return _caught_up(spark, data_dir, "requests")
+
+
+def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    festival = Festival(spark, data_dir)
+    job = STREAMS[name](festival, scratch_path(spark, name))
+    return job.catch_up(festival.inputs.stream(job.source))

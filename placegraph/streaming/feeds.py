@@ -30,6 +30,8 @@ class CurrentStations(StreamingJob):
     Payloads that are failed, empty or not all objects are listed in `refused`.
     """
 
+    source = "feed_payloads"
+
     def __init__(self, spark: SparkSession, root: str, towns: DataFrame) -> None:
         super().__init__(spark, root)
         self.towns = towns
@@ -59,6 +61,8 @@ class CurrentStations(StreamingJob):
 class EnrichedShows(StreamingJob):
     """Each show's newest valid record with its venue, from a stream of Bronze shows."""
 
+    source = "bronze_shows"
+
     def __init__(self, spark: SparkSession, root: str, venues: DataFrame) -> None:
         super().__init__(spark, root)
         self.venues = stage(venues.select("id", *schemas.VENUE_DETAILS))

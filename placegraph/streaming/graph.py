@@ -17,6 +17,8 @@ class GraphLoader(StreamingJob):
     Nodes are patched in order of arrival. Unusable files and records are listed in `skipped`.
     """
 
+    source = "graph_files"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         edge_schema = {**schemas.EDGES, "status": "string", "times_given": "bigint"}

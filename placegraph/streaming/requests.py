@@ -24,6 +24,8 @@ _WINDOWS = {
 class RequestMetrics(StreamingJob):
     """Volume, server errors and latency over sliding windows. Late requests still count."""
 
+    source = "api_requests"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.windows = self._table("windows", _WINDOWS, ["window_start"])

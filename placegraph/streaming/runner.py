@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from placegraph.sources.keyed_table import KeyedTable
 class StreamingJob(ABC):
     """A job whose checkpoint and tables all lie under one `root` folder."""
 
+    source: ClassVar[str]  # the input table whose rows it takes
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root

@@ -19,6 +19,8 @@ _POLLS = schemas.INPUTS["station_polls"]
 class HourlyAvailability(StreamingJob):
     """Poll counts and mean fill per town and hour. Late polls are set aside in `late_polls`."""
 
+    source = "station_polls"
+
     _KEY = {"town_id": "bigint", "hour_start": "timestamp"}
     _COUNTS = ("valid_polls", "invalid_polls", "late_polls", "empty_polls")
 
@@ -58,6 +60,8 @@ class VenueBikeBoard(StreamingJob):
     `pairs` links each `venue_id` to the `station_id`s within walking range.
     """
 
+    source = "station_polls"
+
     _BOARD = {
         "venue_id": "string",
         "stations": "bigint",
@@ -109,6 +113,8 @@ class StationSilences(StreamingJob):
     that has not ended has no `resumed_at`, and is measured against the stream's latest poll.
     """
 
+    source = "station_polls"
+
     _SILENCES = {"station_id": "string", "silent_from": "timestamp", "resumed_at": "timestamp"}
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -85,7 +85,8 @@ def _read_pages(pages: list[dict]) -> list | None:
             return None
         records += found
         page = _object(answer(payload))
-        if page.get("after") in (None, "", [], {}) or len(records) >= (_json_number(page.get("total")) or 0):
+        total = _json_number(page.get("total")) or 0
+        if page.get("after") in (None, "", [], {}) or len(records) >= total:
             break
     return records
 

@@ -32,8 +32,8 @@ _ODD_NUMBERS = (
     *("-2147483648", "2147483647.9", "3000000000"),
 )
 _ODD_TEXTS = (
-    *(None, "", "  ", "\t", " ", " padded ", " wide ", 'a,"b"\\', "x\r\ny\rz\n"),
-    *("Théâtre Lune", "THEATRE-LUNE!", "Théâtre Dune", "🎭", "null"),
+    *(None, "", "  ", "\t", "\u00a0", " padded ", "\u2003wide\u00a0", 'a,"b"\\', "x\r\ny\rz\n"),
+    *("Théâtre Lune", "THEATRE-LUNE!", "The\u0301a\u0302tre Dune", "🎭", "null"),
 )
 _ODD_DATES = (None, "", "2026-7-5", "2026-02-30", "2026-07-06\n", "2026-07-06T10:00", "2026-06-01")
 _ODD_TIMES = (None, "", "9:30", "24:00", "20:60", "20:00:00", "23:59", "00:00")
@@ -119,17 +119,18 @@ def _identifier(dice, prefix, n):
 
 
 def _show(dice, town, n):
-    first = dice.randint(4, 8)
+    first, venue = dice.randint(4, 8), _identifier(dice, "venue", dice.randrange(90))
+    start = f"{dice.randint(10, 23)}:{dice.choice((10, 14, 40))}"
     return {
         "id": _identifier(dice, "show", n),
         "external_id": dice.mostly(f"X{n}", (None, "", "X1")),
         "title": dice.mostly(" ".join(dice.choices(_WORDS, k=2)), _ODD_TEXTS),
         "description": dice.mostly(", ".join(dice.choices(_WORDS, k=3)), (None, "", "vent"), 0.5),
         "category": dice.mostly(dice.choice([*CATEGORY_WEIGHTS]), (" Danse ", "other", None, "")),
-        "venue_id": dice.mostly(_identifier(dice, "venue", dice.randrange(90)), ["venue1"], 0.3),
+        "venue_id": dice.mostly(venue, ("venue1",) * 5 + ("",), 0.35),
         "date_start": dice.mostly(f"2026-07-0{first}", _ODD_DATES, 0.1),
         "date_end": dice.mostly(f"2026-07-0{dice.randint(5, 9)}", (*_ODD_DATES, "9999-12-31")),
-        "time_start": dice.mostly(f"{dice.randint(10, 23)}:{dice.choice((10, 14, 40))}", _ODD_TIMES),
+        "time_start": dice.mostly(start, _ODD_TIMES),
         "duration_minutes": dice.mostly(dice.choice(("30", "60", "110")), (*_ODD_NUMBERS, "1500")),
         "price_min": dice.number(0, 3),
         "price_max": dice.number(0, 5),
@@ -377,13 +378,13 @@ def _poll(dice, n):
 
 def _request(dice):
     paths = ("/metrics", "/metrics/", "/Metrics", "/", "/events", "/events/", "/venues/1", "/docs/")
+    since_start = timedelta(minutes=5 * dice.randint(-9, 9), seconds=dice.choice((0, 9)))
+    duration = dice.choice((5.0, 25.0, 5000.0, dice.uniform(0, 6000)))
     return {
         "request_id": dice.choice(("0000000a", "0000000b")),
-        "logged_at": _START + timedelta(minutes=5 * dice.randint(-9, 9), seconds=dice.choice((0, 9))),
+        "logged_at": _START + since_start,
         "method": dice.choice(("GET", "POST")),
         "path": dice.mostly(dice.choice(paths), [f"/probe/{dice.random()}"], 0.05),
         "status_code": dice.choice((200, 499, 500, 599, 600, None)),
-        "duration_ms": dice.mostly(
-            dice.choice((5.0, 25.0, 5000.0, dice.uniform(0, 6000))), (None, math.nan, math.inf, -1.0)
-        ),
+        "duration_ms": dice.mostly(duration, (None, math.nan, math.inf, -1.0)),
     }

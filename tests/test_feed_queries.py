@@ -114,9 +114,10 @@ def test_stop_lines(spark, data_dir, payloads, towns):
             stop_id = stop["id"].split("_", 2)[2]
             calling = {time["trip_id"] for time in times if time["stop_id"] == stop_id}
             reached = {trip["route_id"] for trip in trips if trip["trip_id"] in calling}
-            names = {r["route_short_name"] or r["route_id"] for r in routes if r["route_id"] in reached}
+            used = (route for route in routes if route["route_id"] in reached)
+            names = {route["route_short_name"] or route["route_id"] for route in used}
             key = {name: stop[name] for name in ("town_id", "snapshot_date", "id")}
-            expected[*key.values(),] = key | {"lines": sorted(names), "trips": len(calling)}
+            expected[tuple(key.values())] = key | {"lines": sorted(names), "trips": len(calling)}
     assert_same_rows(feeds.gtfs_stop_lines(spark, data_dir), list(expected.values()))
 
 
@@ -188,7 +189,9 @@ def test_streamed_station_table(spark, data_dir, payloads, towns):
     for payload in sorted(payloads, key=lambda row: (row["run_at"], row["payload_id"])):
         if payload["feed"] == "bike_stations":
             key = payload["town_id"], payload["feed"], payload["run_at"]
-            for row in reversed(model.normalised(model.Batch(*key, model.records_of(payload)), towns)):
+            batch = model.Batch(*key, model.records_of(payload))
+            for row in reversed(model.normalised(batch, towns)):
                 current[row["id"]] = row | {"run_at": payload["run_at"]}
     result = streams.stream_ingest_stations(spark, data_dir)
-    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in current.values()])
+    expected = [{name: row[name] for name in result.columns} for row in current.values()]
+    assert_same_rows(result, expected)

@@ -1,28 +1,15 @@
 """Every query that has a SQL statement must return the same columns, types and rows."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from placegraph import plans
 from placegraph.plans import sql
+from placegraph.plans.catalog import QUERIES
 from tests.support.tables import assert_same_rows
 
 
-def _queries_with_sql() -> dict:
-    modules = (
-        importlib.import_module(f"{plans.__name__}.{module.name}")
-        for module in pkgutil.iter_modules(plans.__path__)
-    )
-    return {name: vars(m)[name] for m in modules for name in sql.names() if name in vars(m)}
-
-
-QUERIES = _queries_with_sql()
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
 def test_query_matches_its_sql(spark, data_dir, database, name):
     result, expected = QUERIES[name](spark, data_dir), database.table(name)
+    assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)

@@ -16,6 +16,7 @@ from placegraph.jobs.run import PHASES, run_phases
 from placegraph.plans.catalog import QUERIES
 from placegraph.plans.festival import Festival
 from placegraph.plans.streams import STREAMS
+from placegraph.session import get_session
 from placegraph.sources.inputs import InputTables
 from placegraph.sources.lake import Lake, Stores
 
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.handler(SparkSession.builder.appName("placegraph").getOrCreate(), args)
+        args.handler(get_session(), args)
     except Exception as error:
         expected = isinstance(error, PlacegraphError)
         log.error("%s failed: %s", args.command, error, exc_info=not expected)

@@ -4,6 +4,8 @@ Feeds mix types freely, and `0`, `"0"` and `false` mean different things in them
 that difference, which reading every value as text would lose.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,84 +25,89 @@ _TYPE_PREFIXES = {
 
 
 def parse(text: Column) -> Column:
-    """Exactly one JSON value, or null.
+    """Parse text that is exactly one JSON value, to be read through `Json.parsed`; else null.
 
     Spark's parser ignores whatever follows the first value, such as an appended error page.
     Parsing the text nested inside another value makes it reject those leftovers too.
     """
-    nested = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(nested), "$[0].value", "variant")
-
-
-def field(value: Column, path: str, data_type: str = "variant") -> Column:
-    """The value at a path such as `position.lat`; null if absent. Keys match exactly."""
-    return F.try_variant_get(value, f"$.{path}", data_type)
-
+    return F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
 
-def type_name(value: Column) -> Column:
-    """One of string, number, boolean, null, array and object; null for an absent value."""
-    known = look_up(F.schema_of_variant(value).substr(1, 3), _TYPE_PREFIXES)
-    return F.when(value.isNotNull(), F.coalesce(known, F.lit("number")))
 
+@dataclass(frozen=True)
+class Json:
+    """The value at a path in a variant. Only what is finally asked for gets copied out of it.
 
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
-
-
-def is_missing(value: Column) -> Column:
-    """Whether a value is absent or an explicit null."""
-    return value.isNull() | F.is_variant_null(value)
+    Keys match exactly. Every accessor gives null if the value is absent or of another type.
+    """
 
+    root: Column
+    path: str = "$"
 
-def is_empty(value: Column) -> Column:
-    """Whether a value is absent, null, or an empty text, list or object."""
-    return value.isNull() | F.to_json(value).isin(*_EMPTY_JSON)
+    @classmethod
+    def parsed(cls, column: Column) -> "Json":
+        """The value in a result of `parse`."""
+        return cls(column)[0]["value"]
 
+    def __getitem__(self, step: str | int) -> "Json":
+        suffix = f"[{step}]" if isinstance(step, int) else f'["{step}"]'
+        return Json(self.root, self.path + suffix)
 
-def as_text(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    def cast(self, data_type: str) -> Column:
+        """The value under a declared type, with Spark's usual leniency between scalar types."""
+        return F.try_variant_get(self.root, self.path, data_type)
 
+    def text(self) -> Column:
+        return F.when(self._sql_type() == "STRING", self.cast("string"))
 
-def as_boolean(value: Column) -> Column:
-    """The value if it is a JSON boolean, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    def boolean(self) -> Column:
+        return F.when(self._sql_type() == "BOOLEAN", self.cast("boolean"))
 
+    def number(self) -> Column:
+        return F.when(~self._sql_type().isin("STRING", "BOOLEAN"), self.cast("double"))
 
-def as_number(value: Column) -> Column:
-    """The value if it is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    def integer(self) -> Column:
+        """A whole number of at most 32 bits."""
+        number = self.number()
+        return F.when(number % 1 == 0, number.try_cast("int"))
 
+    def text_list(self) -> Column:
+        """A list of nothing but strings and nulls."""
+        fits = self._sql_type().isin("ARRAY<STRING>", "ARRAY<VOID>")
+        return F.when(fits, self.cast("array<string>"))
 
-def as_integer(value: Column) -> Column:
-    """The value if it is a whole JSON number of at most 32 bits, else null."""
-    number = as_number(value)
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    def entries(self, entry_type: str = "variant") -> Column:
+        """A list's entries. With a struct as their type, those that are no objects are null."""
+        return self.cast(f"array<{entry_type}>")
 
+    def entries_under(self, key: str, entry_type: str = "variant") -> Column:
+        """The list that an object holds under `key`, taken as empty if absent or null."""
+        unlisted = self.is_object() & self[key].cast("string").isNull()
+        return F.coalesce(self[key].entries(entry_type), F.when(unlisted, F.array()))
 
-def as_list(value: Column) -> Column:
-    """The entries of a JSON list, else null."""
-    return value.try_cast("array<variant>")
+    def first_truthy(self, *keys: str) -> Column:
+        """The first of an object's `keys` that is not missing, false, zero or empty, as text."""
+        values = [self[key] for key in keys]
+        return F.coalesce(
+            *(F.when(~v._json_text().isin(*_FALSY_JSON), v.cast("string")) for v in values)
+        )
 
+    def is_object(self) -> Column:
+        return self.cast("struct<>").isNotNull()
 
-def as_text_list(value: Column) -> Column:
-    """The value if it is a JSON list of strings and nulls, else null."""
-    fits = F.forall(as_list(value), lambda entry: F.schema_of_variant(entry).isin("STRING", "VOID"))
-    return F.when(fits, value.try_cast("array<string>"))
+    def is_filled(self) -> Column:
+        """Whether there is a value other than null or an empty text, list or object."""
+        return ~F.coalesce(self._json_text(), F.lit("null")).isin(*_EMPTY_JSON)
 
+    def type_name(self) -> Column:
+        """One of string, number, boolean, null, array and object."""
+        known = look_up(self._sql_type().substr(1, 3), _TYPE_PREFIXES)
+        return F.when(self._variant().isNotNull(), F.coalesce(known, F.lit("number")))
 
-def list_field(value: Column, key: str) -> Column:
-    """The list that an object holds under `key`: empty if missing, null for any other shape."""
-    entries = field(value, key)
-    no_entries = F.array().cast("array<variant>")
-    return F.when(
-        is_object(value), F.when(is_missing(entries), no_entries).otherwise(as_list(entries))
-    )
+    def _variant(self) -> Column:
+        return self.root if self.path == "$" else self.cast("variant")
 
+    def _sql_type(self) -> Column:
+        return F.schema_of_variant(self._variant())
 
-def first_truthy(value: Column, *keys: str) -> Column:
-    """The first of an object's `keys` that is not missing, false, zero or empty, as text."""
-    candidates = [field(value, key) for key in keys]
-    return F.coalesce(
-        *(F.when(~F.to_json(c).isin(*_FALSY_JSON), c.try_cast("string")) for c in candidates)
-    )
+    def _json_text(self) -> Column:
+        return F.to_json(self._variant())

@@ -13,7 +13,7 @@ from placegraph.functions.clock import utc_day
 from placegraph.operators import batches, snapshots
 from placegraph.operators.batches import BATCH_KEY
 from placegraph.operators.feeds import NORMALISERS, normalise_batches
-from placegraph.operators.relational import union_all
+from placegraph.operators.relational import lookup_join, union_all
 from placegraph.sources.frames import conform
 from placegraph.sources.inputs import InputTables
 from placegraph.sources.lake import Lake
@@ -61,10 +61,11 @@ def ingest(
         [feed for feed in feeds if NORMALISERS[feed].drops_records],
         lambda feed: stage(normalise_batches(feed, payloads, pages, sound, towns)),
     )
-    fallbacks = {
-        feed: snapshots.newest(inputs.bronze_if_any(feed))
-        for feed in (feeds if on_failure is OnFailure.FALL_BACK else ())
-    }
+    fallbacks = for_each(
+        spark,
+        feeds if on_failure is OnFailure.FALL_BACK else (),
+        lambda feed: snapshots.newest(inputs.bronze_if_any(feed)),
+    )
     batch_log = lake.write_report("ingest_batches", _decide(verdicts, filtered, fallbacks))
 
     def write(feed: str) -> None:
@@ -72,7 +73,7 @@ def ingest(
         written = batch_log.where((F.col("feed") == feed) & F.col("written"))
         live = written.where(F.col("origin") == "live")
         if feed in filtered:
-            parts = [filtered[feed].join(live, BATCH_KEY, "left_semi")]
+            parts = [lookup_join(filtered[feed], live, BATCH_KEY, "left_semi")]
         else:
             parts = [normalise_batches(feed, payloads, pages, live, towns)]
         if feed in fallbacks:
@@ -139,7 +140,7 @@ def _decide(
 def _redated(stored: DataFrame, days: DataFrame) -> DataFrame:
     """Stored rows, unchanged and in their order, as their town's snapshot on each of `days`."""
     rows = stored.drop("snapshot_date").withColumnRenamed("record_no", "position")
-    return rows.join(days.select(*snapshots.SNAPSHOT_KEY), "town_id")
+    return lookup_join(rows, days.select(*snapshots.SNAPSHOT_KEY), ["town_id"])
 
 
 def _require_no_failure(verdicts: DataFrame) -> None:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from placegraph import schemas
 from placegraph.domain import (
     DATASETS,
+    EDGE_SETS,
     NODE_SETS,
     POI_DATASETS,
-    PROXIMITY_EDGES,
     SHOW_EDGES,
     WALKING_RADIUS_M,
+    EdgeSet,
+    NodeSet,
 )
 from placegraph.operators import enrichment, graph, proximity
 from placegraph.sources import frames
@@ -42,19 +44,22 @@ def enrich_shows(lake: Lake) -> int:
 def build_graph(lake: Lake, radius_m: float = WALKING_RADIUS_M) -> dict[str, int]:
     """Overwrite the five node and four edge datasets, the empty ones too."""
     silver = {dataset: _silver_or_empty(lake, dataset) for dataset in DATASETS}
-    datasets = {nodes.name: graph.node_set(silver[nodes.dataset], nodes) for nodes in NODE_SETS}
-    datasets[SHOW_EDGES.name] = graph.show_edges(silver["shows"])
-    for edges in PROXIMITY_EDGES:
-        dataset = POI_DATASETS[edges.poi_kind]
+
+    def rows_of(part: NodeSet | EdgeSet) -> DataFrame:
+        if isinstance(part, NodeSet):
+            return graph.node_set(silver[part.dataset], part)
+        if part is SHOW_EDGES:
+            return graph.show_edges(silver["shows"])
+        dataset = POI_DATASETS[part.poi_kind]
         pois = proximity.points_of_interest({dataset: silver[dataset]})
-        pairs = proximity.near_pairs(silver["venues"], pois, radius_m)
-        datasets[edges.name] = graph.proximity_edges(pairs)
+        return graph.proximity_edges(proximity.near_pairs(silver["venues"], pois, radius_m))
 
     def write(name: str) -> int:
-        records = datasets[name].withColumnsRenamed({"from_id": "from", "to_id": "to"})
+        records = rows_of(parts[name]).withColumnsRenamed({"from_id": "from", "to_id": "to"})
         return lake.write_graph(name, records)
 
-    return for_each(lake.spark, datasets, write)
+    parts = {part.name: part for part in (*EDGE_SETS, *NODE_SETS)}
+    return for_each(lake.spark, parts, write)
 
 
 def _silver_or_empty(lake: Lake, dataset: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegraph.domain import DATASETS
-from placegraph.functions import json_values
+from placegraph.functions.json_values import Json, parse
 from placegraph.operators.relational import first_per_key, spread, union_all
 from placegraph.sources import gtfs
 
@@ -25,11 +25,11 @@ def answered() -> Column:
     return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
 
 
-def json_records(answer: Column) -> Column:
-    """The records in a parsed answer of the row's `feed`; null if it has another shape."""
-    records = F.when(F.col("feed") == "bike_stations", json_values.as_list(answer))
+def json_records(answer: Json, record_type: str) -> Column:
+    """The records in an answer of the row's `feed`; null if the answer has another shape."""
+    records = F.when(F.col("feed") == "bike_stations", answer.entries(record_type))
     for feed, key in RECORD_LISTS.items():
-        records = records.when(F.col("feed") == feed, json_values.list_field(answer, key))
+        records = records.when(F.col("feed") == feed, answer.entries_under(key, record_type))
     return records
 
 
@@ -94,27 +94,24 @@ def _verdict_columns() -> list[Column]:
 
 
 def _json_summaries(payloads: DataFrame) -> DataFrame:
-    answer, records = F.col("answer"), F.col("entries")
+    answer, records = Json.parsed(F.col("answer")), F.col("entries")
     problem = (
         F.when(~answered(), "http_error")
-        .when(answer.isNull(), "unparsable")
+        .when(F.col("answer").isNull(), "unparsable")
         .when(records.isNull(), "wrong_shape")
     )
     # More records are promised only by a page that has both a cursor and a total.
-    promised = F.when(
-        ~json_values.is_empty(json_values.field(answer, "after")),
-        json_values.as_number(json_values.field(answer, "total")),
-    )
+    promised = F.when(answer["after"].is_filled(), answer["total"].number())
     return (
-        payloads.withColumn("answer", json_values.parse(F.col("body")))
-        .withColumn("entries", json_records(answer))
+        payloads.withColumn("answer", parse(F.col("body")))
+        .withColumn("entries", json_records(answer, "struct<>"))
         .select(
             "payload_id",
             *BATCH_KEY,
             "page_no",
             problem.alias("problem"),
             F.array_size(records).cast("bigint").alias("records"),
-            F.forall(records, json_values.is_object).alias("all_objects"),
+            F.forall(records, F.isnotnull).alias("all_objects"),
             F.zeroifnull(promised).alias("promised"),
         )
     )

@@ -10,6 +10,7 @@ from placegraph.functions import clock, text
 from placegraph.operators.relational import lookup_join
 from placegraph.workspace import stage
 
+SCHEDULE_FIELDS = ("id", "venue_id", "date_start", "date_end", "time_start", "duration_minutes")
 PERFORMANCE = ("show_id", "day", "town_id", "venue_id", "starts_at", "ends_at")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from placegraph import schemas
 from placegraph.domain import PLACE_DATASETS
 from placegraph.functions import geo, text
-from placegraph.operators.relational import first_per_key, lookup_join, union_all
+from placegraph.operators.relational import first_per_key, lookup_join
+from placegraph.workspace import stage_unless_small
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def clean_value(dataset: str, name: str) -> Column:
 def with_town(rows: DataFrame, towns: DataFrame) -> DataFrame:
     """Add a `town` struct with each row's town settings; null for an unknown town."""
     settings = towns.select("town_id", F.struct(*towns.columns).alias("town"))
-    return rows.join(settings, "town_id", "left")
+    return lookup_join(rows, settings, ["town_id"], "left")
 
 
 def in_own_town() -> Column:
@@ -141,19 +142,22 @@ def clean(
 def rejects(raw: DataFrame, dataset: str, towns: DataFrame | None = None) -> DataFrame:
     """The raw records that `clean` drops, with the `reason` and a duplicate's `kept_record_no`."""
     checked = with_reason(raw, dataset, towns).select(*raw.columns, "reason")
-    valid = checked.where(F.col("reason").isNull())
+    is_valid = F.col("reason").isNull()
     contested = (
-        valid.groupBy("id")
-        .agg(F.min("record_no").alias("kept_record_no"), F.count("*").alias("copies"))
+        checked.where(is_valid)
+        .groupBy("id")
+        .agg(F.min("record_no").alias("winner"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
     )
-    duplicates = (
-        lookup_join(valid, contested, ["id"])
-        .where(F.col("record_no") != F.col("kept_record_no"))
-        .withColumn("reason", F.lit("duplicate"))
+    return (
+        lookup_join(checked, stage_unless_small(contested), ["id"], "left")
+        .where(~is_valid | (F.col("record_no") != F.col("winner")))
+        .select(
+            *raw.columns,
+            F.coalesce("reason", F.lit("duplicate")).alias("reason"),
+            F.when(is_valid, F.col("winner")).alias("kept_record_no"),
+        )
     )
-    return union_all([checked.where(F.col("reason").isNotNull()), duplicates])
 
 
 def repairs_made(raw: DataFrame, dataset: str, towns: DataFrame | None = None) -> DataFrame:

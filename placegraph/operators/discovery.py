@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegraph.functions import json_values, text
+from placegraph.functions import text
+from placegraph.functions.json_values import Json, parse
 from placegraph.operators.batches import answered
 from placegraph.operators.spatial import points_in_boxes
 
@@ -20,29 +21,30 @@ VENUE_TAGS = (
 def parking_downloads(payloads: DataFrame) -> DataFrame:
     """For each open-data catalog answer, the address of its first GeoJSON or JSON resource."""
     answers = _answers(payloads, "parking_catalog")
-    return _pick(answers, F.col("answer"), F.lit(False), ("geojson", "json"), ("url", "latest"))
+    dataset = Json.parsed(F.col("answer"))
+    return _pick(answers, dataset, F.lit(False), ("geojson", "json"), ("url", "latest"))
 
 
 def transit_downloads(payloads: DataFrame) -> DataFrame:
     """For each transit catalog search, the address of its first dataset's first GTFS resource."""
-    datasets = json_values.as_list(F.col("answer"))
+    datasets = Json.parsed(F.col("answer"))
     return _pick(
         _answers(payloads, "transit_catalog"),
-        F.get(datasets, 0),
-        F.array_size(datasets) == 0,
+        datasets[0],
+        F.array_size(datasets.entries("struct<>")) == 0,
         ("gtfs",),
         ("original_url", "url"),
     )
 
 
 def _answers(payloads: DataFrame, feed: str) -> DataFrame:
-    answer = F.when(answered(), json_values.parse(F.col("body")))
+    answer = F.when(answered(), parse(F.col("body")))
     return payloads.where(F.col("feed") == feed).withColumn("answer", answer)
 
 
 def _pick(
     answers: DataFrame,
-    dataset: Column,
+    dataset: Json,
     nothing_found: Column,
     formats: Sequence[str],
     url_keys: Sequence[str],
@@ -50,9 +52,10 @@ def _pick(
     """Only the first resource of a wanted format counts, even if it has no address."""
 
     def text_field(resource: Column, key: str) -> Column:
-        return text.non_empty(json_values.as_text(json_values.field(resource, key)))
+        return text.non_empty(Json(resource)[key].text())
 
     listed, resources = F.col("listed"), F.col("resources")
+    all_objects = F.forall(listed, lambda one: Json(one).is_object())
     wanted = F.transform(resources, lambda one: F.lower(text_field(one, "format")).isin(*formats))
     picked = F.try_element_at(resources, "position")
     status = (
@@ -63,8 +66,8 @@ def _pick(
         .otherwise("ok")
     )
     return (
-        answers.withColumn("listed", json_values.list_field(dataset, "resources"))
-        .withColumn("resources", F.when(F.forall(listed, json_values.is_object), listed))
+        answers.withColumn("listed", dataset.entries_under("resources"))
+        .withColumn("resources", F.when(all_objects, listed))
         .withColumn("position", F.nullifzero(F.array_position(wanted, True)).cast("int"))
         .withColumn("url", F.coalesce(*(text_field(picked, key) for key in url_keys)))
         .select("payload_id", "town_id", "position", "url", status.alias("status"))

@@ -7,13 +7,9 @@ from placegraph import schemas
 from placegraph.operators.relational import lookup_join
 
 
-def _venue_columns() -> list[Column]:
-    return [F.col(name).alias(f"venue_{name}") for name in ("id", *schemas.VENUE_DETAILS)]
-
-
 def with_venue(shows: DataFrame, venues: DataFrame) -> DataFrame:
     """Add six `venue_*` columns to every show; they are null if its venue is unknown."""
-    details = venues.select(*_venue_columns())
+    details = venues.select(F.col("id").alias("venue_id"), *_prefixed(*schemas.VENUE_DETAILS))
     enriched = lookup_join(shows, details, ["venue_id"], "left")
     return enriched.select(*shows.columns, *details.drop("venue_id").columns)
 
@@ -21,20 +17,21 @@ def with_venue(shows: DataFrame, venues: DataFrame) -> DataFrame:
 def with_venue_as_of(shows: DataFrame, history: DataFrame) -> DataFrame:
     """Add to dated shows the venue version that was valid on their `snapshot_date`.
 
-    Versions are matched to the distinct venues and dates first, so a venue with very many shows
-    has its history searched once per date.
+    A venue has at most one version per date, so its whole history fits in one row and the join
+    stays one to one however many shows the venue has.
     """
-    key = ["venue_id", "snapshot_date"]
-    versions = history.select(
-        F.col("version").alias("venue_version"), *_venue_columns(), "valid_from", "valid_to"
+    version = F.struct("valid_from", *_prefixed("version", *schemas.VENUE_DETAILS))
+    histories = history.groupBy(F.col("id").alias("venue_id")).agg(
+        F.sort_array(F.collect_list(version), asc=False).alias("versions")
     )
-    date = F.col("snapshot_date")
-    in_force = (
-        shows.select(*key)
-        .distinct()
-        .join(versions, "venue_id")
-        .where(date >= F.col("valid_from"))
-        .where(F.col("valid_to").isNull() | (date < F.col("valid_to")))
-        .drop("valid_from", "valid_to")
+    known_by_then = F.filter("versions", lambda one: one["valid_from"] <= F.col("snapshot_date"))
+    return (
+        lookup_join(shows, histories, ["venue_id"], "left")
+        .withColumn("venue", F.get(known_by_then, 0))
+        .select(*shows.columns, "venue.*")
+        .drop("valid_from")
     )
-    return lookup_join(shows, in_force, key, "left")
+
+
+def _prefixed(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"venue_{name}") for name in names]

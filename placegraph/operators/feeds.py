@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph import schemas
-from placegraph.functions import json_values, text
+from placegraph.functions import text
 from placegraph.functions.clock import utc_day
+from placegraph.functions.json_values import Json
 from placegraph.operators.batches import BATCH_KEY, RECORD_LISTS
 from placegraph.operators.cleaning import in_own_town, with_town
-from placegraph.operators.relational import spread
+from placegraph.operators.relational import lookup_join, spread
 from placegraph.schemas import Schema
 from placegraph.sources import gtfs
 
@@ -54,15 +55,15 @@ def _records(payloads: DataFrame, feed: str, record: Schema) -> DataFrame:
     )
 
 
-def _number_at(value: str, path: str) -> Column:
-    return json_values.as_number(json_values.field(F.col(value), path))
+def _variant(field: str) -> Json:
+    return Json(F.col("record")[field])
 
 
 def normalise_shows(pages: DataFrame, towns: DataFrame) -> DataFrame:
     """Flatten agenda pages. Positions run on across pages, from each page's `records_before`."""
     record = F.col("record")
     fields = [
-        (json_values.as_boolean(record[name]) if kind == "variant" else record[name]).alias(name)
+        (_variant(name).boolean() if kind == "variant" else record[name]).alias(name)
         for name, kind in _SHOW.items()
     ]
     return (
@@ -76,11 +77,11 @@ def normalise_venues(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     """Map elements that have an id, a name and a point. Ways have only a centre."""
 
     def tag(key: str) -> Column:
-        return F.try_element_at("tags", F.lit(key))
+        return _variant("tags")[key].cast("string")
 
     def coordinate(axis: str) -> Column:
-        own = F.nullifzero(json_values.as_number(F.col("record")[axis]))
-        return F.coalesce(own, _number_at("record.center", axis)).alias(axis)
+        own = F.nullifzero(_variant(axis).number())
+        return F.coalesce(own, _variant("center")[axis].number()).alias(axis)
 
     def contact(key: str) -> Column:
         return F.coalesce(text.non_empty(tag(key)), tag(f"contact:{key}")).alias(key)
@@ -89,7 +90,6 @@ def normalise_venues(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     step_free = F.coalesce(tag("wheelchair").isin("yes", "limited"), F.lit(False))
     return (
         _records(with_town(payloads, towns), "venues", _MAP_ELEMENT)
-        .withColumn("tags", F.col("record.tags").try_cast("map<string, string>"))
         .select(
             *_PLACE,
             F.concat(F.lit("osm_"), "record.id").alias("id"),
@@ -112,17 +112,15 @@ def normalise_venues(payloads: DataFrame, towns: DataFrame) -> DataFrame:
 
 def normalise_parkings(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     """GeoJSON features, whose property names differ between publishers. None is dropped."""
-
-    def first(*names: str) -> Column:
-        return json_values.first_truthy(F.col("record.properties"), *names)
-
+    first = _variant("properties").first_truthy
+    coordinates = _variant("geometry")["coordinates"]
     chosen = _records(payloads, "parkings", _FEATURE).select(
         *_PLACE,
         text.numbered_id("parking", F.col("town_id"), F.col("position")).alias("id"),
         F.coalesce(first("nom", "name", "NOM"), F.lit("")).alias("name"),
         F.coalesce(first("adresse", "ADRESSE"), F.lit("")).alias("address"),
-        _number_at("record.geometry", "coordinates[1]").alias("lat"),
-        _number_at("record.geometry", "coordinates[0]").alias("lon"),
+        coordinates[1].number().alias("lat"),
+        coordinates[0].number().alias("lon"),
         F.coalesce(first("nb_places", "CAPACITE"), F.lit("0")).alias("capacity"),
         F.coalesce(first("nb_pmr", "PMR"), F.lit("0")).alias("pmr_spots"),
         F.coalesce(first("tarif_h", "TARIF_H"), F.lit("0")).alias("hourly_rate_eur"),
@@ -153,8 +151,8 @@ def normalise_bike_stations(payloads: DataFrame, towns: DataFrame) -> DataFrame:
             *_PLACE,
             text.numbered_id("velo", F.col("town_id"), number).alias("id"),
             F.coalesce("record.name", F.lit("")).alias("name"),
-            _number_at("record.position", "lat").alias("lat"),
-            _number_at("record.position", "lng").alias("lon"),
+            _variant("position")["lat"].number().alias("lat"),
+            _variant("position")["lng"].number().alias("lon"),
             "capacity",
             F.col("bikes").alias("available_bikes"),
             F.try_subtract("capacity", "bikes").alias("available_docks"),
@@ -214,9 +212,9 @@ def normalise_batches(
 
     Bodies are picked by their unique `payload_id`, so they spread evenly even if a town is large.
     """
-    wanted = pages.join(batches, BATCH_KEY, "left_semi").where(F.col("feed") == feed)
-    bodies = spread(payloads.where(F.col("feed") == feed)).join(
-        wanted.select("payload_id", "records_before"), "payload_id"
-    )
+    of_feed = F.col("feed") == feed
+    wanted = lookup_join(pages.where(of_feed), batches, BATCH_KEY, "left_semi")
+    offsets = wanted.select("payload_id", "records_before")
+    bodies = spread(payloads.where(of_feed)).join(offsets, "payload_id")
     rows = NORMALISERS[feed].normalise(bodies, towns)
     return rows.withColumns({"feed": F.lit(feed), "snapshot_date": utc_day("run_at")})

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from placegraph import schemas
 from placegraph.domain import NODE_SETS
-from placegraph.functions import json_values, text
+from placegraph.functions import text
+from placegraph.functions.json_values import Json, parse
 from placegraph.operators.graph import NODE_KEY
 from placegraph.operators.merge import fold_patches
 from placegraph.operators.relational import lookup_join, spread, union_all
@@ -16,11 +17,11 @@ PROBLEMS: Schema = {**_FILE, "position": "int", "problem": "string"}
 
 # A property whose JSON type does not fit its column counts as null.
 _READERS = {
-    "string": json_values.as_text,
-    "double": json_values.as_number,
-    "int": json_values.as_integer,
-    "boolean": json_values.as_boolean,
-    "array<string>": json_values.as_text_list,
+    "string": Json.text,
+    "double": Json.number,
+    "int": Json.integer,
+    "boolean": Json.boolean,
+    "array<string>": Json.text_list,
 }
 
 
@@ -49,7 +50,7 @@ def edge_records(files: DataFrame) -> DataFrame:
     untyped = F.col("type").isNull() & (F.array_size("records") > 0)
     parsed = (
         _parse(files, "edges", {**ends, "type": "string"})
-        .withColumn("type", json_values.as_text(F.get("records", 0)["type"]))
+        .withColumn("type", Json(F.get("records", 0)["type"]).text())
         .withColumn("problem", F.coalesce("problem", F.when(untyped, "no_type")))
     )
     return _explode(parsed, "type", ends).withColumnsRenamed({"from": "from_id", "to": "to_id"})
@@ -78,7 +79,7 @@ def _parse(files: DataFrame, prefix: str, fields: Schema) -> DataFrame:
     return (
         spread(files.where(F.col("file_name").rlike(pattern)))
         .withColumn("stem", F.regexp_extract("file_name", pattern, 1))
-        .withColumn("records", json_values.parse(F.col("body")).try_cast(declared))
+        .withColumn("records", Json.parsed(parse(F.col("body"))).cast(declared))
         .withColumn("problem", F.when(~readable.eqNullSafe(True), "unreadable_file"))
     )
 
@@ -94,7 +95,7 @@ def _explode(parsed: DataFrame, name_column: str, fields: Schema) -> DataFrame:
         F.when(record.isNotNull(), F.col("index") + 1).alias("position"),
         F.when(record.isNull(), F.col("problem")).alias("problem"),
         name_column,
-        *(_READERS[kind](record[name]).alias(name) for name, kind in fields.items()),
+        *(_READERS[kind](Json(record[name])).alias(name) for name, kind in fields.items()),
     )
 
 

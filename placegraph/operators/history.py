@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from placegraph import schemas
 from placegraph.operators import cleaning, snapshots
-from placegraph.operators.relational import union_all
+from placegraph.operators.relational import lookup_join, union_all
 from placegraph.operators.snapshots import SNAPSHOT_KEY
+from placegraph.workspace import stage
 
 _BY_DATE = ["snapshot_date"]
 
@@ -75,7 +76,7 @@ def change_feed(bronze: DataFrame, dataset: str, towns: DataFrame | None = None)
     )
     stays = F.col("next_listed").eqNullSafe(F.col("next_date"))
     departure = F.when(~stays, event("next_date", "snapshot_date", "removed", none))
-    return (
+    listings = (
         cleaning.clean(bronze, dataset, towns, within=SNAPSHOT_KEY)
         .select(*SNAPSHOT_KEY, "id", F.struct(*schemas.SILVER[dataset]).alias("document"))
         .withColumns(
@@ -85,8 +86,11 @@ def change_feed(bronze: DataFrame, dataset: str, towns: DataFrame | None = None)
                 "next_listed": F.lead(date).over(timeline),
             }
         )
-        .join(snapshots.sequence(bronze), SNAPSHOT_KEY)
-        .select("town_id", F.inline(F.array_compact(F.array(arrival, departure))))
+    )
+    return (
+        lookup_join(listings, snapshots.sequence(bronze), SNAPSHOT_KEY)
+        .select("town_id", F.inline(F.array(arrival, departure)))
+        .where(F.col("change").isNotNull())
     )
 
 
@@ -145,11 +149,9 @@ def shifted_parking_ids(bronze: DataFrame, towns: DataFrame) -> DataFrame:
     whose name is given as `overwrites_name`.
     """
     identity = ["name", "lat", "lon"]
-    parkings = (
-        cleaning.clean(bronze, "parkings", towns, within=SNAPSHOT_KEY)
-        .join(snapshots.sequence(bronze), SNAPSHOT_KEY)
-        .select(*SNAPSHOT_KEY, "next_date", "id", *identity)
-    )
+    clean = cleaning.clean(bronze, "parkings", towns, within=SNAPSHOT_KEY)
+    dated = lookup_join(clean, snapshots.sequence(bronze), SNAPSHOT_KEY)
+    parkings = stage(dated.select(*SNAPSHOT_KEY, "next_date", "id", *identity))
     now = parkings.select(*SNAPSHOT_KEY, *identity, "id")
     before = parkings.where(F.col("next_date").isNotNull()).select(
         "town_id", F.col("next_date").alias("snapshot_date"), *identity, "id"

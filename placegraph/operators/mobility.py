@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from placegraph.domain import WALKING_RADIUS_M
 from placegraph.operators import bus_lines, networks
-from placegraph.operators.proximity import as_points, venue_neighbours, walk_links
+from placegraph.operators.proximity import as_points, venue_neighbours
 from placegraph.operators.relational import first_per_key, lookup_join, running_totals
-from placegraph.operators.spatial import pairs_within
+from placegraph.operators.spatial import close_knit_cell, pairs_within
 from placegraph.workspace import stage
 
 
@@ -18,12 +18,19 @@ def main_venues(venues: DataFrame) -> DataFrame:
 
 
 def districts(venues: DataFrame, radius_m: float = WALKING_RADIUS_M) -> DataFrame:
-    """Each venue's district: all the venues it is joined to by a chain of short walks."""
-    links = walk_links(venues, radius_m).select("venue_a", "venue_b").toDF("source", "target")
-    components = networks.connected_components(links).withColumnRenamed("node", "id")
+    """Each venue's district: all the venues it is joined to by a chain of short walks.
+
+    Venues in one small cell are all within range of each other, so cells are linked instead of
+    venues. However crowded an area is, it adds only a few nodes and edges to the graph.
+    """
+    located = venues.withColumn("cell", close_knit_cell(F.col("lat"), F.col("lon"), radius_m))
+    spots = located.select("cell", "lat", "lon").distinct()
+    ends = (spots.withColumnRenamed("cell", end) for end in ("source", "target"))
+    links = pairs_within(*ends, radius_m).where(F.col("source") < F.col("target"))
+    components = networks.connected_components(links.drop("distance_m")).toDF("cell", "component")
     members = stage(
-        venues.join(components, "id", "left").select(
-            "id", "capacity", F.coalesce("component", "id").alias("component")
+        lookup_join(located, components, ["cell"], "left").select(
+            "id", "capacity", F.coalesce("component", "cell").alias("component")
         )
     )
     totals = members.groupBy("component").agg(
@@ -95,7 +102,7 @@ def new_station_sites(
 ) -> DataFrame:
     """Per town, the venues at which to add bike stations, best first, until all are served."""
     served = pairs_within(as_points(venues, "id"), stations.select("lat", "lon"), radius_m)
-    unserved = venues.join(served, "id", "left_anti")
+    unserved = venues.join(served.select("id").distinct(), "id", "left_anti")
     covers = pairs_within(
         as_points(unserved, "target", [F.col("town_id").alias("target_town")]),
         as_points(venues, "source", ["town_id"]),

@@ -7,12 +7,14 @@ when its neighbours are in a large city on another continent. This is the dual-t
 and Moore ("'N-Body' Problems in Statistical Learning", 2000), with a join per level.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegraph.functions import geo
-from placegraph.operators.relational import top_per_key
-from placegraph.workspace import for_each, stage
+from placegraph.operators.relational import lookup_join, top_per_key
+from placegraph.workspace import stage
 
 _AXES = ("x", "y", "z")
 _WORLD_BITS = 24  # a cube of 2^24 m holds the Earth
@@ -20,8 +22,7 @@ _BITS_PER_LEVEL = 2  # each level quarters the side
 _LEAF_LEVELS = (7, 9, 10)  # sides of 1,024 m, 64 m and 16 m
 _MAX_TARGETS_PER_LEAF = 256
 
-# Distances that agree to the millimetre tie. Near the antipode, where the chord grows slowest,
-# that is less than a millimetre of chord too.
+# Ranking treats distances as equal to the millimetre, so pruning has to allow for more than that.
 _TIE_SLACK_M = 0.01
 
 
@@ -31,50 +32,71 @@ def nearest_per_kind(origins: DataFrame, targets: DataFrame, count: int = 3) ->
     Origins have `venue_id`, `lat` and `lon`; targets have `kind`, `poi_id`, `lat` and `lon`.
     Distances that are equal to the millimetre rank by `poi_id`.
     """
-    # However many targets share a point, only the first few of them can ever be chosen.
-    sides = {
-        "origins": origins.select("venue_id", "lat", "lon"),
-        "targets": top_per_key(targets, ["kind", "lat", "lon"], ["poi_id"], count).drop("rank"),
-    }
     position = geo.cartesian_m(F.col("lat"), F.col("lon"))
-    spark = origins.sparkSession
-    points = for_each(spark, sides, lambda side: stage(sides[side].withColumns(position)))
-    depth = _leaf_level(points["targets"])
-    groups = {"origins": [], "targets": ["kind"]}
-    cubes = for_each(spark, sides, lambda side: _summarise(points[side], groups[side], depth))
-
-    def at_level(side: str, level: int) -> DataFrame:
-        return cubes[side].where(F.col("level") == level).select(
-            *groups[side], F.col("parent").alias(side), F.col("cube").alias(f"{side}_cube")
-        )
+    origins = origins.withColumns(position)
+    # However many targets share a point, only the first few of them can ever be chosen.
+    targets = top_per_key(targets, ["kind", "lat", "lon"], ["poi_id"], count)
+    targets = stage(targets.drop("rank").withColumns(position))
 
-    everything = F.lit(0).cast("bigint")
-    candidates = (
-        at_level("targets", 1).select("kind", "targets", everything.alias("origins")).distinct()
+    depth = _leaf_level(targets)
+    candidates = _candidate_leaves(
+        _summarise(origins, [], depth), _summarise(targets, ["kind"], depth), depth, count
     )
-    for level in range(1, depth + 1):
-        candidates = _prune(
-            candidates.join(at_level("targets", level), ["kind", "targets"]).join(
-                at_level("origins", level), "origins"
-            ),
-            count,
-        )
-
     leaf = _cube_id(F.lit(depth))
-    near = points["targets"].select(
+    by_leaf = targets.select(
         "kind", leaf.alias("targets"), "poi_id", F.struct("lat", "lon").alias("poi")
     )
     distance = geo.haversine_m(F.col("lat"), F.col("lon"), F.col("poi.lat"), F.col("poi.lon"))
-    measured = (
-        candidates.join(near, ["kind", "targets"])
-        .join(points["origins"].withColumn("origins", leaf), "origins")
-        .select("venue_id", "kind", "poi_id", distance.alias("distance_m"))
-    )
+    measured = lookup_join(
+        origins.withColumn("origins", leaf),
+        lookup_join(candidates, by_leaf, ["kind", "targets"]),
+        ["origins"],
+    ).select("venue_id", "kind", "poi_id", distance.alias("distance_m"))
     order = [geo.millimetres(F.col("distance_m")), "poi_id"]
     ranked = top_per_key(measured, ["venue_id", "kind"], order, count)
     return ranked.select("venue_id", "kind", "rank", "poi_id", "distance_m")
 
 
+def _candidate_leaves(
+    origin_cubes: DataFrame, target_cubes: DataFrame, depth: int, count: int
+) -> DataFrame:
+    """Per `kind`, each leaf of `origins` with the leaves of `targets` that it has to search."""
+    a, b = F.col("origins_cube"), F.col("targets_cube")
+    gaps = [(a[f"low_{n}"] - b[f"high_{n}"], b[f"low_{n}"] - a[f"high_{n}"]) for n in _AXES]
+    measures = [
+        a["id"].alias("origins"),
+        b["id"].alias("targets"),
+        b["points"].alias("points"),
+        F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps)).alias("closest"),
+        F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps)).alias("farthest"),
+    ]
+
+    # Within `bound` of every origin in a cube lie enough targets; cubes beyond it are dropped.
+    # A window holds only the children of the few cubes that survived the level above.
+    outwards = Window.partitionBy("kind", "origins").orderBy("farthest")
+    whole = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    enough = F.sum("points").over(outwards) >= count
+    bound = F.min(F.when(F.col("enough"), F.col("farthest")).otherwise(math.inf)).over(whole)
+
+    def children(cubes: DataFrame, side: str, level: int) -> DataFrame:
+        named = cubes.withColumnsRenamed({"parent": side, "cube": f"{side}_cube"})
+        return named.where(F.col("level") == level).drop("level")
+
+    world = F.lit(0).cast("bigint")
+    pairs = target_cubes.select("kind", world.alias("origins"), world.alias("targets")).distinct()
+    for level in range(1, depth + 1):
+        pairs = lookup_join(pairs, children(target_cubes, "targets", level), ["kind", "targets"])
+        pairs = (
+            pairs.join(children(origin_cubes, "origins", level), "origins")
+            .select("kind", *measures)
+            .withColumn("enough", enough)
+            .withColumn("bound", bound)
+            .where(F.col("closest") <= F.col("bound") + _TIE_SLACK_M)
+            .select("kind", "origins", "targets")
+        )
+    return pairs
+
+
 def _cube_id(level: Column) -> Column:
     """The number of the cube that holds a point at a level; 0 at level 0."""
     side = F.pow(2.0, _WORLD_BITS - _BITS_PER_LEVEL * level)
@@ -107,29 +129,3 @@ def _summarise(points: DataFrame, group: list[str], depth: int) -> DataFrame:
         .agg(F.struct("id", F.count("*").alias("points"), *bounds).alias("cube"))
         .sortWithinPartitions("level")
     )
-
-
-def _prune(pairs: DataFrame, count: int) -> DataFrame:
-    """Drop the target cubes that lie wholly beyond `count` other targets, for every origin."""
-    a, b = F.col("origins_cube"), F.col("targets_cube")
-    gaps = [(a[f"low_{n}"] - b[f"high_{n}"], b[f"low_{n}"] - a[f"high_{n}"]) for n in _AXES]
-    closest = F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps))
-    farthest = F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps))
-
-    # A window holds the children of the few cubes that survived the level above.
-    outwards = Window.partitionBy("kind", "origins").orderBy("farthest")
-    whole = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        pairs.select(
-            "kind",
-            a["id"].alias("origins"),
-            b["id"].alias("targets"),
-            b["points"].alias("points"),
-            closest.alias("closest"),
-            farthest.alias("farthest"),
-        )
-        .withColumn("enough", F.sum("points").over(outwards) >= count)
-        .withColumn("bound", F.min(F.when(F.col("enough"), F.col("farthest"))).over(whole))
-        .where(F.col("bound").isNull() | (F.col("closest") <= F.col("bound") + _TIE_SLACK_M))
-        .select("kind", "origins", "targets")
-    )

@@ -52,10 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         merges.append(merge)
-        edges = edges.where(source < target)
-        for end in ("source", "target"):
-            edges = lookup_join(edges, merge.toDF(end, "merged"), [end])
-            edges = edges.drop(end).withColumnRenamed("merged", end)
+        edges = _relabel(edges.where(source < target), merge)
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -108,7 +105,7 @@ def shortest_paths(
     while improving:
         for _ in range(_STEPS_PER_STAGE):
             reached = (
-                reached.join(moves, "node")
+                lookup_join(moves, reached, ["node"])
                 .where(stays | (F.col("improved") & (cost <= max_cost)))
                 .select(*by, F.coalesce("target", "node").alias("node"), offer.alias("offer"))
                 .groupBy(*by, "node")
@@ -125,18 +122,26 @@ def page_rank(links: DataFrame, iterations: int = 20) -> DataFrame:
     A link passes on its `share` of its source's score. Every node must be the target of a link,
     as it is in an undirected graph.
     """
-    links = stage(links.select(F.col("source").alias("node"), "target", "share"))
-    scores = links.select("node").distinct().withColumn("score", F.lit(1.0))
-    received = F.sum(F.col("score") * F.col("share"))
+    # Numbers join faster than names. Staging them fixes them, even if a task has to be rerun.
+    nodes = links.select(F.col("source").alias("node")).distinct()
+    nodes = stage(nodes.withColumn("number", F.monotonically_increasing_id()))
+    links = stage(_relabel(links.select("source", "target", "share"), nodes))
+
+    scores = nodes.select(F.col("number").alias("source"), F.lit(1.0).alias("score"))
+    score = BASE_SCORE + DAMPING * F.sum(F.col("score") * F.col("share"))
     for iteration in range(1, iterations + 1):
-        scores = (
-            links.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg((BASE_SCORE + DAMPING * received).alias("score"))
-        )
+        scores = links.join(scores, "source").groupBy("target").agg(score).toDF("source", "score")
         if iteration % _STEPS_PER_STAGE == 0:
             scores = stage(scores)
-    return scores
+    return nodes.join(scores.toDF("number", "score"), "number").drop("number")
+
+
+def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by their new label. `labels` has two columns: old and new."""
+    for end in ("source", "target"):
+        edges = lookup_join(edges, labels.toDF(end, "label"), [end])
+        edges = edges.drop(end).withColumnRenamed("label", end)
+    return edges
 
 
 def greedy_cover(covers: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph import schemas
-from placegraph.functions import json_values
+from placegraph.functions.json_values import Json, parse
 from placegraph.operators.batches import JSON_FEEDS, answered, json_records
 from placegraph.operators.relational import spread
 
+_OBJECT = "map<string, variant>"
+
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -18,25 +20,22 @@ def feed_fields(payloads: DataFrame) -> DataFrame:
     Fields are a record's keys and, written parent.child, the keys of the objects it holds.
     """
 
-    def entries(value: Column) -> Column:
-        return F.coalesce(F.map_entries(value.try_cast("map<string, variant>")), F.array())
-
     def sighting(value: Column, *path: Column) -> Column:
-        return F.concat_ws(":", json_values.type_name(value), F.concat_ws(".", *path))
+        return F.concat_ws(":", Json(value).type_name(), F.concat_ws(".", *path))
 
     def with_children(parent: Column) -> Column:
         children = F.transform(
-            entries(parent["value"]),
+            F.coalesce(F.map_entries(parent["value"].try_cast(_OBJECT)), F.array()),
             lambda child: sighting(child["value"], parent["key"], child["key"]),
         )
         return F.array_append(children, sighting(parent["value"], parent["key"]))
 
-    sightings = F.array_distinct(F.flatten(F.transform(entries(F.col("record")), with_children)))
-    records = json_records(F.col("answer"))
+    sightings = F.array_distinct(F.flatten(F.transform(F.map_entries("record"), with_children)))
+    records = json_records(Json.parsed(F.col("answer")), _OBJECT)
     parts = F.split("sighting", ":", 2)
     return (
         spread(payloads.where(F.col("feed").isin(*JSON_FEEDS) & answered()))
-        .withColumn("answer", json_values.parse(F.col("body")))
+        .withColumn("answer", parse(F.col("body")))
         .select("feed", "town_id", F.explode(records).alias("record"))
         .select("feed", "town_id", F.explode(sightings).alias("sighting"))
         .groupBy("feed", "sighting", "town_id")

@@ -69,6 +69,8 @@ def salted_join(
         .orderBy(F.desc("_slices"), "_key_hash")
         .limit(_MAX_SALTED_KEYS)
     )
+    if crowded.first() is None:
+        return left.join(right, list(keys))
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
@@ -109,6 +111,10 @@ def running_totals(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than there are cores, ahead of costly work on each row."""
+    """Spread a scan of a few small files over all cores, ahead of costly work on each row.
+
+    Such a file is often one row group, which a single task reads. Larger scans are left alone.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    is_narrow = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_narrow else rows

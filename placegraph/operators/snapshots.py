@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegraph.operators.relational import union_all
+from placegraph.operators.relational import lookup_join, union_all
+from placegraph.workspace import stage_unless_small
 
 SNAPSHOT_KEY = ["town_id", "snapshot_date"]
 
@@ -25,21 +26,23 @@ def _date_per_town(bronze: DataFrame, date: Column) -> DataFrame:
 
 
 def rows_of(bronze: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of the chosen snapshots. A window over the town would put each town in one task."""
-    keys = chosen.select(*SNAPSHOT_KEY)
-    return bronze.join(keys, SNAPSHOT_KEY, "left_semi").select(*bronze.columns)
+    """The rows that match a `chosen` snapshot in all its columns.
+
+    This is a join because a window over the town would put each whole town in one task.
+    """
+    matching = lookup_join(bronze, stage_unless_small(chosen), chosen.columns, "left_semi")
+    return matching.select(*bronze.columns)
 
 
 def replace(stored: DataFrame, incoming: DataFrame, replaced: DataFrame) -> DataFrame:
     """`stored` without the snapshots that `replaced` lists, plus the `incoming` rows."""
-    kept = stored.join(replaced.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
-    return union_all([kept, incoming])
+    return union_all([lookup_join(stored, replaced, SNAPSHOT_KEY, "left_anti"), incoming])
 
 
 def sequence(bronze: DataFrame) -> DataFrame:
     """One row per snapshot, with the `previous_date` and `next_date` of its town."""
     in_order = Window.partitionBy("town_id").orderBy("snapshot_date")
-    return (
+    return stage_unless_small(
         bronze.select(*SNAPSHOT_KEY)
         .distinct()
         .withColumn("previous_date", F.lag("snapshot_date").over(in_order))

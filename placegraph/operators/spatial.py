@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.functions import geo
-from placegraph.operators.relational import salted_join
+from placegraph.operators.relational import lookup_join, salted_join
 
 # Larger cells mean fewer copies of each origin but more candidates to measure. At three radii an
 # origin touches 4.6 cells on average.
@@ -53,6 +53,13 @@ def pairs_within(
     )
 
 
+def close_knit_cell(lat: Column, lon: Column, radius_m: float) -> Column:
+    """The name of a point's cube in a grid so fine that a cube's points are all within range."""
+    side = max(radius_m, _ROUNDING_SLACK_M) / 2  # the diagonal is then 0.87 of the radius
+    axes = geo.cartesian_m(lat, lon).values()
+    return F.concat_ws(":", *(F.floor(metres / side) for metres in axes))
+
+
 def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Pair each point (`lat`, `lon`) with every box that holds it, bounds included.
 
@@ -78,7 +85,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
         .withColumns({"_row": cell("lat"), "_column": cell("lon")})
     )
     return (
-        probes.join(filed, ["_size", "_row", "_column"])
+        lookup_join(probes, filed, ["_size", "_row", "_column"])
         .where(geo.in_box(F.col("lat"), F.col("lon"), F.struct(*bounds)))
         .select(*boxes.drop(*bounds).columns, *points.columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placegraph import schemas
 from placegraph.jobs.ingest import OnFailure, ingest
 from placegraph.operators import batches, bus_lines, discovery, feeds, profiles
-from placegraph.operators.relational import spread
+from placegraph.operators.relational import lookup_join, spread
 from placegraph.operators.snapshots import SNAPSHOT_KEY
 from placegraph.plans.festival import scratch_lake
 from placegraph.sources import frames, gtfs
@@ -72,7 +72,7 @@ def gtfs_stop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     sound = batches.verdicts(pages).where(F.col("verdict") == "ok")
     stops = stage(feeds.normalise_batches(feed, payloads, pages, sound, inputs.read("towns")))
     used = stops.groupBy(*SNAPSHOT_KEY).agg(F.max_by("payload_id", "run_at").alias("payload_id"))
-    ingested = stops.join(used, "payload_id", "left_semi")
+    ingested = lookup_join(stops, used, ["payload_id"], "left_semi")
     return bus_lines.lines_from_timetables(
         ingested.select(*SNAPSHOT_KEY, "id", "payload_id", "stop_id").distinct(),
         spread(payloads.where(F.col("feed") == feed)).join(used, "payload_id", "left_semi"),

@@ -16,7 +16,8 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bikes_at_show_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes that stood near the venue when each performance ended."""
     festival = Festival(spark, data_dir)
-    timed = calendar.performances(festival.shows()).dropna(subset=["ends_at"])
+    shows = stage(festival.shows().select(*calendar.SCHEDULE_FIELDS))
+    timed = calendar.performances(shows).dropna(subset=["ends_at"])
     readings = stations.readings(festival.inputs.read("station_polls"))
     return stations.bikes_at_end(timed, stage(festival.station_pairs()), readings)
 

@@ -37,13 +37,14 @@ class GraphLoader(StreamingJob):
         return self.edges.read()
 
     def _patch_nodes(self, records: DataFrame, batch_id: int) -> None:
-        stored = self.nodes.read(before=batch_id).join(records, NODE_KEY, "left_semi")
+        touched = records.select(*NODE_KEY).distinct()
+        stored = self.nodes.read(before=batch_id).join(touched, NODE_KEY, "left_semi")
         patched = merge.patch_rows(stored, graph_files.node_patches(records), NODE_KEY)
         self.nodes.upsert(patched.where(merge.is_change()), batch_id)
 
     def _link_edges(self, records: DataFrame, batch_id: int) -> None:
         """Count the batch's edges, and check them and those still pending against the nodes."""
-        given = records.select(*EDGE_KEY, F.lit(1).alias("newly_given")).dropna()
+        given = records.groupBy(*EDGE_KEY).agg(F.count("*").alias("newly_given")).dropna()
         stored, is_pending = self.edges.read(before=batch_id), F.col("status") == "pending"
         given_again = stored.where(~is_pending).join(given, EDGE_KEY, "left_semi")
         edges = (

@@ -45,6 +45,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_unless_small(rows: DataFrame) -> DataFrame:
+    """Let Spark broadcast the summary of a large table if, and only if, it is small enough.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side
+    of a join before learning better. Staging gives it the true size up front.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows if estimate <= limit else stage(rows)
+
+
 def stage_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Stage `rows` and, in the same pass, count those that meet `condition` (by default all)."""
     counter = Observation()

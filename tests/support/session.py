@@ -5,18 +5,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placegraph.session import get_session
+
 
 def local_session(checkpoints: Path) -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(checkpoints))
-        # Results are defined in UTC. An awkward zone shows up any reliance on the session's.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(checkpoints),
+            # Results are defined in UTC. An awkward zone shows up any reliance on the session's.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -4,7 +4,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from placegraph.functions import clock, geo, json_values, text
+from placegraph.functions import clock, geo, text
+from placegraph.functions.json_values import Json, parse
 from tests.support.tables import frame, rows
 
 
@@ -52,15 +53,21 @@ def test_id_numbers_are_padded_but_never_cut(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     broken = (None, "", "[1", "[1]]", '{"a":1}}', "[1] <html>", "[1],[2]", "{'a':1}", "NaN")
-    cases = {" [1] \n": "[1]", "null": "null"} | dict.fromkeys(broken)
-    check(spark, lambda body: F.to_json(json_values.parse(body)), cases)
+    cases = {" [1] \n": "array", "null": "null"} | dict.fromkeys(broken)
+    check(spark, lambda body: Json.parsed(parse(body)).type_name(), cases)
 
 
 def test_first_truthy_tells_numbers_from_text(spark):
     falsy = ("null", "false", "0", "0.0", "-0e3", '""', "[]", "{}")
     cases = {f'{{"a": {value}, "A": 5}}': "5" for value in falsy}
     cases |= {'{"a": "0"}': "0", '{"a": "false"}': "false", "{}": None, "[1]": None}
-    check(spark, lambda body: json_values.first_truthy(json_values.parse(body), "a", "A"), cases)
+    check(spark, lambda body: Json.parsed(parse(body)).first_truthy("a", "A"), cases)
+
+
+def test_text_lists_hold_only_strings_and_nulls(spark):
+    others = dict.fromkeys(('["a", 1]', '[true, "a"]', '[["a"]]', '"[]"', "null"))
+    cases = {'["a", null]': ["a", None], "[null]": [None], "[]": []} | others
+    check(spark, lambda body: Json.parsed(parse(body)).text_list(), cases)
 
 
 def test_periods_and_days_are_utc(spark):

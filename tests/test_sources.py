@@ -41,12 +41,14 @@ def test_csv_exports_suit_other_readers(spark, tmp_path):
 
 
 def test_json_array_snapshots_are_cut_into_files_and_the_newest_is_read(spark, tmp_path):
-    schema, root = {"snapshot_date": "date", "title": "string"}, str(tmp_path)
+    schema = {"record_no": "bigint", "snapshot_date": "date", "title": "string"}
+    root = str(tmp_path)
     with pytest.raises(MissingDataError, match="no shows snapshot"):
         json_arrays.read_newest(spark, root, "shows", schema)
 
-    table = frame(spark, schema, [(FIRST, "old"), *((SECOND, text) for text in ODD_TEXTS)])
-    json_arrays.write_snapshots(table.coalesce(1), root, "shows", bytes_per_file=40)
+    records = [(n, SECOND, text) for n, text in enumerate(ODD_TEXTS, 1)]
+    table = frame(spark, schema, [(0, FIRST, "old"), *records])
+    json_arrays.write_snapshots(table, root, "shows", records_per_file=3)
     (tmp_path / "shows_2026-07-03").mkdir()  # a write that has not finished
     files = [json.loads(path.read_bytes()) for path in tmp_path.glob("shows_2026-07-02/part-*")]
     assert len(files) > 1 and sum(map(len, files)) == len(ODD_TEXTS)

@@ -77,7 +77,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the Silver tables as JSON and CSV."""
+    """Export the Silver tables as JSON and CSV. An earlier export is never overwritten."""
     maintenance.export_silver(Lake(spark, args.lake), args.output)
 
 

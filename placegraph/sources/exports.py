@@ -23,13 +23,16 @@ _CSV = {
 
 
 def write_export(rows: DataFrame, schema: Schema, path: str, file_format: str) -> None:
-    """Export a table. In CSV, null is an empty field, empty text is `""` and lists are JSON."""
+    """Export a table to a folder that does not exist yet.
+
+    In CSV, null is an empty field, empty text is a pair of quotes, and lists are JSON text.
+    """
     rows = rows.select(*schema)
     if _checked(file_format) == "json":
-        rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+        rows.write.json(path, ignoreNullFields=False)
     else:
         flat = rows.withColumns({name: F.to_json(name) for name in _lists(schema)})
-        flat.write.options(**_CSV).csv(path, mode="overwrite")
+        flat.write.options(**_CSV).csv(path)
 
 
 def read_export(spark: SparkSession, schema: Schema, path: str, file_format: str) -> DataFrame:

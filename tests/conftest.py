@@ -1,24 +1,22 @@
-import os
-from pathlib import Path
-
 import pytest
 
+from placegraph import schemas
 from tests.support.hostile import hostile_tables
 from tests.support.session import local_session
-from tests.support.tables import Database, write_tables
+from tests.support.tables import Database, sample_dir, write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="Check queries on this folder of TEST_DATA_DIR, or on `hostile-<seed>`. Repeatable.",
+        help="Check queries on a folder of TEST_DATA_DIR, on hostile-<seed>, or on a mix (a+b).",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("tables", None) or ["sf0.01", "hostile-1"]
+        folders = metafunc.config.getoption("tables", None) or ["sf0.01+hostile-1"]
         metafunc.parametrize("data_dir", folders, indirect=True, scope="session")
 
 
@@ -29,16 +27,20 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
-    """A folder with all input tables: a given one, or a generated one full of odd rows."""
-    kind, _, seed = request.param.partition("-")
-    if kind == "hostile":
-        return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(int(seed)))
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    """A folder with all input tables: sample rows, generated odd rows, or both together."""
+    tables = {name: [] for name in schemas.INPUTS}
+    for part in request.param.split("+"):
+        kind, _, seed = part.partition("-")
+        generated = kind == "hostile"
+        read = hostile_tables(int(seed)).get if generated else Database(sample_dir(part)).rows
+        for name, records in tables.items():
+            records += read(name)
+    return write_tables(tmp_path_factory.mktemp("tables"), **tables)
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -14,16 +14,17 @@ from datetime import date, datetime, timedelta
 from placegraph.domain import CATEGORY_WEIGHTS
 
 # Two neighbours, two towns that meet at the 180th meridian, one around the north pole, and one
-# that has no data. Town 9 has data but no row here.
+# that has no data. Town 909 has data but no row here.
 _BOXES = {
-    1: (43.92, 43.932, 4.79, 4.802),
-    2: (43.92, 43.932, 4.802, 4.814),
-    3: (-16.8, -16.788, 179.988, 180.0),
-    4: (-16.8, -16.788, -180.0, -179.988),
-    5: (89.988, 90.0, -180.0, 180.0),
-    6: (-1.0, 1.0, -1.0, 1.0),
+    901: (43.92, 43.932, 4.79, 4.802),
+    902: (43.92, 43.932, 4.802, 4.814),
+    903: (-16.8, -16.788, 179.988, 180.0),
+    904: (-16.8, -16.788, -180.0, -179.988),
+    905: (89.988, 90.0, -180.0, 180.0),
+    906: (-1.0, 1.0, -1.0, 1.0),
 }
-_TOWNS = (1, 1, 1, 2, 3, 4, 5, 9)
+_TOWNS = (901, 901, 901, 902, 903, 904, 905, 909)
+_FIRST_NUMBER = 10_000_000  # clear of the sample tables, so that the two can be mixed
 _START = datetime(2026, 7, 6)
 
 _ODD_NUMBERS = (
@@ -51,7 +52,7 @@ class _Dice(random.Random):
 
     def point(self, town):
         """A point of a coarse lattice over the town's box, so that points and distances tie."""
-        south, north, west, east = _BOXES.get(town, _BOXES[1])
+        south, north, west, east = _BOXES.get(town, _BOXES[901])
         lat = round(south + (north - south) * self.randint(0, 6) / 6, 6)
         return lat, round(west + (east - west) * self.randint(0, 6) / 6, 6)
 
@@ -90,7 +91,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
 
 def _numbered(dice, records, column):
     dice.shuffle(records)
-    return [record | {column: number} for number, record in enumerate(records, 1)]
+    return [record | {column: number} for number, record in enumerate(records, _FIRST_NUMBER)]
 
 
 def _with_copies(dice, records):
@@ -366,7 +367,7 @@ def _poll(dice, n):
     polled_at = _START + timedelta(minutes=minutes, microseconds=dice.mostly(0, (1, -1)))
     delay = timedelta(hours=dice.mostly(0, (2, 30)), microseconds=dice.choice((0, 1)))
     return {
-        "poll_id": n,
+        "poll_id": _FIRST_NUMBER + n,
         "station_id": f"station{dice.randrange(18) if n % 2 else dice.randrange(3)}",
         "town_id": dice.choice(_TOWNS),
         "polled_at": polled_at,

@@ -1,6 +1,7 @@
 """Writing input tables from rows, and reading tables and results as lists of dicts."""
 
 import math
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -27,6 +28,10 @@ _ARROW_TYPES = {
 }
 
 
+def sample_dir(scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def arrow_table(schema: schemas.Schema, records: list[dict]) -> pa.Table:
     """Fields that a record leaves out are null."""
     fields = {name: _ARROW_TYPES[data_type] for name, data_type in schema.items()}

@@ -1,10 +1,8 @@
 """Approximate queries and models: exact where they promise to be, and within bounds elsewhere."""
 
-import os
 from collections import Counter
 from datetime import datetime, timedelta
 from operator import itemgetter
-from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -18,7 +16,7 @@ from placegraph.operators import history, stations
 from placegraph.plans import cleaning, predictions, telemetry
 from placegraph.sources.inputs import InputTables
 from tests.support.brute_force import grouped
-from tests.support.tables import assert_same_rows, frame, rows, values
+from tests.support.tables import assert_same_rows, frame, rows, sample_dir, values
 
 TEXTS = {"id": "string", "record_no": "bigint", "category": "string", "title": "string"}
 
@@ -26,7 +24,7 @@ TEXTS = {"id": "string", "record_no": "bigint", "category": "string", "title": "
 @pytest.fixture(scope="module")
 def realistic_dir():
     """Accuracy can only be asked for on data that has something to learn."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 def test_latency_quantiles_hold_their_rank(spark, data_dir, database):

@@ -2,28 +2,27 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.domain import CATEGORY_WEIGHTS
 from placegraph.functions import text
-from placegraph.workspace import stage_counting
+from placegraph.workspace import stage
 
 HOLD_OUT_EVERY = 5
 
-# Hashing words keeps the model the same size however large the vocabulary grows. Most buckets
-# stay empty, so smoothing is kept light or it would drown the words that do occur.
-_WORD_BUCKETS = 2**17
-_SMOOTHING = 0.1
+# The model keeps this many of the commonest words, which bounds its size.
+_VOCABULARY_SIZE = 2**17
 
 
-def predict_categories(shows: DataFrame) -> DataFrame:
+def predict_categories(shows: DataFrame, min_shows_per_word: int = 3) -> DataFrame:
     """Fit naive Bayes to shows of a known category and predict the shows it was not fitted to.
 
     `shows` has `id`, `category`, `title`, `description` and `record_no`. Every fifth labelled
     record is held out, so the result also measures the model: `role` is held_out or unlabelled.
+    Words that occur in too few shows are ignored, since they would only add noise.
     """
     role = (
         F.when(~F.col("category").isin(*CATEGORY_WEIGHTS).eqNullSafe(True), "unlabelled")
@@ -31,19 +30,15 @@ def predict_categories(shows: DataFrame) -> DataFrame:
         .otherwise("training")
     )
     words = text.words(F.concat_ws(" ", "title", "description"))
+    examples = stage(shows.select("id", role.alias("role"), "category", words.alias("words")))
     is_training = F.col("role") == "training"
-    examples, training_rows = stage_counting(
-        shows.select("id", role.alias("role"), "category", words.alias("words")), is_training
-    )
-    unseen = examples.where(~is_training)
-    if training_rows:
-        model = Pipeline(
-            stages=[
-                StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
-                HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-                NaiveBayes(smoothing=_SMOOTHING),
-            ]
-        ).fit(examples.where(is_training))
+    training, unseen = examples.where(is_training), examples.where(~is_training)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min_shows_per_word
+    ).fit(training)
+    if counter.vocabulary:
+        indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
+        model = Pipeline(stages=[indexer, counter, NaiveBayes()]).fit(training)
         unseen = model.transform(unseen)
         predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))

@@ -82,8 +82,8 @@ def _candidate_leaves(
         named = cubes.withColumnsRenamed({"parent": side, "cube": f"{side}_cube"})
         return named.where(F.col("level") == level).drop("level")
 
-    world = F.lit(0).cast("bigint")
-    pairs = target_cubes.select("kind", world.alias("origins"), world.alias("targets")).distinct()
+    whole_earth = children(target_cubes, "targets", 1).select("kind", "targets").distinct()
+    pairs = whole_earth.withColumn("origins", F.col("targets"))
     for level in range(1, depth + 1):
         pairs = lookup_join(pairs, children(target_cubes, "targets", level), ["kind", "targets"])
         pairs = (

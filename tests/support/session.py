@@ -17,6 +17,8 @@ def local_session(checkpoints: Path) -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(checkpoints),
+            # A join that loses its condition in the optimizer then fails instead of running.
+            "spark.sql.crossJoin.enabled": "false",
             # Results are defined in UTC. An awkward zone shows up any reliance on the session's.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         }

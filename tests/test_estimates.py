@@ -105,8 +105,8 @@ def test_categories_with_some_or_all_classes_missing_from_training(spark):
         ("d", 5, "Danse", "piano"),
     ]
     table = frame(spark, TEXTS, shows).withColumn("description", F.lit(None).cast("string"))
-    predicted = values(categories.predict_categories(table), "id", "predicted")
-    assert predicted == [("c", "Performance"), ("d", "Musique")]
+    predicted = categories.predict_categories(table, min_shows_per_word=1)
+    assert values(predicted, "id", "predicted") == [("c", "Performance"), ("d", "Musique")]
     untrained = categories.predict_categories(table.where("id > 'b'"))
     assert values(untrained, "id", "predicted") == [("c", "Théâtre"), ("d", "Théâtre")]
 

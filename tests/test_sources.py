@@ -55,6 +55,10 @@ def test_json_array_snapshots_are_cut_into_files_and_the_newest_is_read(spark, t
     newest = json_arrays.read_newest(spark, root, "shows", schema)
     assert_same_rows(newest, table.where(F.col("snapshot_date") == SECOND))
 
+    (tmp_path / "shows_2026-07-04.json").write_text('[\n  {"title": "by hand"}\n]')
+    newest = json_arrays.read_newest(spark, root, "shows", schema)
+    assert values(newest, "snapshot_date", "title") == [(date(2026, 7, 4), "by hand")]
+
 
 def test_a_bronze_rerun_replaces_one_towns_day_and_keeps_the_rest(spark, tmp_path):
     bronze = Lake(spark, str(tmp_path)).bronze("venues")

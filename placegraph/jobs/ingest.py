@@ -88,7 +88,8 @@ def ingest(
 def daily_summary(batch_log: DataFrame, lake: Lake, feeds: Sequence[str] = DATASETS) -> DataFrame:
     """Per town, feed and day: its batches, and the origin and stored size of its snapshot."""
     stored = union_all(
-        lake.bronze(feed).read().withColumn("feed", F.lit(feed)).select(*_DAY_KEY) for feed in feeds
+        lake.bronze(feed).read(batch_log).withColumn("feed", F.lit(feed)).select(*_DAY_KEY)
+        for feed in feeds
     )
     days = batch_log.groupBy(*_DAY_KEY).agg(
         F.count("*").alias("batches"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.operators.relational import lookup_join, union_all
-from placegraph.workspace import stage, stage_counting
+from placegraph.workspace import RollingStage, stage
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
@@ -37,9 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component analysis", 2020).
     """
     source, target = F.col("source"), F.col("target")
-    merges = []
+    merges, states = [], RollingStage()
     for step in count():
-        edges, left = stage_counting(both_ways(edges.where(source != target)).distinct())
+        edges, left = states.advance(both_ways(edges.where(source != target)).distinct())
         if merges and not left:
             break
         source_rank, target_rank = (
@@ -101,7 +101,7 @@ def shortest_paths(
         F.lit(True).alias("improved"),
         previous.alias("previous"),
     )
-    improving = 1
+    improving, states = 1, RollingStage()
     while improving:
         for _ in range(_STEPS_PER_STAGE):
             reached = (
@@ -112,7 +112,7 @@ def shortest_paths(
                 .agg(F.min("offer").alias("best"))
                 .select(*by, "node", "best.*")
             )
-        reached, improving = stage_counting(reached, F.col("improved"))
+        reached, improving = states.advance(reached, F.col("improved"))
     return reached.drop("improved")
 
 
@@ -129,10 +129,11 @@ def page_rank(links: DataFrame, iterations: int = 20) -> DataFrame:
 
     scores = nodes.select(F.col("number").alias("source"), F.lit(1.0).alias("score"))
     score = BASE_SCORE + DAMPING * F.sum(F.col("score") * F.col("share"))
+    states = RollingStage()
     for iteration in range(1, iterations + 1):
         scores = links.join(scores, "source").groupBy("target").agg(score).toDF("source", "score")
         if iteration % _STEPS_PER_STAGE == 0:
-            scores = stage(scores)
+            scores, _ = states.advance(scores)
     return nodes.join(scores.toDF("number", "score"), "number").drop("number")
 
 
@@ -152,8 +153,8 @@ def greedy_cover(covers: DataFrame) -> DataFrame:
     present gain whatever happens elsewhere. All such sources are picked at once; sorting the
     result by falling gain and then id gives the order of the one-by-one procedure.
     """
-    picks = []
-    covers, left = stage_counting(covers.select("source", "target"))
+    picks, states = [], RollingStage()
+    covers, left = states.advance(covers.select("source", "target"))
     while left or not picks:
         gains = covers.groupBy("source").agg(F.count("*").alias("gain"))
         favourite = F.min(F.struct((-F.col("gain")).alias("loss"), "source", "gain"))
@@ -165,5 +166,5 @@ def greedy_cover(covers: DataFrame) -> DataFrame:
         winners = votes.groupBy("source", "gain").count().where(F.col("count") == F.col("gain"))
         picks.append(winners.drop("count"))
         uncovered = lookup_join(votes, winners, ["source"], "left_anti")
-        covers, left = stage_counting(lookup_join(covers, uncovered, ["target"], "left_semi"))
+        covers, left = states.advance(lookup_join(covers, uncovered, ["target"], "left_semi"))
     return union_all(picks)

@@ -16,7 +16,8 @@ class BronzeTable:
 
     A write puts the days it touches into a new version, and a day is read from the newest
     complete version that has it. A write that stops halfway therefore loses nothing. Towns share
-    their day's files, since a folder per town would mean millions of tiny ones.
+    their day's files, since a folder per town would mean millions of tiny ones. A small index
+    lists the snapshots, so that choosing among them does not mean scanning every day ever stored.
     """
 
     spark: SparkSession
@@ -26,9 +27,24 @@ class BronzeTable:
     def is_empty(self) -> bool:
         return not self._day_folders()
 
-    def read(self) -> DataFrame:
-        """All snapshots; no rows if nothing has been written."""
-        return self._read(list(self._day_folders().values()))
+    def index(self) -> DataFrame:
+        """The `town_id` and `snapshot_date` of every stored snapshot."""
+        versions = folders.complete_versions(self.spark, self.path)
+        if not versions:
+            return frames.empty(self.spark, schemas.SNAPSHOT)
+        reader = self.spark.read.schema(schemas.ddl(schemas.SNAPSHOT))
+        return reader.parquet(f"{self.path}/index/version={versions[-1]}")
+
+    def read(self, days_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of the days that occur as a `snapshot_date` in `days_of`."""
+        stored = self._day_folders()
+        if stored and days_of is not None:
+            days = {str(day) for (day,) in days_of.select("snapshot_date").distinct().collect()}
+            stored = {day: folder for day, folder in stored.items() if day in days}
+        if not stored:
+            return frames.empty(self.spark, self.schema)
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
+        return reader.json(list(stored.values()), mode="FAILFAST").select(*self.schema)
 
     def write(self, rows: DataFrame, written: DataFrame) -> None:
         """Store whole snapshots, replacing those of the same town and day and keeping the rest.
@@ -37,13 +53,12 @@ class BronzeTable:
             rows: the records of the snapshots.
             written: the `town_id` and `snapshot_date` of each snapshot among `rows`.
         """
-        rows = frames.conform(rows, self.schema)
-        if stored := self._day_folders():
-            days = [str(day) for (day,) in written.select("snapshot_date").distinct().collect()]
-            same_days = self._read([stored[day] for day in days if day in stored])
-            rows = snapshots.replace(same_days, rows, written)
         version = max(folders.complete_versions(self.spark, self.path), default=0) + 1
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        index = self.index().union(written.select(*schemas.SNAPSHOT)).distinct()
+        index.write.parquet(f"{self.path}/index/version={version}", mode="overwrite")
+
+        days = snapshots.replace(self.read(written), frames.conform(rows, self.schema), written)
+        writer = days.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("snapshot_date").json(f"{self.path}/version={version}")
 
     def _day_folders(self) -> dict[str, str]:
@@ -53,9 +68,3 @@ class BronzeTable:
             for name in folders.matching(self.spark, folder, "snapshot_date=*"):
                 current[name.removeprefix("snapshot_date=")] = f"{folder}/{name}"
         return current
-
-    def _read(self, day_folders: list[str]) -> DataFrame:
-        if not day_folders:
-            return frames.empty(self.spark, self.schema)
-        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
-        return reader.json(day_folders, mode="FAILFAST").select(*self.schema)

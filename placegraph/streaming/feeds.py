@@ -41,7 +41,7 @@ class CurrentStations(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         payloads = batch.where(F.col("feed") == "bike_stations")
-        checked = stage(batches.payload_verdicts(payloads))
+        checked = self._stage("verdicts", batches.payload_verdicts(payloads))
         refused = checked.where(F.col("verdict") != "ok")
         self.refused.append(refused, utc_day("run_at"), batch_id)
 

@@ -8,7 +8,7 @@ from placegraph.operators import graph_files, merge
 from placegraph.operators.graph import EDGE_KEY, NODE_KEY
 from placegraph.operators.relational import lookup_join, union_all
 from placegraph.streaming.runner import StreamingJob
-from placegraph.workspace import for_each, stage
+from placegraph.workspace import for_each
 
 
 class GraphLoader(StreamingJob):
@@ -27,8 +27,9 @@ class GraphLoader(StreamingJob):
         self.skipped = self._log("skipped", graph_files.PROBLEMS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        parsers = (graph_files.node_records, graph_files.edge_records)
-        nodes, edges = for_each(self.spark, parsers, lambda parse: stage(parse(batch))).values()
+        parsers = {"nodes": graph_files.node_records, "edges": graph_files.edge_records}
+        parsed = for_each(self.spark, parsers, lambda kind: self._stage(kind, parsers[kind](batch)))
+        nodes, edges = parsed["nodes"], parsed["edges"]
         self.skipped.append(graph_files.problems(nodes, edges), F.col("export_date"), batch_id)
         self._patch_nodes(nodes, batch_id)
         self._link_edges(edges, batch_id)

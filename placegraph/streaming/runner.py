@@ -7,6 +7,7 @@ gives the same rows and adds none.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -20,6 +21,7 @@ from placegraph.functions.clock import utc_day
 from placegraph.schemas import Schema
 from placegraph.sources.batch_log import BatchLog
 from placegraph.sources.keyed_table import KeyedTable
+from placegraph.workspace import RollingStage
 
 
 class StreamingJob(ABC):
@@ -30,6 +32,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._intermediates: dict[str, RollingStage] = defaultdict(RollingStage)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,6 +57,11 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage an intermediate result in place of the previous micro-batch's."""
+        staged, _ = self._intermediates[name].advance(rows)
+        return staged
+
     def _table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
 

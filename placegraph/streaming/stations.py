@@ -77,14 +77,13 @@ class VenueBikeBoard(StreamingJob):
         self.board = self._table("board", self._BOARD, ["venue_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = stage(
-            merge.newer_rows(
-                self.stations.read(before=batch_id),
-                batch.where(is_valid_poll()),
-                self.stations.keys,
-                [F.desc("polled_at"), F.desc("poll_id")],
-            )
+        newer = merge.newer_rows(
+            self.stations.read(before=batch_id),
+            batch.where(is_valid_poll()),
+            self.stations.keys,
+            [F.desc("polled_at"), F.desc("poll_id")],
         )
+        changed = self._stage("changed", newer)
         self.stations.upsert(changed, batch_id)
 
         affected = self.pairs.join(changed, "station_id", "left_semi")
@@ -125,11 +124,10 @@ class StationSilences(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside one period, so its first and last poll stand for all of them.
-        signs = stage(
-            batch.groupBy("station_id", clock.floor_to("polled_at", SILENT_AFTER))
-            .agg(F.min("polled_at").alias("active_from"), F.max("polled_at").alias("silent_from"))
-            .select("station_id", "active_from", "silent_from")
+        periods = batch.groupBy("station_id", clock.floor_to("polled_at", SILENT_AFTER)).agg(
+            F.min("polled_at").alias("active_from"), F.max("polled_at").alias("silent_from")
         )
+        signs = self._stage("signs", periods.select("station_id", "active_from", "silent_from"))
         resumed = F.col("resumed_at")
         may_change = resumed.isNull() | (resumed >= signs.agg(F.min("active_from")).scalar())
 

@@ -1,5 +1,7 @@
 """Shared scratch space for intermediate tables, and running independent writes side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Iterable
@@ -21,16 +23,19 @@ Result = TypeVar("Result")
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in the shared folder named by `spark.checkpoint.dir`.
 
-    Only a local session may go without that setting; it then gets a temporary folder.
+    Only a local session may go without that setting. It gets a temporary folder, which is removed
+    when the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.split("[")[0] != "local":
             raise PlacegraphError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="placegraph-")
-        context.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        temporary = tempfile.mkdtemp(prefix="placegraph-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -39,10 +44,34 @@ def stage(rows: DataFrame) -> DataFrame:
     The table outlives lost executors, cuts the lineage, and tells the optimizer its true size,
     so that later joins broadcast it only if it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class RollingStage:
+    """Stages the successive states of a loop, keeping only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._own_path: str | None = None
+
+    def advance(self, rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+        """Stage the next state, counting the rows that meet a condition (by default all).
+
+        The state before it is removed, and can no longer be read.
+        """
+        spark, counter = rows.sparkSession, Observation()
+        path = scratch_path(spark, "state")
+        count = F.count("*") if counted is None else F.count_if(counted)
+        state = _write_and_read(rows.observe(counter, count.alias("rows")), path)
+        if self._own_path:
+            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._own_path)
+            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+        self._own_path = path
+        return state, counter.get["rows"]
 
 
 def stage_unless_small(rows: DataFrame) -> DataFrame:
@@ -56,12 +85,9 @@ def stage_unless_small(rows: DataFrame) -> DataFrame:
     return rows if estimate <= limit else stage(rows)
 
 
-def stage_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Stage `rows` and, in the same pass, count those that meet `condition` (by default all)."""
-    counter = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    staged = stage(rows.observe(counter, count.alias("rows")))
-    return staged, counter.get["rows"]
+def stage_counting(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage `rows` and, in the same pass, count those that meet a condition (by default all)."""
+    return RollingStage().advance(rows, counted)
 
 
 def stage_by_date(rows: DataFrame, column: str) -> tuple[DataFrame, list[date]]:
@@ -71,8 +97,7 @@ def stage_by_date(rows: DataFrame, column: str) -> tuple[DataFrame, list[date]]:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path, partitionBy=column)
-    staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    staged = _write_and_read(rows, path, column)
     names = folders.matching(spark, path, f"{column}=*")
     return staged, [date.fromisoformat(name.removeprefix(f"{column}=")) for name in names]
 

@@ -17,7 +17,7 @@ from placegraph.plans.festival import Festival
 from placegraph.sources.inputs import InputTables
 from placegraph.sources.keyed_table import KeyedTable
 from placegraph.sources.lake import Lake, Stores
-from tests.support.tables import Database, assert_same_rows, values, write_tables
+from tests.support.tables import Database, assert_same_rows, rows, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +75,15 @@ def test_ingest_reports_fallbacks_and_rejections_and_can_be_rerun(spark, lake, t
         assert values(bronze, "town_id", "capacity") == [(1, "9"), (2, "n/a")]
 
 
+def test_ingested_rows_are_accounted_for_and_quarantined_like_given_ones(inputs, lake):
+    ingest.ingest(inputs, lake, ["shows"])
+    written = clean.clean(inputs, lake, ["shows"])["shows"]
+    rejects = clean.quarantine(inputs, lake, ["shows"])["shows"]
+    accounts = rows(clean.account(inputs, lake, ["shows"]))
+    assert max(town["snapshot_date"] for town in accounts) > date(2026, 7, 10)
+    assert sum(town["rows_read"] for town in accounts) == written + rejects.count() > written
+
+
 @pytest.mark.parametrize("tables", [{}, {"bronze_shows": []}])
 def test_cleaning_without_bronze_fails_and_writes_nothing(spark, lake, tmp_path, tables):
     folder = write_tables(tmp_path / "inputs", **tables)

@@ -4,7 +4,9 @@ import csv
 import json
 import math
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +81,9 @@ def test_a_bronze_rerun_replaces_one_towns_day_and_keeps_the_rest(spark, tmp_pat
     assert stored() == "abcd"
     write((2, FIRST, "f"))
     assert stored() == "abcdf"
+    assert_same_rows(bronze.index(), bronze.read().select("town_id", "snapshot_date").distinct())
+    first_day = bronze.read(bronze.index().where(F.col("snapshot_date") == FIRST))
+    assert values(first_day, "id") == [("a",), ("f",)]
 
 
 def test_keyed_table_applies_changes_in_order_and_compacts_them(spark, tmp_path):
@@ -148,6 +153,16 @@ def test_staging_uses_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged.inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = workspace.RollingStage()
+    first, _ = states.advance(spark.range(3))
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    assert folder.exists()
+    second, count = states.advance(first.where("id > 0"))
+    assert (values(second, "id"), count) == ([(1,), (2,)], 2)
+    assert not folder.exists()
+
+
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PlacegraphError, match="spark.checkpoint.dir"):

@@ -51,6 +51,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         Stores(spark, args.stores or f"{args.lake}/stores"),
         args.phases,
         on_failure=args.on_failure,
+        since=args.since,
         radius_m=args.radius_m,
         dry_run=args.dry_run,
     )
@@ -102,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "inputs", "lake")
     run.add_argument("--stores", help="folder of the stores (default: stores inside the lake)")
     run.add_argument("--phases", nargs="+", choices=PHASES, default=PHASES, help="default: all")
+    run.add_argument("--since", type=date.fromisoformat, help="ingest runs from this UTC day on")
     run.add_argument("--dry-run", action="store_true", help="leave the stores untouched")
     run.add_argument("--radius-m", type=float, default=WALKING_RADIUS_M, help="walking range")
     run.add_argument(

@@ -12,6 +12,7 @@ POI_DATASETS = {"parking": "parkings", "bike_station": "bike_stations", "bus_sto
 FESTIVAL_START = date(2026, 7, 5)
 FESTIVAL_END = date(2026, 7, 26)
 
+# How far visitors are taken to walk, and how fast.
 WALKING_RADIUS_M = 500.0
 WALKING_M_PER_MINUTE = 80.0
 
@@ -53,6 +54,7 @@ class EdgeSet:
         return f"edges_{self.stem}"
 
 
+# The graph's labels and edge types, with the stems that name their datasets and exported files.
 NODE_SETS = (
     NodeSet(
         "Event",

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime, time
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, Window
@@ -37,11 +38,13 @@ def ingest(
     lake: Lake,
     feeds: Sequence[str] = DATASETS,
     on_failure: OnFailure = OnFailure.FALL_BACK,
+    since: date | None = None,
 ) -> DataFrame:
     """Write each town's last usable batch of a day as its snapshot of that day.
 
     A failed batch falls back to the town's newest stored snapshot as a whole, so live and stored
-    rows never mix. A batch that yields no rows is rejected and replaces nothing.
+    rows never mix. A batch that yields no rows is rejected and replaces nothing. With `since`,
+    the runs of earlier UTC days are not read again.
 
     Returns the log of all batches, which is also kept as the report `ingest_batches`: each has a
     `verdict`, a `reason` unless it went in live, an `origin` (live, fallback, or null if it was
@@ -49,6 +52,8 @@ def ingest(
     """
     spark = inputs.spark
     payloads, towns = inputs.read("feed_payloads"), inputs.read("towns")
+    if since is not None:
+        payloads = payloads.where(F.col("run_at") >= datetime.combine(since, time.min, UTC))
     pages = stage(batches.pages_read(payloads, feeds))
     verdicts = batches.verdicts(pages)
     if on_failure is OnFailure.ERROR:

@@ -3,9 +3,10 @@
 import logging
 import time
 from collections.abc import Collection
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.domain import DATASETS, EDGE_SETS, NODE_SETS, WALKING_RADIUS_M
@@ -37,6 +38,7 @@ def run_phases(
     phases: Collection[str] = PHASES,
     *,
     on_failure: OnFailure = OnFailure.FALL_BACK,
+    since: date | None = None,
     radius_m: float = WALKING_RADIUS_M,
     dry_run: bool = False,
 ) -> list[PhaseResult]:
@@ -49,7 +51,7 @@ def run_phases(
         raise ValueError(f"Unknown phases {sorted(unknown)}; choose from {PHASES}.")
 
     def ingested_rows() -> int:
-        batch_log = ingest(inputs, lake, on_failure=on_failure)
+        batch_log = ingest(inputs, lake, on_failure=on_failure, since=since)
         return batch_log.where("written").agg(F.zeroifnull(F.sum("row_count"))).first()[0]
 
     steps = {
@@ -71,7 +73,7 @@ def layer_counts(inputs: InputTables, lake: Lake, stores: Stores) -> DataFrame:
     """The rows that each layer holds per dataset, read back from storage."""
     everything = F.lit(True)
 
-    def counts(layer: str, rows: DataFrame, parts: dict) -> DataFrame:
+    def counts(layer: str, rows: DataFrame, parts: dict[str, Column]) -> DataFrame:
         lines = (
             F.struct(F.lit(name).alias("dataset"), F.count_if(belongs).alias("row_count"))
             for name, belongs in parts.items()

@@ -1,8 +1,8 @@
 """Normalising the five feeds into flat records.
 
 Every normaliser takes validated payloads and the towns, and returns one row per record, with
-its payload, its batch and its `position` in that batch, counted from 1.
-A value of the wrong type becomes null; it never costs the record or the batch.
+its payload, its batch and its `position` in that batch, counted from 1. A value of the wrong type
+becomes null and never fails the batch.
 """
 
 from collections.abc import Callable

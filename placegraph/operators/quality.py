@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegraph import schemas
 from placegraph.domain import CATEGORY_WEIGHTS, FESTIVAL_END, FESTIVAL_START, PLACE_DATASETS
 from placegraph.functions import text
 from placegraph.operators.cleaning import in_own_town, typed_value, with_town
@@ -26,15 +25,19 @@ UNIQUE_FIELDS = {
     "bus_stops": ("id",),
 }
 
-# Every other field of a raw record is required.
-OPTIONAL_FIELDS = {
-    "shows": ("description", "language", "surtitled"),
-    "venues": ("postal_code", "pmr_spots", "phone", "website"),
-    "parkings": ("hourly_rate", "operator", "electric_charging", "type"),
-    "bike_stations": ("pmr_accessible", "network"),
-    "bus_stops": ("real_time_display",),
+# The fields that every raw record must have.
+REQUIRED_FIELDS = {
+    "shows": (
+        "id external_id title category venue_id date_start date_end time_start duration_minutes "
+        "price_min price_max remaining_seats pmr_accessible"
+    ).split(),
+    "venues": "id name address city lat lon type capacity pmr_accessible".split(),
+    "parkings": "id name address lat lon capacity pmr_spots hourly_rate_eur open_24h".split(),
+    "bike_stations": "id name lat lon capacity available_bikes available_docks".split(),
+    "bus_stops": "id name lat lon lines pmr_accessible shelter".split(),
 }
 
+# The fields that must be above zero, at least zero, and within the festival.
 POSITIVE_FIELDS = {
     "shows": ("duration_minutes",),
     "venues": ("capacity",),
@@ -94,8 +97,7 @@ def required_fields(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Required fields must not be null. Empty and unreadable values count as present."""
 
     def rules_of(dataset: str) -> Iterable[Rule]:
-        required = (name for name in schemas.RAW[dataset] if name not in OPTIONAL_FIELDS[dataset])
-        return (Rule(name, F.col(name).isNotNull()) for name in required)
+        return (Rule(name, F.col(name).isNotNull()) for name in REQUIRED_FIELDS[dataset])
 
     return audit(raw, rules_of)
 

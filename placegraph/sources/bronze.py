@@ -58,8 +58,8 @@ class BronzeTable:
         index.write.parquet(f"{self.path}/index/version={version}", mode="overwrite")
 
         days = snapshots.replace(self.read(written), frames.conform(rows, self.schema), written)
-        writer = days.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("snapshot_date").json(f"{self.path}/version={version}")
+        writer = folders.marking_writer(days).option("partitionOverwriteMode", "static")
+        writer.partitionBy("snapshot_date").json(f"{self.path}/version={version}", mode="overwrite")
 
     def _day_folders(self) -> dict[str, str]:
         current = {}

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from placegraph.errors import MissingDataError
 
@@ -10,6 +10,11 @@ from placegraph.errors import MissingDataError
 _COMPLETE = "_SUCCESS"
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the completion marker even on a cluster that has turned it off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def literal(path: str) -> str:
     """Escape a path so that it matches only itself in a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

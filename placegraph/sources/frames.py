@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placegraph import schemas
 from placegraph.schemas import Schema
+from placegraph.sources.folders import marking_writer
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -33,5 +34,6 @@ def report(spark: SparkSession, lines: Iterable[Sequence], schema: Schema) -> Da
 def write_counting(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     """Overwrite a dataset through `save` and return its row count, taken during the write."""
     counter = Observation()
-    save(rows.observe(counter, F.count("*").alias("rows")).write.mode("overwrite"))
+    counted = rows.observe(counter, F.count("*").alias("rows"))
+    save(marking_writer(counted).mode("overwrite"))
     return counter.get["rows"]

@@ -89,4 +89,6 @@ class KeyedTable:
         return reader.parquet(*(f"{root}/version={n}" for n in versions)).select(*schema)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{kind}/version={version}", mode="overwrite")
+        # Overwriting only ever clears the remains of a write that was stopped.
+        writer = folders.marking_writer(rows).mode("overwrite")
+        writer.parquet(f"{self.path}/{kind}/version={version}")

@@ -62,8 +62,10 @@ def test_ingest_reports_fallbacks_and_rejections_and_can_be_rerun(spark, lake, t
             payload(5, 2, 7, 503, None),
         ],
     )
+    landed = InputTables(spark, folder)
     for _ in range(2):
-        log = ingest.ingest(InputTables(spark, folder), lake, ["bike_stations"])
+        assert ingest.ingest(landed, lake, ["bike_stations"], since=date(2026, 7, 12)).isEmpty()
+        log = ingest.ingest(landed, lake, ["bike_stations"], since=date(2026, 7, 11))
         assert values(log, "town_id", "reason", "origin", "written") == [
             (1, "empty", None, False),
             (1, "unparsable", None, False),

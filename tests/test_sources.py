@@ -18,6 +18,7 @@ from placegraph.sources.batch_log import BatchLog
 from placegraph.sources.keyed_table import KeyedTable
 from placegraph.sources.lake import Lake
 from tests.support.hostile import archive
+from tests.support.session import settings
 from tests.support.tables import assert_same_rows, frame, values
 
 FIRST, SECOND = date(2026, 7, 1), date(2026, 7, 2)
@@ -113,6 +114,15 @@ def test_keyed_table_ignores_repeated_and_unfinished_versions(spark, tmp_path):
     assert values(table.read(), *PAIR) == [("a", 1), ("b", 4)]
 
 
+def test_writes_count_even_where_completion_markers_are_turned_off(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["id"])
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.replace(frame(spark, PAIR, [("a", 1)]))
+        spark.range(1).write.parquet(str(tmp_path / "plain"))
+    assert not (tmp_path / "plain/_SUCCESS").exists()
+    assert values(table.read(), *PAIR) == [("a", 1)]
+
+
 def test_a_retried_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), PAIR)
     for name, day, batch_id in (("a", FIRST, 0), ("b", SECOND, 1), ("b", SECOND, 1)):

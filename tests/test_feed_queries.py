@@ -6,9 +6,10 @@ import pytest
 
 from placegraph import schemas
 from placegraph.domain import DATASETS, EDGE_SETS, NODE_SETS
+from placegraph.operators.feeds import STOP_FIELDS
 from placegraph.plans import feeds, runs, streams
 from tests.support import feed_model as model
-from tests.support.tables import Database, assert_same_rows, rows, write_tables
+from tests.support.tables import Database, assert_same_rows, rows, values, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -74,6 +75,27 @@ def test_ingest_summary(spark, data_dir, database, payloads, towns):
     assert_same_rows(runs.ingest_job(spark, data_dir), expected)
 
 
+def test_batch_log(spark, data_dir, database, payloads, towns):
+    expected = [
+        (*day, origin if made else None, len(made))
+        for day, outcomes in ingested_days(database, payloads, towns).items()
+        for origin, made in outcomes
+    ]
+    log = feeds.source_fallback(spark, data_dir)
+    found = values(log, "town_id", "feed", "snapshot_date", "origin", "row_count")
+    assert found == sorted(expected, key=repr)
+
+
+def test_archived_stops(spark, data_dir, payloads):
+    expected = [
+        {"payload_id": payload["payload_id"], "position": position}
+        | {name: stop[name] for name in STOP_FIELDS}
+        for payload in payloads
+        for position, stop in enumerate(model.csv_member(payload["content"], "stops.txt") or [], 1)
+    ]
+    assert_same_rows(feeds.gtfs_zip_scan(spark, data_dir), expected)
+
+
 def test_full_run(spark, data_dir, database, payloads, towns, tmp_path):
     bronze = {feed: database.rows(f"bronze_{feed}") for feed in DATASETS}
     record_no = 10**9

@@ -1,5 +1,6 @@
 """Iterative and fuzzy queries against single-machine algorithms."""
 
+import json
 import unicodedata
 from functools import cache
 from itertools import combinations
@@ -121,6 +122,16 @@ def test_page_rank_equals_iterating_every_node(spark, data_dir, database, venues
     assert_same_rows(graph.hub_rank(spark, data_dir), expected)
 
 
+def test_node_documents_read_back_as_the_nodes(spark, data_dir, database):
+    expected = {}
+    for node in database.rows("graph_nodes"):
+        key = node.pop("label"), node.pop("id")
+        properties = {name: value for name, value in node.items() if value is not None}
+        expected[key] = json.loads(json.dumps(properties, default=str))
+    documents = values(graph.node_props(spark, data_dir), "label", "id", "props")
+    assert {(label, node): json.loads(props) for label, node, props in documents} == expected
+
+
 def test_itineraries_are_the_longest_chains(spark, data_dir, database):
     performance = itemgetter("show_id", "day")
     followers = grouped(database.rows("followers"), performance)

@@ -1,6 +1,7 @@
 """A Spark session for running the package on its own. Library code uses whichever it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         return session
     builder = SparkSession.builder.appName("placegraph")
     return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session for the length of a block, then put the earlier ones back."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,9 +1,12 @@
 """Shared scratch space for intermediate tables, and running independent writes side by side."""
 
 import atexit
+import contextvars
+import functools
 import shutil
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -19,6 +22,12 @@ from placegraph.sources import folders
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
+# Rows may hold megabytes, so the writer has to look at its page size after every one.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+
+_staged_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_job_stages: contextvars.ContextVar[list[DataFrame]] = contextvars.ContextVar("job_stages")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in the shared folder named by `spark.checkpoint.dir`.
@@ -31,47 +40,96 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise PlacegraphError("Set spark.checkpoint.dir to a folder that all executors share.")
-        temporary = tempfile.mkdtemp(prefix="placegraph-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        root = context.getCheckpointDir()
+        root = _local_session_folder()
     return f"{root.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+@functools.cache
+def _local_session_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="placegraph-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     The table outlives lost executors, cuts the lineage, and tells the optimizer its true size,
     so that later joins broadcast it only if it really is small.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[table] = path
+    _job_stages.get([]).append(table)
+    return table
+
+
+def stage_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage `rows` and, in the same pass, compute named aggregates over them."""
+    observation = Observation()
+    table = stage(rows.observe(observation, *(m.alias(name) for name, m in measures.items())))
+    return table, observation.get
+
+
+def stage_counting(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage `rows` and, in the same pass, count those that meet a condition (by default all)."""
+    count = F.count("*") if counted is None else F.count_if(counted)
+    table, measured = stage_measuring(rows, count=count)
+    return table, measured["count"]
 
 
-def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `stage` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _staged_paths.pop(table, None):
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def releases_stages(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a job remove the tables that it staged, except those that its result reads.
+
+    The result may be a DataFrame, or anything that holds none.
+    """
+
+    @functools.wraps(job)
+    def tidy_job(*args, **kwargs):
+        stages, result = [], None
+        outer = _job_stages.set(stages)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _job_stages.reset(outer)
+            files = result.inputFiles() if stages and isinstance(result, DataFrame) else []
+            in_use = {name for file in files for name in file.split("/") if name}
+            for table in stages:
+                if _staged_paths.get(table, "").rpartition("/")[2] in in_use:
+                    _job_stages.get([]).append(table)
+                else:
+                    release(table)
+
+    return tidy_job
 
 
 class RollingStage:
     """Stages the successive states of a loop, keeping only the latest on disk."""
 
     def __init__(self) -> None:
-        self._own_path: str | None = None
+        self._latest: list[DataFrame] = []
 
     def advance(self, rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
         """Stage the next state, counting the rows that meet a condition (by default all).
 
         The state before it is removed, and can no longer be read.
         """
-        spark, counter = rows.sparkSession, Observation()
-        path = scratch_path(spark, "state")
-        count = F.count("*") if counted is None else F.count_if(counted)
-        state = _write_and_read(rows.observe(counter, count.alias("rows")), path)
-        if self._own_path:
-            superseded = spark._jvm.org.apache.hadoop.fs.Path(self._own_path)
-            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
-        self._own_path = path
-        return state, counter.get["rows"]
+        state, count = stage_counting(rows, counted)
+        release(*self._latest)
+        self._latest = [state]
+        return state, count
 
 
 def stage_unless_small(rows: DataFrame) -> DataFrame:
@@ -85,20 +143,13 @@ def stage_unless_small(rows: DataFrame) -> DataFrame:
     return rows if estimate <= limit else stage(rows)
 
 
-def stage_counting(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """Stage `rows` and, in the same pass, count those that meet a condition (by default all)."""
-    return RollingStage().advance(rows, counted)
-
-
 def stage_by_date(rows: DataFrame, column: str) -> tuple[DataFrame, list[date]]:
     """Stage `rows` partitioned by a date; return the table and its dates, earliest first.
 
     Work that filters it date by date then reads every row once, not once per date.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    staged = _write_and_read(rows, path, column)
-    names = folders.matching(spark, path, f"{column}=*")
+    staged = stage(rows, column)
+    names = folders.matching(rows.sparkSession, _staged_paths[staged], f"{column}=*")
     return staged, [date.fromisoformat(name.removeprefix(f"{column}=")) for name in names]
 
 
@@ -111,6 +162,9 @@ def for_each(
     """
     with ThreadPoolExecutor() as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(task), item) for item in items
+            item: pool.submit(
+                contextvars.copy_context().run, inheritable_thread_target(spark)(task), item
+            )
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}

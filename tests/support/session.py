@@ -1,6 +1,5 @@
 """The Spark session of the tests, and ways to look at how it runs a query."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,21 +26,6 @@ def local_session(checkpoints: Path) -> SparkSession:
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     frame.collect()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from placegraph.functions import clock
 from placegraph.operators import relational, similarity, stations
 from placegraph.plans.festival import Festival
-from tests.support.session import executed_plan, settings
+from placegraph.session import overridden
+from tests.support.session import executed_plan
 from tests.support.tables import assert_same_rows, values
 
 NO_BROADCAST_AND_TINY_PARTITIONS = {
@@ -29,7 +30,7 @@ def lopsided(spark):
 
 def test_a_hot_key_is_split_although_the_lookup_is_an_aggregate(spark, lopsided):
     lookup = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
-    with settings(spark, NO_BROADCAST_AND_TINY_PARTITIONS):
+    with overridden(spark, NO_BROADCAST_AND_TINY_PARTITIONS):
         plain = lopsided.join(lookup, "key", "left")
         joined = relational.lookup_join(lopsided, lookup, ["key"], "left")
         assert "skew=true" not in executed_plan(plain)
@@ -51,7 +52,7 @@ def test_top_rows_are_chosen_before_the_shuffle(lopsided):
 
 def test_running_totals_continue_across_ranges(spark):
     numbers = spark.range(400).withColumn("key", F.when(F.col("id") % 4 == 0, "few"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = relational.running_totals(numbers, ["key"], [F.desc("id")], {"sum": F.col("id")})
     expected = {}
     for few in (True, False):

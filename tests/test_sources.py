@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from placegraph import workspace
 from placegraph.errors import MissingDataError, PlacegraphError
+from placegraph.session import overridden
 from placegraph.sources import exports, gtfs, json_arrays
 from placegraph.sources.batch_log import BatchLog
 from placegraph.sources.keyed_table import KeyedTable
 from placegraph.sources.lake import Lake
 from tests.support.hostile import archive
-from tests.support.session import settings
 from tests.support.tables import assert_same_rows, frame, values
 
 FIRST, SECOND = date(2026, 7, 1), date(2026, 7, 2)
@@ -116,7 +116,7 @@ def test_keyed_table_ignores_repeated_and_unfinished_versions(spark, tmp_path):
 
 def test_writes_count_even_where_completion_markers_are_turned_off(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["id"])
-    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+    with overridden(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         table.replace(frame(spark, PAIR, [("a", 1)]))
         spark.range(1).write.parquet(str(tmp_path / "plain"))
     assert not (tmp_path / "plain/_SUCCESS").exists()

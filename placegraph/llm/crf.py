@@ -11,24 +11,25 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-
-FEATURE_BITS = 22
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MAX_LOG_ODDS = 30.0
+_NEGLIGIBLE_WEIGHT = 0.01
 _REMEMBERED_STEPS = 8
 
 
 class ChainModel(NamedTuple):
-    features: np.ndarray  # those that have a weight, each below 2 ** FEATURE_BITS
+    features: np.ndarray  # the 64-bit hashes of those that have a weight
     weights: np.ndarray
     bias: float
     coupling: float
 
-    def table(self) -> np.ndarray:
-        """The weight of every possible feature."""
-        table = np.zeros(1 << FEATURE_BITS, np.float32)
-        table[self.features] = self.weights
-        return table
+    def emissions(self, features: np.ndarray) -> np.ndarray:
+        """The log odds of each token on its own. `features` has a column per token."""
+        known = pc.index_in(features.ravel(), value_set=pa.array(self.features))
+        weights = np.append(self.weights, 0).take(known.fill_null(-1).to_numpy())
+        return weights.reshape(features.shape).sum(axis=0) + self.bias
 
 
 class Posterior(NamedTuple):
@@ -89,7 +90,7 @@ def fit(
     tags nothing.
     """
     if not tags.any():
-        return ChainModel(np.zeros(0, np.int64), np.zeros(0), -_MAX_LOG_ODDS, 0.0)
+        return ChainModel(np.zeros(0, np.uint64), np.zeros(0), -_MAX_LOG_ODDS, 0.0)
     used, columns = np.unique(features, return_inverse=True)
     tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & linked[1:])
 
@@ -107,7 +108,8 @@ def fit(
 
     start = np.append(np.zeros(len(used)), [math.log(tags.mean()), 0.0])
     best = _minimise(loss_and_gradient, start, iterations)
-    return ChainModel(used.astype(np.int32), best[:-2].astype(np.float32), *best[-2:].tolist())
+    matters = np.abs(best[:-2]) >= _NEGLIGIBLE_WEIGHT
+    return ChainModel(used[matters], best[:-2][matters], *best[-2:].tolist())
 
 
 def _minimise(

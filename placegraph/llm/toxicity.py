@@ -26,20 +26,22 @@ from placegraph.llm.arrays import (
     struct_column,
 )
 from placegraph.llm.corpus import SPANS, doc_id, pieces, text_function, whole_text
-from placegraph.llm.crf import FEATURE_BITS, ChainModel, fit, forward_backward
+from placegraph.llm.crf import ChainModel, fit, forward_backward
 from placegraph.llm.words import Words, split_at_punctuation
 from placegraph.operators.relational import spread
 
 # A token's features are its word, its first bytes as stems, and its neighbours, in this order.
-_STEM_BYTES = (4, 5)
+_STEM_BYTES = (4, 5, 7)
 _CUE_TEMPLATES = 1 + len(_STEM_BYTES)
 
 # A cue must occur in so many toxic documents, and so many times more often there than elsewhere.
 _MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_LIFT = 8
-# It must then make a document toxic with this probability, as if two more clean ones held it.
+# A token's cues must then make a document toxic with this probability, each of them judged as if
+# more clean documents held it: two, and one for every two hundred toxic ones in the sample.
 _MIN_CUE_STRENGTH = 0.25
 _CUE_DOUBT = 2
+_CUE_DOUBT_PER_TOXIC = 0.005
 _CUE_ITERATIONS = 12
 
 _SKETCH_SIZE = 6
@@ -103,8 +105,7 @@ def train_from_labels(
     rows = _without_copies(_collect(texts.drop("doc_id"), sample))
     words, toxic = _words(rows["text"]), rows["toxic"].to_numpy()
     features, text_of = _features(words), owners_of(words.offsets)
-    cues = _find_cues(features[:_CUE_TEMPLATES], text_of, toxic)
-    tags = cues[features[:_CUE_TEMPLATES]].any(axis=0) & toxic[text_of]
+    tags = _blame_tokens(features[:_CUE_TEMPLATES], text_of, toxic)
     return _fit_snippets(features, words.offsets, tags, sample.tokens)
 
 
@@ -148,15 +149,14 @@ def _features(words: Words) -> np.ndarray:
         np.roll(words.hashes, 1) * linked,
         np.roll(words.hashes * linked, -1),
     ]
-    multipliers = mix(np.arange(1, len(templates) + 1, dtype=np.uint64) * ODD) | 1
-    hashed = zip(templates, multipliers, strict=True)
-    return np.array([values * odd >> 64 - FEATURE_BITS for values, odd in hashed], np.int32)
+    salts = mix(np.arange(1, len(templates) + 1, dtype=np.uint64) * ODD)
+    return np.array(templates) ^ salts[:, None]
 
 
 def _tag(model: ChainModel, texts: pa.Array) -> pa.Array:
     words = _words(texts)
     linked, text_of = _linked(words.offsets), owners_of(words.offsets)
-    emissions = model.table().take(_features(words)).sum(axis=0) + model.bias
+    emissions = model.emissions(_features(words))
     marginals = forward_backward(emissions, linked, model.coupling).marginals
 
     greatest, all_clean = np.zeros(len(texts)), np.ones(len(texts))
@@ -206,32 +206,41 @@ def _without_copies(rows: pa.Table) -> pa.Table:
     return rows.filter(pa.array(kept, pa.bool_()))
 
 
-def _find_cues(features: np.ndarray, text_of: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Flag the features that explain the toxic labels, by fitting a noisy-or model with EM.
+def _blame_tokens(features: np.ndarray, text_of: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Flag the tokens whose features explain the toxic labels, under a noisy-or model fit by EM.
 
     A word that merely happens to stand in toxic documents loses its strength to the true causes.
     """
-    keys = (features.astype(np.int64) << 32 | text_of).ravel()
-    keys.sort()
-    keys = keys[equal_runs(keys)[:-1]]
-    feature, text = (keys >> 32).astype(np.int32), keys.astype(np.int32)
-    runs = equal_runs(feature)
-    in_any = np.diff(runs)
-    in_toxic = np.add.reduceat(toxic[text], runs[:-1], dtype=np.int32)
+    found = [_plausible_cues(template, text_of, toxic) for template in features]
+    cues, documents = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.argsort(cues)
+    doubt = _CUE_DOUBT + _CUE_DOUBT_PER_TOXIC * np.count_nonzero(toxic)
+    cues, doubted = cues[order], documents[order] + doubt
+    is_cue = pc.is_in(features.ravel(), value_set=pa.array(cues)).to_numpy(zero_copy_only=False)
+    templates, tokens = np.nonzero(is_cue.reshape(features.shape) & toxic[text_of])
+    cue_of = np.searchsorted(cues, features[templates, tokens])
+    cue, text = np.unique([cue_of, text_of[tokens]], axis=1)
+
+    strength = np.bincount(cue, minlength=len(cues)) / doubted
+    for _ in range(_CUE_ITERATIONS):
+        explained = -np.expm1(np.bincount(text, np.log1p(-strength[cue]), len(toxic)))
+        strength = np.bincount(cue, strength[cue] / explained[text], len(cues)) / doubted
+    blame = -np.expm1(np.bincount(tokens, np.log1p(-strength[cue_of]), len(text_of)))
+    return blame >= _MIN_CUE_STRENGTH
+
+
+def _plausible_cues(
+    features: np.ndarray, text_of: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are much commoner in toxic documents, and how many documents hold each."""
+    encoded = pa.array(features).dictionary_encode()
+    keys = np.sort(encoded.indices.to_numpy().astype(np.int64) << 32 | text_of)
+    feature, text = np.divmod(keys[equal_runs(keys)[:-1]], 1 << 32)
+    in_any, in_toxic = np.bincount(feature), np.bincount(feature, toxic[text])
     clean_rate = (in_any - in_toxic) / max(np.count_nonzero(~toxic), 1)
     expected = clean_rate * np.count_nonzero(toxic)
     plausible = (in_toxic >= _MIN_CUE_DOCUMENTS) & (in_toxic >= _MIN_CUE_LIFT * expected)
-
-    evidence = np.flatnonzero(np.repeat(plausible, in_any) & toxic[text])
-    cue, text = np.searchsorted(runs, evidence, "right") - 1, text[evidence]
-    strength = in_toxic * plausible / (in_any + _CUE_DOUBT)
-    for _ in range(_CUE_ITERATIONS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-strength[cue]), len(toxic)))
-        credit = np.bincount(cue, strength[cue] / explained[text], len(in_any))
-        strength = credit / (in_any + _CUE_DOUBT)
-    cues = np.zeros(1 << FEATURE_BITS, bool)
-    cues[feature[runs[:-1]][strength >= _MIN_CUE_STRENGTH]] = True
-    return cues
+    return encoded.dictionary.to_numpy()[plausible], in_any[plausible]
 
 
 def _fit_snippets(

@@ -4,13 +4,26 @@ Feeds mix types freely, and `0`, `"0"` and `false` mean different things in them
 that difference, which reading every value as text would lose.
 """
 
+import json
+import sys
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.functions.text import look_up
 
+# Send the fallback parser along with the tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A text that no body can hold.
+_MARK = uuid.uuid4().hex
+# Everything up to the next number or boolean outside of strings, and then that token.
+_NEXT_LITERAL = r'\G((?:[^"0-9tf-]++|"(?:[^"\\]++|\\.)*+")*+)(true|false|[0-9eE.+-]++)'
+
 _EMPTY_JSON = ("null", '""', "[]", "{}")
 _FALSY_JSON = (*_EMPTY_JSON, "false", "0", "0.0", "-0.0")
 
@@ -27,10 +40,83 @@ _TYPE_PREFIXES = {
 def parse(text: Column) -> Column:
     """Parse text that is exactly one JSON value, to be read through `Json.parsed`; else null.
 
-    Spark's parser ignores whatever follows the first value, such as an appended error page.
-    Parsing the text nested inside another value makes it reject those leftovers too.
+    Spark's parser ignores whatever follows the first value, such as an appended error page. So the
+    text is parsed as the first entry of a list, and the second has to be the mark put after it.
+    That parser also refuses repeated keys and very large values; `with_records` takes those too.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    return F.get(F.filter(F.array(listed), lambda value: Json(value)[1].cast("string") == _MARK), 0)
+
+
+def with_records(
+    rows: DataFrame, body: Column, key: Column | str | None, record_type: str = "variant"
+) -> DataFrame:
+    """Add each body's `answer`, as `parse` gives it, and the list of `records` in it.
+
+    The list is the body itself if `key` is null, and otherwise lies under that key of an object,
+    where an absent or null one is empty. A body of another shape has null for its records, and an
+    entry that does not fit `record_type` is null. Of a repeated key, the last value counts.
+
+    Only bodies that Spark's parser refuses are handed to Python, which cuts the valid ones among
+    them into single records, so a body may be of any size.
     """
-    return F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
+    key, answer = F.lit(key).cast("string"), Json.parsed(F.col("answer"))
+    path = F.concat_ws("", F.lit(answer.path), F.concat(F.lit('["'), key, F.lit('"]')))
+    unlisted = answer.is_object() & F.try_variant_get("answer", path, "string").isNull()
+    records = F.coalesce(
+        F.transform("_cut.records", lambda one: Json(F.try_parse_json(one)).cast(record_type)),
+        F.try_variant_get("answer", path, f"array<{record_type}>"),
+        F.when(unlisted, F.array()),
+    )
+    cut = F.arrow_udf(_cut_bodies, "rest string, records array<string>")
+    return (
+        rows.withColumn("answer", parse(body))
+        .withColumn("_cut", cut(F.when(F.col("answer").isNull(), body), key))
+        .withColumn("answer", F.coalesce("answer", parse(F.col("_cut.rest"))))
+        # A generator keeps later filters from being pushed down, where they would parse again.
+        .withColumn("records", F.explode_outer(F.array(records)))
+        .drop("_cut")
+    )
+
+
+def _cut_bodies(bodies: pa.Array, keys: pa.Array) -> pa.Array:
+    cuts = map(_cut_body, bodies.to_pylist(), keys.to_pylist())
+    return pa.array(cuts, pa.struct({"rest": pa.string(), "records": pa.list_(pa.string())}))
+
+
+def _cut_body(body: str | None, key: str | None) -> tuple[str, list[str] | None] | None:
+    """The JSON text of a body without its records, and that of each record."""
+
+    def finite(number: str) -> float:
+        return max(-sys.float_info.max, min(float(number), sys.float_info.max))
+
+    try:
+        # `int` refuses NaN and Infinity, which are no JSON.
+        value = json.loads(body or "", parse_float=finite, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    holder = value if key and isinstance(value, dict) else {None: value}
+    if not isinstance(records := holder.get(key), list):
+        return json.dumps(value), None
+    texts = [json.dumps(record) for record in records]
+    records.clear()
+    return json.dumps(value), texts
+
+
+def quote_literals(text: Column) -> Column:
+    """Turn the numbers and booleans of valid JSON into marked strings, which no parser rewrites."""
+    return F.regexp_replace(text, _NEXT_LITERAL, f'$1"{_MARK}$2"')
+
+
+def delivered_text(field: Column) -> Column:
+    """A field read as a string after `quote_literals`, with its literals as they were written."""
+    unquoted = F.regexp_replace(field, f'"?{_MARK}([^"]*)"?', "$1")
+    return F.when(field.contains(_MARK), unquoted).otherwise(field)
+
+
+def delivered_flag(field: Column) -> Column:
+    """A field read as a string after `quote_literals`, if it was a boolean; else null."""
+    return look_up(field, {f"{_MARK}true": True, f"{_MARK}false": False})
 
 
 @dataclass(frozen=True)
@@ -46,7 +132,7 @@ class Json:
     @classmethod
     def parsed(cls, column: Column) -> "Json":
         """The value in a result of `parse`."""
-        return cls(column)[0]["value"]
+        return cls(column)[0]
 
     def __getitem__(self, step: str | int) -> "Json":
         suffix = f"[{step}]" if isinstance(step, int) else f'["{step}"]'
@@ -70,6 +156,10 @@ class Json:
         number = self.number()
         return F.when(number % 1 == 0, number.try_cast("int"))
 
+    def big_integer(self) -> Column:
+        """A number of at most 64 bits that is written without a fraction or exponent."""
+        return F.when(self._sql_type() == "BIGINT", self.cast("bigint"))
+
     def text_list(self) -> Column:
         """A list of nothing but strings and nulls."""
         fits = self._sql_type().isin("ARRAY<STRING>", "ARRAY<VOID>")

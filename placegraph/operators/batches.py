@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegraph.domain import DATASETS
-from placegraph.functions.json_values import Json, parse
-from placegraph.operators.relational import first_per_key, spread, union_all
+from placegraph.functions.json_values import Json, with_records
+from placegraph.functions.text import look_up
+from placegraph.operators.relational import spread, union_all
 from placegraph.sources import gtfs
+from placegraph.workspace import stage
 
 BATCH_KEY = ["town_id", "feed", "run_at"]
 
@@ -25,12 +27,9 @@ def answered() -> Column:
     return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
 
 
-def json_records(answer: Json, record_type: str) -> Column:
-    """The records in an answer of the row's `feed`; null if the answer has another shape."""
-    records = F.when(F.col("feed") == "bike_stations", answer.entries(record_type))
-    for feed, key in RECORD_LISTS.items():
-        records = records.when(F.col("feed") == feed, answer.entries_under(key, record_type))
-    return records
+def with_feed_records(payloads: DataFrame, record_type: str) -> DataFrame:
+    """Add each payload's `answer` and its `records`; null if it has not the shape of its `feed`."""
+    return with_records(payloads, F.col("body"), look_up(F.col("feed"), RECORD_LISTS), record_type)
 
 
 def pages_read(payloads: DataFrame, feeds: Sequence[str] = DATASETS) -> DataFrame:
@@ -39,15 +38,25 @@ def pages_read(payloads: DataFrame, feeds: Sequence[str] = DATASETS) -> DataFram
     Each row has the page's `records`, `all_objects` and `problem`, and `records_before` it.
     Bodies are summarised where they are scanned, so only these few values are shuffled.
     """
+    tries = payloads.where(F.col("feed").isin(*feeds)).withColumn(
+        "page_no", F.when(F.col("feed") == PAGED_FEED, F.col("page_no"))
+    )
+    # Retries are picked out by their keys alone, so that no superseded body is parsed.
+    last_try = F.max("payload_id").over(Window.partitionBy(*BATCH_KEY, "page_no"))
+    superseded = stage(
+        tries.select("payload_id", last_try.alias("last_try")).where("payload_id < last_try")
+    )
+
+    def last_tries(*of_feeds: str) -> DataFrame:
+        chosen = spread(tries.where(F.col("feed").isin(*of_feeds)))
+        return chosen.join(superseded, "payload_id", "left_anti")
+
     summaries = []
     if json_feeds := [feed for feed in feeds if feed in JSON_FEEDS]:
-        summaries.append(_json_summaries(spread(payloads.where(F.col("feed").isin(json_feeds)))))
+        summaries.append(_json_summaries(last_tries(*json_feeds)))
     if ARCHIVE_FEED in feeds:
-        summaries.append(_archive_summaries(spread(payloads.where(F.col("feed") == ARCHIVE_FEED))))
-    tries = union_all(summaries).withColumn(
-        "page_no", F.when(F.col("feed") == PAGED_FEED, F.col("page_no"))
-    )
-    pages = first_per_key(tries, [*BATCH_KEY, "page_no"], [F.desc("payload_id")])
+        summaries.append(_archive_summaries(last_tries(ARCHIVE_FEED)))
+    pages = union_all(summaries)
 
     # A window holds one small row per page that a single sequential download fetched.
     earlier = (
@@ -94,7 +103,7 @@ def _verdict_columns() -> list[Column]:
 
 
 def _json_summaries(payloads: DataFrame) -> DataFrame:
-    answer, records = Json.parsed(F.col("answer")), F.col("entries")
+    answer, records = Json.parsed(F.col("answer")), F.col("records")
     problem = (
         F.when(~answered(), "http_error")
         .when(F.col("answer").isNull(), "unparsable")
@@ -102,18 +111,14 @@ def _json_summaries(payloads: DataFrame) -> DataFrame:
     )
     # More records are promised only by a page that has both a cursor and a total.
     promised = F.when(answer["after"].is_filled(), answer["total"].number())
-    return (
-        payloads.withColumn("answer", parse(F.col("body")))
-        .withColumn("entries", json_records(answer, "struct<>"))
-        .select(
-            "payload_id",
-            *BATCH_KEY,
-            "page_no",
-            problem.alias("problem"),
-            F.array_size(records).cast("bigint").alias("records"),
-            F.forall(records, F.isnotnull).alias("all_objects"),
-            F.zeroifnull(promised).alias("promised"),
-        )
+    return with_feed_records(payloads, "struct<>").select(
+        "payload_id",
+        *BATCH_KEY,
+        "page_no",
+        problem.alias("problem"),
+        F.array_size(records).cast("bigint").alias("records"),
+        F.forall(records, F.isnotnull).alias("all_objects"),
+        F.zeroifnull(promised).alias("promised"),
     )
 
 

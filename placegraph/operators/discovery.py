@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.functions import text
-from placegraph.functions.json_values import Json, parse
+from placegraph.functions.json_values import Json, with_records
 from placegraph.operators.batches import answered
 from placegraph.operators.spatial import points_in_boxes
 
@@ -20,31 +20,29 @@ VENUE_TAGS = (
 
 def parking_downloads(payloads: DataFrame) -> DataFrame:
     """For each open-data catalog answer, the address of its first GeoJSON or JSON resource."""
-    answers = _answers(payloads, "parking_catalog")
-    dataset = Json.parsed(F.col("answer"))
-    return _pick(answers, dataset, F.lit(False), ("geojson", "json"), ("url", "latest"))
+    answers = _answers(payloads, "parking_catalog", "resources")
+    return _pick(answers, F.col("records"), F.lit(False), ("geojson", "json"), ("url", "latest"))
 
 
 def transit_downloads(payloads: DataFrame) -> DataFrame:
     """For each transit catalog search, the address of its first dataset's first GTFS resource."""
-    datasets = Json.parsed(F.col("answer"))
     return _pick(
-        _answers(payloads, "transit_catalog"),
-        datasets[0],
-        F.array_size(datasets.entries("struct<>")) == 0,
+        _answers(payloads, "transit_catalog", None),
+        Json(F.get("records", 0)).entries_under("resources"),
+        F.array_size("records") == 0,
         ("gtfs",),
         ("original_url", "url"),
     )
 
 
-def _answers(payloads: DataFrame, feed: str) -> DataFrame:
-    answer = F.when(answered(), parse(F.col("body")))
-    return payloads.where(F.col("feed") == feed).withColumn("answer", answer)
+def _answers(payloads: DataFrame, feed: str, list_key: str | None) -> DataFrame:
+    body = F.when(answered(), F.col("body"))
+    return with_records(payloads.where(F.col("feed") == feed), body, list_key)
 
 
 def _pick(
     answers: DataFrame,
-    dataset: Json,
+    entries: Column,
     nothing_found: Column,
     formats: Sequence[str],
     url_keys: Sequence[str],
@@ -66,7 +64,7 @@ def _pick(
         .otherwise("ok")
     )
     return (
-        answers.withColumn("listed", dataset.entries_under("resources"))
+        answers.withColumn("listed", entries)
         .withColumn("resources", F.when(all_objects, listed))
         .withColumn("position", F.nullifzero(F.array_position(wanted, True)).cast("int"))
         .withColumn("url", F.coalesce(*(text_field(picked, key) for key in url_keys)))

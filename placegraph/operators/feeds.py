@@ -5,7 +5,7 @@ its payload, its batch and its `position` in that batch, counted from 1. A value
 becomes null and never fails the batch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 from placegraph import schemas
 from placegraph.functions import text
 from placegraph.functions.clock import utc_day
-from placegraph.functions.json_values import Json
-from placegraph.operators.batches import BATCH_KEY, RECORD_LISTS
+from placegraph.functions.json_values import Json, delivered_flag, delivered_text, quote_literals
+from placegraph.operators.batches import (
+    ARCHIVE_FEED,
+    BATCH_KEY,
+    RECORD_LISTS,
+    answered,
+    with_feed_records,
+)
 from placegraph.operators.cleaning import in_own_town, with_town
 from placegraph.operators.relational import lookup_join, spread
 from placegraph.schemas import Schema
 from placegraph.sources import gtfs
+from placegraph.workspace import stage
 
 _PLACE = ("payload_id", "town_id", "run_at", "position")
 
 # Declared record schemas. Fields are variants wherever feeds are known to mix types.
-_SHOW: Schema = {**schemas.RAW["shows"], "pmr_accessible": "variant", "surtitled": "variant"}
+_SHOW: Schema = dict.fromkeys(schemas.RAW["shows"], "string")
 _MAP_ELEMENT: Schema = {
     "id": "string",
     "lat": "variant",
@@ -34,7 +41,7 @@ _MAP_ELEMENT: Schema = {
 }
 _FEATURE: Schema = {"geometry": "variant", "properties": "variant"}
 _STATION: Schema = {
-    "number": "bigint",
+    "number": "variant",
     "name": "string",
     "position": "variant",
     "bike_stands": "string",
@@ -45,12 +52,12 @@ STOP_FIELDS = ("stop_id", "stop_name", "stop_lat", "stop_lon", "wheelchair_board
 
 def _records(payloads: DataFrame, feed: str, record: Schema) -> DataFrame:
     """One row per `record` of each body, with its `position` in that body."""
-    records = schemas.array_of(record)
-    if key := RECORD_LISTS.get(feed):
-        parsed = F.from_json("body", f"struct<{key}: {records}>")[key]
-    else:
-        parsed = F.from_json("body", records)
-    return payloads.select("*", F.posexplode(parsed).alias("index", "record")).withColumn(
+    parsed = with_feed_records(payloads.withColumn("feed", F.lit(feed)), schemas.struct_of(record))
+    return _numbered(parsed, F.col("records"))
+
+
+def _numbered(payloads: DataFrame, records: Column) -> DataFrame:
+    return payloads.select("*", F.posexplode(records).alias("index", "record")).withColumn(
         "position", F.col("index") + 1
     )
 
@@ -59,15 +66,20 @@ def _variant(field: str) -> Json:
     return Json(F.col("record")[field])
 
 
-def normalise_shows(pages: DataFrame, towns: DataFrame) -> DataFrame:
-    """Flatten agenda pages. Positions run on across pages, from each page's `records_before`."""
+def normalise_shows(pages: DataFrame, towns: DataFrame | None) -> DataFrame:
+    """Flatten agenda pages. Positions run on across pages, from each page's `records_before`.
+
+    Values stay as they were delivered: a number keeps its very digits.
+    """
     record = F.col("record")
     fields = [
-        (_variant(name).boolean() if kind == "variant" else record[name]).alias(name)
-        for name, kind in _SHOW.items()
+        (delivered_flag if kind == "boolean" else delivered_text)(record[name]).alias(name)
+        for name, kind in schemas.RAW["shows"].items()
     ]
+    key = RECORD_LISTS["shows"]
+    page = F.from_json(quote_literals(F.col("body")), f"struct<{key}: {schemas.array_of(_SHOW)}>")
     return (
-        _records(pages, "shows", _SHOW)
+        _numbered(pages, page[key])
         .withColumn("position", F.col("records_before") + F.col("position"))
         .select(*_PLACE, *fields)
     )
@@ -110,7 +122,7 @@ def normalise_venues(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     )
 
 
-def normalise_parkings(payloads: DataFrame, towns: DataFrame) -> DataFrame:
+def normalise_parkings(payloads: DataFrame, towns: DataFrame | None) -> DataFrame:
     """GeoJSON features, whose property names differ between publishers. None is dropped."""
     first = _variant("properties").first_truthy
     coordinates = _variant("geometry")["coordinates"]
@@ -143,7 +155,7 @@ def normalise_bike_stations(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     def count(name: str) -> Column:
         return text.parse_integer(F.coalesce(F.col("record")[name], F.lit("0")))
 
-    number = F.coalesce("record.number", "position")
+    number = F.coalesce(_variant("number").big_integer(), "position")
     return (
         _records(with_town(payloads, towns), "bike_stations", _STATION)
         .withColumns({"capacity": count("bike_stands"), "bikes": count("available_bikes")})
@@ -162,16 +174,34 @@ def normalise_bike_stations(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     )
 
 
-def normalise_bus_stops(payloads: DataFrame, towns: DataFrame) -> DataFrame:
-    """The stops of each GTFS archive that lie inside the town. Their lines are left empty."""
-
+def _located_stops(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     def coordinate(name: str) -> Column:
         return text.parse_number(F.coalesce(text.non_empty(F.col(name)), F.lit("0")))
 
     archives = payloads.select("payload_id", "town_id", "run_at", "content")
+    stops = with_town(gtfs.read_member(archives, "stops.txt", STOP_FIELDS), towns)
+    return stops.withColumns({"lat": coordinate("stop_lat"), "lon": coordinate("stop_lon")})
+
+
+def audit_bus_stops(payloads: DataFrame, towns: DataFrame) -> DataFrame:
+    """The `STOP_FIELDS` of every delivered stop, and the first `finding` against it, if any."""
+    stops = stage(_located_stops(payloads, towns))
+    key = ["payload_id", "stop_id"]
+    firsts = stops.groupBy(*key).agg(F.min("position").alias("first_position"))
+    finding = (
+        F.when(F.col("lat").isNull() | F.col("lon").isNull(), "bad_coordinates")
+        .when(~in_own_town(), "outside_town")
+        .when(F.col("position") > F.col("first_position"), "repeated_id")
+    )
+    return lookup_join(stops, firsts, key).select(
+        "payload_id", "position", *STOP_FIELDS, finding.alias("finding")
+    )
+
+
+def normalise_bus_stops(payloads: DataFrame, towns: DataFrame) -> DataFrame:
+    """The stops of each GTFS archive that lie inside the town. Their lines are left empty."""
     return (
-        with_town(gtfs.read_member(archives, "stops.txt", STOP_FIELDS), towns)
-        .withColumns({"lat": coordinate("stop_lat"), "lon": coordinate("stop_lon")})
+        _located_stops(payloads, towns)
         .where(in_own_town())
         .select(
             "stop_id",
@@ -190,23 +220,24 @@ def normalise_bus_stops(payloads: DataFrame, towns: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Normaliser:
-    """A feed's normaliser, and whether it can return fewer rows than a batch has records."""
+    """A feed's normaliser, whether it can drop records, and whether it reads the towns."""
 
     normalise: Callable[[DataFrame, DataFrame], DataFrame]
     drops_records: bool = False
+    reads_towns: bool = True
 
 
 NORMALISERS = {
-    "shows": Normaliser(normalise_shows),
+    "shows": Normaliser(normalise_shows, reads_towns=False),
     "venues": Normaliser(normalise_venues, drops_records=True),
-    "parkings": Normaliser(normalise_parkings),
+    "parkings": Normaliser(normalise_parkings, reads_towns=False),
     "bike_stations": Normaliser(normalise_bike_stations),
     "bus_stops": Normaliser(normalise_bus_stops, drops_records=True),
 }
 
 
 def normalise_batches(
-    feed: str, payloads: DataFrame, pages: DataFrame, batches: DataFrame, towns: DataFrame
+    feed: str, payloads: DataFrame, pages: DataFrame, batches: DataFrame, towns: DataFrame | None
 ) -> DataFrame:
     """The rows of the given valid `batches` of a feed, dated by the UTC day of their run.
 
@@ -218,3 +249,18 @@ def normalise_batches(
     bodies = spread(payloads.where(of_feed)).join(offsets, "payload_id")
     rows = NORMALISERS[feed].normalise(bodies, towns)
     return rows.withColumns({"feed": F.lit(feed), "snapshot_date": utc_day("run_at")})
+
+
+def last_ingested_archives(
+    payloads: DataFrame, towns: DataFrame, per: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stops and the payload of the last archive that yields stops, per town or snapshot.
+
+    Such an archive is valid if it is its batch's last try and was answered, so it is opened once.
+    """
+    archives = spread(payloads.where(F.col("feed") == ARCHIVE_FEED))
+    last_tries = stage(archives.groupBy(*BATCH_KEY).agg(F.max("payload_id").alias("payload_id")))
+    sound = archives.where(answered()).join(last_tries, "payload_id", "left_semi")
+    stops = stage(normalise_bus_stops(sound, towns).withColumn("snapshot_date", utc_day("run_at")))
+    used = stage(stops.groupBy(*per).agg(F.max_by("payload_id", "run_at").alias("payload_id")))
+    return tuple(rows.join(used, "payload_id", "left_semi") for rows in (stops, archives))

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from placegraph import schemas
 from placegraph.domain import NODE_SETS
 from placegraph.functions import text
-from placegraph.functions.json_values import Json, parse
+from placegraph.functions.json_values import Json, with_records
 from placegraph.operators.graph import NODE_KEY
 from placegraph.operators.merge import fold_patches
 from placegraph.operators.relational import lookup_join, spread, union_all
 from placegraph.schemas import Schema
 
-_FILE: Schema = {"file_id": "bigint", "export_date": "date", "file_name": "string"}
-PROBLEMS: Schema = {**_FILE, "position": "int", "problem": "string"}
+FILE: Schema = {"file_id": "bigint", "export_date": "date", "file_name": "string"}
+PROBLEMS: Schema = {**FILE, "position": "int", "problem": "string"}
+
+_RECORD = "map<string, variant>"
 
 # A property whose JSON type does not fit its column counts as null.
 _READERS = {
@@ -28,16 +30,30 @@ _READERS = {
 def node_records(files: DataFrame) -> DataFrame:
     """One row per record of the node files. The label comes from the file's name alone.
 
-    `problem` marks a record without a text id, and the single row of an unreadable file.
+    Known properties come as typed columns. `given` lists every non-null property of any name, with
+    its `value` as JSON text and whether that `fits` its column. `problem` marks a record without a
+    text id, and the single row of an unreadable file.
     """
     fields = {name: kind for name, kind in schemas.IMPORTED_NODES.items() if name != "label"}
     stem = F.col("stem")
     known = text.look_up(stem, {nodes.stem: nodes.label for nodes in NODE_SETS})
-    parsed = _parse(files, "nodes", fields).withColumn(
-        "label", F.coalesce(known, text.title_case(stem))
+    parsed = _parse(files, "nodes").withColumn("label", F.coalesce(known, text.title_case(stem)))
+    typed = F.array(*(F.when(F.col(name).isNotNull(), name) for name in schemas.NODE_PROPERTIES))
+    entries = F.transform(
+        F.map_entries("record"),
+        lambda entry: F.struct(
+            entry["key"].alias("name"),
+            F.array_contains("typed", entry["key"]).alias("fits"),
+            F.to_json(entry["value"]).alias("value"),
+        ),
     )
-    return _explode(parsed, "label", fields).withColumn(
-        "problem", F.coalesce("problem", F.when(F.col("id").isNull(), "no_id"))
+    given = F.filter(entries, lambda one: ~one["name"].isin(NODE_KEY) & (one["value"] != "null"))
+    problem = F.coalesce("problem", F.when(F.col("id").isNull(), "no_id"))
+    return (
+        _explode(parsed, "label", fields)
+        .withColumn("typed", F.array_compact(typed))
+        .withColumns({"given": given, "problem": problem})
+        .drop("record", "typed")
     )
 
 
@@ -49,11 +65,12 @@ def edge_records(files: DataFrame) -> DataFrame:
     ends = {"from": "string", "to": "string"}
     untyped = F.col("type").isNull() & (F.array_size("records") > 0)
     parsed = (
-        _parse(files, "edges", {**ends, "type": "string"})
+        _parse(files, "edges")
         .withColumn("type", Json(F.get("records", 0)["type"]).text())
         .withColumn("problem", F.coalesce("problem", F.when(untyped, "no_type")))
     )
-    return _explode(parsed, "type", ends).withColumnsRenamed({"from": "from_id", "to": "to_id"})
+    edges = _explode(parsed, "type", ends).drop("record")
+    return edges.withColumnsRenamed({"from": "from_id", "to": "to_id"})
 
 
 def usable(records: DataFrame) -> DataFrame:
@@ -72,14 +89,13 @@ def problems(*records: DataFrame) -> DataFrame:
     return found.where(F.col("problem").isNotNull())
 
 
-def _parse(files: DataFrame, prefix: str, fields: Schema) -> DataFrame:
+def _parse(files: DataFrame, prefix: str) -> DataFrame:
     pattern = rf"(?s)\A{prefix}_(.*)\.json\z"
-    declared = schemas.array_of(dict.fromkeys(fields, "variant"))
+    named = spread(files.where(F.col("file_name").rlike(pattern)))
     readable = F.forall("records", lambda record: record.isNotNull())
     return (
-        spread(files.where(F.col("file_name").rlike(pattern)))
+        with_records(named, F.col("body"), None, _RECORD)
         .withColumn("stem", F.regexp_extract("file_name", pattern, 1))
-        .withColumn("records", Json.parsed(parse(F.col("body"))).cast(declared))
         .withColumn("problem", F.when(~readable.eqNullSafe(True), "unreadable_file"))
     )
 
@@ -89,12 +105,13 @@ def _explode(parsed: DataFrame, name_column: str, fields: Schema) -> DataFrame:
     entries = F.when(F.col("problem").isNull(), F.col("records")).otherwise(F.array(F.lit(None)))
     record = F.col("record")
     return parsed.select(
-        *_FILE, name_column, "problem", F.posexplode(entries).alias("index", "record")
+        *FILE, name_column, "problem", F.posexplode(entries).alias("index", "record")
     ).select(
-        *_FILE,
+        *FILE,
         F.when(record.isNotNull(), F.col("index") + 1).alias("position"),
         F.when(record.isNull(), F.col("problem")).alias("problem"),
         name_column,
+        record,
         *(_READERS[kind](Json(record[name])).alias(name) for name, kind in fields.items()),
     )
 

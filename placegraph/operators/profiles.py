@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph import schemas
-from placegraph.functions.json_values import Json, parse
-from placegraph.operators.batches import JSON_FEEDS, answered, json_records
+from placegraph.functions.json_values import Json
+from placegraph.operators.batches import JSON_FEEDS, answered, with_feed_records
 from placegraph.operators.relational import spread
 
 _OBJECT = "map<string, variant>"
@@ -31,12 +31,11 @@ def feed_fields(payloads: DataFrame) -> DataFrame:
         return F.array_append(children, sighting(parent["value"], parent["key"]))
 
     sightings = F.array_distinct(F.flatten(F.transform(F.map_entries("record"), with_children)))
-    records = json_records(Json.parsed(F.col("answer")), _OBJECT)
+    answers = spread(payloads.where(F.col("feed").isin(*JSON_FEEDS) & answered()))
     parts = F.split("sighting", ":", 2)
     return (
-        spread(payloads.where(F.col("feed").isin(*JSON_FEEDS) & answered()))
-        .withColumn("answer", parse(F.col("body")))
-        .select("feed", "town_id", F.explode(records).alias("record"))
+        with_feed_records(answers, _OBJECT)
+        .select("feed", "town_id", F.explode("records").alias("record"))
         .select("feed", "town_id", F.explode(sightings).alias("sighting"))
         .groupBy("feed", "sighting", "town_id")
         .count()

@@ -16,9 +16,14 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def struct_of(schema: Schema) -> str:
+    """The type of one record with this schema."""
+    return f"struct<{ddl(schema)}>"
+
+
 def array_of(schema: Schema) -> str:
     """The type of a list of records with this schema."""
-    return f"array<struct<{ddl(schema)}>>"
+    return f"array<{struct_of(schema)}>"
 
 
 # Raw records. Counts and prices stay text, as delivered, until cleaning converts them.
@@ -149,6 +154,27 @@ INPUTS: Mapping[str, Schema] = {
         "status_code": "int",
         "duration_ms": "double",
     },
+    "street_junctions": {
+        "junction_id": "bigint",
+        "town_id": "bigint",
+        "lat": "double",
+        "lon": "double",
+    },
+    "street_segments": {
+        "segment_id": "bigint",
+        "from_junction": "bigint",
+        "to_junction": "bigint",
+        "length_m": "double",
+        "highway": "string",
+    },
+    "visitors": {
+        "visitor_id": "bigint",
+        "town_id": "bigint",
+        "tastes": "array<string>",
+        "budget": "double",
+        "travel_mode": "string",
+        "step_free": "boolean",
+    },
     **{
         f"bronze_{dataset}": {"record_no": "bigint", **SNAPSHOT, **fields}
         for dataset, fields in RAW.items()
@@ -258,7 +284,15 @@ VENUE_DETAILS: Schema = {
 }
 _VENUE_COLUMNS = {f"venue_{field}": data_type for field, data_type in VENUE_DETAILS.items()}
 
+STREET_COMPONENT: Schema = {
+    "component_id": "bigint",
+    "component_junctions": "bigint",
+    "component_length_m": "double",
+}
+
 GOLD: Mapping[str, Schema] = {
+    "walkable_junctions": {**INPUTS["street_junctions"], **STREET_COMPONENT},
+    "walkable_segments": {**INPUTS["street_segments"], **STREET_COMPONENT},
     "shows_enriched": {**SILVER["shows"], **_VENUE_COLUMNS},
     "shows_enriched_live": {**SILVER["shows"], "snapshot_date": "date", **_VENUE_COLUMNS},
     "shows_enriched_by_date": {

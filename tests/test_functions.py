@@ -53,6 +53,7 @@ def test_id_numbers_are_padded_but_never_cut(spark):
 
 def test_json_must_be_exactly_one_value(spark):
     broken = (None, "", "[1", "[1]]", '{"a":1}}', "[1] <html>", "[1],[2]", "{'a':1}", "NaN")
+    broken += ('{"a":1}}]<html>', '{"a":1},"x":1', '{"a":1}]<html>', '{"a":1},"x"')
     cases = {" [1] \n": "array", "null": "null"} | dict.fromkeys(broken)
     check(spark, lambda body: Json.parsed(parse(body)).type_name(), cases)
 

@@ -13,7 +13,7 @@ from placegraph import schemas
 from placegraph.domain import PLACE_DATASETS
 from placegraph.functions import geo, text
 from placegraph.operators.relational import first_per_key, lookup_join
-from placegraph.workspace import stage_unless_small
+from placegraph.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -150,7 +150,7 @@ def rejects(raw: DataFrame, dataset: str, towns: DataFrame | None = None) -> Dat
         .where(F.col("copies") > 1)
     )
     return (
-        lookup_join(checked, stage_unless_small(contested), ["id"], "left")
+        lookup_join(checked, stage(contested), ["id"], "left")
         .where(~is_valid | (F.col("record_no") != F.col("winner")))
         .select(
             *raw.columns,

@@ -6,14 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegraph.workspace import stage
+from placegraph.workspace import stage, stage_counting
 
 Order = Sequence[Column | str]
 
-# At most this many keys are salted, which bounds the broadcast of their list. Any further
-# crowded key is still joined in full, only without being split.
-_MAX_SALTED_KEYS = 100_000
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a part lacks is null in its rows."""
@@ -62,19 +58,17 @@ def salted_join(
     matches. Here each slice is a join key of its own and meets its own copy of the left rows.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    crowded = (
+    crowded, any_crowded = stage_counting(
         right.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
         .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key_hash")
-        .limit(_MAX_SALTED_KEYS)
     )
-    if crowded.first() is None:
+    if not any_crowded:
         return left.join(right, list(keys))
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.select("*", key_hash).join(F.broadcast(crowded), "_key_hash", "left")
+        sized = side.select("*", key_hash).join(crowded, "_key_hash", "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
     copies = with_salt(left, F.explode(F.sequence(F.lit(0), slices - 1)))

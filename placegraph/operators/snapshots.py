@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegraph.operators.relational import lookup_join, union_all
-from placegraph.workspace import stage_unless_small
+from placegraph.operators.relational import lookup_join, running_totals, union_all
+from placegraph.workspace import stage, stage_measuring
 
 SNAPSHOT_KEY = ["town_id", "snapshot_date"]
 
@@ -28,9 +28,12 @@ def _date_per_town(bronze: DataFrame, date: Column) -> DataFrame:
 def rows_of(bronze: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows that match a `chosen` snapshot in all its columns.
 
-    This is a join because a window over the town would put each whole town in one task.
+    This is a join because a window over the town would put each whole town in one task. The few
+    dates that are chosen at all also go to the scan, so that it skips the rest of the history.
     """
-    matching = lookup_join(bronze, stage_unless_small(chosen), chosen.columns, "left_semi")
+    chosen, found = stage_measuring(chosen, dates=F.collect_set("snapshot_date"))
+    dated = bronze.where(F.col("snapshot_date").isin(sorted(found["dates"])))
+    matching = lookup_join(dated, chosen, chosen.columns, "left_semi")
     return matching.select(*bronze.columns)
 
 
@@ -39,10 +42,32 @@ def replace(stored: DataFrame, incoming: DataFrame, replaced: DataFrame) -> Data
     return union_all([lookup_join(stored, replaced, SNAPSHOT_KEY, "left_anti"), incoming])
 
 
+def numbered_after(given: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Replace the `position` of ingested rows by a `record_no` above all given ones.
+
+    Numbers rise by date, town and position. Each snapshot gets a range, so no row is sorted.
+    """
+    highest = given.agg(F.zeroifnull(F.max("record_no"))).first()[0]
+    ranges = running_totals(
+        ingested.groupBy(*SNAPSHOT_KEY)
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        .withColumn("highest", F.lit(highest)),
+        ["highest"],
+        ["snapshot_date", "town_id"],
+        {"end": F.col("last") - F.col("first") + 1},
+    )
+    offset = (F.col("highest") + F.col("end") - F.col("last")).alias("offset")
+    return (
+        lookup_join(ingested, ranges.select(*SNAPSHOT_KEY, offset), SNAPSHOT_KEY)
+        .withColumn("record_no", F.col("position") + F.col("offset"))
+        .drop("position", "offset")
+    )
+
+
 def sequence(bronze: DataFrame) -> DataFrame:
     """One row per snapshot, with the `previous_date` and `next_date` of its town."""
     in_order = Window.partitionBy("town_id").orderBy("snapshot_date")
-    return stage_unless_small(
+    return stage(
         bronze.select(*SNAPSHOT_KEY)
         .distinct()
         .withColumn("previous_date", F.lag("snapshot_date").over(in_order))

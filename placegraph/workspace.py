@@ -132,17 +132,6 @@ class RollingStage:
         return state, count
 
 
-def stage_unless_small(rows: DataFrame) -> DataFrame:
-    """Let Spark broadcast the summary of a large table if, and only if, it is small enough.
-
-    Spark takes an aggregate to be about as large as its input, and would shuffle the other side
-    of a join before learning better. Staging gives it the true size up front.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows if estimate <= limit else stage(rows)
-
-
 def stage_by_date(rows: DataFrame, column: str) -> tuple[DataFrame, list[date]]:
     """Stage `rows` partitioned by a date; return the table and its dates, earliest first.
 

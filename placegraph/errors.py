@@ -11,3 +11,7 @@ class MissingDataError(PlacegraphError, FileNotFoundError):
 
 class FeedFailedError(PlacegraphError):
     """A feed batch failed while falling back to stored rows was turned off."""
+
+
+class UnreadableDataError(PlacegraphError):
+    """A file that a job needs is there but cannot be read."""

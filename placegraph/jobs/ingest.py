@@ -18,7 +18,7 @@ from placegraph.operators.relational import lookup_join, union_all
 from placegraph.sources.frames import conform
 from placegraph.sources.inputs import InputTables
 from placegraph.sources.lake import Lake
-from placegraph.workspace import for_each, stage
+from placegraph.workspace import for_each, releases_stages, stage
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ class OnFailure(StrEnum):
     ERROR = "error"
 
 
+@releases_stages
 def ingest(
     inputs: InputTables,
     lake: Lake,
@@ -46,12 +47,13 @@ def ingest(
     rows never mix. A batch that yields no rows is rejected and replaces nothing. With `since`,
     the runs of earlier UTC days are not read again.
 
-    Returns the log of all batches, which is also kept as the report `ingest_batches`: each has a
+    Returns the log of the batches read, which is added to the report `ingest_batches`: each has a
     `verdict`, a `reason` unless it went in live, an `origin` (live, fallback, or null if it was
     rejected), its `row_count`, and whether it was the one `written` for its day.
     """
     spark = inputs.spark
-    payloads, towns = inputs.read("feed_payloads"), inputs.read("towns")
+    payloads = inputs.read("feed_payloads")
+    towns = inputs.read("towns") if any(NORMALISERS[feed].reads_towns for feed in feeds) else None
     if since is not None:
         payloads = payloads.where(F.col("run_at") >= datetime.combine(since, time.min, UTC))
     pages = stage(batches.pages_read(payloads, feeds))
@@ -71,7 +73,7 @@ def ingest(
         feeds if on_failure is OnFailure.FALL_BACK else (),
         lambda feed: snapshots.newest(inputs.bronze_if_any(feed)),
     )
-    batch_log = lake.write_report("ingest_batches", _decide(verdicts, filtered, fallbacks))
+    batch_log = stage(_decide(verdicts, filtered, fallbacks))
 
     def write(feed: str) -> None:
         bronze = lake.bronze(feed)
@@ -86,6 +88,7 @@ def ingest(
         bronze.write(union_all(conform(part, bronze.schema) for part in parts), written)
 
     for_each(spark, feeds, write)
+    lake.extend_report("ingest_batches", batch_log, ["snapshot_date", "feed"])
     _log_incidents(batch_log)
     return batch_log
 

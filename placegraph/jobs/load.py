@@ -1,7 +1,8 @@
 """Load: Silver into the document collections, and the graph datasets into the graph store."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,7 +15,7 @@ from placegraph.operators.relational import union_all
 from placegraph.schemas import Schema
 from placegraph.sources.keyed_table import KeyedTable
 from placegraph.sources.lake import Lake, Stores
-from placegraph.workspace import for_each
+from placegraph.workspace import for_each, releases_stages, stage_counting
 
 log = logging.getLogger(__name__)
 
@@ -35,34 +36,35 @@ REPORT: Schema = {
 }
 
 
+@releases_stages
 def load(lake: Lake, stores: Stores, dry_run: bool = False) -> list[LoadCounts]:
     """Replace documents by id, then patch nodes, then add the edges whose two ends are stored.
 
     Every step can be repeated without effect, so a stopped load is simply run again. A dry run
-    reports the same counts and writes nothing.
+    reports the same counts and writes nothing. Only inserted and modified rows are written.
     """
     silver = {dataset: lake.read_silver(dataset) for dataset in DATASETS}
     nodes = union_all(lake.read_graph(nodes.name) for nodes in NODE_SETS)
     edges = union_all(lake.read_graph(edges.name) for edges in EDGE_SETS).toDF(*schemas.EDGES)
 
     def load_documents(dataset: str) -> LoadCounts:
-        table = stores.documents(dataset)
-        merged = merge.replace_rows(table.read(), silver[dataset], table.keys)
-        return _store(merged, table, "documents", {dataset: F.lit(True)}, dry_run)[0]
+        table, whole = stores.documents(dataset), {dataset: F.lit(True)}
+        replace = partial(merge.replace_rows, keys=table.keys)
+        return _store(silver[dataset], replace, table, "documents", whole, dry_run)[0]
 
     report = list(for_each(lake.spark, DATASETS, load_documents).values())
 
-    merged_nodes = merge.patch_rows(stores.nodes.read(), nodes, graph.NODE_KEY)
+    patch = partial(merge.patch_rows, keys=graph.NODE_KEY)
     labels = {nodes.label: F.col("label") == nodes.label for nodes in NODE_SETS}
-    report += _store(merged_nodes, stores.nodes, "graph_nodes", labels, dry_run)
+    report += _store(nodes, patch, stores.nodes, "graph_nodes", labels, dry_run)
 
-    linked = graph.with_both_ends(edges, merged_nodes if dry_run else stores.nodes.read())
-    merged_edges = merge.add_rows(stores.edges.read(), linked)
+    known = union_all([stores.nodes.read(), nodes]) if dry_run else stores.nodes.read()
+    linked = graph.with_both_ends(edges, known)
     types = {edges.type: F.col("type") == edges.type for edges in EDGE_SETS}
     offered = edges.agg(*(F.count_if(match).alias(name) for name, match in types.items())).first()
     report += [
         counts._replace(submitted=offered[counts.dataset])  # dangling edges were offered too
-        for counts in _store(merged_edges, stores.edges, "graph_edges", types, dry_run)
+        for counts in _store(linked, merge.add_rows, stores.edges, "graph_edges", types, dry_run)
     ]
 
     for counts in report:
@@ -71,19 +73,37 @@ def load(lake: Lake, stores: Stores, dry_run: bool = False) -> list[LoadCounts]:
 
 
 def _store(
-    merged: DataFrame, table: KeyedTable, store: str, parts: Mapping[str, Column], dry_run: bool
+    batch: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    table: KeyedTable,
+    store: str,
+    parts: Mapping[str, Column],
+    dry_run: bool,
 ) -> list[LoadCounts]:
-    """Write a merged table, counting the outcomes of each of its `parts` in the same pass."""
-    outcome = F.col("outcome")
-    counted = (outcome.isNotNull(), outcome == "inserted", outcome == "modified", F.lit(True))
+    """Merge a batch with the stored rows of its keys, counting the outcomes in each of `parts`."""
+    outcome, stored, is_new = F.col("outcome"), table.read(), table.version() is None
+    counted = (outcome.isNotNull(), outcome == "inserted", outcome == "modified")
     tallies = [
         F.array(*(F.count_if(belongs & condition) for condition in counted)).alias(name)
         for name, belongs in parts.items()
     ]
+    sizes = (F.count_if(belongs).alias(name) for name, belongs in parts.items())
+    before = dict.fromkeys(parts, 0) if is_new else stored.agg(*sizes).first()
+
+    merged = combine(stored.join(batch, list(table.keys), "left_semi"), batch)
     if dry_run:
         counts = merged.agg(*tallies).first()
     else:
         observation = Observation()
-        table.replace(merged.observe(observation, *tallies))
+        observed = merged.observe(observation, *tallies)
+        if is_new:
+            table.replace(observed)
+        else:
+            changes, any_changed = stage_counting(observed.where(merge.is_change()))
+            if any_changed:
+                table.upsert(changes)
         counts = observation.get
-    return [LoadCounts(store, name, *counts[name]) for name in parts]
+    return [
+        LoadCounts(store, name, *counts[name], stored=before[name] + counts[name][1])
+        for name in parts
+    ]

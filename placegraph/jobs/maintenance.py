@@ -1,4 +1,4 @@
-"""Jobs beside the daily run: exports, history, backfills and refreshing proximity pairs."""
+"""Jobs beside the daily run: exports, history, backfills, streets and proximity pairs."""
 
 from collections.abc import Collection, Mapping
 from datetime import date
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from placegraph import schemas
 from placegraph.domain import DATASETS, WALKING_RADIUS_M
-from placegraph.operators import cleaning, enrichment, history, proximity
+from placegraph.operators import cleaning, enrichment, history, proximity, streets
 from placegraph.operators.proximity import PAIR_KEY
 from placegraph.operators.proximity_changes import pair_changes
 from placegraph.sources import exports
-from placegraph.sources.inputs import InputTables
+from placegraph.sources.inputs import InputTables, WithLake
 from placegraph.sources.keyed_table import KeyedTable
 from placegraph.sources.lake import Lake
-from placegraph.workspace import for_each, stage
+from placegraph.workspace import for_each, releases_stages, stage
 
 
 def export_silver(lake: Lake, root: str) -> dict[tuple[str, str], DataFrame]:
@@ -31,17 +31,19 @@ def export_silver(lake: Lake, root: str) -> dict[tuple[str, str], DataFrame]:
     return for_each(lake.spark, product(exports.FORMATS, DATASETS), export)
 
 
+@releases_stages
 def build_venue_history(inputs: InputTables, lake: Lake) -> int:
-    """Overwrite the Gold table of venue versions from all Bronze snapshots."""
-    versions = history.venue_versions(inputs.bronze("venues"), inputs.read("towns"))
+    """Overwrite the Gold table of venue versions from all snapshots, given or ingested."""
+    versions = history.venue_versions(_bronze(inputs, lake, "venues"), inputs.read("towns"))
     return lake.write_gold("venue_history", versions)
 
 
+@releases_stages
 def backfill_enriched_shows(
     inputs: InputTables, lake: Lake, dates: Collection[date] | None = None
 ) -> int:
     """Rebuild enriched shows for some dates (by default all) from the written venue history."""
-    bronze = inputs.bronze("shows")
+    bronze = _bronze(inputs, lake, "shows")
     if dates is not None:
         bronze = bronze.where(F.col("snapshot_date").isin(*dates))
     shows = cleaning.clean(bronze, "shows", within=["snapshot_date"])
@@ -49,11 +51,33 @@ def backfill_enriched_shows(
     return lake.write_gold_dates("shows_enriched_by_date", enriched)
 
 
+def _bronze(inputs: InputTables, lake: Lake, dataset: str) -> DataFrame:
+    return InputTables(inputs.spark, WithLake(inputs.root, lake.root)).bronze(dataset)
+
+
+@releases_stages
+def build_street_network(inputs: InputTables, lake: Lake) -> DataFrame:
+    """Overwrite the Gold tables of walkable segments and junctions; return the quarantined rest."""
+    junctions = inputs.read("street_junctions")
+    checked = stage(streets.check_segments(inputs.read("street_segments"), junctions))
+    is_walkable = F.col("status") == streets.WALKABLE
+    network = streets.walking_network(checked.where(is_walkable), junctions)
+    lake.write_gold("walkable_junctions", network.junctions)
+    lake.write_gold("walkable_segments", network.segments)
+    return lake.write_report("quarantine/street_segments", checked.where(~is_walkable))
+
+
+def read_street_network(lake: Lake) -> streets.Network:
+    tables = (lake.read_gold(f"walkable_{part}") for part in streets.Network._fields)
+    return streets.Network(*tables)
+
+
 def pair_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored pairs of a venue and a POI within walking range."""
     return KeyedTable(spark, path, dict.fromkeys(PAIR_KEY, "string"), PAIR_KEY)
 
 
+@releases_stages
 def rebuild_pairs(
     table: KeyedTable, places: Mapping[str, DataFrame], radius_m: float = WALKING_RADIUS_M
 ) -> None:
@@ -62,6 +86,7 @@ def rebuild_pairs(
     table.replace(proximity.near_pairs(places["venues"], pois, radius_m))
 
 
+@releases_stages
 def refresh_pairs(
     table: KeyedTable,
     before: Mapping[str, DataFrame],

@@ -1,96 +1,110 @@
-"""Loading dated batches one after another into stored tables.
+"""Loading dated snapshots into a collection of documents, in whatever order they land.
 
-A table's version is the ordinal of the last date that went in. A load that was stopped, or that
-is given more dates later, therefore carries on from the first date it has not finished.
+Beside the documents, a collection keeps a narrow table of sightings: for every id and date, which
+record stood for it and a digest of its values. That tells which input has gone in, and lets a late
+snapshot take its place in an id's history without replaying the later ones.
 """
 
 import logging
-from datetime import date
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placegraph import schemas
-from placegraph.operators import cleaning, graph, graph_files, merge
+from placegraph.operators import cleaning
+from placegraph.operators.relational import first_per_key, union_all
 from placegraph.sources.keyed_table import KeyedTable
-from placegraph.sources.lake import Lake
-from placegraph.workspace import stage_by_date
+from placegraph.workspace import releases_stages, stage_by_date, stage_counting
 
 log = logging.getLogger(__name__)
 
+_SIGHTING_KEY = ["id", "snapshot_date"]
+_SIGHTING = {"id": "string", "snapshot_date": "date", "record_no": "bigint", "digest": "binary"}
 
-def dated_collection(spark: SparkSession, root: str, dataset: str) -> KeyedTable:
-    """A collection of clean documents that records when each was first loaded and last changed."""
-    schema = {**schemas.SILVER[dataset], "first_loaded": "date", "last_changed": "date"}
-    return KeyedTable(spark, f"{root}/{dataset}", schema, ["id"])
 
+@dataclass(frozen=True)
+class DatedCollection:
+    """Clean documents that record when each was first loaded and last changed."""
 
-def imported_nodes(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/nodes", schemas.IMPORTED_NODES, graph.NODE_KEY)
+    spark: SparkSession
+    root: str
+    dataset: str
 
+    @property
+    def documents(self) -> KeyedTable:
+        schema = {**schemas.SILVER[self.dataset], "first_loaded": "date", "last_changed": "date"}
+        return KeyedTable(self.spark, f"{self.root}/{self.dataset}/documents", schema, ["id"])
 
-def imported_edges(spark: SparkSession, root: str) -> KeyedTable:
-    schema = {**schemas.EDGES, "first_loaded": "date"}
-    return KeyedTable(spark, f"{root}/edges", schema, graph.EDGE_KEY)
+    @property
+    def sightings(self) -> KeyedTable:
+        path = f"{self.root}/{self.dataset}/sightings"
+        return KeyedTable(self.spark, path, _SIGHTING, _SIGHTING_KEY)
 
 
+@releases_stages
 def replay_snapshots(
-    bronze: DataFrame, dataset: str, collection: KeyedTable, towns: DataFrame | None = None
+    bronze: DataFrame, collection: DatedCollection, towns: DataFrame | None = None
 ) -> None:
-    """Clean each date's rows and upsert them, every match replacing the whole document."""
-    waiting = _not_loaded(bronze, "snapshot_date", collection)
-    clean = cleaning.clean(waiting, dataset, towns, within=["snapshot_date"])
-    batches, days = stage_by_date(clean, "snapshot_date")
-    for day in days:
-        batch = batches.where(F.col("snapshot_date") == day)
-        merged = merge.replace_rows(collection.read(), batch, collection.keys).withColumns(
-            {
-                "first_loaded": F.coalesce("first_loaded", F.lit(day)),
-                "last_changed": F.when(merge.is_change(), day).otherwise(F.col("last_changed")),
-            }
-        )
-        collection.replace(merged, day.toordinal())
-        log.info("Upserted the %s of %s", dataset, day)
-
-
-def import_nodes(files: DataFrame, nodes: KeyedTable, lake: Lake) -> None:
-    """Patch the stored nodes with each export date's node files.
-
-    Skipped files and records are kept in the lake's report `skipped_nodes`.
-    """
-    parsed = graph_files.node_records(_not_loaded(files, "export_date", nodes))
-    records, days = stage_by_date(parsed, "export_date")
-    if days:
-        lake.write_report("skipped_nodes", graph_files.problems(records))
-    for day in days:
-        patches = graph_files.node_patches(records.where(F.col("export_date") == day))
-        nodes.replace(merge.patch_rows(nodes.read(), patches, nodes.keys), day.toordinal())
-        log.info("Merged the nodes exported on %s", day)
-
-
-def import_graph(files: DataFrame, nodes: KeyedTable, edges: KeyedTable, lake: Lake) -> None:
-    """Import the nodes, then add each export date's edges whose ends were nodes by that date.
+    """Clean each date's rows and upsert them, every match replacing the whole document.
 
-    Skipped edge files are kept in the lake's report `skipped_edges`.
+    The result is as if all rows ever given had gone in at once, by ascending date. Only documents
+    that change are written. After a stop, give the same rows again.
     """
-    import_nodes(files, nodes, lake)
-    parsed = graph_files.edge_records(_not_loaded(files, "export_date", edges))
-    records, days = stage_by_date(parsed, "export_date")
-    if days:
-        lake.write_report("skipped_edges", graph_files.problems(records))
+    batches, count = stage_counting(_unseen(bronze, collection, towns))
+    if not count:
+        return
+    changes, days = stage_by_date(_changes(batches, collection), "snapshot_date")
     for day in days:
-        offered = graph_files.usable(records).where(F.col("export_date") == day)
-        linked = graph.with_both_ends(offered, nodes.read(before=day.toordinal() + 1))
-        merged = (
-            edges.read()
-            .unionByName(linked.select(*edges.keys, F.col("export_date").alias("first_loaded")))
-            .groupBy(*edges.keys)
-            .agg(F.min("first_loaded").alias("first_loaded"))
-        )
-        edges.replace(merged, day.toordinal())
-        log.info("Merged the edges exported on %s", day)
-
-
-def _not_loaded(rows: DataFrame, date_column: str, table: KeyedTable) -> DataFrame:
-    version = table.version()
-    return rows if version is None else rows.where(F.col(date_column) > date.fromordinal(version))
+        collection.documents.upsert(changes.where(F.col("snapshot_date") == day))
+        log.info("Upserted the %s of %s", collection.dataset, day)
+    collection.sightings.upsert(batches)
+
+
+def _unseen(bronze: DataFrame, collection: DatedCollection, towns: DataFrame | None) -> DataFrame:
+    """The clean `document` of each id and date, unless it or an earlier record has gone in."""
+    dataset = collection.dataset
+    clean = cleaning.clean(bronze, dataset, towns, within=["snapshot_date"], keep=["record_no"])
+    seen = collection.sightings.read().select(*_SIGHTING_KEY, F.col("record_no").alias("seen_no"))
+    document = F.struct(*schemas.SILVER[dataset])
+    return (
+        clean.join(seen, _SIGHTING_KEY, "left")
+        .where(F.col("seen_no").isNull() | (F.col("record_no") < F.col("seen_no")))
+        .withColumn("digest", F.unhex(F.sha1(F.to_json(document))))
+        .select(*_SIGHTING, document.alias("document"))
+    )
+
+
+def _changes(batches: DataFrame, collection: DatedCollection) -> DataFrame:
+    """Each id's row after every date that changes it, from its newest date so far onwards."""
+    earlier = collection.sightings.read().join(batches, "id", "left_semi")
+    sightings = union_all([batches, earlier]).repartition("id")
+    is_old, day = F.col("document").isNull(), F.col("snapshot_date")
+    newest_so_far = F.max(F.when(is_old, day)).over(Window.partitionBy("id"))
+    history = first_per_key(
+        sightings.withColumn("newest_so_far", newest_so_far), _SIGHTING_KEY, ["record_no"]
+    )
+
+    so_far = Window.partitionBy("id").orderBy("snapshot_date")
+    differs = ~F.col("digest").eqNullSafe(F.lag("digest").over(so_far))
+    dates = F.struct(
+        F.min(day).over(so_far).alias("first_loaded"),
+        F.max(F.when(F.col("differs"), day)).over(so_far).alias("last_changed"),
+    )
+    stored = collection.documents.read().select(
+        "id",
+        F.struct(*schemas.SILVER[collection.dataset]).alias("stored"),
+        F.struct("first_loaded", "last_changed").alias("stored_dates"),
+    )
+    advances = F.col("differs") & ~(day <= F.col("newest_so_far")).eqNullSafe(True)
+    corrects = (day == F.col("newest_so_far")) & (
+        (F.col("document") != F.col("stored")) | (F.col("dates") != F.col("stored_dates"))
+    )
+    return (
+        history.withColumn("differs", differs)
+        .withColumn("dates", dates)
+        .join(stored, "id", "left")
+        .where(advances | corrects)
+        .withColumn("document", F.coalesce("document", "stored"))
+        .select("snapshot_date", "document.*", "dates.*")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.domain import DATASETS, EDGE_SETS, NODE_SETS, WALKING_RADIUS_M
-from placegraph.jobs.clean import all_bronze, clean
+from placegraph.jobs.clean import all_bronze, clean, clean_files
 from placegraph.jobs.ingest import OnFailure, ingest
 from placegraph.jobs.load import load
 from placegraph.jobs.transform import transform
@@ -41,11 +41,13 @@ def run_phases(
     since: date | None = None,
     radius_m: float = WALKING_RADIUS_M,
     dry_run: bool = False,
+    bronze_files: str | None = None,
 ) -> list[PhaseResult]:
     """Run the chosen phases in their fixed order; the first error stops the run.
 
     Phases share nothing but what they write, and each can be repeated, so after a stop the run
     may start over or resume at the phase that failed. A dry run leaves the stores untouched.
+    With `bronze_files`, the clean phase reads the dated JSON array files in that folder.
     """
     if unknown := set(phases) - set(PHASES):
         raise ValueError(f"Unknown phases {sorted(unknown)}; choose from {PHASES}.")
@@ -54,9 +56,13 @@ def run_phases(
         batch_log = ingest(inputs, lake, on_failure=on_failure, since=since)
         return batch_log.where("written").agg(F.zeroifnull(F.sum("row_count"))).first()[0]
 
+    def cleaned_rows() -> int:
+        written = clean_files(bronze_files, inputs, lake) if bronze_files else clean(inputs, lake)
+        return sum(written.values())
+
     steps = {
         "ingest": ingested_rows,
-        "clean": lambda: sum(clean(inputs, lake).values()),
+        "clean": cleaned_rows,
         "transform": lambda: sum(transform(lake, radius_m).values()),
         "load": lambda: sum(line.inserted + line.modified for line in load(lake, stores, dry_run)),
     }

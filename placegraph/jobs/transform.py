@@ -4,13 +4,13 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placegraph import schemas
 from placegraph.domain import (
     DATASETS,
     EDGE_SETS,
     NODE_SETS,
-    POI_DATASETS,
     SHOW_EDGES,
     WALKING_RADIUS_M,
     EdgeSet,
@@ -19,7 +19,7 @@ from placegraph.domain import (
 from placegraph.operators import enrichment, graph, proximity
 from placegraph.sources import frames
 from placegraph.sources.lake import Lake
-from placegraph.workspace import for_each
+from placegraph.workspace import for_each, releases_stages, stage
 
 log = logging.getLogger(__name__)
 
@@ -41,18 +41,19 @@ def enrich_shows(lake: Lake) -> int:
     return lake.write_gold("shows_enriched", enriched)
 
 
+@releases_stages
 def build_graph(lake: Lake, radius_m: float = WALKING_RADIUS_M) -> dict[str, int]:
     """Overwrite the five node and four edge datasets, the empty ones too."""
     silver = {dataset: _silver_or_empty(lake, dataset) for dataset in DATASETS}
+    pairs = proximity.near_pairs(silver["venues"], proximity.points_of_interest(silver), radius_m)
+    nearby = stage(graph.proximity_edges(pairs))
 
     def rows_of(part: NodeSet | EdgeSet) -> DataFrame:
         if isinstance(part, NodeSet):
             return graph.node_set(silver[part.dataset], part)
         if part is SHOW_EDGES:
             return graph.show_edges(silver["shows"])
-        dataset = POI_DATASETS[part.poi_kind]
-        pois = proximity.points_of_interest({dataset: silver[dataset]})
-        return graph.proximity_edges(proximity.near_pairs(silver["venues"], pois, radius_m))
+        return nearby.where(F.col("type") == part.type)
 
     def write(name: str) -> int:
         records = rows_of(parts[name]).withColumnsRenamed({"from_id": "from", "to_id": "to"})

@@ -63,3 +63,14 @@ def with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ("from_id", "to_id"):
         linked = lookup_join(linked, nodes.select(F.col("id").alias(end)), [end], "left_semi")
     return linked.select(*edges.columns)
+
+
+def with_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the numbers of edges from and to each node's id, as `out_edges` and `in_edges`."""
+    ends = edges.unpivot([], ["from_id", "to_id"], "end", "id")
+    degrees = ends.groupBy("id").agg(
+        F.count_if(F.col("end") == "from_id").alias("out_edges"),
+        F.count_if(F.col("end") == "to_id").alias("in_edges"),
+    )
+    counts = (F.zeroifnull(name).alias(name) for name in ("out_edges", "in_edges"))
+    return lookup_join(nodes, degrees, ["id"], "left").select(*nodes.columns, *counts)

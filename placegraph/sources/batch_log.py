@@ -14,27 +14,29 @@ from placegraph.sources import folders, frames
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Parquet rows in folders `day=<date>/batch=<n>`.
+    """Parquet rows in folders `day=<date>/batch=<n>`, or by another `period` than the day.
 
     A retried batch overwrites its own folders instead of doubling them, a reader lists only the
-    days it needs, and old days can be expired one by one.
+    periods it needs, and old periods can be expired one by one.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-
-    def append(self, rows: DataFrame, day: Column, batch_id: int) -> None:
-        filed = rows.select(*self.schema, day.alias("day"), F.lit(batch_id).alias("batch"))
-        writer = filed.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["day", "batch"])
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of some days (by default all), each with its `day` and `batch`."""
-        schema = {**self.schema, "day": "date", "batch": "bigint"}
-        found = set(folders.matching(self.spark, self.path, "day=*"))
-        if days is not None:
-            found &= {f"day={day}" for day in days}
+    period: str = "day"
+    period_type: str = "date"
+
+    def append(self, rows: DataFrame, period: Column, batch_id: int) -> None:
+        filed = rows.select(*self.schema, period.alias(self.period), F.lit(batch_id).alias("batch"))
+        writer = filed.hint("rebalance", self.period).write.partitionBy(self.period, "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self, periods: Iterable[date | int] | None = None) -> DataFrame:
+        """The rows of some periods (by default all), each with its period and `batch`."""
+        schema = {**self.schema, self.period: self.period_type, "batch": "bigint"}
+        found = set(folders.matching(self.spark, self.path, f"{self.period}=*"))
+        if periods is not None:
+            found &= {f"{self.period}={period}" for period in periods}
         if not found:
             return frames.empty(self.spark, schema)
         reader = self.spark.read.schema(schemas.ddl(schema)).option("basePath", self.path)

@@ -4,8 +4,6 @@ import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from placegraph.errors import MissingDataError
-
 # Spark leaves this marker in a folder once every task of a write has committed.
 _COMPLETE = "_SUCCESS"
 
@@ -28,16 +26,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to `folder` ran to its end."""
-    return bool(matching(spark, folder, _COMPLETE))
-
-
-def require_complete(spark: SparkSession, folder: str, what: str, remedy: str) -> None:
-    if not is_complete(spark, folder):
-        raise MissingDataError(f"No complete {what} at {folder}. {remedy}")
-
-
 def complete_children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of the fully written subfolders that match a glob pattern."""
     return [found.split("/")[0] for found in matching(spark, folder, f"{pattern}/{_COMPLETE}")]

@@ -1,18 +1,33 @@
 """The input tables: a folder with one `<name>.parquet` file or directory per table."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placegraph import schemas
 from placegraph.errors import MissingDataError
+from placegraph.operators import snapshots
 from placegraph.sources import folders, frames
+from placegraph.sources.lake import Lake
+
+# Unless told otherwise, a stream works off a backlog in micro-batches of about this size.
+_BYTES_PER_BATCH = 8 << 30
+
+
+class WithLake(NamedTuple):
+    """A folder of input tables, and a lake whose ingested snapshots count as Bronze too."""
+
+    inputs: str
+    lake: str
+
+
+Location = str | WithLake
 
 
-@dataclass(frozen=True)
 class InputTables:
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, location: Location) -> None:
+        self.spark = spark
+        self.root, self._lake = location if isinstance(location, WithLake) else (location, None)
 
     def exists(self, name: str) -> bool:
         return bool(folders.matching(self.spark, self.root, f"{name}.parquet"))
@@ -24,11 +39,16 @@ class InputTables:
         return reader.parquet(f"{self.root}/{name}.parquet")
 
     def bronze(self, dataset: str) -> DataFrame:
-        """The stored snapshots of a dataset."""
-        return self.read(f"bronze_{dataset}")
+        """The snapshots of a dataset. An ingested one replaces a given one of its town and day."""
+        ingested = self._lake and Lake(self.spark, self._lake).bronze(dataset)
+        if not ingested or ingested.is_empty():
+            return self.read(f"bronze_{dataset}")
+        given = self.bronze_if_any(dataset)
+        numbered = snapshots.numbered_after(given, ingested.read())
+        return snapshots.replace(given, numbered, ingested.index()).select(*given.columns)
 
     def bronze_if_any(self, dataset: str) -> DataFrame:
-        """The stored snapshots, or no rows for a deployment that starts from feeds alone."""
+        """The given snapshots, or no rows for a deployment that starts from feeds alone."""
         name = f"bronze_{dataset}"
         if self.exists(name):
             return self.read(name)
@@ -38,7 +58,9 @@ class InputTables:
         """A table as a stream of the files that land in it."""
         self._require(name)
         reader = self.spark.readStream.schema(schemas.ddl(schemas.INPUTS[name]))
-        if files_per_batch is not None:
+        if files_per_batch is None:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+        else:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path only if it is a directory; a pattern may be either.
         return reader.parquet(f"{folders.literal(self.root)}/{{{name}}}.parquet")

@@ -1,6 +1,7 @@
 """The layout of the data lake and of the stores that it is loaded into."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,16 @@ from placegraph.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
+_PARQUET = {"format": "parquet", "compression": "snappy"}
+
 
 @dataclass(frozen=True)
 class Lake:
-    """Bronze JSON, Silver and Gold Parquet, the graph's JSON datasets and the jobs' reports."""
+    """Bronze JSON, Silver and Gold Parquet, the graph's JSON datasets and the jobs' reports.
+
+    A table that is replaced as a whole is written to a new folder `version=<n>`, and read from the
+    newest complete one. A write that fails therefore leaves the table as it was.
+    """
 
     spark: SparkSession
     root: str
@@ -25,7 +32,8 @@ class Lake:
         return BronzeTable(self.spark, f"{self.root}/bronze/{dataset}", schemas.BRONZE[dataset])
 
     def has_silver(self, dataset: str) -> bool:
-        return folders.is_complete(self.spark, f"{self.root}/silver/{dataset}")
+        """Whether a write of the table was ever begun. Reading it raises unless one has ended."""
+        return bool(folders.matching(self.spark, f"{self.root}/silver", dataset))
 
     def read_silver(self, dataset: str) -> DataFrame:
         return self._read(f"silver/{dataset}", schemas.SILVER[dataset], "parquet", "clean")
@@ -47,10 +55,7 @@ class Lake:
 
     def write_gold_dates(self, name: str, rows: DataFrame) -> int:
         """Replace the dates found in `rows` and leave the other dates in place."""
-        sized = rows.select(*schemas.GOLD[name]).hint("rebalance", "snapshot_date")
-        return self._write_parquet(
-            f"gold/{name}", sized, partitionBy="snapshot_date", partitionOverwriteMode="dynamic"
-        )
+        return self._write_parts(f"gold/{name}", rows.select(*schemas.GOLD[name]), ["snapshot_date"])
 
     def read_graph(self, name: str) -> DataFrame:
         return self._read(f"gold/graph/{name}", schemas.GRAPH[name], "json", "transform")
@@ -63,18 +68,39 @@ class Lake:
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a job's findings, such as rejected records, as a table, and return that table."""
         self._write_parquet(f"reports/{name}", rows)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/reports/{name}")
+        return self.spark.read.schema(rows.schema).parquet(self._current(f"reports/{name}"))
+
+    def read_report(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._current(f"reports/{name}"))
+
+    def extend_report(self, name: str, rows: DataFrame, by: Sequence[str]) -> None:
+        """Replace the parts of a report that `rows` covers, such as some days; keep the others."""
+        self._write_parts(f"reports/{name}", rows, by)
+
+    def _current(self, table: str, remedy: str = "") -> str:
+        folder = f"{self.root}/{table}"
+        if not (versions := folders.complete_versions(self.spark, folder)):
+            raise MissingDataError(f"No complete {table} at {folder}. {remedy}")
+        return f"{folder}/version={versions[-1]}"
 
     def _read(self, table: str, schema: Schema, file_format: str, phase: str) -> DataFrame:
-        path = f"{self.root}/{table}"
-        folders.require_complete(self.spark, path, table, f"Run the {phase} phase first.")
+        path = self._current(table, f"Run the {phase} phase first.")
         return self.spark.read.load(path, file_format, schemas.ddl(schema), mode="FAILFAST")
 
-    def _write_parquet(self, table: str, rows: DataFrame, **options: str) -> int:
-        return self._write(table, rows, format="parquet", compression="snappy", **options)
+    def _write_parquet(self, table: str, rows: DataFrame) -> int:
+        return self._write(table, rows, **_PARQUET)
 
     def _write(self, table: str, rows: DataFrame, **options: str | bool) -> int:
-        path = f"{self.root}/{table}"
+        version = max(folders.complete_versions(self.spark, f"{self.root}/{table}"), default=0) + 1
+        return self._save(f"{table}/version={version}", rows, **options)
+
+    def _write_parts(self, table: str, rows: DataFrame, by: Sequence[str]) -> int:
+        """Spark writes the new partitions aside, and moves them in when all tasks have ended."""
+        options = {"partitionBy": list(by), "partitionOverwriteMode": "dynamic", **_PARQUET}
+        return self._save(table, rows.hint("rebalance", *by), **options)
+
+    def _save(self, folder: str, rows: DataFrame, **options: object) -> int:
+        path = f"{self.root}/{folder}"
         count = frames.write_counting(rows, lambda writer: writer.save(path, **options))
         log.info("Wrote %d rows to %s", count, path)
         return count

@@ -1,6 +1,8 @@
 """How the batch jobs behave when they are rerun, stopped, or given too little."""
 
 import json
+import re
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,14 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from placegraph import cli, schemas
-from placegraph.errors import MissingDataError
-from placegraph.jobs import clean, ingest, load, maintenance, replay, transform
+from placegraph.errors import MissingDataError, UnreadableDataError
+from placegraph.jobs import clean, graph_import, ingest, load, maintenance, replay, transform
 from placegraph.operators import snapshots
 from placegraph.operators.proximity import PAIR_KEY
 from placegraph.plans.festival import Festival
-from placegraph.sources.inputs import InputTables
+from placegraph.plans.graph import graph_folder_import
+from placegraph.session import overridden
+from placegraph.sources.inputs import InputTables, WithLake
 from placegraph.sources.keyed_table import KeyedTable
 from placegraph.sources.lake import Lake, Stores
+from tests.support.session import executed_plan
 from tests.support.tables import Database, assert_same_rows, rows, values, write_tables
 
 
@@ -99,7 +104,7 @@ def test_silver_is_overwritten_as_snappy_parquet(inputs, lake, expected):
     for _ in range(2):
         assert clean.clean(inputs, lake, ["venues"]) == {"venues": venues.num_rows}
     assert_same_rows(lake.read_silver("venues"), venues)
-    file = pq.ParquetFile(next(Path(lake.root).glob("silver/venues/*.parquet")))
+    file = pq.ParquetFile(next(Path(lake.root).glob("silver/venues/version=2/*.parquet")))
     assert file.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
@@ -115,7 +120,7 @@ def test_transform_without_silver_shows_warns_and_writes_empty_sets(inputs, lake
 
 def test_graph_records_spell_out_exactly_their_own_fields(built_lake):
     for name, schema in schemas.GRAPH.items():
-        files = Path(built_lake.root).glob(f"gold/graph/{name}/*.json")
+        files = Path(built_lake.root).glob(f"gold/graph/{name}/*/*.json")
         lines = [line for file in files for line in file.read_bytes().splitlines()]
         assert {tuple(json.loads(line)) for line in lines} == {tuple(schema)}
 
@@ -126,7 +131,9 @@ def test_a_dry_run_predicts_the_load_and_a_second_load_changes_nothing(spark, bu
     assert not Path(stores.root).exists()
     first = load.load(built_lake, stores)
     assert first == predicted and all(line.inserted == line.stored > 0 for line in first)
+    files = set(tmp_path.rglob("*"))
     assert load.load(built_lake, stores) == [line._replace(inserted=0) for line in first]
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_load_stopped_before_its_edges_ends_the_same(
@@ -148,28 +155,132 @@ def test_a_load_stopped_before_its_edges_ends_the_same(
     assert_same_rows(stores.edges.read(), expected.table("edge_endpoint_match"))
 
 
-def test_a_replay_resumes_after_the_last_date_loaded(spark, inputs, expected, tmp_path):
+def test_a_replay_in_steps_of_any_dates_equals_one_replay(spark, inputs, expected, tmp_path):
     bronze = inputs.bronze("shows")
-    collection = replay.dated_collection(spark, str(tmp_path), "shows")
-    for given in (bronze.where("snapshot_date < '2026-07-04'"), bronze, bronze):
-        replay.replay_snapshots(given, "shows", collection)
-    assert_same_rows(collection.read(), expected.table("upsert_replace"))
-
-
-def test_a_graph_import_resumes_with_the_nodes_ahead_of_the_edges(spark, inputs, expected, lake):
-    files = inputs.read("graph_files")
-    nodes, edges = replay.imported_nodes(spark, lake.root), replay.imported_edges(spark, lake.root)
-    replay.import_nodes(files, nodes, lake)
-    for _ in range(2):
-        replay.import_graph(files, nodes, edges, lake)
-    assert_same_rows(nodes.read(), expected.table("merge_nodes"))
-    assert_same_rows(edges.read(), expected.table("merge_edges"))
+    collection = replay.DatedCollection(spark, str(tmp_path), "shows")
+    lands_late = "pmod(xxhash64(record_no), 2) = 0"
+    for given in (bronze.where(f"NOT {lands_late}"), bronze.where(lands_late)):
+        replay.replay_snapshots(given, collection)
+    assert_same_rows(collection.documents.read(), expected.table("upsert_replace"))
+
+    (tmp_path / "shows/sightings/changes/version=1/_SUCCESS").unlink()  # as if it had been stopped
+    replay.replay_snapshots(bronze, collection)
+    assert_same_rows(collection.documents.read(), expected.table("upsert_replace"))
+    version = collection.documents.version()
+    replay.replay_snapshots(bronze, collection)
+    assert collection.documents.version() == version
+
+
+def test_graph_files_that_land_late_are_not_lost(spark, inputs, expected, tmp_path):
+    files, store = inputs.read("graph_files"), graph_import.GraphStore(spark, str(tmp_path))
+    early = files.where("pmod(xxhash64(file_id), 2) = 0")
+    counts = [graph_import.import_files(given, store) for given in (early, files, files)]
+    assert counts == [early.count(), files.count() - early.count(), 0]
+    assert_same_rows(store.typed_nodes(), expected.table("merge_nodes"))
+    assert_same_rows(store.edges(), expected.table("merge_edges"))
 
     without_id = [row for row in expected.rows("exported_nodes") if row["id"] is None]
-    skipped = spark.read.parquet(f"{lake.root}/reports/skipped_nodes").where("problem = 'no_id'")
+    skipped = store.skipped.read().where("problem = 'no_id'")
     assert values(skipped, "file_id", "position") == values(without_id, "file_id", "position")
 
 
+def test_a_folder_import_keeps_the_last_value_of_every_property(spark, data_dir, database):
+    bodies = {row["file_id"]: row["body"] for row in database.rows("graph_files")}
+    order = ("export_date", "file_id", "position", "label", "id")
+    nodes = {}
+    for _, file_id, position, label, node in sorted(values(database.rows("exported_nodes"), *order)):
+        if node is not None:
+            record = json.loads(bodies[file_id])[position - 1] | {"id": None, "label": None}
+            given = {name: value for name, value in record.items() if value is not None}
+            nodes.setdefault((label, node), {}).update(given)
+    edges = database.rows("merge_edges")
+    outgoing, incoming = (Counter(edge[end] for edge in edges) for end in ("from_id", "to_id"))
+
+    result = graph_folder_import(spark, data_dir).collect()
+    assert len(result) == len(nodes)
+    for label, node, properties, names, *degrees in result:
+        assert (json.loads(properties), names) == (nodes[label, node], sorted(nodes[label, node]))
+        assert degrees == [outgoing[node], incoming[node]]
+
+
+def test_the_command_imports_a_folder_written_by_hand(spark, tmp_path):
+    steps = [
+        ("2025-07-02/nodes_taxi ranks.json", '[{"id":"a","x":1,"x":{"k":[1]},"lat":"?","X":0}]'),
+        ("2025-07-01/7/nodes_taxi ranks.json", '[{"id":"a","x":2,"lat":1.5,"q\\"":false}]'),
+    ]
+    folders = ["--exports", f"{tmp_path}/in", "--store", f"{tmp_path}/store"]
+    for name, body in steps:
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        (tmp_path / "in" / name).write_text(body)
+        assert cli.main(["import-graph", *folders]) == 0
+    store = graph_import.GraphStore(spark, f"{tmp_path}/store")
+    [node] = store.nodes().collect()
+    assert json.loads(node.properties) == {"X": 0, "lat": "?", 'q"': False, "x": {"k": [1]}}
+    assert values(store.typed_nodes(), "label", "lat") == [("Taxi Ranks", 1.5)]
+
+
+def test_a_failed_write_leaves_the_earlier_table_and_never_an_empty_one(inputs, lake):
+    written = clean.clean(inputs, lake, ["venues"])["venues"]
+    failing = lake.read_silver("venues").withColumn("name", F.raise_error("no").cast("string"))
+    other = Lake(lake.spark, f"{lake.root}/other")
+    for target in (lake, other):
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            target.write_silver("venues", failing)
+    assert lake.read_silver("venues").count() == written
+    with pytest.raises(MissingDataError, match="silver/venues"):
+        transform.transform(other)
+
+
+def test_cleaning_from_files_takes_numbers_and_survives_a_broken_file(inputs, lake, tmp_path):
+    def land(name, body):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+
+    def show(town, price):
+        record = {"record_no": town, "town_id": town, "id": f"s{town}", "title": "t", "more": []}
+        return record | {"venue_id": "v", "date_start": "2026-07-09", "price_min": price}
+
+    with pytest.raises(MissingDataError, match="no shows snapshot"):
+        clean.clean_files(str(tmp_path), inputs, lake, ["shows"])
+    land("shows_2026-07-01/a.json", json.dumps([show(1, "9"), show(2, "12.5")]))
+    land("shows_2026-07-02.json", json.dumps([show(1, 12.5)]))
+    assert clean.clean_files(str(tmp_path), inputs, lake, ["shows"]) == {"shows": 2}
+    land("shows_2026-07-03/a.json", '[{"id": "cut')  # damaged for the test
+    with pytest.raises(UnreadableDataError, match="shows_2026-07-03"):
+        clean.clean_files(str(tmp_path), inputs, lake, ["shows"])
+    assert values(lake.read_silver("shows"), "id", "price_min") == [("s1", 12.5), ("s2", 12.5)]
+
+
+def test_the_newest_snapshots_are_read_without_the_rest_of_the_history(spark, tmp_path):
+    days = F.date_add(F.lit(date(2026, 7, 1)), (F.col("id") / 2).cast("int"))
+    history = spark.range(19).select((F.col("id") % 2).alias("town_id"), days.alias("snapshot_date"))
+    history.write.parquet(str(tmp_path / "bronze"), partitionBy="snapshot_date")
+    newest = snapshots.newest(spark.read.parquet(str(tmp_path / "bronze")))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PartitionFilters: \[[^]]*2026-07-09,2026-07-10", executed_plan(newest))
+    assert values(newest, "snapshot_date") == [(date(2026, 7, 10),), (date(2026, 7, 9),)]
+
+
+def test_reports_and_backfills_see_ingested_days_and_the_log_keeps_them(spark, inputs, lake):
+    batches = ingest.ingest(inputs, lake, ["shows"]).count()
+    assert 0 < ingest.ingest(inputs, lake, ["shows"], since=date(2026, 7, 12)).count() < batches
+    assert spark.read.parquet(f"{lake.root}/reports/ingest_batches").count() == batches
+
+    clean.clean(inputs, lake, ["shows"])
+    reported = Festival(spark, WithLake(inputs.root, lake.root)).shows()
+    assert_same_rows(reported, lake.read_silver("shows"))
+    maintenance.build_venue_history(inputs, lake)
+    assert maintenance.backfill_enriched_shows(inputs, lake, [date(2026, 7, 11)]) > 0
+
+
+def test_the_query_command_passes_settings_to_queries_that_have_them(spark, inputs, tmp_path):
+    options = ["--inputs", inputs.root, "--output", f"{tmp_path}/out", "--m-per-minute", "10"]
+    assert cli.main(["query", "request_count", *options]) == 1
+    assert cli.main(["query", "radius_join", *options, "--radius-m", "90"]) == 0
+    pairs = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert pairs and all(9 >= pair.walk_minutes == pair.distance_m / 10 for pair in pairs)
+
+
 def test_backfilling_one_date_leaves_the_others_in_place(inputs, lake, expected):
     maintenance.build_venue_history(inputs, lake)
     everything = maintenance.backfill_enriched_shows(inputs, lake)

@@ -51,7 +51,7 @@ def test_json_array_snapshots_are_cut_into_files_and_the_newest_is_read(spark, t
 
     records = [(n, SECOND, text) for n, text in enumerate(ODD_TEXTS, 1)]
     table = frame(spark, schema, [(0, FIRST, "old"), *records])
-    json_arrays.write_snapshots(table, root, "shows", records_per_file=3)
+    json_arrays.write_snapshots(table, root, "shows", bytes_per_file=100)
     (tmp_path / "shows_2026-07-03").mkdir()  # a write that has not finished
     files = [json.loads(path.read_bytes()) for path in tmp_path.glob("shows_2026-07-02/part-*")]
     assert len(files) > 1 and sum(map(len, files)) == len(ODD_TEXTS)
@@ -173,6 +173,24 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not folder.exists()
 
 
+def test_a_job_keeps_only_the_stages_that_its_result_reads(spark):
+    scratch = Path(workspace.scratch_path(spark, "any")).parent
+
+    @workspace.releases_stages
+    def job(fails):
+        parts = workspace.for_each(spark, [2, 3], lambda n: workspace.stage(spark.range(n)))
+        result = workspace.stage(parts[2].union(parts[3]))
+        if fails:
+            raise InterruptedError
+        return result.where("id > 0")
+
+    before = set(scratch.glob("stage-*"))
+    with pytest.raises(InterruptedError):
+        job(fails=True)
+    assert job(fails=False).count() == 3
+    assert len(set(scratch.glob("stage-*")) - before) == 1
+
+
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PlacegraphError, match="spark.checkpoint.dir"):

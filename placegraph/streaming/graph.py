@@ -8,7 +8,7 @@ from placegraph.operators import graph_files, merge
 from placegraph.operators.graph import EDGE_KEY, NODE_KEY
 from placegraph.operators.relational import lookup_join, union_all
 from placegraph.streaming.runner import StreamingJob
-from placegraph.workspace import for_each
+from placegraph.workspace import for_each, stage
 
 
 class GraphLoader(StreamingJob):
@@ -28,7 +28,7 @@ class GraphLoader(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsers = {"nodes": graph_files.node_records, "edges": graph_files.edge_records}
-        parsed = for_each(self.spark, parsers, lambda kind: self._stage(kind, parsers[kind](batch)))
+        parsed = for_each(self.spark, parsers, lambda kind: stage(parsers[kind](batch)))
         nodes, edges = parsed["nodes"], parsed["edges"]
         self.skipped.append(graph_files.problems(nodes, edges), F.col("export_date"), batch_id)
         self._patch_nodes(nodes, batch_id)

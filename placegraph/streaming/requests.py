@@ -29,7 +29,7 @@ class RequestMetrics(StreamingJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.windows = self._table("windows", _WINDOWS, ["window_start"])
-        self._seen = self._log("seen", _REQUESTS)
+        self._seen = self._delivery_log()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         traffic = requests.user_traffic(batch)

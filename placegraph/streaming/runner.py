@@ -7,21 +7,18 @@ gives the same rows and adds none.
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placegraph.functions.clock import utc_day
+from placegraph.functions.clock import HOUR
 from placegraph.schemas import Schema
 from placegraph.sources.batch_log import BatchLog
 from placegraph.sources.keyed_table import KeyedTable
-from placegraph.workspace import RollingStage
+from placegraph.workspace import releases_stages, stage_measuring
 
 
 class StreamingJob(ABC):
@@ -32,7 +29,6 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._intermediates: dict[str, RollingStage] = defaultdict(RollingStage)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +42,7 @@ class StreamingJob(ABC):
         """Run on an interval such as "1 minute", or by default until all landed data is in."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
-            stream.writeStream.foreachBatch(self.apply)
+            stream.writeStream.foreachBatch(releases_stages(self.apply))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -57,29 +53,33 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Stage an intermediate result in place of the previous micro-batch's."""
-        staged, _ = self._intermediates[name].advance(rows)
-        return staged
-
     def _table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
 
     def _log(self, name: str, schema: Schema) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/{name}", schema)
 
+    def _delivery_log(self) -> BatchLog:
+        """For `first_deliveries`: a digest of each key seen, filed by hours since 1970."""
+        return BatchLog(self.spark, f"{self.root}/seen", {"key": "binary"}, "hour", "bigint")
+
 
 def first_deliveries(
     batch: DataFrame, batch_id: int, seen: BatchLog, keys: Sequence[str], event_time: str
 ) -> DataFrame:
     """Record in `seen`, and return, the rows whose `keys` no earlier row had. Nulls are equal.
 
-    Copies of a row share its event time, so only the days that the batch touches are searched.
+    Copies of a row share its event time, so only the hours that the batch touches are searched.
     """
-    day = utc_day(event_time)
-    days = [found for (found,) in batch.select(day).distinct().collect()]
-    earlier = seen.read(days).where(F.col("batch") < batch_id)
-    unique = batch.distinct()
-    same = reduce(and_, (unique[key].eqNullSafe(earlier[key]) for key in keys))
-    seen.append(unique.join(earlier, same, "left_anti"), day, batch_id)
-    return seen.read(days).where(F.col("batch") == batch_id).select(*seen.schema)
+    hour = F.floor(F.unix_micros(event_time) / HOUR)
+    # JSON would cut timestamps to milliseconds.
+    exact = (
+        F.unix_micros(key).alias(key) if kind == "timestamp" else key
+        for key, kind in batch.select(*keys).dtypes
+    )
+    keyed = batch.withColumn("key", F.unhex(F.sha1(F.to_json(F.struct(*exact)))))
+    unique, touched = stage_measuring(keyed.distinct(), hours=F.collect_set(hour))
+    earlier = seen.read(touched["hours"]).where(F.col("batch") < batch_id)
+    fresh = unique.join(earlier, "key", "left_anti")
+    seen.append(fresh, hour, batch_id)
+    return fresh.drop("key")

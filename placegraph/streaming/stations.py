@@ -29,7 +29,7 @@ class HourlyAvailability(StreamingJob):
         schema = {**self._KEY, **dict.fromkeys(self._COUNTS, "bigint"), "fill_sum": "double"}
         self.hours = self._table("hours", schema, [*self._KEY])
         self.late_polls = self._log("late_polls", _POLLS)
-        self._seen = self._log("seen", _POLLS)
+        self._seen = self._delivery_log()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         polls = first_deliveries(batch, batch_id, self._seen, ["poll_id"], "polled_at")
@@ -83,7 +83,7 @@ class VenueBikeBoard(StreamingJob):
             self.stations.keys,
             [F.desc("polled_at"), F.desc("poll_id")],
         )
-        changed = self._stage("changed", newer)
+        changed = stage(newer)
         self.stations.upsert(changed, batch_id)
 
         affected = self.pairs.join(changed, "station_id", "left_semi")
@@ -127,7 +127,7 @@ class StationSilences(StreamingJob):
         periods = batch.groupBy("station_id", clock.floor_to("polled_at", SILENT_AFTER)).agg(
             F.min("polled_at").alias("active_from"), F.max("polled_at").alias("silent_from")
         )
-        signs = self._stage("signs", periods.select("station_id", "active_from", "silent_from"))
+        signs = stage(periods.select("station_id", "active_from", "silent_from"))
         resumed = F.col("resumed_at")
         may_change = resumed.isNull() | (resumed >= signs.agg(F.min("active_from")).scalar())
 

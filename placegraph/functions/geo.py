@@ -35,8 +35,10 @@ def in_box(lat: Column, lon: Column, box: Column) -> Column:
     return F.coalesce(inside, F.lit(False))
 
 
-def walk_minutes(distance_m: Column) -> Column:
-    return distance_m / WALKING_M_PER_MINUTE
+def walk_minutes(distance_m: Column, m_per_minute: float = WALKING_M_PER_MINUTE) -> Column:
+    if m_per_minute <= 0:
+        raise ValueError(f"The walking speed must be positive, got {m_per_minute}.")
+    return distance_m / m_per_minute
 
 
 def millimetres(distance_m: Column) -> Column:

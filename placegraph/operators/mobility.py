@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegraph.domain import WALKING_RADIUS_M
+from placegraph.domain import WALKING_M_PER_MINUTE, WALKING_RADIUS_M
 from placegraph.operators import bus_lines, networks
+from placegraph.operators.clusters import chained_clusters
 from placegraph.operators.proximity import as_points, venue_neighbours
 from placegraph.operators.relational import first_per_key, lookup_join, running_totals
-from placegraph.operators.spatial import close_knit_cell, pairs_within
+from placegraph.operators.spatial import pairs_within
 from placegraph.workspace import stage
 
 
@@ -18,21 +19,8 @@ def main_venues(venues: DataFrame) -> DataFrame:
 
 
 def districts(venues: DataFrame, radius_m: float = WALKING_RADIUS_M) -> DataFrame:
-    """Each venue's district: all the venues it is joined to by a chain of short walks.
-
-    Venues in one small cell are all within range of each other, so cells are linked instead of
-    venues. However crowded an area is, it adds only a few nodes and edges to the graph.
-    """
-    located = venues.withColumn("cell", close_knit_cell(F.col("lat"), F.col("lon"), radius_m))
-    spots = located.select("cell", "lat", "lon").distinct()
-    ends = (spots.withColumnRenamed("cell", end) for end in ("source", "target"))
-    links = pairs_within(*ends, radius_m).where(F.col("source") < F.col("target"))
-    components = networks.connected_components(links.drop("distance_m")).toDF("cell", "component")
-    members = stage(
-        lookup_join(located, components, ["cell"], "left").select(
-            "id", "capacity", F.coalesce("component", "cell").alias("component")
-        )
-    )
+    """Each venue's district: all the venues it is joined to by a chain of short walks."""
+    members = stage(chained_clusters(venues.select("id", "capacity", "lat", "lon"), radius_m))
     totals = members.groupBy("component").agg(
         F.min("id").alias("district_id"),
         F.count("*").alias("district_venues"),
@@ -43,16 +31,20 @@ def districts(venues: DataFrame, radius_m: float = WALKING_RADIUS_M) -> DataFram
     )
 
 
-def walks_from_main_venues(venues: DataFrame, radius_m: float = WALKING_RADIUS_M) -> DataFrame:
+def walks_from_main_venues(
+    venues: DataFrame,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
+) -> DataFrame:
     """Each venue's shortest walk from any main venue, and the venue before it on that walk."""
     links = (
-        venue_neighbours(venues, radius_m)
+        venue_neighbours(venues, radius_m, m_per_minute)
         .where(F.col("venue_a") != F.col("venue_b"))
         .select("venue_a", "venue_b", "walk_minutes")
         .toDF("source", "target", "cost")
     )
     starts = main_venues(venues).select(F.col("main_venue_id").alias("node"))
-    walks = networks.shortest_paths(starts, stage(links)).withColumnsRenamed(
+    walks = networks.shortest_paths(starts, links).withColumnsRenamed(
         {"node": "venue_id", "cost": "walk_minutes", "previous": "previous_id"}
     )
     return venues.select(F.col("id").alias("venue_id")).join(walks, "venue_id", "left")

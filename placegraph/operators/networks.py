@@ -1,23 +1,33 @@
 """Iterative graph algorithms over edge tables with the columns `source` and `target`.
 
-They run until they are done, with no cap on steps, and never gather a neighbourhood or a
-component in one place. State is staged as it goes, so a lost executor costs a few steps at most.
+They run until they are done, with no cap on steps, and gather a component in one place only if it
+is known to be small. State is staged as it goes, so a lost executor costs a few steps at most.
 """
 
-import math
+import heapq
+import sys
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placegraph.operators.relational import lookup_join, union_all
-from placegraph.workspace import RollingStage, stage
+from placegraph.operators.relational import first_per_key, lookup_join, union_all
+from placegraph.workspace import RollingStage, releases_stages, stage, stage_counting
+
+# Send task code along with the tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
 
 _STEPS_PER_STAGE = 4
+_EDGES_PER_TASK = 500_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -28,31 +38,34 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)), *others)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+@releases_stages
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """Each `node` that has an edge to another, with a `component` label common to its component.
 
-    Every node merges into the neighbour with the least hash, and the merged graph is treated the
-    same way under a fresh hash. It shrinks by a constant factor each time, so even a long chain
-    takes only logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    Edges are dealt by hash into shares of bounded size, whatever the degrees of their ends. Every
+    node merges into the node with the least hash that any share connects it to, and the merged
+    graph is treated the same way under a fresh hash. It shrinks by a constant factor each time, so
+    even a long chain takes only logarithmically many steps (after Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
-    source, target = F.col("source"), F.col("target")
+    ends = F.col("source"), F.col("target")
     merges, states = [], RollingStage()
     for step in count():
-        edges, left = states.advance(both_ways(edges.where(source != target)).distinct())
-        if merges and not left:
-            break
-        source_rank, target_rank = (
-            F.struct(F.xxhash64(F.lit(step), end).alias("hash"), end.alias("node"))
-            for end in (source, target)
+        undirected = F.least(*ends).alias("source"), F.greatest(*ends).alias("target")
+        edges, left = states.advance(edges.where(ends[0] != ends[1]).select(*undirected).distinct())
+        shares = left // edges_per_task + 1
+        ranks = (F.struct(F.xxhash64(F.lit(step), end), end.alias("id")) for end in ends)
+        node_type = edges.schema["source"].dataType.simpleString()
+        merge = (
+            edges.select(*ends, *map(F.to_json, ranks))
+            .toDF("source", "target", "source_rank", "target_rank")
+            .groupBy(F.pmod(F.xxhash64(*ends), F.lit(shares)))
+            .applyInArrow(_least_connected, f"node {node_type}, component {node_type}, rank string")
         )
-        merge = stage(
-            edges.groupBy(source.alias("node")).agg(
-                F.min(F.least(source_rank, target_rank))["node"].alias("component")
-            )
-        )
-        merges.append(merge)
-        edges = _relabel(edges.where(source < target), merge)
+        merges.append(stage(first_per_key(merge, ["node"], ["rank"]).drop("rank")))
+        if shares == 1:
+            break
+        edges = _relabel(edges, merges[-1])
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -61,12 +74,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _least_connected(edges: pa.Table) -> pa.Table:
+    """Each node of some edges, and the node of least rank that these edges connect it to."""
+    nodes, ranks = (
+        pa.concat_arrays(edges[f"source{suffix}"].chunks + edges[f"target{suffix}"].chunks)
+        for suffix in ("", "_rank")
+    )
+    numbers = pc.rank(ranks, tiebreaker="dense").to_numpy().astype(np.int64) - 1
+    rows = np.unique(numbers, return_index=True)[1]
+    roots = rows[united(np.arange(len(rows)), *np.split(numbers, 2))]
+    columns = nodes.take(rows), nodes.take(roots), ranks.take(roots)
+    return pa.table(list(columns), names=["node", "component", "rank"])
+
+
+def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of the given pairs. Every element points straight at the least of its set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := roots[roots], roots):
+            roots = shortened
+    return roots
+
+
+@releases_stages
 def shortest_paths(
-    starts: DataFrame,
-    edges: DataFrame,
-    by: Sequence[str] = (),
-    max_cost: float = math.inf,
-    whole_path: bool = False,
+    starts: DataFrame, edges: DataFrame, by: Sequence[str] = (), goals: DataFrame | None = None
 ) -> DataFrame:
     """The least `cost` of every reachable `node`, and the `previous` node on such a path.
 
@@ -74,48 +107,67 @@ def shortest_paths(
         starts: the `node`s at which paths begin, at no cost.
         edges: directed edges with a `cost` that is not negative.
         by: columns of `starts` that mark separate searches.
-        max_cost: paths that cost more are not followed.
-        whole_path: make `previous` the list of all nodes before this one.
+        goals: the `node`s that each of these searches is after. Once it has reached them all, it
+            follows no path that costs more, so only they and the ways to them come out exact.
 
-    A node passes on only a cost that has just improved. It changes its predecessor only for a
-    strictly lower cost, so edges that cost nothing cannot make predecessors go in circles.
+    A hop joins only the frontier, the nodes whose cost has just improved, and searches without one
+    are set aside. A node changes its predecessor only for a strictly lower cost, so edges that
+    cost nothing cannot make predecessors go in circles.
     """
-    edges = edges.select(F.col("source").alias("node"), "target", F.col("cost").alias("step"))
-    nodes = union_all([starts.select("node"), edges.select(F.col("target").alias("node"))])
-    # A move without a target keeps a node's state, so that a step reads the state only once.
-    moves = stage(union_all([edges, nodes.distinct()]))
-    previous, via = F.lit(None).cast(starts.schema["node"].dataType), F.col("node")
-    if whole_path:
-        previous, via = F.array_repeat(previous, 0), F.array_append("previous", via)
-
-    stays, cost = F.col("target").isNull(), F.col("cost") + F.zeroifnull("step")
-    offer = F.struct(
-        cost.alias("cost"),
-        (~stays).alias("improved"),
-        F.when(stays, F.col("previous")).otherwise(via).alias("previous"),
-    )
-    reached = starts.select(
-        *by,
-        "node",
-        F.lit(0.0).alias("cost"),
-        F.lit(True).alias("improved"),
-        previous.alias("previous"),
-    )
-    improving, states = 1, RollingStage()
-    while improving:
-        for _ in range(_STEPS_PER_STAGE):
-            reached = (
-                lookup_join(moves, reached, ["node"])
-                .where(stays | (F.col("improved") & (cost <= max_cost)))
-                .select(*by, F.coalesce("target", "node").alias("node"), offer.alias("offer"))
-                .groupBy(*by, "node")
-                .agg(F.min("offer").alias("best"))
-                .select(*by, "node", "best.*")
-            )
-        reached, improving = states.advance(reached, F.col("improved"))
-    return reached.drop("improved")
+    by, step = list(by), F.col("cost").alias("step")
+    edges = stage(edges.select(F.col("source").alias("node"), "target", step))
+    nobody = F.lit(None).cast(starts.schema["node"].dataType)
+    begun = {"cost": F.lit(0.0), "improved": F.lit(True), "previous": nobody}
+    moved = {"cost": F.col("cost") + F.col("step"), "previous": F.col("node")}
+    states, finished = RollingStage(), []
+    reached = starts.select(*by, "node").withColumns(begun)
+    for hop in count(1):
+        frontier = reached.where("improved")
+        if goals is not None:
+            frontier = _below_bound(frontier, reached, goals, by)
+        if by and hop % _STEPS_PER_STAGE == 0:
+            running = stage(frontier.select(*by).distinct())
+            finished.append(stage(reached.join(running, by, "left_anti")))
+            reached = reached.join(running, by, "left_semi")
+        offers = lookup_join(frontier, edges, ["node"]).withColumns(moved)
+        offers = offers.select(*by, F.col("target").alias("node"), *begun)
+        reached, improving = states.advance(
+            offers.unionByName(reached.withColumn("improved", F.lit(False)))
+            .groupBy(*by, "node")
+            .agg(F.min(F.struct(*begun)).alias("best"))
+            .select(*by, "node", "best.*"),
+            F.col("improved"),
+        )
+        if not improving:
+            break
+    return union_all([*finished, reached]).drop("improved")
+
+
+def _below_bound(
+    frontier: DataFrame, reached: DataFrame, goals: DataFrame, by: list[str]
+) -> DataFrame:
+    dearest = F.when(F.count("cost") == F.count("*"), F.max("cost")).alias("bound")
+    bounds = goals.join(reached, [*by, "node"], "left").groupBy(*by).agg(dearest)
+    beyond = (F.col("cost") >= F.col("bound")).eqNullSafe(True)
+    return lookup_join(frontier, bounds, by).where(~beyond).drop("bound")
+
+
+@releases_stages
+def trace_paths(reached: DataFrame, goals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `cost` and `path` of each goal `node`, from the predecessors of `shortest_paths`."""
+    links = reached.select(*by, F.col("node").alias("previous"), F.col("previous").alias("before"))
+    states, goes_on = RollingStage(), F.col("previous").isNotNull()
+    longer = F.when(goes_on, F.array_prepend("path", F.col("previous"))).otherwise(F.col("path"))
+    paths = goals.join(reached, [*by, "node"]).withColumn("path", F.array("node"))
+    while True:
+        paths, unfinished = states.advance(paths, goes_on)
+        if not unfinished:
+            return paths.drop("previous")
+        paths = lookup_join(paths, links, [*by, "previous"], "left")
+        paths = paths.withColumns({"path": longer, "previous": F.col("before")}).drop("before")
 
 
+@releases_stages
 def page_rank(links: DataFrame, iterations: int = 20) -> DataFrame:
     """The `score` of each linked `node` after a fixed number of iterations, all starting at 1.
 
@@ -131,7 +183,8 @@ def page_rank(links: DataFrame, iterations: int = 20) -> DataFrame:
     score = BASE_SCORE + DAMPING * F.sum(F.col("score") * F.col("share"))
     states = RollingStage()
     for iteration in range(1, iterations + 1):
-        scores = links.join(scores, "source").groupBy("target").agg(score).toDF("source", "score")
+        shares = lookup_join(links, scores, ["source"])
+        scores = shares.groupBy("target").agg(score).toDF("source", "score")
         if iteration % _STEPS_PER_STAGE == 0:
             scores, _ = states.advance(scores)
     return nodes.join(scores.toDF("number", "score"), "number").drop("number")
@@ -145,13 +198,58 @@ def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
-def greedy_cover(covers: DataFrame) -> DataFrame:
+@releases_stages
+def greedy_cover(covers: DataFrame, covers_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """The `source`s that a greedy cover of all `target`s picks, with the `gain` of each pick.
 
     The greedy rule picks the source that covers most uncovered targets, ties to the least id.
-    Gains only fall, so a source that beats every rival for its targets will be picked with its
-    present gain whatever happens elsewhere. All such sources are picked at once; sorting the
-    result by falling gain and then id gives the order of the one-by-one procedure.
+    Sorting the result by falling gain and then id gives the order of the picks.
+
+    Picks in different components of the cover graph do not affect each other. A component that
+    fits a task is finished there, however long its chains; only larger ones take parallel passes.
+    """
+    covers, total = stage_counting(covers.select("source", "target"))
+    source, target = (
+        F.struct(F.lit(end).alias("side"), F.col(end).alias("id")).alias(end)
+        for end in ("source", "target")
+    )
+    components = connected_components(covers.select(source, target))
+    sources = components.where(F.col("node.side") == "source").select("node.id", "component")
+    covers = stage(lookup_join(covers, sources.toDF("source", "component"), ["source"]))
+    large, any_large = stage_counting(
+        covers.groupBy("component").count().where(F.col("count") > covers_per_task)
+    )
+    picks = (
+        covers.join(large, "component", "left_anti")
+        .groupBy(F.pmod(F.xxhash64("component"), F.lit(total // covers_per_task + 1)))
+        .applyInArrow(_cover_in_turn, f"{covers.select('source').schema.toDDL()}, gain bigint")
+    )
+    if any_large:
+        picks = picks.unionByName(_cover_in_passes(covers.join(large, "component", "left_semi")))
+    return picks
+
+
+def _cover_in_turn(covers: pa.Table) -> pa.Table:
+    targets = defaultdict(set)
+    for source, target in zip(covers["source"].to_pylist(), covers["target"].to_pylist()):
+        targets[source].add(target)
+    queue = sorted((-len(own), source) for source, own in targets.items())
+    covered, gains = set(), {}
+    while queue:
+        claimed, source = heapq.heappop(queue)
+        own = targets[source] = targets[source] - covered
+        if len(own) == -claimed:
+            gains[source] = len(own)
+            covered |= own
+        elif own:
+            heapq.heappush(queue, (-len(own), source))
+    return pa.table({"source": pa.array(gains, covers["source"].type), "gain": [*gains.values()]})
+
+
+def _cover_in_passes(covers: DataFrame) -> DataFrame:
+    """Pick in each pass all sources that beat every rival for their targets.
+
+    Gains only fall, so such a source will be picked with its present gain whatever else happens.
     """
     picks, states = [], RollingStage()
     covers, left = states.advance(covers.select("source", "target"))

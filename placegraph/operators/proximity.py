@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegraph.domain import POI_DATASETS, WALKING_RADIUS_M
+from placegraph.domain import POI_DATASETS, WALKING_M_PER_MINUTE, WALKING_RADIUS_M
 from placegraph.functions import geo
 from placegraph.operators.relational import union_all
 from placegraph.operators.spatial import pairs_within
@@ -31,10 +31,15 @@ def points_of_interest(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()
     return pois.select("kind", F.col("id").alias("poi_id"), *keep, "lat", "lon")
 
 
-def near_pairs(venues: DataFrame, pois: DataFrame, radius_m: float = WALKING_RADIUS_M) -> DataFrame:
+def near_pairs(
+    venues: DataFrame,
+    pois: DataFrame,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
+) -> DataFrame:
     """Every venue and POI within the radius, with `distance_m` and `walk_minutes`."""
     pairs = pairs_within(as_points(venues, "venue_id"), pois, radius_m)
-    return pairs.withColumn("walk_minutes", geo.walk_minutes(F.col("distance_m")))
+    return pairs.withColumn("walk_minutes", geo.walk_minutes(F.col("distance_m"), m_per_minute))
 
 
 def nearby_lists(venues: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -53,12 +58,21 @@ def nearby_lists(venues: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def venue_neighbours(venues: DataFrame, radius_m: float = WALKING_RADIUS_M) -> DataFrame:
+def venue_neighbours(
+    venues: DataFrame,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
+) -> DataFrame:
     """Venues within range of each other, in both directions and each with itself."""
     pairs = pairs_within(as_points(venues, "venue_a"), as_points(venues, "venue_b"), radius_m)
-    return pairs.withColumn("walk_minutes", geo.walk_minutes(F.col("distance_m")))
+    return pairs.withColumn("walk_minutes", geo.walk_minutes(F.col("distance_m"), m_per_minute))
 
 
-def walk_links(venues: DataFrame, radius_m: float = WALKING_RADIUS_M) -> DataFrame:
+def walk_links(
+    venues: DataFrame,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
+) -> DataFrame:
     """Each pair of different venues within range once, the lesser id as `venue_a`."""
-    return venue_neighbours(venues, radius_m).where(F.col("venue_a") < F.col("venue_b"))
+    pairs = venue_neighbours(venues, radius_m, m_per_minute)
+    return pairs.where(F.col("venue_a") < F.col("venue_b"))

@@ -1,73 +1,202 @@
-"""Walking routes along a street network, in place of straight lines.
+"""The walking network in a raw street extract, and routes along it in place of straight lines."""
 
-The network is `junctions` (`junction`, `lat`, `lon`) and two-way `segments` between them
-(`junction_a`, `junction_b`, `length_m`).
-"""
+import heapq
+import math
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegraph.domain import WALKING_RADIUS_M
+from placegraph.domain import WALKING_M_PER_MINUTE, WALKING_RADIUS_M
 from placegraph.functions import geo
 from placegraph.operators import networks
-from placegraph.operators.proximity import PAIR_KEY, as_points, near_pairs
-from placegraph.operators.relational import first_per_key, lookup_join
-from placegraph.operators.spatial import pairs_within
-from placegraph.workspace import stage
+from placegraph.operators.nearest import nearest_per_kind
+from placegraph.operators.proximity import PAIR_KEY, near_pairs
+from placegraph.operators.relational import lookup_join, union_all
+from placegraph.workspace import releases_stages, stage, stage_counting
+
+# Send the local search along with the tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+WALKABLE = "walkable"
+
+_ENDS = ("from_junction", "to_junction")
+_TILE = ["x", "y", "z"]
+_TILE_SIDES_M = (1_500.0, 12_000.0)
+_EDGES_PER_TASK = 1_000_000
+
+
+class Network(NamedTuple):
+    """Walkable `junctions` and two-way `segments`, each with the id and size of its component."""
+
+    junctions: DataFrame
+    segments: DataFrame
 
 
+def check_segments(segments: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Each segment once, with a `status`: the first reason not to walk it, or else walkable."""
+    on_earth = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    known = junctions.select("junction_id", on_earth.eqNullSafe(True))
+    checked = segments.distinct()
+    for end in _ENDS:
+        checked = lookup_join(checked, known.toDF(end, f"{end}_ok"), [end], "left")
+    first, second = (F.col(f"{end}_ok") for end in _ENDS)
+    status = (
+        F.when(first.isNull() | second.isNull(), "unknown_end")
+        .when(~(first & second), "bad_coordinates")
+        .when(~F.col("length_m").between(0, sys.float_info.max).eqNullSafe(True), "bad_length")
+        .when(F.col("highway") == "motorway", "motorway")
+        .when(F.col("from_junction") == F.col("to_junction"), "loop")
+        .otherwise(WALKABLE)
+    )
+    return checked.select(*segments.columns, status.alias("status"))
+
+
+def walking_network(walkable: DataFrame, junctions: DataFrame) -> Network:
+    """Split walkable segments into connected components, each named after its least junction."""
+    labels = stage(networks.connected_components(walkable.select(*_ENDS).toDF("source", "target")))
+    segments = lookup_join(walkable, labels.toDF("from_junction", "component"), ["from_junction"])
+    sizes = labels.groupBy("component").agg(
+        F.min("node").alias("component_id"), F.count("*").alias("component_junctions")
+    )
+    lengths = segments.groupBy("component").agg(F.sum("length_m").alias("component_length_m"))
+    components = stage(sizes.join(lengths, "component"))
+    members = junctions.join(labels.toDF("junction_id", "component"), "junction_id"), segments
+    return Network(*(rows.join(components, "component").drop("component") for rows in members))
+
+
+@releases_stages
 def route_pairs(
     venues: DataFrame,
     pois: DataFrame,
-    junctions: DataFrame,
-    segments: DataFrame,
+    network: Network,
     radius_m: float = WALKING_RADIUS_M,
-    max_approach_m: float = 250.0,
-    max_street_m: float = 2_000.0,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
 ) -> DataFrame:
     """Every venue and POI within `radius_m` in a straight line, with the walk between them.
 
-    A walk goes straight to the nearest junction, along the shortest `route` of junctions, and
-    straight on to the POI. A pair keeps null for its walk if an end has no junction within
-    `max_approach_m`, or the streets between them are longer than `max_street_m`.
-
-    There is one search per junction, shared by all venues that start from it, and that length
-    keeps each search local.
+    A walk goes straight to the nearest junction, along the shortest `route` of junctions however
+    long it is, and straight on to the POI. Its `status` is routed, or else disconnected: no chain
+    of streets joins the two junctions, and the walk's columns are null.
     """
-    entrances = stage(
-        _approach(as_points(venues, "venue_id"), ["venue_id"], junctions, max_approach_m)
-    ).toDF("venue_id", "origin", "first_leg_m")
-    exits = _approach(pois, ["kind", "poi_id"], junctions, max_approach_m).toDF(
-        "kind", "poi_id", "node", "last_leg_m"
+    point = F.struct("lat", "lon")
+    places = union_all(rows.select("lat", "lon") for rows in (venues, pois)).distinct()
+    junction = F.struct("junction_id", "component_id").alias("poi_id")
+    approaches = stage(
+        nearest_per_kind(
+            places.withColumn("venue_id", point),
+            network.junctions.select(F.lit("junction").alias("kind"), junction, "lat", "lon"),
+            count=1,
+        ).select("venue_id.*", F.struct("poi_id.*", "distance_m").alias("approach"))
     )
-    streets = segments.select("junction_a", "junction_b", "length_m")
-    paths = networks.shortest_paths(
-        entrances.select("origin", F.col("origin").alias("node")),
-        networks.both_ways(streets.toDF("source", "target", "cost")),
-        by=["origin"],
-        max_cost=max_street_m,
-        whole_path=True,
+    entrances = venues.join(approaches, ["lat", "lon"]).select("id", "approach")
+    exits = pois.join(approaches, ["lat", "lon"]).select("kind", "poi_id", "approach")
+    pairs = near_pairs(venues, pois, radius_m)
+    pairs = lookup_join(pairs, entrances.toDF("venue_id", "first"), ["venue_id"], "left")
+    pairs = lookup_join(pairs, exits.toDF("kind", "poi_id", "last"), ["kind", "poi_id"], "left")
+    pairs = stage(
+        pairs.withColumns({"origin": F.col("first.junction_id"), "node": F.col("last.junction_id")})
     )
 
-    pairs = near_pairs(venues, pois, radius_m)
-    pairs = lookup_join(pairs, entrances, ["venue_id"], "left")
-    pairs = lookup_join(pairs, exits, ["kind", "poi_id"], "left")
-    length = F.col("first_leg_m") + F.col("cost") + F.col("last_leg_m")
-    return lookup_join(pairs, paths, ["origin", "node"], "left").select(
+    connected = F.col("first.component_id") == F.col("last.component_id")
+    routes = shortest_routes(pairs.where(connected).select("origin", "node").distinct(), network)
+    length = F.col("first.distance_m") + F.col("cost") + F.col("last.distance_m")
+    return lookup_join(pairs, routes, ["origin", "node"], "left").select(
         *PAIR_KEY,
+        F.when(connected, "routed").otherwise("disconnected").alias("status"),
         F.col("distance_m").alias("straight_m"),
         length.alias("route_m"),
-        geo.walk_minutes(length).alias("walk_minutes"),
-        F.array_append("previous", F.col("node")).alias("route"),
+        geo.walk_minutes(length, m_per_minute).alias("walk_minutes"),
+        F.col("path").alias("route"),
     )
 
 
-def _approach(
-    places: DataFrame, key: Sequence[str], junctions: DataFrame, max_approach_m: float
+@releases_stages
+def shortest_routes(
+    goals: DataFrame, network: Network, edges_per_task: int = _EDGES_PER_TASK
+) -> DataFrame:
+    """The least `cost`, and a `path` with it, from each junction `origin` to each of its `node`s.
+
+    Most routes are found inside one task, among the streets of the map tile around their origin.
+    Such a search stops when it would have to leave the tile, so what it has found is exact. Open
+    goals try a larger tile, and what is left, or lies in too crowded a tile, goes hop by hop.
+    """
+    streets = network.segments.select(*_ENDS, "length_m").toDF("source", "target", "cost")
+    places = network.junctions.select("junction_id", "lat", "lon")
+    edges = stage(networks.both_ways(streets).join(places.toDF("source", "lat", "lon"), "source"))
+    goals = stage(goals.join(places.toDF("origin", "lat", "lon"), "origin"))
+    routes = []
+    for side_m in _TILE_SIDES_M:
+        routes.append(stage(_routes_in_tiles(goals, edges, side_m, edges_per_task)))
+        goals, left = stage_counting(goals.join(routes[-1], ["origin", "node"], "left_anti"))
+        if not left:
+            return union_all(routes)
+    goals = goals.select("origin", "node")
+    starts = goals.select("origin", F.col("origin").alias("node"))
+    reached = networks.shortest_paths(starts, edges, ["origin"], goals)
+    return union_all([*routes, networks.trace_paths(reached, goals, ["origin"])])
+
+
+def _routes_in_tiles(
+    goals: DataFrame, edges: DataFrame, side_m: float, edges_per_task: int
 ) -> DataFrame:
-    """Each place's nearest junction and the distance to it."""
-    candidates = pairs_within(places, junctions, max_approach_m)
-    nearest = first_per_key(candidates, key, [geo.millimetres(F.col("distance_m")), "junction"])
-    return nearest.select(*key, "junction", "distance_m")
+    """A tile is a cube of origins, and gets the edges that start in it or in a cube beside it."""
+
+    def around(axis: str) -> Column:
+        return F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1))
+
+    axes = geo.cartesian_m(F.col("lat"), F.col("lon"))
+    goals = goals.withColumns({axis: F.floor(metres / side_m) for axis, metres in axes.items()})
+    cube = {f"cube_{axis}": F.floor(metres / side_m) for axis, metres in axes.items()}
+    edges, tiles = edges.withColumns(cube), goals.select(*_TILE).distinct()
+    for axis in _TILE:
+        tiles = tiles.withColumn(f"cube_{axis}", around(axis))
+    tiles = stage(tiles.join(edges.groupBy(*cube).count(), list(cube)))
+    roomy = tiles.groupBy(*_TILE).agg(F.sum("count").alias("edges"))
+    tiles = tiles.join(roomy.where(F.col("edges") <= edges_per_task), _TILE, "left_semi")
+    nearby = lookup_join(edges, tiles, list(cube)).select(*_TILE, "source", "target", "cost")
+    asked = goals.join(tiles, _TILE, "left_semi").select(*_TILE, "origin", "node")
+    return (
+        stage(asked)
+        .groupBy(*_TILE)
+        .cogroup(nearby.groupBy(*_TILE))
+        .applyInArrow(_search_tile, "origin long, node long, cost double, path array<long>")
+    )
+
+
+def _search_tile(goals: pa.Table, edges: pa.Table) -> pa.Table:
+    streets, wanted = defaultdict(list), defaultdict(set)
+    for source, *street in zip(*(edges[name].to_pylist() for name in ("source", "target", "cost"))):
+        streets[source].append(street)
+    for origin, node in zip(goals["origin"].to_pylist(), goals["node"].to_pylist()):
+        wanted[origin].add(node)
+    routes = [route for origin in wanted for route in _dijkstra(streets, origin, wanted[origin])]
+    ids = pa.int64()
+    fields = {"origin": ids, "node": ids, "cost": pa.float64(), "path": pa.list_(ids)}
+    return pa.Table.from_struct_array(pa.array(routes, pa.struct(fields)))
+
+
+def _dijkstra(streets: dict[int, list], origin: int, goals: set[int]) -> Iterator[tuple]:
+    """Routes to the goals that are settled before any junction whose streets are unknown."""
+    previous, queue = {}, [(0.0, origin, origin)]
+    while queue and goals:
+        cost, node, before = heapq.heappop(queue)
+        if node in previous:
+            continue
+        previous[node] = before
+        if node in goals:
+            goals.remove(node)
+            path = [node]
+            while path[-1] != origin:
+                path.append(previous[path[-1]])
+            yield origin, node, cost, path[::-1]
+        if node not in streets:
+            return
+        for target, length in streets[node]:
+            if target not in previous:
+                heapq.heappush(queue, (cost + length, target, node))

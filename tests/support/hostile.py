@@ -86,6 +86,41 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "map_elements": _with_copies(dice, [_map_element(dice, n) for n in range(300)]),
         "station_polls": _with_copies(dice, [_poll(dice, n) for n in range(900)]),
         "api_requests": _with_copies(dice, [_request(dice) for _ in range(700)]),
+        **_streets(dice),
+        "visitors": _numbered(dice, [_visitor(dice) for _ in range(100)], "visitor_id"),
+    }
+
+
+def _streets(dice):
+    """A few junctions in every town, and segments between them of any length and kind."""
+    junctions, segments = [], []
+    for town, (south, north, west, east) in _BOXES.items():
+        ids = range(-len(junctions) - 12, -len(junctions))
+        lats = [None, math.nan, 91.0, *(dice.uniform(south, north) for _ in range(9))]
+        junctions += [
+            {"junction_id": n, "town_id": town, "lat": lat, "lon": dice.uniform(west, east)}
+            for n, lat in zip(ids, lats)
+        ]
+        segments += [
+            {
+                "from_junction": dice.choice([*ids, None]),
+                "to_junction": dice.choice([*ids, -(10**9)]),
+                "length_m": dice.choice([None, math.nan, math.inf, -1.0, 0.0, *[120.0, 700.5] * 5]),
+                "highway": dice.choice([None, "", "motorway", "Motorway", "footway"]),
+            }
+            for _ in range(40)
+        ]
+    numbered = [segment | {"segment_id": -n} for n, segment in enumerate(segments, 1)]
+    return {"street_junctions": junctions, "street_segments": _with_copies(dice, numbered)}
+
+
+def _visitor(dice):
+    return {
+        "town_id": dice.choice(list(_BOXES)),
+        "tastes": dice.choice([None, [], ["Danse", None, "Danse", "Théâtre"], ["", "Musique"]]),
+        "budget": dice.choice([None, math.nan, -5.0, 0.0, 12.5]),
+        "travel_mode": dice.choice([None, "", "Car", "bus ", "taxi", "bike"]),
+        "step_free": dice.choice([None, False, True]),
     }
 
 

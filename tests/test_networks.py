@@ -2,12 +2,11 @@
 
 import pytest
 
-from placegraph.operators import networks, streets
-from tests.support.tables import frame, rows, values
+from placegraph.operators import networks
+from tests.support.tables import frame, values
 
 EDGES = {"source": "int", "target": "int", "cost": "double"}
 NODES = {"node": "int"}
-SEGMENTS = {"junction_a": "string", "junction_b": "string", "length_m": "double"}
 
 
 def test_components_of_long_chains(spark):
@@ -29,26 +28,24 @@ def test_free_edges_do_not_make_predecessors_circle(spark):
     assert dict(values(paths, "node", "previous")) == {9: None, 3: 9, 1: 3, 2: 1}
 
 
-def test_cover_picks_wait_for_stronger_rivals(spark):
+def test_finished_searches_are_set_aside_without_loss(spark):
+    edges = frame(spark, EDGES, [(n, n + 1, 1.0) for n in range(6)])
+    starts = frame(spark, {"search": "int", "node": "int"}, [(0, 0), (5, 5)])
+    paths = networks.shortest_paths(starts, edges, by=["search"])
+    expected = [(start, n, n - start) for start in (0, 5) for n in range(start, 7)]
+    assert values(paths, "search", "node", "cost") == expected
+
+
+@pytest.mark.parametrize("covers_per_task", [2, 100])
+def test_cover_picks_wait_for_stronger_rivals(spark, covers_per_task):
     covers = {1: (10, 11, 12), 2: (12, 13, 14), 3: (14, 15, 16), 4: (20,), 5: (20,)}
     edges = frame(spark, EDGES, [(site, each) for site in covers for each in covers[site]])
-    assert dict(values(networks.greedy_cover(edges), "source", "gain")) == {1: 3, 3: 3, 2: 1, 4: 1}
-
-
-def test_street_routes_go_by_the_bridge(spark):
-    point = {"lat": "double", "lon": "double"}
-    junctions = [("west", 0.0, 0.0), ("bridge", 0.004, 0.001), ("east", 0.0, 0.002)]
-    segments = [("west", "bridge", 460.0), ("east", "bridge", 470.0), ("west", "east", 1500.0)]
-    pois = [("parking", "across", 0.0, 0.002), ("parking", "off the map", -0.004, 0.0)]
-    inputs = (
-        frame(spark, {"id": "string"} | point, [("venue", 0.0, -0.001)]),
-        frame(spark, {"kind": "string", "poi_id": "string"} | point, pois),
-        frame(spark, {"junction": "string"} | point, junctions),
-        frame(spark, SEGMENTS, segments),
-    )
-    across, unreachable = rows(streets.route_pairs(*inputs).orderBy("poi_id"))
-    assert across["route"] == ["west", "bridge", "east"]
-    assert across["route_m"] == pytest.approx(111.2 + 460 + 470, abs=0.1)
-    assert across["straight_m"] == pytest.approx(333.6, abs=0.1)
-    assert unreachable["route"] is None and unreachable["walk_minutes"] is None
-    assert values(streets.route_pairs(*inputs, max_street_m=900), "route") == [(None,), (None,)]
+    picks = networks.greedy_cover(edges, covers_per_task)
+    assert dict(values(picks, "source", "gain")) == {1: 3, 3: 3, 2: 1, 4: 1}
+
+
+def test_a_long_chain_is_covered_without_a_pass_per_pick(spark, monkeypatch):
+    monkeypatch.delattr(networks, "_cover_in_passes")
+    chain = [(n, m) for n in range(3000) for m in (n - 1, n, n + 1) if 0 <= m < 3000]
+    picks = networks.greedy_cover(frame(spark, EDGES, chain))
+    assert dict(values(picks, "source", "gain")) == dict.fromkeys(range(1, 3000, 3), 3)

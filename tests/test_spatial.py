@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from placegraph.operators.clusters import chained_clusters
 from placegraph.operators.nearest import nearest_per_kind
 from placegraph.operators.spatial import pairs_within, points_in_boxes
-from tests.support.brute_force import distance_m
+from tests.support.brute_force import distance_m, grouped, least_costs, undirected
 from tests.support.session import executed_plan
 from tests.support.tables import frame, values
 
@@ -87,3 +88,17 @@ def test_boxes_of_very_different_sizes(spark):
         ("corner", "world"),
         ("far", "world"),
     ]
+
+
+def test_clusters_equal_linking_every_close_pair(spark):
+    draw = random.Random(5)
+    spreads = [0.0005] * 150 + [0.04] * 250
+    points = [(n, draw.uniform(-s, s), draw.uniform(-s, s)) for n, s in enumerate(spreads)]
+    table = frame(spark, {"id": "int", "lat": "double", "lon": "double"}, points)
+    found = rows(chained_clusters(table, 500))
+    close = ((a, b) for a in found for b in found if distance_m(a, b) <= 500)
+    links = undirected((a["id"], b["id"], 1) for a, b in close)
+    clusters = grouped(found, lambda point: point["component"]).values()
+    assert len(clusters) > 10
+    for members in clusters:
+        assert {point["id"] for point in members} == least_costs(links, [members[0]["id"]]).keys()

@@ -1,51 +1,93 @@
-"""Predicting a show's category from its title and description."""
+"""Predicting a show's category from its title and description, by naive Bayes over all words.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a table of word counts per category, and is applied by a join, so it may be of any
+size. Smoothing pulls each word's shares towards the categories' shares of all words; a rare word
+then says little instead of being dropped.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.domain import CATEGORY_WEIGHTS
 from placegraph.functions import text
-from placegraph.workspace import stage
+from placegraph.workspace import releases_stages, stage, stage_measuring
 
 HOLD_OUT_EVERY = 5
 
-# The model keeps this many of the commonest words, which bounds its size.
-_VOCABULARY_SIZE = 2**17
+# How many neutral occurrences every word is assumed to have besides its own.
+SMOOTHINGS = (0.3, 1.0, 3.0, 10.0, 30.0)
 
+_CATEGORIES = list(CATEGORY_WEIGHTS)
+# Evidence is added up in whole multiples of this, so that the order of the sum cannot matter.
+_RESOLUTION = 1e-9
 
-def predict_categories(shows: DataFrame, min_shows_per_word: int = 3) -> DataFrame:
+
+@releases_stages
+def predict_categories(shows: DataFrame, smoothings: Sequence[float] = SMOOTHINGS) -> DataFrame:
     """Fit naive Bayes to shows of a known category and predict the shows it was not fitted to.
 
     `shows` has `id`, `category`, `title`, `description` and `record_no`. Every fifth labelled
     record is held out, so the result also measures the model: `role` is held_out or unlabelled.
-    Words that occur in too few shows are ignored, since they would only add noise.
+    The smoothing is the one that best predicts each training show from all the others.
     """
     role = (
-        F.when(~F.col("category").isin(*CATEGORY_WEIGHTS).eqNullSafe(True), "unlabelled")
+        F.when(~F.col("category").isin(_CATEGORIES).eqNullSafe(True), "unlabelled")
         .when(F.col("record_no") % HOLD_OUT_EVERY == 0, "held_out")
         .otherwise("training")
     )
     words = text.words(F.concat_ws(" ", "title", "description"))
-    examples = stage(shows.select("id", role.alias("role"), "category", words.alias("words")))
-    is_training = F.col("role") == "training"
-    training, unseen = examples.where(is_training), examples.where(~is_training)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min_shows_per_word
-    ).fit(training)
-    if counter.vocabulary:
-        indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
-        model = Pipeline(stages=[indexer, counter, NaiveBayes()]).fit(training)
-        unseen = model.transform(unseen)
-        predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    else:
-        commonest = max(CATEGORY_WEIGHTS, key=CATEGORY_WEIGHTS.get)
-        predicted = F.lit(commonest)
-        confidence = F.lit(CATEGORY_WEIGHTS[commonest] / sum(CATEGORY_WEIGHTS.values()))
-    return unseen.select(
-        "id", "role", "category", predicted.alias("predicted"), confidence.alias("confidence")
+    examples, totals = stage_measuring(
+        shows.select("id", role.alias("role"), "category", words.alias("words")),
+        shows=_per_category(F.lit(1)),
+        words=_per_category(F.size("words")),
+    )
+    show = ["id", "role", "category"]
+    occurrences = examples.select(*show, F.explode_outer("words").alias("word"))
+    occurrences = stage(occurrences.groupBy(*show, "word").count())
+    model = stage(occurrences.groupBy("word").agg(_per_category(F.col("count")).alias("counts")))
+    priors, shares = _shares(totals["shows"]), _shares(totals["words"])
+    scores = F.array(*(_log_scores(priors, shares, smoothing) for smoothing in smoothings))
+    scored = stage(occurrences.join(model, "word", "left").groupBy(*show).agg(scores.alias("all")))
+
+    is_training, candidates = F.col("role") == "training", range(len(smoothings))
+    hits = (F.count_if(_best(F.col("all")[n]) == F.col("category")) for n in candidates)
+    hits = scored.where(is_training).agg(*hits).first()
+    chosen = F.col("all")[max(candidates, key=hits.__getitem__)]
+    odds = F.aggregate(chosen, F.lit(0.0), lambda total, s: total + F.exp(s - F.array_max(chosen)))
+    return scored.where(~is_training).select(
+        *show, _best(chosen).alias("predicted"), (1 / odds).alias("confidence")
     )
+
+
+def _trains(category: str) -> Column:
+    return (F.col("role") == "training") & (F.col("category") == category)
+
+
+def _per_category(amount: Column) -> Column:
+    """The sums of an amount over each category's training rows."""
+    return F.array(*(F.zeroifnull(F.sum(F.when(_trains(c), amount))) for c in _CATEGORIES))
+
+
+def _shares(counts: Sequence[int]) -> list[float]:
+    """Shares of counts, with one more observation divided by the expected mix of categories."""
+    total, expected = sum(counts) + 1, CATEGORY_WEIGHTS.values()
+    return [(n + weight / sum(expected)) / total for n, weight in zip(counts, expected)]
+
+
+def _log_scores(priors: Sequence[float], shares: Sequence[float], smoothing: float) -> Column:
+    """Each category's log probability for a show, up to a constant, without the show's own words."""
+    scores = []
+    for index, category in enumerate(_CATEGORIES):
+        own = F.when(_trains(category), F.col("count")).otherwise(0)
+        evidence = F.log1p((F.col("counts")[index] - own) / (smoothing * shares[index]))
+        total = F.zeroifnull(F.sum(F.floor(evidence / _RESOLUTION) * F.col("count")))
+        scores.append(total * _RESOLUTION + math.log(priors[index]))
+    return F.array(*scores)
+
+
+def _best(scores: Column) -> Column:
+    place = F.array_position(scores, F.array_max(scores)).cast("int")
+    return F.element_at(F.lit(_CATEGORIES), place)

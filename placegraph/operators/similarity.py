@@ -1,9 +1,14 @@
 """The shows of a town whose texts are most alike, by the cosine of their TF-IDF weights.
 
 Joining shows on shared words would emit nearly every pair of a town, since common words link
-almost all of them. Instead, equal texts are merged, a town's distinct texts are dealt into blocks
-of bounded size, and each pair of blocks is scored as one sparse matrix product that emits only
-its best few matches per text. The result is exact, and no task ever holds more than two blocks.
+almost all of them. Instead, equal texts are merged, and blocks of texts are scored as one sparse
+matrix product that emits only the best few matches per text. A small town is one block.
+
+In a large town, a first block gives each text a floor that a better match has to reach. Two texts
+whose rarest shared word is `t` score at most the product of their reaches at `t`, a reach being the
+norm of a text's weights from that word on to the commonest. So a text then searches only those
+words, and under each only those texts, whose reach can lift it to its floor (after Anastasiu and
+Karypis, "L2Knng", 2015). The result is exact, and no task holds more than two blocks.
 """
 
 import sys
@@ -12,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegraph.functions import text
 from placegraph.operators.relational import lookup_join, top_per_key
-from placegraph.workspace import stage, stage_counting
+from placegraph.workspace import releases_stages, stage, stage_counting
 
 # Send the scoring functions along with the tasks, so that executors need not have them installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,8 +31,14 @@ _TEXT = ["town_id", "text"]
 _TEXTS_PER_BLOCK = 2_048
 _ENTRIES_PER_PASS = 1_024
 _TIE_DECIMALS = 9
+_TIE_SLACK = 1e-8
 
+# The texts under a word are split into so many bands of reach, unless they are only a few.
+_BANDS = 16
+_UNBANDED_TEXTS = 256
 
+
+@releases_stages
 def similar_shows(
     shows: DataFrame, count: int = 3, texts_per_block: int = _TEXTS_PER_BLOCK
 ) -> DataFrame:
@@ -44,14 +55,7 @@ def similar_shows(
     # A show may be among the matches of its own text, so one more than `count` is kept throughout.
     keep = count + 1
     best_first = [F.round("similarity", _TIE_DECIMALS).desc(), "similar_id"]
-    matches = (
-        _tiles(_unit_vectors(shows, total), texts_per_block)
-        .groupBy("town_id", "low_block", "high_block")
-        .applyInArrow(
-            lambda tile: _best_matches(tile, keep),
-            "town_id bigint, text binary, other_text binary, similar_id string, similarity double",
-        )
-    )
+    matches = _text_matches(_unit_vectors(shows, total), keep, texts_per_block)
     best_texts = top_per_key(matches, _TEXT, best_first, keep).drop("rank", "similar_id")
     first_ids = top_per_key(shows.drop("words"), _TEXT, ["id"], keep).select(
         "town_id", F.col("text").alias("other_text"), F.col("id").alias("similar_id")
@@ -76,7 +80,10 @@ def similar_shows(
 
 
 def _unit_vectors(shows: DataFrame, total: int) -> DataFrame:
-    """One row per distinct text of a town: its least show id, `terms` and normalised `weights`."""
+    """One row per distinct text of a town: its least show `id` and its `rarest` term.
+
+    For each of its `terms` it lists the normalised `weights` and the `reaches`.
+    """
     rarity = (
         shows.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
@@ -91,46 +98,106 @@ def _unit_vectors(shows: DataFrame, total: int) -> DataFrame:
         .count()
     )
     weight = F.col("count") * F.col("rarity")
-    entry = F.struct(F.xxhash64("word").alias("term"), weight.alias("weight"))
+    commonest_first = Window.partitionBy(*_TEXT).orderBy("rarity", "word")
+    reach = F.sqrt(F.sum(weight * weight).over(commonest_first))
+    entry = F.struct(F.xxhash64("word").alias("term"), weight.alias("weight"), "reach")
     return stage(
         lookup_join(occurrences, rarity, ["word"])
+        .withColumn("reach", reach)
         .groupBy(*_TEXT, "id")
-        .agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(weight * weight)).alias("norm"))
+        .agg(
+            F.collect_list(entry).alias("entries"),
+            F.max("reach").alias("norm"),
+            F.max_by(F.xxhash64("word"), "reach").alias("rarest"),
+        )
         .select(
             *_TEXT,
             "id",
+            "rarest",
             F.col("entries.term").alias("terms"),
             F.transform("entries.weight", lambda value: value / F.col("norm")).alias("weights"),
+            F.transform("entries.reach", lambda value: value / F.col("norm")).alias("reaches"),
         )
     )
 
 
-def _tiles(vectors: DataFrame, texts_per_block: int) -> DataFrame:
-    """Copy each text to every pair of blocks that includes its own. A small town is one tile."""
-    sizes = vectors.groupBy("town_id").agg(F.ceil(F.count("*") / texts_per_block).alias("blocks"))
+def _text_matches(vectors: DataFrame, keep: int, texts_per_block: int) -> DataFrame:
+    """Pairs of texts with their `similarity`, among which are each text's `keep` best."""
+    blocks = F.ceil(F.count("*") / texts_per_block)
+    towns, any_large = stage_counting(
+        vectors.groupBy("town_id").agg(blocks.alias("blocks")), F.col("blocks") > 1
+    )
+    # Texts with the same rarest word share a block, since they are likely to score well.
+    homes = vectors.join(towns, "town_id").withColumn("home", F.pmod("rarest", "blocks"))
+    parts = homes.groupBy("town_id", "home").agg(F.ceil(blocks / 2).alias("parts"))
+    first_tiles = lookup_join(homes, parts, ["town_id", "home"]).withColumns(
+        {
+            "tile": F.array("town_id", "home", F.pmod(F.xxhash64("text"), "parts")),
+            "is_probe": F.lit(True),
+            "is_target": F.lit(True),
+            "floor": F.lit(0.0),
+        }
+    )
+    matches = _score(first_tiles, keep)
+    if not any_large:
+        return matches
+
+    matches = stage(matches)
+    floor = F.when(F.count("*") == keep, F.min("similarity") - _TIE_SLACK).otherwise(0.0)
+    floors = matches.groupBy(*_TEXT).agg(F.greatest(floor, F.lit(0.0)).alias("floor"))
+    searching = homes.where(F.col("blocks") > 1).join(floors, _TEXT)
     return (
-        lookup_join(vectors, sizes, ["town_id"])
-        .withColumn("block", F.pmod(F.xxhash64("text"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            *vectors.columns,
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-            (F.col("block") <= F.col("partner")).alias("is_low"),
-            (F.col("block") >= F.col("partner")).alias("is_high"),
+        matches.unionByName(_score(search_tiles(stage(searching), texts_per_block), keep))
+        .groupBy(*_TEXT, "other_text", "similar_id")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+
+
+def search_tiles(vectors: DataFrame, texts_per_block: int) -> DataFrame:
+    """Tiles of probes and targets in which each text meets all that could reach its `floor`."""
+    word, shelf = ["town_id", "term"], ["town_id", "term", "band"]
+    entry = F.inline(F.arrays_zip("terms", "reaches")).alias("term", "reach")
+    postings = vectors.select(*_TEXT, "floor", entry)
+    shared = postings.groupBy(*word).count().where(F.col("count") > 1)
+    band = F.when(F.col("count") > _UNBANDED_TEXTS, F.ceil(F.col("reach") * _BANDS)).otherwise(0)
+    targets = stage(lookup_join(postings, shared, word).withColumn("band", band))
+
+    blocks = F.ceil(F.count("*") / texts_per_block)
+    shelves = targets.groupBy(*shelf).agg(F.max("reach").alias("best"), blocks.alias("columns"))
+    probes = stage(
+        lookup_join(targets.drop("band"), shelves, word).where("reach * best >= floor")
+    )
+    grids = stage(probes.groupBy(*shelf, "columns").agg(blocks.alias("rows")))
+
+    def placed(side: DataFrame, is_probe: bool, own: str, other: str) -> DataFrame:
+        return (
+            side.select("text", *shelf)
+            .join(grids, shelf)
+            .withColumn(own, F.pmod(F.xxhash64("text"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(*_TEXT, F.array(*shelf, "rows", "columns").alias("tile"))
+            .withColumns({"is_probe": F.lit(is_probe), "is_target": F.lit(not is_probe)})
+        )
+
+    places = placed(probes, True, "rows", "columns").union(placed(targets, False, "columns", "rows"))
+    return places.join(vectors, _TEXT)
+
+
+def _score(tiles: DataFrame, keep: int) -> DataFrame:
+    return (
+        tiles.select("tile", *_TEXT, "id", "terms", "weights", "is_probe", "is_target", "floor")
+        .groupBy("tile")
+        .applyInArrow(
+            lambda tile: _best_matches(tile, keep),
+            "town_id bigint, text binary, other_text binary, similar_id string, similarity double",
         )
     )
 
 
 def _best_matches(tile: pa.Table, keep: int) -> pa.Table:
-    """Each text's `keep` best matches in the tile's other block (or its own, if there is one)."""
-    tile = tile.sort_by("id")
-    low, high = tile.filter(tile["is_low"]), tile.filter(tile["is_high"])
-    cosines = _cosines(low, high)
-    matches = [_best_per_row(cosines, low, high, keep)]
-    if tile["low_block"][0] != tile["high_block"][0]:
-        matches.append(_best_per_row(cosines.T, high, low, keep))
-    return pa.concat_tables(matches)
+    """Each probe's `keep` best targets in a tile, as far as they are above its floor."""
+    probes, targets = tile.filter(tile["is_probe"]), tile.filter(tile["is_target"]).sort_by("id")
+    return _best_per_row(_cosines(probes, targets), probes, targets, keep)
 
 
 def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -171,7 +238,7 @@ def _best_per_row(cosines: np.ndarray, texts: pa.Table, others: pa.Table, keep:
     for choice in best:
         choice[:] = scores.argmax(axis=1)
         scores[every_row, choice] = -1
-    place, rows = np.nonzero(cosines[every_row, best] > 0)
+    place, rows = np.nonzero(cosines[every_row, best] > texts["floor"].to_numpy())
     columns = best[place, rows]
     return pa.table(
         {

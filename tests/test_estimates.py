@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
 from operator import itemgetter
 from statistics import mean
 
@@ -105,12 +106,23 @@ def test_categories_with_some_or_all_classes_missing_from_training(spark):
         ("d", 5, "Danse", "piano"),
     ]
     table = frame(spark, TEXTS, shows).withColumn("description", F.lit(None).cast("string"))
-    predicted = categories.predict_categories(table, min_shows_per_word=1)
+    predicted = categories.predict_categories(table)
     assert values(predicted, "id", "predicted") == [("c", "Performance"), ("d", "Musique")]
     untrained = categories.predict_categories(table.where("id > 'b'"))
     assert values(untrained, "id", "predicted") == [("c", "Théâtre"), ("d", "Théâtre")]
 
 
+def test_every_word_counts_however_large_the_vocabulary(spark):
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=5)]
+    shows = [
+        *((f"common {n}", 1, "Théâtre", " ".join(words)) for n in range(3)),
+        ("rare", 2, "Danse", "pirouette"),
+        ("asked", 3, None, "pirouette"),
+    ]
+    table = frame(spark, TEXTS, shows).withColumn("description", F.lit(""))
+    assert values(categories.predict_categories(table), "predicted") == [("Danse",)]
+
+
 def test_forecast_covers_the_last_day(spark, data_dir, database):
     readings = database.rows("station_readings")
     cutoff = datetime.fromordinal(max(row["polled_at"] for row in readings).toordinal())

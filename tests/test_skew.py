@@ -39,6 +39,20 @@ def test_a_hot_key_is_split_although_the_lookup_is_an_aggregate(spark, lopsided)
         assert_same_rows(joined, plain)
 
 
+def test_only_a_narrow_scan_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for partitions, expected in ((1, cores), (cores + 3, cores + 3)):
+        rows = relational.spread(spark.range(100, numPartitions=partitions))
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (expected, 100)
+
+
+def test_every_crowded_key_is_salted(spark):
+    right = spark.range(240_000).withColumn("key", F.col("id") % 120_000)
+    joined = relational.salted_join(spark.range(120_000).toDF("key"), right, ["key"], 1)
+    assert joined.count() == 240_000
+    assert not re.search("TakeOrdered|Limit", executed_plan(joined.groupBy().count()))
+
+
 def test_lookup_keys_may_differ_in_width(spark):
     narrow = spark.range(3).select(F.col("id").cast("int"))
     assert relational.lookup_join(spark.range(5), narrow, ["id"]).count() == 3

@@ -1,6 +1,7 @@
 """The command line: `python -m placegraph`, or `spark-submit placegraph/__main__.py`."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,13 +12,14 @@ from pyspark.sql import SparkSession
 from placegraph.domain import WALKING_RADIUS_M
 from placegraph.errors import PlacegraphError
 from placegraph.jobs import clean, maintenance
+from placegraph.jobs.graph_import import GraphStore, import_folder
 from placegraph.jobs.ingest import OnFailure
 from placegraph.jobs.run import PHASES, run_phases
 from placegraph.plans.catalog import QUERIES
 from placegraph.plans.festival import Festival
 from placegraph.plans.streams import STREAMS
 from placegraph.session import get_session
-from placegraph.sources.inputs import InputTables
+from placegraph.sources.inputs import InputTables, WithLake
 from placegraph.sources.lake import Lake, Stores
 
 log = logging.getLogger("placegraph")
@@ -26,6 +28,16 @@ _FOLDERS = {
     "inputs": "folder of input tables",
     "lake": "folder of the Bronze, Silver and Gold layers",
     "output": "folder to write to",
+    "exports": "folder of node and edge files, as <export date>/<file id>/<file name>",
+    "store": "folder of the imported graph",
+}
+
+# The settings that a query may have a parameter for, with their types and meanings.
+_SETTINGS = {
+    "radius_m": (float, "walking range"),
+    "m_per_minute": (float, "walking speed"),
+    "start": (date.fromisoformat, "first day of the festival"),
+    "end": (date.fromisoformat, "last day of the festival"),
 }
 
 
@@ -54,6 +66,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         since=args.since,
         radius_m=args.radius_m,
         dry_run=args.dry_run,
+        bronze_files=args.bronze_files,
     )
     for phase, rows, seconds in results:
         print(f"{phase}: {rows} rows in {seconds:.1f} s")
@@ -61,7 +74,17 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Write a query's result as Parquet to a folder that does not exist yet."""
-    QUERIES[args.name](spark, args.inputs).write.parquet(args.output)
+    query = QUERIES[args.name]
+    settings = {name: value for name in _SETTINGS if (value := getattr(args, name)) is not None}
+    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+        raise PlacegraphError(f"The query {args.name} has no setting {', '.join(sorted(unknown))}.")
+    location = WithLake(args.inputs, args.lake) if args.lake else args.inputs
+    query(spark, location, **settings).write.parquet(args.output)
+
+
+def _import_graph(spark: SparkSession, args: Namespace) -> None:
+    """Import the node and edge files that have landed since the last import, of any date."""
+    print(f"{import_folder(args.exports, GraphStore(spark, args.store))} new files")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -104,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stores", help="folder of the stores (default: stores inside the lake)")
     run.add_argument("--phases", nargs="+", choices=PHASES, default=PHASES, help="default: all")
     run.add_argument("--since", type=date.fromisoformat, help="ingest runs from this UTC day on")
+    run.add_argument("--bronze-files", help="clean from the dated JSON arrays in this folder")
     run.add_argument("--dry-run", action="store_true", help="leave the stores untouched")
     run.add_argument("--radius-m", type=float, default=WALKING_RADIUS_M, help="walking range")
     run.add_argument(
@@ -116,12 +140,16 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "inputs", "output")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("--lake", help="also read the snapshots that were ingested into this lake")
+    for name, (kind, meaning) in _SETTINGS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
 
     stream = command("stream", _stream, "inputs", "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="interval such as '1 minute' (default: catch up and stop)")
     stream.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
 
+    command("import-graph", _import_graph, "exports", "store")
     command("quarantine", _quarantine, "inputs", "lake")
     command("export", _export, "lake", "output")
     backfill = command("backfill", _backfill, "inputs", "lake")

@@ -57,10 +57,12 @@ def performances(
     )
 
 
-def timed_performances(shows: DataFrame, venues: DataFrame) -> DataFrame:
+def timed_performances(
+    shows: DataFrame, venues: DataFrame, start: date = FESTIVAL_START, end: date = FESTIVAL_END
+) -> DataFrame:
     """The performances that have both times and play at a known venue."""
     known = lookup_join(shows, venues.select(F.col("id").alias("venue_id")), ["venue_id"], "semi")
-    return performances(known).where(F.col("ends_at").isNotNull())
+    return performances(known, start, end).where(F.col("ends_at").isNotNull())
 
 
 def double_bookings(timed: DataFrame, end: date = FESTIVAL_END) -> DataFrame:

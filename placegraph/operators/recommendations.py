@@ -1,5 +1,6 @@
 """Recommending shows, and a way to reach them, to visitors."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from placegraph.domain import WALKING_RADIUS_M
 from placegraph.functions import geo, text
 from placegraph.operators import calendar
 from placegraph.operators.proximity import near_pairs, points_of_interest
-from placegraph.operators.relational import first_per_key, lookup_join, top_per_key
+from placegraph.operators.relational import first_per_key, lookup_join, top_per_key, union_all
 
 # The kind of POI at which each way of travelling ends.
 ARRIVAL_KINDS = {"car": "parking", "bike": "bike_station", "bus": "bus_stop"}
+ON_FOOT = "venue"
 
 # Offers that agree on these columns suit the same visitors, budget aside.
 _SHELF = ["town_id", "category", "arrival_kind", "step_free"]
@@ -28,31 +30,33 @@ def recommend(
     """Up to `count` shows for each visitor, with the point to arrive at and the walk from it.
 
     A visitor has a `visitor_id`, the `town_id` they visit, `tastes` (categories, favourite first),
-    a `budget` in whole euros, a `travel_mode` (car, bike or bus) and whether they need `step_free`
-    access. A show qualifies if it plays in that town during the festival, has seats within the
+    a `budget` (none if null or NaN), a `travel_mode` and whether they need `step_free` access.
+    The modes car, bike and bus, in any case or padding, end at a POI; anyone else walks up to the
+    door. A show qualifies if it plays in that town during the festival, has seats within the
     budget, and can be reached that way. Favourite categories come first, then short walks, then
     low prices.
 
     Visitors are never paired with shows. Only the best few offers at each price can ever be
     chosen, and these are matched to the distinct wishes, which many visitors share.
     """
-    offers = _offers(tables, radius_m).withColumn("least_budget", F.ceil("price"))
-    shortlist = top_per_key(offers, [*_SHELF, "least_budget"], _BEST_FIRST, count).drop("rank")
+    offers = _offers(tables, radius_m)
+    shortlist = top_per_key(offers, [*_SHELF, "price"], _BEST_FIRST, count).drop("rank")
 
     wish = [*_SHELF, "budget"]
+    arrival_kind = text.look_up(F.lower(F.trim("travel_mode")), ARRIVAL_KINDS)
     wishes = visitors.select(
         "visitor_id",
         "town_id",
-        "budget",
+        F.least("budget", F.lit(math.inf)).alias("budget"),
         F.col("step_free").eqNullSafe(True).alias("step_free"),
-        text.look_up(F.col("travel_mode"), ARRIVAL_KINDS).alias("arrival_kind"),
+        F.coalesce(arrival_kind, F.lit(ON_FOOT)).alias("arrival_kind"),
         F.posexplode(F.array_distinct("tastes")).alias("preference", "category"),
     )
     affordable = (
         wishes.select(*wish)
         .distinct()
         .join(shortlist, _SHELF)
-        .where(F.col("least_budget") <= F.col("budget"))
+        .where(F.col("price") <= F.col("budget"))
     )
     best = top_per_key(affordable, wish, _BEST_FIRST, count).drop("rank")
     ranked = top_per_key(
@@ -70,8 +74,12 @@ def _offers(tables: Mapping[str, DataFrame], radius_m: float) -> DataFrame:
     venues = tables["venues"].select(
         F.col("id").alias("venue_id"), "town_id", F.col("pmr_accessible").alias("level_entrance")
     )
+    doors = venues.select("venue_id", F.col("venue_id").alias("poi_id")).withColumns(
+        {"kind": F.lit(ON_FOOT), "pmr_accessible": F.lit(True), "walk_minutes": F.lit(0.0)}
+    )
+    approaches = union_all([near_pairs(tables["venues"], pois, radius_m), doors])
     usable = (
-        lookup_join(near_pairs(tables["venues"], pois, radius_m), venues, ["venue_id"])
+        lookup_join(approaches, venues, ["venue_id"])
         .withColumn("step_free", F.explode(F.lit([False, True])))
         .where(~F.col("step_free") | (level_arrival & F.col("level_entrance")))
     )

@@ -6,95 +6,103 @@ from pyspark.sql import functions as F
 from placegraph import schemas
 from placegraph.jobs.ingest import OnFailure, ingest
 from placegraph.operators import batches, bus_lines, discovery, feeds, profiles
-from placegraph.operators.relational import lookup_join, spread
+from placegraph.operators.relational import spread
 from placegraph.operators.snapshots import SNAPSHOT_KEY
 from placegraph.plans.festival import scratch_lake
-from placegraph.sources import frames, gtfs
-from placegraph.sources.inputs import InputTables
-from placegraph.workspace import stage
+from placegraph.sources import frames
+from placegraph.sources.inputs import InputTables, Location
+from placegraph.workspace import releases_stages
 
 
-def batch_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def batch_validate(spark: SparkSession, data_dir: Location) -> DataFrame:
     """A verdict on every landed batch: failed, empty, non_object or ok."""
     payloads = InputTables(spark, data_dir).read("feed_payloads")
     return batches.verdicts(batches.pages_read(payloads)).drop("reason")
 
 
-def ingest_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def ingest_shows(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The Bronze show snapshots made from paged agenda answers."""
     return _ingested(spark, data_dir, "shows")
 
 
-def ingest_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def ingest_venues(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The Bronze venue snapshots made from map service answers."""
     return _ingested(spark, data_dir, "venues")
 
 
-def ingest_parkings(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def ingest_parkings(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The Bronze parking snapshots made from GeoJSON files."""
     return _ingested(spark, data_dir, "parkings")
 
 
-def ingest_bike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def ingest_bike_stations(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The Bronze station snapshots made from bike-share station lists."""
     return _ingested(spark, data_dir, "bike_stations")
 
 
-def ingest_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def ingest_bus_stops(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The Bronze bus stop snapshots made from GTFS archives."""
     return _ingested(spark, data_dir, "bus_stops")
 
 
-def _ingested(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: Location, feed: str) -> DataFrame:
     """Ingest one feed without fallback and read it back in the types its normaliser gives."""
     lake = scratch_lake(spark)
     ingest(InputTables(spark, data_dir), lake, [feed], OnFailure.SKIP)
     return frames.conform(lake.bronze(feed).read(), schemas.NORMALISED[feed])
 
 
-def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def source_fallback(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The log of a full ingest: whether each batch went in live, fell back or was rejected."""
     return ingest(InputTables(spark, data_dir), scratch_lake(spark))
 
 
-def gtfs_zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops of every readable GTFS archive as delivered, before any check or conversion."""
-    payloads = InputTables(spark, data_dir).read("feed_payloads")
-    archives = payloads.where(F.col("feed") == batches.ARCHIVE_FEED).select("payload_id", "content")
-    return gtfs.read_member(spread(archives), "stops.txt", feeds.STOP_FIELDS)
+@releases_stages
+def gtfs_zip_scan(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """An audit of every readable GTFS archive: the stop fields that ingest reads, and any fault."""
+    inputs = InputTables(spark, data_dir)
+    archives = inputs.read("feed_payloads").where(F.col("feed") == batches.ARCHIVE_FEED)
+    return feeds.audit_bus_stops(spread(archives), inputs.read("towns"))
 
 
-def gtfs_stop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def gtfs_stop_lines(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The lines and number of trips of each ingested bus stop, from its archive's timetable."""
     inputs = InputTables(spark, data_dir)
-    feed, payloads = batches.ARCHIVE_FEED, inputs.read("feed_payloads")
-    pages = stage(batches.pages_read(payloads, [feed]))
-    sound = batches.verdicts(pages).where(F.col("verdict") == "ok")
-    stops = stage(feeds.normalise_batches(feed, payloads, pages, sound, inputs.read("towns")))
-    used = stops.groupBy(*SNAPSHOT_KEY).agg(F.max_by("payload_id", "run_at").alias("payload_id"))
-    ingested = lookup_join(stops, used, ["payload_id"], "left_semi")
+    payloads, towns = inputs.read("feed_payloads"), inputs.read("towns")
+    stops, archives = feeds.last_ingested_archives(payloads, towns, SNAPSHOT_KEY)
     return bus_lines.lines_from_timetables(
-        ingested.select(*SNAPSHOT_KEY, "id", "payload_id", "stop_id").distinct(),
-        spread(payloads.where(F.col("feed") == feed)).join(used, "payload_id", "left_semi"),
+        stops.select(*SNAPSHOT_KEY, "id", "payload_id", "stop_id").distinct(), archives
     ).select(*SNAPSHOT_KEY, "id", "lines", "trips")
 
 
-def catalog_pick_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def catalog_pick_geojson(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The parking file to download according to each open-data catalog answer."""
     return discovery.parking_downloads(InputTables(spark, data_dir).read("feed_payloads"))
 
 
-def catalog_pick_gtfs(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def catalog_pick_gtfs(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The GTFS archive to download according to each transit catalog search."""
     return discovery.transit_downloads(InputTables(spark, data_dir).read("feed_payloads"))
 
 
-def osm_tag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def osm_tag_filter(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each town's candidate venues in a raw map extract."""
     inputs = InputTables(spark, data_dir)
     return discovery.candidate_venues(inputs.read("map_elements"), inputs.read("towns"))
 
 
-def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def feed_schema_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The fields and JSON types that each feed really delivers."""
     return profiles.feed_fields(InputTables(spark, data_dir).read("feed_payloads"))

@@ -1,13 +1,22 @@
 """The input tables seen as the clean tables that most queries start from."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from placegraph.domain import DATASETS, PLACE_DATASETS, POI_DATASETS, WALKING_RADIUS_M
+from placegraph.domain import (
+    DATASETS,
+    FESTIVAL_END,
+    FESTIVAL_START,
+    PLACE_DATASETS,
+    POI_DATASETS,
+    WALKING_M_PER_MINUTE,
+    WALKING_RADIUS_M,
+)
 from placegraph.operators import calendar, cleaning, proximity, snapshots
-from placegraph.sources.inputs import InputTables
+from placegraph.sources.inputs import InputTables, Location
 from placegraph.sources.lake import Lake
 from placegraph.workspace import for_each, scratch_path, stage
 
@@ -28,7 +37,7 @@ class Festival:
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: Location,
         choose: Callable[[DataFrame], DataFrame] = snapshots.newest,
     ) -> None:
         self.spark = spark
@@ -66,16 +75,21 @@ class Festival:
         return {"shows": self.shows(), **self.places()}
 
     def near_pairs(
-        self, kinds: Sequence[str] = (*POI_DATASETS,), radius_m: float = WALKING_RADIUS_M
+        self,
+        kinds: Sequence[str] = (*POI_DATASETS,),
+        radius_m: float = WALKING_RADIUS_M,
+        m_per_minute: float = WALKING_M_PER_MINUTE,
     ) -> DataFrame:
         places = self.places(["venues", *(POI_DATASETS[kind] for kind in kinds)])
         pois = proximity.points_of_interest(places)
-        return proximity.near_pairs(places["venues"], pois, radius_m)
+        return proximity.near_pairs(places["venues"], pois, radius_m, m_per_minute)
 
     def station_pairs(self) -> DataFrame:
         """Each `venue_id` with the `station_id`s within walking range."""
         pairs = self.near_pairs(["bike_station"])
         return pairs.select("venue_id", "poi_id").toDF("venue_id", "station_id")
 
-    def timed_performances(self) -> DataFrame:
-        return calendar.timed_performances(self.shows(), self.venues())
+    def timed_performances(
+        self, start: date = FESTIVAL_START, end: date = FESTIVAL_END
+    ) -> DataFrame:
+        return calendar.timed_performances(self.shows(), self.venues(), start, end)

@@ -1,63 +1,83 @@
 """Queries on the property graph: building it, importing exports of it and ranking its nodes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placegraph.jobs import replay
+from placegraph.jobs.graph_import import GraphStore, import_files, import_folder
 from placegraph.operators import centrality, graph, graph_files
-from placegraph.plans.festival import Festival, scratch_lake
-from placegraph.sources.inputs import InputTables
+from placegraph.plans.festival import Festival
+from placegraph.sources import graph_folders
+from placegraph.sources.inputs import InputTables, Location
+from placegraph.workspace import releases_stages, scratch_path
 
 
-def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def graph_nodes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """One labelled node per clean show, venue, parking, bike station and bus stop."""
     return graph.all_nodes(Festival(spark, data_dir).tables())
 
 
-def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def graph_edges(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Directed edges from shows to their venues, and from venues to the transport nearby."""
     festival = Festival(spark, data_dir)
     return graph.all_edges(festival.shows(), festival.near_pairs())
 
 
-def node_props(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def node_props(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every node with its non-null properties as one JSON object, ready for a graph database."""
     return graph.node_documents(graph_nodes(spark, data_dir))
 
 
-def edge_endpoint_match(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def edge_endpoint_match(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The edges that a load into an empty store keeps, because both their ends are nodes."""
     festival = Festival(spark, data_dir)
     edges = graph.all_edges(festival.shows(), festival.near_pairs())
     return graph.with_both_ends(edges, graph.all_nodes(festival.tables()))
 
 
-def hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def hub_rank(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The degree and PageRank of every node."""
     festival = Festival(spark, data_dir)
     return centrality.hub_scores(festival.tables(), festival.near_pairs())
 
 
-def merge_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def merge_nodes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The node table after patching it with every exported node file, date by date."""
-    lake = scratch_lake(spark)
-    nodes = replay.imported_nodes(spark, lake.root)
-    replay.import_nodes(InputTables(spark, data_dir).read("graph_files"), nodes, lake)
-    return nodes.read()
+    files = InputTables(spark, data_dir).read("graph_files")
+    store = GraphStore(spark, scratch_path(spark, "graph"))
+    import_files(files.where(F.col("file_name").startswith("nodes_")), store)
+    return store.typed_nodes()
 
 
-def merge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def merge_edges(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The edge table after loading every export: each edge once, if its ends existed by then."""
-    lake = scratch_lake(spark)
-    nodes, edges = replay.imported_nodes(spark, lake.root), replay.imported_edges(spark, lake.root)
-    replay.import_graph(InputTables(spark, data_dir).read("graph_files"), nodes, edges, lake)
-    return edges.read()
+    store = GraphStore(spark, scratch_path(spark, "graph"))
+    import_files(InputTables(spark, data_dir).read("graph_files"), store)
+    return store.edges()
 
 
-def dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def graph_folder_import(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Write the exports as files, import that folder, and list all nodes with their properties."""
+    folder, store = scratch_path(spark, "exports"), GraphStore(spark, scratch_path(spark, "graph"))
+    graph_folders.write(InputTables(spark, data_dir).read("graph_files"), folder)
+    import_folder(folder, store)
+    return graph.with_degrees(store.nodes(), store.edges())
+
+
+@releases_stages
+def dangling_edges(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The exported edges that a load loses because an end is no node."""
     return graph_files.dangling(InputTables(spark, data_dir).read("graph_files"))
 
 
-def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def graph_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The nodes and edges that each export submitted, per label and type."""
     return graph_files.submitted_counts(InputTables(spark, data_dir).read("graph_files"))

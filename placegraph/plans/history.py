@@ -5,36 +5,41 @@ from pyspark.sql import DataFrame, SparkSession
 from placegraph.jobs import maintenance, replay
 from placegraph.operators import history
 from placegraph.plans.festival import Festival, scratch_lake
-from placegraph.sources.inputs import InputTables
-from placegraph.workspace import scratch_path
+from placegraph.sources.inputs import InputTables, Location
+from placegraph.workspace import releases_stages, scratch_path
 
 
-def upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def upsert_replace(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The show collection after upserting every date in turn, with load and change dates."""
-    collection = replay.dated_collection(spark, scratch_path(spark, "documents"), "shows")
-    replay.replay_snapshots(InputTables(spark, data_dir).bronze("shows"), "shows", collection)
-    return collection.read()
+    collection = replay.DatedCollection(spark, scratch_path(spark, "documents"), "shows")
+    replay.replay_snapshots(InputTables(spark, data_dir).bronze("shows"), collection)
+    return collection.documents.read()
 
 
-def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def upsert_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The documents that each daily load inserts, modifies and leaves alone."""
     festival = Festival(spark, data_dir)
     return history.load_counts(festival.bronze(), festival.towns)
 
 
-def show_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def show_changes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """A change feed of the shows that each snapshot added, removed or changed."""
     return history.change_feed(InputTables(spark, data_dir).bronze("shows"), "shows")
 
 
-def venue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def venue_history(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The Gold table of every version of each venue, with its period of validity."""
     lake = scratch_lake(spark)
     maintenance.build_venue_history(InputTables(spark, data_dir), lake)
     return lake.read_gold("venue_history")
 
 
-def shows_enriched_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def shows_enriched_backfill(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Enriched shows for every snapshot date, with each venue as it was known on that date."""
     inputs, lake = InputTables(spark, data_dir), scratch_lake(spark)
     maintenance.build_venue_history(inputs, lake)
@@ -42,12 +47,14 @@ def shows_enriched_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_gold_dates("shows_enriched_by_date")
 
 
-def seat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def seat_sales(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each show's ticket sales and sell-out date, inferred from its remaining seats."""
     return history.seat_sales(history.seat_readings(InputTables(spark, data_dir).bronze("shows")))
 
 
-def parking_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def parking_id_drift(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The parkings whose id shifted between snapshots, and which parking each would overwrite."""
     inputs = InputTables(spark, data_dir)
     return history.shifted_parking_ids(inputs.bronze("parkings"), inputs.read("towns"))

@@ -3,24 +3,41 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placegraph.domain import WALKING_RADIUS_M
+from placegraph import schemas
+from placegraph.domain import WALKING_M_PER_MINUTE, WALKING_RADIUS_M
 from placegraph.jobs import maintenance
-from placegraph.operators import bus_lines, density, duplicates, mobility, proximity, snapshots
+from placegraph.operators import (
+    bus_lines,
+    density,
+    duplicates,
+    mobility,
+    proximity,
+    snapshots,
+    streets,
+)
 from placegraph.operators.nearest import nearest_per_kind
-from placegraph.plans.festival import Festival
-from placegraph.workspace import for_each, scratch_path
+from placegraph.operators.relational import union_all
+from placegraph.plans.festival import Festival, scratch_lake
+from placegraph.sources.inputs import InputTables, Location
+from placegraph.workspace import for_each, releases_stages, scratch_path
 
 
+@releases_stages
 def radius_join(
-    spark: SparkSession, data_dir: str, radius_m: float = WALKING_RADIUS_M
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
 ) -> DataFrame:
     """Every parking, bike station and bus stop within walking range of each venue."""
-    return Festival(spark, data_dir).near_pairs(radius_m=radius_m)
+    return Festival(spark, data_dir).near_pairs(radius_m=radius_m, m_per_minute=m_per_minute)
 
 
+@releases_stages
 def venue_proximity(
-    spark: SparkSession, data_dir: str, radius_m: float = WALKING_RADIUS_M
+    spark: SparkSession, data_dir: Location, radius_m: float = WALKING_RADIUS_M
 ) -> DataFrame:
     """For every venue, the lists of parkings, bike stations and bus stops in walking range."""
     festival = Festival(spark, data_dir)
@@ -28,7 +45,8 @@ def venue_proximity(
     return proximity.nearby_lists(festival.venues(), pairs)
 
 
-def proximity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def proximity_refresh(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Store the pairs of the oldest snapshots, update them to the newest, and list the changes."""
 
     def places(choose: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
@@ -40,51 +58,112 @@ def proximity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.refresh_pairs(table, before, after)
 
 
-def nearest_pois(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def nearest_pois(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each venue's three nearest parkings, bike stations and bus stops, however far away."""
     places = Festival(spark, data_dir).places()
     venues = proximity.as_points(places["venues"], "venue_id")
     return nearest_per_kind(venues, proximity.points_of_interest(places))
 
 
-def venue_walk_links(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def venue_walk_links(
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
+) -> DataFrame:
     """The pairs of venues within walking range of each other."""
-    return proximity.walk_links(Festival(spark, data_dir).venues())
+    return proximity.walk_links(Festival(spark, data_dir).venues(), radius_m, m_per_minute)
 
 
-def venue_bus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def venue_bus_lines(
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+) -> DataFrame:
     """The bus lines that serve each venue, and the best stop to get off at."""
     venues, stops = Festival(spark, data_dir).places(["venues", "bus_stops"]).values()
-    return bus_lines.lines_near_venues(venues, stops)
+    return bus_lines.lines_near_venues(venues, stops, radius_m)
 
 
-def duplicate_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def duplicate_venues(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The venues that seem to be one place mapped twice."""
     return duplicates.near_duplicates(Festival(spark, data_dir).venues())
 
 
-def map_density(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def map_density(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Shows, venues and transport points per map cell, at three zoom levels."""
     return density.cell_counts(Festival(spark, data_dir).tables())
 
 
-def walkable_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def walkable_districts(
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+) -> DataFrame:
     """The districts within which every venue can be reached by short walks between venues."""
-    return mobility.districts(Festival(spark, data_dir).venues())
+    return mobility.districts(Festival(spark, data_dir).venues(), radius_m)
 
 
-def venue_walk_times(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def venue_walk_times(
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
+) -> DataFrame:
     """The shortest walk to every venue from a town's main venue."""
-    return mobility.walks_from_main_venues(Festival(spark, data_dir).venues())
+    venues = Festival(spark, data_dir).venues()
+    return mobility.walks_from_main_venues(venues, radius_m, m_per_minute)
 
 
-def bus_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def bus_transfers(
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+) -> DataFrame:
     """The bus rides needed to reach each venue from its town's main venue."""
     venues, stops = Festival(spark, data_dir).places(["venues", "bus_stops"]).values()
-    return mobility.rides_from_main_venues(venues, stops)
+    return mobility.rides_from_main_venues(venues, stops, radius_m)
 
 
-def station_siting(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def station_siting(
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+) -> DataFrame:
     """Where to add bike stations, best site first, until every venue has one in range."""
     venues, stations = Festival(spark, data_dir).places(["venues", "bike_stations"]).values()
-    return mobility.new_station_sites(venues, stations)
+    return mobility.new_station_sites(venues, stations, radius_m)
+
+
+@releases_stages
+def street_network(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Store the walking network, and tell for each segment its component or why it is unusable."""
+    lake = scratch_lake(spark)
+    quarantined = maintenance.build_street_network(InputTables(spark, data_dir), lake)
+    walkable = lake.read_gold("walkable_segments").withColumn("status", F.lit(streets.WALKABLE))
+    segments = union_all([walkable, quarantined])
+    return segments.select("segment_id", "status", *schemas.STREET_COMPONENT)
+
+
+@releases_stages
+def street_routes(
+    spark: SparkSession,
+    data_dir: Location,
+    radius_m: float = WALKING_RADIUS_M,
+    m_per_minute: float = WALKING_M_PER_MINUTE,
+) -> DataFrame:
+    """The shortest walk along streets from each venue to each transport point in range."""
+    festival, lake = Festival(spark, data_dir), scratch_lake(spark)
+    maintenance.build_street_network(festival.inputs, lake)
+    network, places = maintenance.read_street_network(lake), festival.places()
+    pois = proximity.points_of_interest(places)
+    return streets.route_pairs(places["venues"], pois, network, radius_m, m_per_minute)

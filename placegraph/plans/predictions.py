@@ -6,29 +6,34 @@ from pyspark.sql import functions as F
 from placegraph.models import bike_availability, categories, segments, sellouts
 from placegraph.operators import access, history, stations
 from placegraph.plans.festival import Festival
-from placegraph.sources.inputs import InputTables
+from placegraph.sources.inputs import InputTables, Location
+from placegraph.workspace import releases_stages
 
 
-def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def category_classifier(spark: SparkSession, data_dir: Location) -> DataFrame:
     """A predicted category for shows without a known one, and for a held-out fifth of the rest."""
     shows = Festival(spark, data_dir).shows(keep=["description", "record_no"])
     return categories.predict_categories(shows)
 
 
-def bike_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def bike_forecast(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The forecast and actual bikes of every reading on the last day, learned from earlier days."""
     readings = stations.readings(InputTables(spark, data_dir).read("station_polls"))
     return bike_availability.backtest_last_day(readings)
 
 
-def sellout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def sellout_risk(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each show's risk, three days before the last snapshot, of being sold out by that date."""
     bronze = InputTables(spark, data_dir).bronze("shows")
     last_date = bronze.agg(F.max("snapshot_date")).scalar()
     return sellouts.sellout_risk(history.seat_readings(bronze), last_date)
 
 
-def venue_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def venue_segments(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Five venue profiles by capacity, number of shows and transport in range."""
     festival = Festival(spark, data_dir)
     places = festival.places()

@@ -4,48 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placegraph.operators import quality, snapshots
 from placegraph.plans.festival import Festival
+from placegraph.sources.inputs import Location
+from placegraph.workspace import releases_stages
 
 
-def quality_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def quality_unique_keys(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How often ids, and the external ids of shows, are repeated."""
     return quality.unique_keys(Festival(spark, data_dir).raw())
 
 
-def quality_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def quality_required_fields(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How often each required field is missing."""
     return quality.required_fields(Festival(spark, data_dir).raw())
 
 
-def quality_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def quality_foreign_keys(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The venues that clean shows name but clean venues lack, and why each is missing."""
     festival = Festival(spark, data_dir)
     raw = festival.inputs.bronze("venues")
     return quality.missing_venues(festival.shows(), festival.venues(), snapshots.newest(raw), raw)
 
 
-def quality_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def quality_ranges(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How often coordinates, counts, prices and dates lie outside their allowed ranges."""
     festival = Festival(spark, data_dir)
     return quality.ranges(festival.raw(), festival.towns)
 
 
-def quality_domains_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def quality_domains_formats(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How often categories, town constants, patterns, flags and line lists are wrong."""
     festival = Festival(spark, data_dir)
     return quality.domains_and_formats(festival.raw(), festival.towns)
 
 
-def quality_cross_field(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def quality_cross_field(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The records whose fields contradict each other."""
     return quality.contradictions(Festival(spark, data_dir).raw(quality.CROSS_CHECKED_DATASETS))
 
 
-def quality_expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def quality_expected_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Whether each town has enough records, free shows, free parking and a large parking."""
     festival = Festival(spark, data_dir)
     return quality.expected_counts(festival.raw(), festival.towns)
 
 
-def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def category_distribution(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each town's clean shows per category, against the expected mix."""
     return quality.category_mix(Festival(spark, data_dir).shows())

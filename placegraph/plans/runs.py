@@ -12,12 +12,13 @@ from placegraph.operators import snapshots
 from placegraph.operators.relational import union_all
 from placegraph.plans.festival import scratch_lake
 from placegraph.sources import frames
-from placegraph.sources.inputs import InputTables
+from placegraph.sources.inputs import InputTables, Location
 from placegraph.sources.lake import Lake, Stores
-from placegraph.workspace import for_each, scratch_path
+from placegraph.workspace import for_each, releases_stages, scratch_path
 
 
-def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def full_run(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Run ingest, clean, transform and load, then count the rows of every layer and dataset."""
     inputs, lake = InputTables(spark, data_dir), scratch_lake(spark)
     stores = Stores(spark, f"{lake.root}/stores")
@@ -25,21 +26,24 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.layer_counts(inputs, lake, stores)
 
 
-def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def ingest_job(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Ingest all five feeds with fallback, and tell where each day's snapshot came from."""
     lake = scratch_lake(spark)
     return ingest.daily_summary(ingest.ingest(InputTables(spark, data_dir), lake), lake)
 
 
-def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def clean_job(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Write the five Silver tables and account, per town, for every row read."""
     inputs, lake = InputTables(spark, data_dir), scratch_lake(spark)
     clean.clean(inputs, lake)
     return clean.account(inputs, lake)
 
 
+@releases_stages
 def transform_job(
-    spark: SparkSession, data_dir: str, radius_m: float = WALKING_RADIUS_M
+    spark: SparkSession, data_dir: Location, radius_m: float = WALKING_RADIUS_M
 ) -> DataFrame:
     """Write enriched shows and the nine graph datasets, and count their rows and distinct ids."""
     lake = scratch_lake(spark)
@@ -61,7 +65,8 @@ def transform_job(
     return union_all([enriched, *graph])
 
 
-def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def load_job(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load each town's oldest snapshots, then its newest, and report what the second load did."""
     inputs, stores = InputTables(spark, data_dir), Stores(spark, scratch_path(spark, "stores"))
 
@@ -77,7 +82,8 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.report(spark, load.load(later, stores), load.REPORT)
 
 
-def shows_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def shows_enriched(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The Gold table of clean shows with their venue's name, address, point, access and size."""
     lake = scratch_lake(spark)
     clean.clean(InputTables(spark, data_dir), lake, ["shows", "venues"])
@@ -85,7 +91,8 @@ def shows_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_gold("shows_enriched")
 
 
-def table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def table_export(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Export the clean tables as JSON and CSV, and show their main values as read back."""
     lake = scratch_lake(spark)
     clean.clean(InputTables(spark, data_dir), lake)

@@ -5,12 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from placegraph.plans.festival import Festival
+from placegraph.sources.inputs import Location
 from placegraph.streaming.feeds import CurrentStations, EnrichedShows
 from placegraph.streaming.graph import GraphLoader
 from placegraph.streaming.requests import RequestMetrics
 from placegraph.streaming.runner import StreamingJob
 from placegraph.streaming.stations import HourlyAvailability, StationSilences, VenueBikeBoard
-from placegraph.workspace import scratch_path
+from placegraph.workspace import releases_stages, scratch_path
 
 # How to set up each job under a root folder, with the static tables it needs.
 STREAMS: dict[str, Callable[[Festival, str], StreamingJob]] = {
@@ -24,42 +25,49 @@ STREAMS: dict[str, Callable[[Festival, str], StreamingJob]] = {
 }
 
 
-def stream_ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def stream_ingest_stations(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The current bike station table, kept up to date from landing payloads."""
     return _caught_up(spark, data_dir, "stations")
 
 
-def stream_shows_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def stream_shows_enriched(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Shows cleaned, enriched and upserted as their Bronze records arrive."""
     return _caught_up(spark, data_dir, "shows")
 
 
-def stream_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def stream_graph_load(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The edges of landing graph files, linked or still waiting for their nodes."""
     return _caught_up(spark, data_dir, "graph")
 
 
-def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def stream_station_hourly(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each town's bike availability per hour, with late polls set aside."""
     return _caught_up(spark, data_dir, "station_hours")
 
 
-def stream_venue_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def stream_venue_bikes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """A live board of the bikes and free stands within walking range of each venue."""
     return _caught_up(spark, data_dir, "venue_bikes")
 
 
-def stream_station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def stream_station_silences(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The times at which a bike station stopped reporting for more than three hours."""
     return _caught_up(spark, data_dir, "silences")
 
 
-def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def stream_request_metrics(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Request volume, server errors and latency over sliding 15-minute windows."""
     return _caught_up(spark, data_dir, "requests")
 
 
-def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _caught_up(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     festival = Festival(spark, data_dir)
     job = STREAMS[name](festival, scratch_path(spark, name))
     return job.catch_up(festival.inputs.stream(job.source))

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placegraph.operators import calendar, requests, stations
 from placegraph.plans.festival import Festival
-from placegraph.sources.inputs import InputTables
-from placegraph.workspace import stage
+from placegraph.sources.inputs import InputTables, Location
+from placegraph.workspace import releases_stages, stage
 
 
-def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def station_outages(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The spells in which a bike station had no bike, or no free stand."""
     return stations.outages(stations.readings(InputTables(spark, data_dir).read("station_polls")))
 
 
-def bikes_at_show_end(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def bikes_at_show_end(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The bikes that stood near the venue when each performance ended."""
     festival = Festival(spark, data_dir)
     shows = stage(festival.shows().select(*calendar.SCHEDULE_FIELDS))
@@ -22,25 +24,29 @@ def bikes_at_show_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.bikes_at_end(timed, stage(festival.station_pairs()), readings)
 
 
-def request_count(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def request_count(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The service's request counter, hour by hour."""
     return requests.hourly_counter(_traffic(spark, data_dir))
 
 
-def request_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def request_duration_histogram(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The cumulative histogram of request durations per method and path."""
     return requests.duration_histogram(_traffic(spark, data_dir))
 
 
-def request_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def request_latency_quantiles(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Estimated median and tail latency per day and route."""
     return requests.latency_quantiles(_traffic(spark, data_dir))
 
 
-def frequent_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+@releases_stages
+def frequent_paths(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The paths that draw at least one request in five hundred."""
     return requests.frequent_paths(_traffic(spark, data_dir))
 
 
-def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def _traffic(spark: SparkSession, data_dir: Location) -> DataFrame:
     return requests.user_traffic(InputTables(spark, data_dir).read("api_requests"))

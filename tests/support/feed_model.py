@@ -8,7 +8,7 @@ import re
 import zipfile
 from collections import defaultdict
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, time
 
 from placegraph import schemas
 from placegraph.domain import DATASETS
@@ -212,4 +212,26 @@ def _bus_stop(record, position, town):
     }
 
 
+def stop_finding(record: dict, town: dict, earlier_ids: set) -> str | None:
+    if None in (_number(record[name] or 0) for name in ("stop_lat", "stop_lon")):
+        return "bad_coordinates"
+    if not _bus_stop(record, 0, town):
+        return "outside_town"
+    return "repeated_id" if record["stop_id"] in earlier_ids else None
+
+
+def departures(batch: Batch):
+    """The stop, time of day and trip of every bus that an archive lets leave."""
+    visits, last = csv_member(batch.content, "stop_times.txt") or [], {}
+    numbered = [(_integer(visit["stop_sequence"]), visit) for visit in visits]
+    numbered = [(number, visit) for number, visit in numbered if number is not None]
+    for number, visit in numbered:
+        last[visit["trip_id"]] = max(number, last.get(visit["trip_id"], number))
+    for number, visit in numbered:
+        clock = re.fullmatch(r"(\d\d?):([0-5]\d):([0-5]\d)", visit["departure_time"], re.ASCII)
+        if clock and number < last[visit["trip_id"]]:
+            leaves = time(int(clock[1]) % 24, int(clock[2]), int(clock[3]))
+            yield f"bus_{batch.town_id}_{visit['stop_id']}", leaves, visit["trip_id"]
+
+
 _NORMALISERS = dict(zip(DATASETS, (_show, _venue, _parking, _bike_station, _bus_stop)))

@@ -1,6 +1,9 @@
 """Feed queries against a record-by-record model of the same rules."""
 
+import math
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -8,7 +11,9 @@ from placegraph import schemas
 from placegraph.domain import DATASETS, EDGE_SETS, NODE_SETS
 from placegraph.operators.feeds import STOP_FIELDS
 from placegraph.plans import feeds, runs, streams
+from placegraph.plans.shows import buses_after_show
 from tests.support import feed_model as model
+from tests.support.brute_force import grouped
 from tests.support.tables import Database, assert_same_rows, rows, values, write_tables
 
 
@@ -86,13 +91,15 @@ def test_batch_log(spark, data_dir, database, payloads, towns):
     assert found == sorted(expected, key=repr)
 
 
-def test_archived_stops(spark, data_dir, payloads):
-    expected = [
-        {"payload_id": payload["payload_id"], "position": position}
-        | {name: stop[name] for name in STOP_FIELDS}
-        for payload in payloads
-        for position, stop in enumerate(model.csv_member(payload["content"], "stops.txt") or [], 1)
-    ]
+def test_archived_stops(spark, data_dir, payloads, towns):
+    boxes, expected = {town["town_id"]: town for town in towns}, []
+    for payload in payloads:
+        seen = set()
+        for position, stop in enumerate(model.csv_member(payload["content"], "stops.txt") or [], 1):
+            finding = model.stop_finding(stop, boxes.get(payload["town_id"], {}), seen)
+            seen.add(stop["stop_id"])
+            place = {"payload_id": payload["payload_id"], "position": position, "finding": finding}
+            expected.append(place | {name: stop[name] for name in STOP_FIELDS})
     assert_same_rows(feeds.gtfs_zip_scan(spark, data_dir), expected)
 
 
@@ -143,6 +150,28 @@ def test_stop_lines(spark, data_dir, payloads, towns):
     assert_same_rows(feeds.gtfs_stop_lines(spark, data_dir), list(expected.values()))
 
 
+def test_first_buses_equal_trying_every_departure(spark, data_dir, database, payloads, towns):
+    newest = {batch.town_id: batch for batch, _ in live_snapshots(payloads, towns, "bus_stops")}
+    leaving = grouped((bus for b in newest.values() for bus in model.departures(b)), itemgetter(0))
+    pairs = (pair for pair in database.rows("radius_join") if pair["kind"] == "bus_stop")
+    nearby, expected = grouped(pairs, itemgetter("venue_id")), []
+    for show in database.rows("timed_performances"):
+        options = []
+        for pair in nearby[show["venue_id"]]:
+            walk = math.ceil(pair["walk_minutes"])
+            ready = show["ends_at"] + timedelta(minutes=walk)
+            for stop, time, trip in leaving[pair["poi_id"]]:
+                departs_at = datetime.combine(ready.date() + timedelta(time < ready.time()), time)
+                options.append((departs_at, walk, stop, trip))
+        best = min(options, default=[None] * 4)
+        expected.append(
+            {name: show[name] for name in ("show_id", "day", "venue_id", "ends_at")}
+            | dict(zip(("departs_at", "walk_minutes", "stop_id", "trip_id"), best))
+        )
+    assert any(row["trip_id"] for row in expected)
+    assert_same_rows(buses_after_show(spark, data_dir), expected)
+
+
 def pick(dataset, formats, url_keys):
     resources = model.list_under(dataset, "resources")
     if resources is None or not all(isinstance(resource, dict) for resource in resources):

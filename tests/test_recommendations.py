@@ -1,7 +1,12 @@
+import math
 from datetime import date
+from operator import itemgetter
 
 from placegraph import schemas
+from placegraph.domain import POI_DATASETS
 from placegraph.operators.recommendations import recommend
+from placegraph.plans.shows import visitor_recommendations
+from tests.support.brute_force import grouped
 from tests.support.tables import frame, values
 
 VISITORS = {
@@ -57,3 +62,48 @@ def test_recommendations_respect_taste_budget_and_mobility(spark):
         ("wheels", 1, "jazz", "wide", 5),
         ("wheels", 2, "ballet", "wide", 5),
     ]
+
+
+def test_recommendations_equal_ranking_every_show(spark, data_dir, database):
+    venues = {venue["id"]: venue for venue in database.rows("clean_venues")}
+    level = {
+        (kind, poi["id"])
+        for kind, dataset in (POI_DATASETS | {"venue": "venues"}).items()
+        for poi in database.rows(f"clean_{dataset}")
+        if ((poi["pmr_spots"] or 0) > 0 if kind == "parking" else poi["pmr_accessible"])
+    }
+    door = {"kind": "venue", "distance_m": 0, "walk_minutes": 0}
+    doors = [door | {"venue_id": venue, "poi_id": venue} for venue in venues]
+    nearby = grouped(database.rows("radius_join") + doors, itemgetter("venue_id", "kind"))
+    playing = {row["show_id"] for row in database.rows("performance_calendar")}
+    bookable = (
+        show
+        for show in database.rows("clean_shows")
+        if show["id"] in playing and show["venue_id"] in venues and show["remaining_seats"] > 0
+    )
+    by_town = grouped(bookable, lambda show: venues[show["venue_id"]]["town_id"])
+
+    def options(visitor):
+        mode, tastes = (visitor["travel_mode"] or "").strip().lower(), visitor["tastes"] or []
+        kind = {"car": "parking", "bike": "bike_station", "bus": "bus_stop"}.get(mode, "venue")
+        for show in by_town[visitor["town_id"]]:
+            pairs = nearby[show["venue_id"], kind]
+            if visitor["step_free"]:
+                enterable = show["pmr_accessible"] and venues[show["venue_id"]]["pmr_accessible"]
+                pairs = [pair for pair in pairs if enterable and (kind, pair["poi_id"]) in level]
+            too_dear = visitor["budget"] is not None and show["price_min"] > visitor["budget"]
+            if pairs and show["price_min"] >= 0 and not too_dear and show["category"] in tastes:
+                best = min(pairs, key=lambda pair: (round(pair["distance_m"], 3), pair["poi_id"]))
+                walk = math.ceil(best["walk_minutes"])
+                if show["category"] is not None:
+                    taste = tastes.index(show["category"])
+                    yield taste, walk, show["price_min"], show["id"], best["poi_id"]
+
+    expected = [
+        (visitor["visitor_id"], rank, *option[-2:])
+        for visitor in database.rows("visitors")
+        for rank, option in enumerate(sorted(options(visitor))[:3], 1)
+    ]
+    result = visitor_recommendations(spark, data_dir)
+    found = values(result, "visitor_id", "rank", "show_id", "arrival_id")
+    assert found and found == sorted(expected, key=repr)

@@ -32,6 +32,9 @@ class ChainModel(NamedTuple):
         return weights.reshape(features.shape).sum(axis=0) + self.bias
 
 
+TAGS_NOTHING = ChainModel(np.zeros(0, np.uint64), np.zeros(0), -_MAX_LOG_ODDS, 0.0)
+
+
 class Posterior(NamedTuple):
     marginals: np.ndarray  # the probability that each token is tagged
     tagged_pairs: float  # the expected number of tagged tokens that follow a tagged one
@@ -90,7 +93,7 @@ def fit(
     tags nothing.
     """
     if not tags.any():
-        return ChainModel(np.zeros(0, np.uint64), np.zeros(0), -_MAX_LOG_ODDS, 0.0)
+        return TAGS_NOTHING
     used, columns = np.unique(features, return_inverse=True)
     tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & linked[1:])
 

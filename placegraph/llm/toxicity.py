@@ -5,6 +5,7 @@ labels on whole documents: the toxic tokens are those whose word or stem explain
 document is toxic. Training uses a bounded sample; tagging covers every token of every text.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ from placegraph.llm.arrays import (
     struct_column,
 )
 from placegraph.llm.corpus import SPANS, doc_id, pieces, text_function, whole_text
-from placegraph.llm.crf import ChainModel, fit, forward_backward
+from placegraph.llm.crf import TAGS_NOTHING, ChainModel, fit, forward_backward
 from placegraph.llm.words import Words, split_at_punctuation
 from placegraph.operators.relational import spread
 
@@ -50,6 +51,8 @@ _SNIPPET_TOKENS = 16
 # Marginals below this are background. Adding them up would make every long text look toxic.
 _EVIDENCE_FLOOR = 0.1
 
+_MODEL = "features array<long>, weights array<double>, bias double, coupling double"
+
 
 class Sample(NamedTuple):
     """The bounds on training. Rows are chosen by a hash, so the same input gives the same model.
@@ -71,17 +74,7 @@ def train_from_spans(annotated: DataFrame, sample: Sample = Sample()) -> ChainMo
     Null or empty spans mean that the text is clean.
     """
     toxic = F.coalesce(F.size("spans") > 0, F.lit(False)).alias("toxic")
-    rows = _collect(annotated.select(whole_text(), toxic, "spans"), sample)
-    words = _words(rows["text"])
-    every_word = np.arange(len(words.hashes))
-    _, starts, ends = words.locate(every_word, every_word)
-    tags = np.zeros(len(every_word), bool)
-    for text, spans in enumerate(rows["spans"].to_pylist()):
-        own = slice(*words.offsets[text : text + 2])
-        for span in spans or []:
-            if span and None not in (span["start"], span["end"]):
-                tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
-    return _fit_snippets(_features(words), words.offsets, tags, sample.tokens)
+    return _train(annotated.select(whole_text(), toxic, "spans"), _fit_to_spans, sample)
 
 
 def train_from_labels(
@@ -102,11 +95,7 @@ def train_from_labels(
     # At most twice `sample.documents` ids, so the texts need no shuffle.
     chosen = F.broadcast(_first_of_each_class(labelled, F.xxhash64("doc_id"), sample.documents))
     texts = documents.select(doc_id(), whole_text()).join(chosen, "doc_id")
-    rows = _without_copies(_collect(texts.drop("doc_id"), sample))
-    words, toxic = _words(rows["text"]), rows["toxic"].to_numpy()
-    features, text_of = _features(words), owners_of(words.offsets)
-    tags = _blame_tokens(features[:_CUE_TEMPLATES], text_of, toxic)
-    return _fit_snippets(features, words.offsets, tags, sample.tokens)
+    return _train(texts.drop("doc_id"), _fit_to_labels, sample)
 
 
 def toxicity(model: ChainModel) -> Column:
@@ -177,20 +166,56 @@ def _first_of_each_class(rows: DataFrame, order: Column, count: int) -> DataFram
     return toxic.orderBy(order).limit(count).union(clean.orderBy(order).limit(count))
 
 
-def _collect(rows: DataFrame, sample: Sample) -> pa.Table:
-    """Bring rows (`text`, `toxic`) within the sample's bounds, and only then to the application."""
-    size, order = F.octet_length("text"), F.xxhash64("text")
-    rows = rows.where(size <= sample.text_bytes // 10)
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(order))
+def _train(
+    rows: DataFrame, learn: Callable[[pa.Table, int], ChainModel], sample: Sample
+) -> ChainModel:
+    """Bring rows (`text`, `toxic`) within the sample's bounds, and fit to them in one task."""
+
+    def learn_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            table = pa.Table.from_batches(batches).sort_by("rank").sort_by("toxic")
+            model = learn(table, sample.tokens)
+            model = model._replace(features=model.features.view(np.int64))
+            yield pa.record_batch({name: [value] for name, value in model._asdict().items()})
+
+    size = F.octet_length("text")
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
     so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy("rank"))
-    return (
-        rows.withColumn("rank", rank)
+    fitted = (
+        rows.where(size <= sample.text_bytes // 10)
+        .withColumn("rank", rank)
         .where(F.col("rank") <= sample.documents)
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= sample.text_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("rank", "ascending")])
+        .repartition(1)
+        .mapInArrow(learn_in_task, _MODEL)
+        .collect()
     )
+    if not fitted:
+        return TAGS_NOTHING
+    [(features, weights, *shared)] = fitted
+    return ChainModel(np.array(features, np.int64).view(np.uint64), np.array(weights), *shared)
+
+
+def _fit_to_spans(rows: pa.Table, max_tokens: int) -> ChainModel:
+    words = _words(rows["text"])
+    every_word = np.arange(len(words.hashes))
+    _, starts, ends = words.locate(every_word, every_word)
+    tags = np.zeros(len(every_word), bool)
+    for text, spans in enumerate(rows["spans"].to_pylist()):
+        own = slice(*words.offsets[text : text + 2])
+        for span in spans or []:
+            if span and None not in (span["start"], span["end"]):
+                tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
+    return _fit_snippets(_features(words), words.offsets, tags, max_tokens)
+
+
+def _fit_to_labels(rows: pa.Table, max_tokens: int) -> ChainModel:
+    rows = _without_copies(rows)
+    words, toxic = _words(rows["text"]), rows["toxic"].to_numpy()
+    features = _features(words)
+    tags = _blame_tokens(features[:_CUE_TEMPLATES], owners_of(words.offsets), toxic)
+    return _fit_snippets(features, words.offsets, tags, max_tokens)
 
 
 def _without_copies(rows: pa.Table) -> pa.Table:

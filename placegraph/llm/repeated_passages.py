@@ -9,7 +9,8 @@ into collections such that equal windows of text always meet:
 3. Equal suspects are reduced to the earliest before the shuffle, however many copies there are, and
    dealt by anchor into collections of bounded size.
 4. Each collection's suffixes are sorted by `bwt.build_index`. Neighbours that share a whole window
-   are equal windows, and the earliest of them is the original.
+   are equal windows, and the earliest of them is the original. Sorting costs the square of the
+   strings' length, so anchors are abbreviated, and a fragment alone with its anchor is left out.
 5. Every window of a suspect that is not an original is removed.
 
 Hashes only decide where a fragment goes. What is removed depends on comparing bytes.
@@ -21,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,6 @@ from placegraph.llm.arrays import (
     eight_bytes,
     equal_runs,
     grouping_order,
-    hash_slices,
     list_column,
     mix,
     offsets_of,
@@ -42,13 +43,16 @@ from placegraph.llm.arrays import (
 from placegraph.llm.bwt import MAX_COMMON, build_index, pass_files
 from placegraph.llm.corpus import SPANS, doc_id, prompt_shuffle_cleanup, whole_text
 from placegraph.llm.packed import PACKED, Records, per_block, per_group, read_block, stage_blocks
-from placegraph.workspace import releases_stages, scratch_path, stage, stage_counting
+from placegraph.workspace import release, releases_stages, scratch_path, stage, stage_counting
 
 _ANCHORS = Records("anchors", ("u8", "u4", "u1", "?"))  # anchor, start, windows, is a suspect
 _SUSPECTS = Records("suspects", ("u8", "u4", "u1"))  # anchor, start, windows
 _ORIGINALS = Records("originals", ("u4", "u4"))  # the first window of a run, and the one after it
 
 _MIN_WINDOW = 8
+# An abbreviated anchor is a byte that UTF-8 never uses, and a number in three digits of seven bits.
+_ANCHOR_MARK = 0xFE
+_CODE_BYTES = 4
 _WINDOWS_PER_SLICE = 1 << 15
 _FRAGMENTS_PER_BATCH = 1 << 13
 
@@ -97,7 +101,10 @@ def remove_repeats(
 
 def _find_originals(fragments: DataFrame, window: int, collection_size: int) -> DataFrame:
     earliest = F.min("block").alias("block"), F.min("position").alias("position")
+    # In text order fragments overlap and compress well. Writing them frees the blocks' shuffle.
+    fragments = stage(fragments)
     distinct, count = stage_counting(fragments.groupBy("anchor", "fragment").agg(*earliest))
+    release(fragments)
     crowded = stage(distinct.groupBy("anchor").count().where(F.col("count") > collection_size))
     folder = scratch_path(fragments.sparkSession, "columns")
 
@@ -128,13 +135,16 @@ def _find_originals(fragments: DataFrame, window: int, collection_size: int) ->
     return sorted_out.unionByName(singles.mapInArrow(pack_singles, PACKED))
 
 
+def _anchor_bytes(window: int) -> int:
+    return max(_MIN_WINDOW, window // 2)
+
+
 def _cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The anchor, first window and number of windows of every fragment of some texts.
+    """Where the anchor and the first window of every fragment start, and its number of windows.
 
     A window's anchor starts where the next eight bytes hash lowest, the leftmost such place.
     """
-    anchor_bytes = max(_MIN_WINDOW, window // 3)
-    choices = window - anchor_bytes + 1
+    choices = window - _anchor_bytes(window) + 1
     chunks = eight_bytes(data)
     low_bits = np.uint64(2 * _WINDOWS_PER_SLICE - 1)
     places = np.arange(low_bits, dtype=np.uint64)
@@ -153,9 +163,15 @@ def _cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[
     is_cut[offsets] = is_cut[window_ends] = True
     cuts = np.flatnonzero(is_cut)
     fits = cuts[:-1] < window_ends[np.searchsorted(offsets, cuts[:-1], "right") - 1]
-    starts, windows = cuts[:-1][fits], np.diff(cuts)[fits]
-    anchors = hash_slices(data, starts + lead[starts], np.full(len(starts), anchor_bytes))
-    return anchors, starts, windows
+    starts = cuts[:-1][fits]
+    return starts + lead[starts], starts, np.diff(cuts)[fits]
+
+
+def _hash_anchors(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    chunks, hashes = eight_bytes(data), np.zeros(len(starts), np.uint64)
+    for skipped in (*range(0, size - 8, 8), size - 8):
+        hashes = mix(hashes + chunks[starts + skipped])
+    return hashes
 
 
 def _post_anchors(
@@ -166,10 +182,14 @@ def _post_anchors(
     The block's other fragments with the anchor are suspects already and may go through any bucket,
     so a very common anchor weighs on its own bucket only once per block.
     """
-    anchors, starts, windows = _cut_fragments(*bytes_of(read_block(rows)["text"]), window)
-    _, first, inverse, copies = np.unique_all(anchors)
+    data, offsets = bytes_of(read_block(rows)["text"])
+    anchor_starts, starts, windows = _cut_fragments(data, offsets, window)
+    anchors = _hash_anchors(data, anchor_starts, _anchor_bytes(window))
+    distinct, inverse, copies = np.unique(anchors, return_inverse=True, return_counts=True)
+    delegates = np.empty(len(distinct), np.int64)
+    delegates[inverse] = np.arange(len(anchors))
     routes = mix((block + starts).astype(np.uint64))
-    routes[first] = anchors[first]
+    routes[delegates] = distinct
     routes %= np.uint64(buckets)
     order = grouping_order(routes)
     fields = anchors, starts, windows, copies[inverse] > 1
@@ -187,10 +207,12 @@ def _return_suspects(bucket: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
 def _copy_fragments(window: int, block: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """The bytes of a block's suspects. Copies close to each other are reduced to the first."""
     data, _ = bytes_of(read_block(rows)["text"])
+    longest = sliding_window_view(np.pad(data, (0, 2 * window)), 2 * window)
     anchors, starts, windows = _SUSPECTS.read(rows)
     for part in np.array_split(np.argsort(starts), len(starts) // _FRAGMENTS_PER_BATCH + 1):
         first, lengths = starts[part].astype(np.int64), windows[part].astype(np.int64) + window - 1
-        fragments = binary_column(data[ranges(first, lengths)], offsets_of(lengths))
+        copied = longest[first][np.arange(2 * window) < lengths[:, None]]
+        fragments = binary_column(copied, offsets_of(lengths))
         _, kept = np.unique(fragments.dictionary_encode().indices.to_numpy(), return_index=True)
         yield pa.record_batch(
             {
@@ -204,16 +226,40 @@ def _copy_fragments(window: int, block: int, rows: pa.Table) -> Iterator[pa.Reco
 
 def _earliest_windows(collection: pa.Table, window: int, folder: str) -> pa.RecordBatch:
     data, offsets = bytes_of(collection["fragment"])
+    windows = np.diff(offsets) - window + 1
+    positions = ranges(collection["position"].to_numpy(), windows)
+    rivals, strings, string_offsets = _abbreviate(data, offsets, window)
     with pass_files(folder) as files:
-        index = build_index(data, offsets, files)
-    rows = np.flatnonzero(index.lengths >= window)
-    fragments = index.strings[rows]
-    ends = collection["position"].to_numpy() + np.diff(offsets)
-    positions = ends[fragments] - index.lengths[rows]
-    is_new = index.lcp[rows] < window
-    earliest = np.minimum.reduceat(positions, np.flatnonzero(is_new))
-    original = positions == earliest[np.cumsum(is_new) - 1]
-    return _pack_originals(collection["block"].to_numpy()[fragments[original]], positions[original])
+        index = build_index(strings, string_offsets, files)
+
+    short_window = window - _anchor_bytes(window) + _CODE_BYTES
+    rows = np.flatnonzero(index.lengths >= short_window)
+    last_windows = np.cumsum(windows)[rivals] - 1
+    in_order = last_windows[index.strings[rows]] - (index.lengths[rows] - short_window)
+    is_new = index.lcp[rows] < short_window
+    earliest = np.minimum.reduceat(positions[in_order], np.flatnonzero(is_new))
+    original = np.ones(len(positions), bool)
+    original[in_order] = positions[in_order] == earliest[np.cumsum(is_new) - 1]
+    blocks = np.repeat(collection["block"].to_numpy(), windows)
+    return _pack_originals(blocks[original], positions[original])
+
+
+def _abbreviate(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Which fragments share their anchor with another, and those with a code in its place.
+
+    Every window holds its anchor whole, so two are equal exactly if their abbreviations are.
+    """
+    size = _anchor_bytes(window)
+    places = _cut_fragments(data, offsets, window)[0][:, None] + np.arange(size)
+    anchors = binary_column(data[places].ravel(), np.arange(len(offsets)) * size)
+    numbers = anchors.dictionary_encode().indices.to_numpy()
+    rivals = np.bincount(numbers)[numbers] > 1
+
+    coded, kept = data.copy(), np.repeat(rivals, np.diff(offsets))
+    coded[places[:, 0]] = _ANCHOR_MARK
+    coded[places[:, 1:_CODE_BYTES]] = numbers[:, None] >> [14, 7, 0] & 0x7F
+    kept[places[:, _CODE_BYTES:]] = False
+    return rivals, coded[kept], offsets_of(np.diff(offsets)[rivals] - size + _CODE_BYTES)
 
 
 def _pack_originals(blocks: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.llm.arrays import equal_runs, offsets_of, owners_of, ranges
+from placegraph.operators.networks import united
 from placegraph.workspace import stage, stage_counting
 
 # Given the rows of a task, makes a function that tells for arrays of row pairs which ones match.
@@ -125,7 +126,7 @@ def _merge_cells(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterato
             apart = roots[node_of[left]] != roots[node_of[right]]
             left, right = left[apart], right[apart]
             matched = matches(left, right)
-            roots = _united(roots, node_of[left[matched]], node_of[right[matched]])
+            roots = united(roots, node_of[left[matched]], node_of[right[matched]])
             undecided = np.logical_or.reduceat(apart, offsets_of(later)[:-1])
             probes, ends = probes[undecided] + 1, ends[undecided]
 
@@ -134,13 +135,3 @@ def _merge_cells(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterato
         links = {"root": nodes[root_of], "left_over": left_over}
         report = pa.record_batch({"list": rows["list"], "node": rows["node"], **links})
         yield report.filter(left_over | (root_of != node_of))
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the sets of the given pairs. Every element points straight at the least of its set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(shortened := roots[roots], roots):
-            roots = shortened
-    return roots

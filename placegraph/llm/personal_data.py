@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegraph.llm.corpus import row_key, whole_text
-from placegraph.operators.relational import lookup_join, spread
+from placegraph.operators.relational import lookup_join
 from placegraph.workspace import releases_stages, stage, stage_counting
 
 
@@ -137,7 +137,7 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     text, value = F.col("text"), F.col("value")
     searches = [*((seed.kind, seed.pattern) for seed in SEEDS), (None, _IDENTIFIER)]
     matches = (
-        spread(documents.select("doc_id", whole_text()))
+        documents.select("doc_id", whole_text())
         .where(text.rlike("[0-9@]"))
         .select(row_key(), "text")
         .select("row", F.inline(F.array(*(_search(text, *search) for search in searches))))

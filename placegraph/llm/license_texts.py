@@ -51,9 +51,9 @@ _GRANT = """
 """
 
 _GNU_HEADER = """
-is free software: you can redistribute it and/or modify it under the terms of the GNU {family} General
-Public License as published by the Free Software Foundation, <<beginOptional>>either<<endOptional>>
-version {version}
+is free software: you can redistribute it and/or modify it under the terms of the GNU {family}
+General Public License as published by the Free Software Foundation,
+<<beginOptional>>either<<endOptional>> version {version}
 """
 
 # The families of GNU licences with their versions, and the Creative Commons terms written out.

@@ -73,9 +73,8 @@ class _Scanner:
                     runs.append((start, start + length - 1))
         first, last = np.array(runs, np.int64).reshape(-1, 2).T
         texts, start, end = words.locate(first, last)
-        found = struct_column(
-            label=pa.array(labels, "string"), word=first - words.offsets[texts], start=start, end=end
-        )
+        word = first - words.offsets[texts]
+        found = struct_column(label=pa.array(labels, "string"), word=word, start=start, end=end)
         return list_column(texts, len(words.offsets) - 1, found)
 
 

@@ -30,7 +30,8 @@ def likeness(tree: Column, other: Column) -> Column:
     """
 
     def share(both: Column) -> Column:
-        return _length(F.array_intersect(both[0], both[1])) / _length(F.array_union(both[0], both[1]))
+        left, right = both[0], both[1]
+        return _length(F.array_intersect(left, right)) / _length(F.array_union(left, right))
 
     differing = let(F.array(_sentence_keys(tree), _sentence_keys(other)), share)
     return F.when(tree["hash"] == other["hash"], 1.0).otherwise(differing)

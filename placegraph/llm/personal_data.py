@@ -173,7 +173,9 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 
 
 @releases_stages
-def learn_patterns(mentions: DataFrame, bootstrapping: Bootstrapping = Bootstrapping()) -> DataFrame:
+def learn_patterns(
+    mentions: DataFrame, bootstrapping: Bootstrapping = Bootstrapping()
+) -> DataFrame:
     """Each reliable `pattern`, the `kind` that it points to, and its `confidence`."""
     edges = stage(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
@@ -236,10 +238,8 @@ def _patterns(before: Column, after: Column) -> Column:
 
     Only words of its own line count. An underscore stands for the mention.
     """
-    left, right = (
-        F.regexp_extract_all(F.lower(F.substring_index(side, "\n", end)), F.lit(r"\p{L}+"), F.lit(0))
-        for side, end in ((before, -1), (after, 1))
-    )
+    line = F.substring_index(before, "\n", -1), F.substring_index(after, "\n", 1)
+    left, right = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), F.lit(0)) for side in line)
 
     def pattern(*places: int) -> Column:
         words = [

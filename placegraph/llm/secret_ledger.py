@@ -24,7 +24,8 @@ from placegraph.workspace import releases_stages, stage, stage_measuring
 
 _FINDING = pa.struct([("rule", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _ENTRY = (
-    "digest binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
+    "digest binary, rules array<string>, "
+    "findings array<struct<rule: string, start: long, end: long>>"
 )
 _SECRETS = "array<struct<kind: string, start: long, end: long>>"
 

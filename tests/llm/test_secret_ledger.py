@@ -17,12 +17,9 @@ TEXTS = [
 
 
 def base_secrets(text):
+    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     searches = [
-        (
-            "assign",
-            r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-            lambda match: len(match[2]) >= 6,
-        ),
+        ("assign", assignment, lambda match: len(match[2]) >= 6),
         ("access", "AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
         ("hex", "[0-9a-f]+", lambda match: len(match[0]) >= 24),
     ]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placegraph.llm import crf, queries, toxicity
+from placegraph.llm.corpus import SPANS
 from tests.llm.support import bag, frame, odd_documents, prose, sample
 from tests.support.tables import sample_dir
 
@@ -39,7 +40,7 @@ def test_annotated_spans_are_learned_and_found_at_their_offsets(spark):
         *((prose(n, 50), None) for n in range(100, 140)),
         (None, [None, (None, 3)]),
     ]
-    rows = spark.createDataFrame(annotated, "text string, spans array<struct<start: int, end: int>>")
+    rows = spark.createDataFrame(annotated, f"text string, spans {SPANS}")
     model = toxicity.train_from_spans(rows)
     assert model.coupling > 0
 

@@ -78,7 +78,7 @@ def _shares(counts: Sequence[int]) -> list[float]:
 
 
 def _log_scores(priors: Sequence[float], shares: Sequence[float], smoothing: float) -> Column:
-    """Each category's log probability for a show, up to a constant, without the show's own words."""
+    """A show's log probability per category, up to a constant, with its own words left out."""
     scores = []
     for index, category in enumerate(_CATEGORIES):
         own = F.when(_trains(category), F.col("count")).otherwise(0)

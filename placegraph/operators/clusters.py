@@ -26,7 +26,8 @@ def chained_clusters(points: DataFrame, radius_m: float) -> DataFrame:
     """Add to each point (`lat`, `lon`) a `component` label that its whole cluster shares."""
     lat, lon = F.col("lat"), F.col("lon")
     located = points.withColumn("cell", close_knit_cell(lat, lon, radius_m))
-    spots = stage(located.select("cell", lat, lon).distinct().withColumns(geo.cartesian_m(lat, lon)))
+    spots = located.select("cell", lat, lon).distinct()
+    spots = stage(spots.withColumns(geo.cartesian_m(lat, lon)))
     low, high = (F.struct(*(bound(a).alias(a) for a in _AXES)) for bound in (F.min, F.max))
     cells = stage(
         spots.groupBy("cell").agg(

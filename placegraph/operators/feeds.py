@@ -30,7 +30,8 @@ from placegraph.workspace import stage
 
 _PLACE = ("payload_id", "town_id", "run_at", "position")
 
-# Declared record schemas. Fields are variants wherever feeds are known to mix types.
+# Declared record schemas. Fields are variants wherever the JSON type matters. The others are read
+# as the text that was delivered, so a number keeps its very digits.
 _SHOW: Schema = dict.fromkeys(schemas.RAW["shows"], "string")
 _MAP_ELEMENT: Schema = {
     "id": "string",
@@ -51,35 +52,39 @@ STOP_FIELDS = ("stop_id", "stop_name", "stop_lat", "stop_lon", "wheelchair_board
 
 
 def _records(payloads: DataFrame, feed: str, record: Schema) -> DataFrame:
-    """One row per `record` of each body, with its `position` in that body."""
-    parsed = with_feed_records(payloads.withColumn("feed", F.lit(feed)), schemas.struct_of(record))
-    return _numbered(parsed, F.col("records"))
+    """One row per record of each body, with its `position` there, its `texts` and `variants`."""
+    texts = {name: kind for name, kind in record.items() if kind == "string"}
+    lists = []
+    if texts:
+        key, listed = RECORD_LISTS.get(feed), schemas.array_of(texts)
+        body = quote_literals(F.col("body"))
+        parsed = F.from_json(body, f"struct<{key}: {listed}>" if key else listed)
+        lists.append((parsed[key] if key else parsed).alias("texts"))
+    if variants := {name: kind for name, kind in record.items() if name not in texts}:
+        payloads = payloads.withColumn("feed", F.lit(feed))
+        payloads = with_feed_records(payloads, schemas.struct_of(variants))
+        lists.append(F.col("records").alias("variants"))
+    return payloads.select("*", F.posexplode(F.arrays_zip(*lists)).alias("index", "record")).select(
+        "*", "record.*", (F.col("index") + 1).alias("position")
+    )
 
 
-def _numbered(payloads: DataFrame, records: Column) -> DataFrame:
-    return payloads.select("*", F.posexplode(records).alias("index", "record")).withColumn(
-        "position", F.col("index") + 1
-    )
+def _text(field: str) -> Column:
+    return delivered_text(F.col("texts")[field])
 
 
 def _variant(field: str) -> Json:
-    return Json(F.col("record")[field])
+    return Json(F.col("variants")[field])
 
 
 def normalise_shows(pages: DataFrame, towns: DataFrame | None) -> DataFrame:
-    """Flatten agenda pages. Positions run on across pages, from each page's `records_before`.
-
-    Values stay as they were delivered: a number keeps its very digits.
-    """
-    record = F.col("record")
+    """Flatten agenda pages. Positions run on across pages, from each page's `records_before`."""
     fields = [
-        (delivered_flag if kind == "boolean" else delivered_text)(record[name]).alias(name)
+        (delivered_flag(F.col("texts")[name]) if kind == "boolean" else _text(name)).alias(name)
         for name, kind in schemas.RAW["shows"].items()
     ]
-    key = RECORD_LISTS["shows"]
-    page = F.from_json(quote_literals(F.col("body")), f"struct<{key}: {schemas.array_of(_SHOW)}>")
     return (
-        _numbered(pages, page[key])
+        _records(pages, "shows", _SHOW)
         .withColumn("position", F.col("records_before") + F.col("position"))
         .select(*_PLACE, *fields)
     )
@@ -104,7 +109,7 @@ def normalise_venues(payloads: DataFrame, towns: DataFrame) -> DataFrame:
         _records(with_town(payloads, towns), "venues", _MAP_ELEMENT)
         .select(
             *_PLACE,
-            F.concat(F.lit("osm_"), "record.id").alias("id"),
+            F.concat(F.lit("osm_"), _text("id")).alias("id"),
             text.non_empty(text.strip(tag("name"))).alias("name"),
             F.coalesce(tag("addr:street"), F.lit("")).alias("address"),
             F.coalesce(tag("addr:city"), "town.name").alias("city"),
@@ -153,7 +158,7 @@ def normalise_bike_stations(payloads: DataFrame, towns: DataFrame) -> DataFrame:
     """Bike-share stations, none dropped. Free docks are stands minus bikes, even if negative."""
 
     def count(name: str) -> Column:
-        return text.parse_integer(F.coalesce(F.col("record")[name], F.lit("0")))
+        return text.parse_integer(F.coalesce(_text(name), F.lit("0")))
 
     number = F.coalesce(_variant("number").big_integer(), "position")
     return (
@@ -162,7 +167,7 @@ def normalise_bike_stations(payloads: DataFrame, towns: DataFrame) -> DataFrame:
         .select(
             *_PLACE,
             text.numbered_id("velo", F.col("town_id"), number).alias("id"),
-            F.coalesce("record.name", F.lit("")).alias("name"),
+            F.coalesce(_text("name"), F.lit("")).alias("name"),
             _variant("position")["lat"].number().alias("lat"),
             _variant("position")["lng"].number().alias("lon"),
             "capacity",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegraph.functions import text
-from placegraph.operators.relational import lookup_join, top_per_key
+from placegraph.operators.relational import lookup_join, top_per_key, union_all
 from placegraph.workspace import releases_stages, stage, stage_counting
 
 # Send the scoring functions along with the tasks, so that executors need not have them installed.
@@ -179,8 +179,8 @@ def search_tiles(vectors: DataFrame, texts_per_block: int) -> DataFrame:
             .withColumns({"is_probe": F.lit(is_probe), "is_target": F.lit(not is_probe)})
         )
 
-    places = placed(probes, True, "rows", "columns").union(placed(targets, False, "columns", "rows"))
-    return places.join(vectors, _TEXT)
+    sides = placed(probes, True, "rows", "columns"), placed(targets, False, "columns", "rows")
+    return union_all(sides).join(vectors, _TEXT)
 
 
 def _score(tiles: DataFrame, keep: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """The walking network in a raw street extract, and routes along it in place of straight lines."""
 
 import heapq
-import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterator

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from placegraph import schemas
+from placegraph.errors import MissingDataError
 from placegraph.schemas import Schema
 from placegraph.sources import folders, frames
 from placegraph.sources.bronze import BronzeTable
@@ -55,7 +56,8 @@ class Lake:
 
     def write_gold_dates(self, name: str, rows: DataFrame) -> int:
         """Replace the dates found in `rows` and leave the other dates in place."""
-        return self._write_parts(f"gold/{name}", rows.select(*schemas.GOLD[name]), ["snapshot_date"])
+        dated = rows.select(*schemas.GOLD[name])
+        return self._write_parts(f"gold/{name}", dated, ["snapshot_date"])
 
     def read_graph(self, name: str) -> DataFrame:
         return self._read(f"gold/graph/{name}", schemas.GRAPH[name], "json", "transform")

@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placegraph import cli, schemas
+from placegraph.domain import NODE_SETS
 from placegraph.errors import MissingDataError, UnreadableDataError
 from placegraph.jobs import clean, graph_import, ingest, load, maintenance, replay, transform
 from placegraph.operators import snapshots
@@ -185,14 +187,16 @@ def test_graph_files_that_land_late_are_not_lost(spark, inputs, expected, tmp_pa
 
 
 def test_a_folder_import_keeps_the_last_value_of_every_property(spark, data_dir, database):
-    bodies = {row["file_id"]: row["body"] for row in database.rows("graph_files")}
-    order = ("export_date", "file_id", "position", "label", "id")
-    nodes = {}
-    for _, file_id, position, label, node in sorted(values(database.rows("exported_nodes"), *order)):
-        if node is not None:
-            record = json.loads(bodies[file_id])[position - 1] | {"id": None, "label": None}
-            given = {name: value for name, value in record.items() if value is not None}
-            nodes.setdefault((label, node), {}).update(given)
+    files = {row["file_id"]: row for row in database.rows("graph_files")}
+    labels, nodes = {nodes.stem: nodes.label for nodes in NODE_SETS}, {}
+    order = itemgetter("export_date", "file_id", "position")
+    for row in sorted(database.rows("exported_nodes"), key=order):
+        file = files[row["file_id"]]
+        stem = file["file_name"].removeprefix("nodes_").removesuffix(".json")
+        record = json.loads(file["body"])[row["position"] - 1] | {"id": None, "label": None}
+        given = {name: value for name, value in record.items() if value is not None}
+        if row["id"] is not None:
+            nodes.setdefault((labels.get(stem, stem.title()), row["id"]), {}).update(given)
     edges = database.rows("merge_edges")
     outgoing, incoming = (Counter(edge[end] for edge in edges) for end in ("from_id", "to_id"))
 
@@ -253,7 +257,7 @@ def test_cleaning_from_files_takes_numbers_and_survives_a_broken_file(inputs, la
 
 def test_the_newest_snapshots_are_read_without_the_rest_of_the_history(spark, tmp_path):
     days = F.date_add(F.lit(date(2026, 7, 1)), (F.col("id") / 2).cast("int"))
-    history = spark.range(19).select((F.col("id") % 2).alias("town_id"), days.alias("snapshot_date"))
+    history = spark.range(19).select(F.col("id") % 2, days).toDF(*snapshots.SNAPSHOT_KEY)
     history.write.parquet(str(tmp_path / "bronze"), partitionBy="snapshot_date")
     newest = snapshots.newest(spark.read.parquet(str(tmp_path / "bronze")))
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -74,10 +74,9 @@ def test_segments_get_their_status_and_component(spark, data_dir, segments, link
 def test_routes_equal_an_unbounded_search(spark, data_dir, database, junctions, links):
     def approach(place):
         near = [n for n in links if abs(junctions[n]["lat"] - place["lat"]) < 0.2] or links
-        metres, junction = min((round(distance_m(place, junctions[n]), 3), n) for n in near)
-        return metres, junction
+        return min((round(distance_m(place, junctions[n]), 3), n) for n in near)
 
-    approaches = {(place["kind"], place["id"]): approach(place) for place in database.rows("places")}
+    approaches = {(row["kind"], row["id"]): approach(row) for row in database.rows("places")}
     result, costs = rows(places.street_routes(spark, data_dir)), {}
     key = ("venue_id", "kind", "poi_id")
     assert values(result, *key) == values(database.rows("radius_join"), *key)

@@ -5,6 +5,9 @@ tables. All but the last return the rows that they keep, with the columns that t
 Null and empty texts pass every filter, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from placegraph.llm.near_duplicates import drop_near_duplicates
 from placegraph.llm.queries import toxicity_model
 from placegraph.llm.secret_ledger import Ledger
 from placegraph.llm.toxicity import drop_toxic
+from placegraph.session import get_session
 from placegraph.workspace import release, releases_stages, scratch_path, stage
 
 
@@ -71,6 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @releases_stages
-def _run_stage(function, docs: DataFrame, sf_dir: str) -> DataFrame:
+def _run_stage(function: Callable[..., DataFrame], docs: DataFrame, sf_dir: str) -> DataFrame:
     with prompt_shuffle_cleanup(docs):
         return stage(function(docs.sparkSession, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("inputs", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the placements of the kept documents")
+    args = parser.parse_args()
+    run(get_session(), args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

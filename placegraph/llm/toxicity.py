@@ -74,7 +74,10 @@ def train_from_spans(annotated: DataFrame, sample: Sample = Sample()) -> ChainMo
     Null or empty spans mean that the text is clean.
     """
     toxic = F.coalesce(F.size("spans") > 0, F.lit(False)).alias("toxic")
-    return _train(annotated.select(whole_text(), toxic, "spans"), _fit_to_spans, sample)
+    rows = annotated.select(whole_text(), toxic, "spans", F.xxhash64("text", "spans").alias("key"))
+    keys = rows.select("key", "toxic").distinct()
+    texts = rows.join(_first_of_each_class(keys, F.col("key"), sample.documents), keys.columns)
+    return _train(texts.dropDuplicates(keys.columns), _fit_to_spans, sample)
 
 
 def train_from_labels(
@@ -92,8 +95,7 @@ def train_from_labels(
         .agg(F.max("toxic").alias("toxic"))
         .join(documents.select(doc_id()), "doc_id", "left_semi")
     )
-    # At most twice `sample.documents` ids, so the texts need no shuffle.
-    chosen = F.broadcast(_first_of_each_class(labelled, F.xxhash64("doc_id"), sample.documents))
+    chosen = _first_of_each_class(labelled, F.xxhash64("doc_id"), sample.documents)
     texts = documents.select(doc_id(), whole_text()).join(chosen, "doc_id")
     return _train(texts.drop("doc_id"), _fit_to_labels, sample)
 
@@ -161,9 +163,10 @@ def _tag(model: ChainModel, texts: pa.Array) -> pa.Array:
     return struct_column(score=np.maximum(greatest, 1 - all_clean), spans=spans)
 
 
-def _first_of_each_class(rows: DataFrame, order: Column, count: int) -> DataFrame:
-    toxic, clean = (rows.where(F.col("toxic") == flag) for flag in (True, False))
-    return toxic.orderBy(order).limit(count).union(clean.orderBy(order).limit(count))
+def _first_of_each_class(keys: DataFrame, order: Column, count: int) -> DataFrame:
+    """At most twice `count` keys, which are broadcast so that the texts need no shuffle."""
+    toxic, clean = (keys.where(F.col("toxic") == flag) for flag in (True, False))
+    return F.broadcast(toxic.orderBy(order).limit(count).union(clean.orderBy(order).limit(count)))
 
 
 def _train(

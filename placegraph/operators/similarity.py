@@ -1,42 +1,38 @@
 """The shows of a town whose texts are most alike, by the cosine of their TF-IDF weights.
 
 Joining shows on shared words would emit nearly every pair of a town, since common words link
-almost all of them. Instead, equal texts are merged, and blocks of texts are scored as one sparse
-matrix product that emits only the best few matches per text. A small town is one block.
-
-In a large town, a first block gives each text a floor that a better match has to reach. Two texts
-whose rarest shared word is `t` score at most the product of their reaches at `t`, a reach being the
-norm of a text's weights from that word on to the commonest. So a text then searches only those
-words, and under each only those texts, whose reach can lift it to its floor (after Anastasiu and
-Karypis, "L2Knng", 2015). The result is exact, and no task holds more than two blocks.
+almost all of them. Instead, equal texts are merged, and a town's distinct texts are indexed in
+blocks of bounded size. A text looks up only its rarer words in a block. The texts that lead on
+those set a floor under its best scores, and the common words can add no more than the product of
+two norms. So a pair is scored in full only if it could still reach the floor; the result is exact.
 """
 
 import sys
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.functions import text
-from placegraph.operators.relational import lookup_join, top_per_key, union_all
+from placegraph.operators.relational import lookup_join, top_per_key
 from placegraph.workspace import releases_stages, stage, stage_counting
 
 # Send the scoring functions along with the tasks, so that executors need not have them installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXT = ["town_id", "text"]
-_TEXTS_PER_BLOCK = 2_048
-_ENTRIES_PER_PASS = 1_024
+_TEXTS_PER_BLOCK = 65_536
+_TEXTS_PER_SHARE = 4_096
+_COMMON_TERMS = 64
+_LEADERS_PER_MATCH = 8
 _TIE_DECIMALS = 9
 _TIE_SLACK = 1e-8
 
-# The texts under a word are split into so many bands of reach, unless they are only a few.
-_BANDS = 16
-_UNBANDED_TEXTS = 256
-
 
 @releases_stages
 def similar_shows(
@@ -55,7 +51,14 @@ def similar_shows(
     # A show may be among the matches of its own text, so one more than `count` is kept throughout.
     keep = count + 1
     best_first = [F.round("similarity", _TIE_DECIMALS).desc(), "similar_id"]
-    matches = _text_matches(_unit_vectors(shows, total), keep, texts_per_block)
+    matches = (
+        _tiles(_unit_vectors(shows, total), texts_per_block)
+        .groupBy("town_id", "share", "block")
+        .applyInArrow(
+            lambda tile: _best_matches(tile, keep),
+            "town_id bigint, text binary, other_text binary, similar_id string, similarity double",
+        )
+    )
     best_texts = top_per_key(matches, _TEXT, best_first, keep).drop("rank", "similar_id")
     first_ids = top_per_key(shows.drop("words"), _TEXT, ["id"], keep).select(
         "town_id", F.col("text").alias("other_text"), F.col("id").alias("similar_id")
@@ -80,10 +83,7 @@ def similar_shows(
 
 
 def _unit_vectors(shows: DataFrame, total: int) -> DataFrame:
-    """One row per distinct text of a town: its least show `id` and its `rarest` term.
-
-    For each of its `terms` it lists the normalised `weights` and the `reaches`.
-    """
+    """One row per distinct text of a town: its least show id, `terms` and normalised `weights`."""
     rarity = (
         shows.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
@@ -98,154 +98,107 @@ def _unit_vectors(shows: DataFrame, total: int) -> DataFrame:
         .count()
     )
     weight = F.col("count") * F.col("rarity")
-    commonest_first = Window.partitionBy(*_TEXT).orderBy("rarity", "word")
-    reach = F.sqrt(F.sum(weight * weight).over(commonest_first))
-    entry = F.struct(F.xxhash64("word").alias("term"), weight.alias("weight"), "reach")
+    entry = F.struct(F.xxhash64("word").alias("term"), weight.alias("weight"))
     return stage(
         lookup_join(occurrences, rarity, ["word"])
-        .withColumn("reach", reach)
         .groupBy(*_TEXT, "id")
-        .agg(
-            F.collect_list(entry).alias("entries"),
-            F.max("reach").alias("norm"),
-            F.max_by(F.xxhash64("word"), "reach").alias("rarest"),
-        )
+        .agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(weight * weight)).alias("norm"))
         .select(
             *_TEXT,
             "id",
-            "rarest",
             F.col("entries.term").alias("terms"),
             F.transform("entries.weight", lambda value: value / F.col("norm")).alias("weights"),
-            F.transform("entries.reach", lambda value: value / F.col("norm")).alias("reaches"),
         )
     )
 
 
-def _text_matches(vectors: DataFrame, keep: int, texts_per_block: int) -> DataFrame:
-    """Pairs of texts with their `similarity`, among which are each text's `keep` best."""
-    blocks = F.ceil(F.count("*") / texts_per_block)
-    towns, any_large = stage_counting(
-        vectors.groupBy("town_id").agg(blocks.alias("blocks")), F.col("blocks") > 1
-    )
-    # Texts with the same rarest word share a block, since they are likely to score well.
-    homes = vectors.join(towns, "town_id").withColumn("home", F.pmod("rarest", "blocks"))
-    parts = homes.groupBy("town_id", "home").agg(F.ceil(blocks / 2).alias("parts"))
-    first_tiles = lookup_join(homes, parts, ["town_id", "home"]).withColumns(
-        {
-            "tile": F.array("town_id", "home", F.pmod(F.xxhash64("text"), "parts")),
-            "is_probe": F.lit(True),
-            "is_target": F.lit(True),
-            "floor": F.lit(0.0),
-        }
-    )
-    matches = _score(first_tiles, keep)
-    if not any_large:
-        return matches
-
-    matches = stage(matches)
-    floor = F.when(F.count("*") == keep, F.min("similarity") - _TIE_SLACK).otherwise(0.0)
-    floors = matches.groupBy(*_TEXT).agg(F.greatest(floor, F.lit(0.0)).alias("floor"))
-    searching = homes.where(F.col("blocks") > 1).join(floors, _TEXT)
-    return (
-        matches.unionByName(_score(search_tiles(stage(searching), texts_per_block), keep))
-        .groupBy(*_TEXT, "other_text", "similar_id")
-        .agg(F.max("similarity").alias("similarity"))
+def _tiles(vectors: DataFrame, texts_per_block: int) -> DataFrame:
+    """Let every share of a town's texts search every block of them. A small town is one tile."""
+    sizes = vectors.groupBy("town_id").agg(
+        F.ceil(F.count("*") / min(texts_per_block, _TEXTS_PER_SHARE)).alias("shares"),
+        F.ceil(F.count("*") / texts_per_block).alias("blocks"),
     )
+    share, block = (F.pmod(F.xxhash64("text"), F.col(count)) for count in ("shares", "blocks"))
 
+    def tile(row: Column, column: Column) -> Column:
+        return F.struct(row.alias("share"), column.alias("block"))
 
-def search_tiles(vectors: DataFrame, texts_per_block: int) -> DataFrame:
-    """Tiles of probes and targets in which each text meets all that could reach its `floor`."""
-    word, shelf = ["town_id", "term"], ["town_id", "term", "band"]
-    entry = F.inline(F.arrays_zip("terms", "reaches")).alias("term", "reach")
-    postings = vectors.select(*_TEXT, "floor", entry)
-    shared = postings.groupBy(*word).count().where(F.col("count") > 1)
-    band = F.when(F.col("count") > _UNBANDED_TEXTS, F.ceil(F.col("reach") * _BANDS)).otherwise(0)
-    targets = stage(lookup_join(postings, shared, word).withColumn("band", band))
-
-    blocks = F.ceil(F.count("*") / texts_per_block)
-    shelves = targets.groupBy(*shelf).agg(F.max("reach").alias("best"), blocks.alias("columns"))
-    probes = stage(
-        lookup_join(targets.drop("band"), shelves, word).where("reach * best >= floor")
+    tiles = F.array_union(
+        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: tile(share, other)),
+        F.transform(F.sequence(F.lit(0), F.col("shares") - 1), lambda other: tile(other, block)),
     )
-    grids = stage(probes.groupBy(*shelf, "columns").agg(blocks.alias("rows")))
-
-    def placed(side: DataFrame, is_probe: bool, own: str, other: str) -> DataFrame:
-        return (
-            side.select("text", *shelf)
-            .join(grids, shelf)
-            .withColumn(own, F.pmod(F.xxhash64("text"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select(*_TEXT, F.array(*shelf, "rows", "columns").alias("tile"))
-            .withColumns({"is_probe": F.lit(is_probe), "is_target": F.lit(not is_probe)})
-        )
-
-    sides = placed(probes, True, "rows", "columns"), placed(targets, False, "columns", "rows")
-    return union_all(sides).join(vectors, _TEXT)
-
-
-def _score(tiles: DataFrame, keep: int) -> DataFrame:
     return (
-        tiles.select("tile", *_TEXT, "id", "terms", "weights", "is_probe", "is_target", "floor")
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: _best_matches(tile, keep),
-            "town_id bigint, text binary, other_text binary, similar_id string, similarity double",
-        )
+        lookup_join(vectors, sizes, ["town_id"])
+        .select("*", F.inline(tiles))
+        .withColumns({"searches": F.col("share") == share, "is_indexed": F.col("block") == block})
     )
 
 
 def _best_matches(tile: pa.Table, keep: int) -> pa.Table:
-    """Each probe's `keep` best targets in a tile, as far as they are above its floor."""
-    probes, targets = tile.filter(tile["is_probe"]), tile.filter(tile["is_target"]).sort_by("id")
-    return _best_per_row(_cosines(probes, targets), probes, targets, keep)
-
-
-def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """The dot products of two sets of sparse vectors, visiting only the terms they share."""
-    left_rows, left_terms, left_weights = _entries(left)
-    by_term = np.argsort(_entries(right)[1])
-    right_rows, right_terms, right_weights = (column[by_term] for column in _entries(right))
-    firsts = np.searchsorted(right_terms, left_terms, "left")
-    counts = np.searchsorted(right_terms, left_terms, "right") - firsts
-
-    cosines = np.zeros(len(left) * len(right))
-    for start in range(0, len(left_terms), _ENTRIES_PER_PASS):
-        part = slice(start, start + _ENTRIES_PER_PASS)
-        shared = counts[part]
-        partners = np.repeat(firsts[part] + shared - np.cumsum(shared), shared)
-        partners += np.arange(len(partners))
-        offset = left_rows[start] * len(right)
-        cells = np.repeat(left_rows[part] * len(right) - offset, shared) + right_rows[partners]
-        sums = np.bincount(cells, np.repeat(left_weights[part], shared) * right_weights[partners])
-        cosines[offset : offset + len(sums)] += sums
-    return cosines.reshape(len(left), len(right))
-
-
-def _entries(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term and weight of every non-zero entry."""
+    """Each searching text's `keep` best matches among the indexed ones, ties to the least id."""
+    texts, others = tile.filter(tile["searches"]), tile.filter(tile["is_indexed"]).sort_by("id")
+    rows, columns, similarities = [], [], []
+    for row, (contenders, cosines) in enumerate(_contenders(texts, others, keep)):
+        best = np.argsort(-cosines.round(_TIE_DECIMALS), kind="stable")
+        best = best[cosines[best] > 0][:keep]
+        rows += [row] * len(best)
+        columns += contenders[best].tolist()
+        similarities += cosines[best].tolist()
+    texts = texts.select(_TEXT).take(pa.array(rows, pa.int64()))
+    others = others.select(["text", "id"]).take(pa.array(columns, pa.int64()))
     return (
-        pc.list_parent_indices(texts["terms"]).to_numpy(),
-        pc.list_flatten(texts["terms"]).to_numpy(),
-        pc.list_flatten(texts["weights"]).to_numpy(),
+        texts.append_column("other_text", others["text"])
+        .append_column("similar_id", others["id"])
+        .append_column("similarity", pa.array(similarities, pa.float64()))
     )
 
 
-def _best_per_row(cosines: np.ndarray, texts: pa.Table, others: pa.Table, keep: int) -> pa.Table:
-    """`others` are sorted by id and argmax takes the first maximum, so ties go to the least id."""
-    scores = np.ascontiguousarray(cosines).round(_TIE_DECIMALS)
-    best = np.empty((min(keep, len(others)), len(texts)), dtype=np.int64)
-    every_row = np.arange(len(texts))
-    for choice in best:
-        choice[:] = scores.argmax(axis=1)
-        scores[every_row, choice] = -1
-    place, rows = np.nonzero(cosines[every_row, best] > texts["floor"].to_numpy())
-    columns = best[place, rows]
-    return pa.table(
-        {
-            "town_id": texts["town_id"].take(rows),
-            "text": texts["text"].take(rows),
-            "other_text": others["text"].take(columns),
-            "similar_id": others["id"].take(columns),
-            "similarity": cosines[rows, columns],
-        }
-    )
+def _contenders(
+    texts: pa.Table, others: pa.Table, keep: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the ascending rows of `others` that may be among its best, with cosines."""
+    terms, counts = np.unique(pc.list_flatten(others["terms"]).to_numpy(), return_counts=True)
+    common = np.sort(terms[np.argsort(-counts)[:_COMMON_TERMS]])
+    dense, rows, terms, weights = _split(texts, common)
+    other_dense, *postings = _split(others, common)
+    by_term = np.argsort(postings[1])
+    other_rows, other_terms, other_weights = (column[by_term] for column in postings)
+    firsts = np.searchsorted(other_terms, terms, "left")
+    lengths = np.searchsorted(other_terms, terms, "right") - firsts
+    norms, other_norms = (np.linalg.norm(part, axis=1) for part in (dense, other_dense))
+    by_norm = np.argsort(other_norms)
+    rising_norms, sums = other_norms[by_norm], np.zeros(len(others))
+
+    for row, own in enumerate(pairwise(np.searchsorted(rows, np.arange(len(texts) + 1)))):
+        own = slice(*own)
+        places = np.repeat(firsts[own] + lengths[own] - lengths[own].cumsum(), lengths[own])
+        places += np.arange(len(places))
+        met = other_rows[places]
+        np.add.at(sums, met, np.repeat(weights[own], lengths[own]) * other_weights[places])
+        met = _distinct(met)
+        leaders = met[sums[met] >= _nth_largest(sums[met], _LEADERS_PER_MATCH * keep)]
+        floor = _nth_largest(sums[leaders] + other_dense[leaders] @ dense[row], keep) - _TIE_SLACK
+        contenders = met[sums[met] + norms[row] * other_norms[met] >= floor]
+        if norms[row]:
+            by_common_words = by_norm[np.searchsorted(rising_norms, floor / norms[row]) :]
+            contenders = _distinct(np.concatenate([contenders, by_common_words]))
+        yield contenders, sums[contenders] + other_dense[contenders] @ dense[row]
+        sums[met] = 0
+
+
+def _split(texts: pa.Table, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A matrix of the weights of the common terms; then the row, term and weight of all others."""
+    rows = pc.list_parent_indices(texts["terms"]).to_numpy().astype(np.int32)
+    terms, weights = (pc.list_flatten(texts[name]).to_numpy() for name in ("terms", "weights"))
+    is_common, dense = np.isin(terms, common), np.zeros((len(texts), len(common)))
+    dense[rows[is_common], np.searchsorted(common, terms[is_common])] = weights[is_common]
+    return dense, rows[~is_common], terms[~is_common], weights[~is_common]
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    rows = np.sort(rows)
+    return np.concatenate([rows[:1], rows[1:][rows[1:] != rows[:-1]]])
+
+
+def _nth_largest(scores: np.ndarray, n: int) -> float:
+    return np.partition(scores, -n)[-n] if len(scores) >= n else 0.0

@@ -8,6 +8,7 @@ as imported only after all of them, so a stopped import is simply run again.
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from placegraph.operators.relational import lookup_join, union_all
 from placegraph.schemas import Schema
 from placegraph.sources import graph_folders
 from placegraph.sources.keyed_table import KeyedTable
-from placegraph.workspace import for_each, releases_stages, stage_by_date, stage_counting
+from placegraph.workspace import for_each, releases_stages, stage_by_date, stage_measuring
 
 log = logging.getLogger(__name__)
 
@@ -109,24 +110,34 @@ def import_folder(folder: str, store: GraphStore) -> int:
 def import_files(files: DataFrame, store: GraphStore) -> int:
     """Import those files that have not gone in yet, whatever their date; return their number."""
     ledger = store.imported_files
-    waiting, count = stage_counting(files.join(ledger.read(), list(ledger.keys), "left_anti"))
-    if not count:
-        return 0
-    (nodes, node_days), (edges, edge_days) = for_each(
+    parsers = {"nodes": graph_files.node_records, "edges": graph_files.edge_records}
+    waiting, counts = stage_measuring(
+        files.join(ledger.read(), list(ledger.keys), "left_anti"),
+        files=F.count("*"),
+        **{kind: F.count_if(F.col("file_name").startswith(kind)) for kind in parsers},
+    )
+    parsed = for_each(
         store.spark,
-        [graph_files.node_records, graph_files.edge_records],
-        lambda parse: stage_by_date(parse(waiting), "export_date"),
-    ).values()
-    for day in sorted({*node_days, *edge_days}):
-        of_day = F.col("export_date") == day
-        if day in node_days:
-            _merge_nodes(graph_files.usable(nodes).where(of_day), store.node_table)
-        if day in edge_days or store.edge_table.version() is not None:
-            _merge_edges(graph_files.usable(edges).where(of_day), store)
+        [kind for kind in parsers if counts[kind]],
+        lambda kind: stage_by_date(parsers[kind](waiting), "export_date"),
+    )
+
+    def offered(kind: str, day: date) -> DataFrame:
+        records = parsed[kind][0] if kind in parsed else parsers[kind](waiting.limit(0))
+        return graph_files.usable(records).where(F.col("export_date") == day)
+
+    for day in sorted({day for _, days in parsed.values() for day in days}):
+        if "nodes" in parsed:
+            _merge_nodes(offered("nodes", day), store.node_table)
+        if "edges" in parsed or store.edge_table.version() is not None:
+            _merge_edges(offered("edges", day), store)
         log.info("Merged the files exported on %s", day)
-    store.skipped.upsert(graph_files.problems(nodes, edges).fillna({"position": 0}))
-    ledger.upsert(waiting)
-    return count
+    if parsed:
+        problems = graph_files.problems(*(records for records, _ in parsed.values()))
+        store.skipped.upsert(problems.fillna({"position": 0}))
+    if counts["files"]:
+        ledger.upsert(waiting)
+    return counts["files"]
 
 
 def _merge_nodes(records: DataFrame, table: KeyedTable) -> None:

@@ -55,16 +55,17 @@ class Festival:
 
     def raw(self, datasets: Sequence[str] = DATASETS) -> dict[str, DataFrame]:
         """Each town's chosen snapshot, uncleaned."""
-        return {name: self._choose(rows) for name, rows in self.bronze(datasets).items()}
+        return for_each(self.spark, datasets, self._raw)
 
     def shows(self, keep: Sequence[Column | str] = ()) -> DataFrame:
-        return cleaning.clean(self._choose(self.inputs.bronze("shows")), "shows", keep=keep)
+        return cleaning.clean(self._raw("shows"), "shows", keep=keep)
 
     def places(self, datasets: Sequence[str] = PLACE_DATASETS) -> dict[str, DataFrame]:
-        raw = self.raw([dataset for dataset in datasets if dataset not in self._places])
-        self._places |= for_each(
-            self.spark, raw, lambda name: stage(cleaning.clean(raw[name], name, self.towns))
-        )
+        def clean(dataset: str) -> DataFrame:
+            return stage(cleaning.clean(self._raw(dataset), dataset, self.towns))
+
+        missing = [dataset for dataset in datasets if dataset not in self._places]
+        self._places |= for_each(self.spark, missing, clean)
         return {dataset: self._places[dataset] for dataset in datasets}
 
     def venues(self) -> DataFrame:
@@ -93,3 +94,6 @@ class Festival:
         self, start: date = FESTIVAL_START, end: date = FESTIVAL_END
     ) -> DataFrame:
         return calendar.timed_performances(self.shows(), self.venues(), start, end)
+
+    def _raw(self, dataset: str) -> DataFrame:
+        return self._choose(self.inputs.bronze(dataset))

@@ -37,8 +37,9 @@ def ingest_job(spark: SparkSession, data_dir: Location) -> DataFrame:
 def clean_job(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Write the five Silver tables and account, per town, for every row read."""
     inputs, lake = InputTables(spark, data_dir), scratch_lake(spark)
-    clean.clean(inputs, lake)
-    return clean.account(inputs, lake)
+    raw = clean.newest_snapshots(inputs, lake)
+    clean.write_silver(raw, inputs, lake)
+    return clean.account(raw, inputs, lake)
 
 
 @releases_stages
@@ -72,7 +73,7 @@ def load_job(spark: SparkSession, data_dir: Location) -> DataFrame:
 
     def prepare(choose: Callable[[DataFrame], DataFrame]) -> Lake:
         lake = scratch_lake(spark)
-        raw = {dataset: choose(inputs.bronze(dataset)) for dataset in DATASETS}
+        raw = for_each(spark, DATASETS, lambda dataset: choose(inputs.bronze(dataset)))
         clean.write_silver(raw, inputs, lake)
         transform.build_graph(lake)
         return lake

@@ -88,7 +88,7 @@ def test_ingested_rows_are_accounted_for_and_quarantined_like_given_ones(inputs,
     ingest.ingest(inputs, lake, ["shows"])
     written = clean.clean(inputs, lake, ["shows"])["shows"]
     rejects = clean.quarantine(inputs, lake, ["shows"])["shows"]
-    accounts = rows(clean.account(inputs, lake, ["shows"]))
+    accounts = rows(clean.account(clean.newest_snapshots(inputs, lake, ["shows"]), inputs, lake))
     assert max(town["snapshot_date"] for town in accounts) > date(2026, 7, 10)
     assert sum(town["rows_read"] for town in accounts) == written + rejects.count() > written
 

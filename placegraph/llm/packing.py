@@ -13,14 +13,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegraph.llm.arrays import ODD, mix, owners_of, ranges, struct_column
-from placegraph.llm.corpus import doc_id, text_function, whole_text
+from placegraph.llm.corpus import doc_id, text_function
+from placegraph.llm.tokens import word_tokens
 from placegraph.llm.words import split_at_blanks
-from placegraph.workspace import stage_counting
+from placegraph.workspace import releases_stages, stage, stage_counting
 
+_MEASURED = "cluster long, n_tokens long"
 _PIECE = "doc_id long, source string, cluster long, piece long, token_start long, n_tokens long"
 
 # A bin's id is its shard followed by so many bits for its number in the shard.
@@ -40,7 +42,7 @@ def measure(documents: DataFrame) -> DataFrame:
     Texts with the same words, whatever the white space and the case of A to Z, form a `cluster`.
     A text without words, or null, is a single token and in no cluster.
     """
-    measured = text_function(_measure, "cluster long, n_tokens long").alias("measured")
+    measured = text_function(_measure, _MEASURED).alias("measured")
     return documents.select(doc_id(), "source", measured).select("doc_id", "source", "measured.*")
 
 
@@ -137,19 +139,54 @@ def best_fit(
 
 def sequences(documents: DataFrame, placements: DataFrame, end: str = "<|end|>") -> DataFrame:
     """The `tokens` of each `bin_id`, for documents with unique ids that `measure` has sized."""
-    words = F.regexp_extract_all(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    items = documents.select(doc_id(), doc_id().alias("origin"), word_tokens(end).alias("tokens"))
+    return _assemble(items, placements).select("bin_id", "tokens")
+
+
+@releases_stages
+def training_sequences(
+    documents: DataFrame, tokens: Column, capacity: int = 2048, per_source: int = 2
+) -> DataFrame:
+    """Tokenise documents once, by an expression of the `tokens` module, and `pack` them.
+
+    Clusters are those of `measure`. Every row is packed whole, also if its id is null or repeated.
+
+    Returns a row per `bin_id`: its `tokens`, and for each piece in it, in order, the `doc_ids` and
+    the `lengths`, from which a trainer builds its attention mask.
+    """
+    items = stage(
+        documents.select(
+            doc_id().alias("origin"),
+            "source",
+            text_function(_measure, _MEASURED)["cluster"].alias("cluster"),
+            tokens.alias("tokens"),
+        ).withColumns({"doc_id": F.monotonically_increasing_id(), "n_tokens": F.size("tokens")})
+    )
+    return _assemble(items, pack(items, capacity, per_source))
+
+
+def _assemble(items: DataFrame, placements: DataFrame) -> DataFrame:
+    """Cut the `tokens` of each item before they are dealt to bins, so that each moves once."""
+
+    def piece(cut: Column) -> Column:
+        tokens = F.slice("tokens", cut["token_start"].cast("int") + 1, cut["n_tokens"].cast("int"))
+        return cut.withField("tokens", tokens)
+
     cuts = placements.groupBy("doc_id").agg(
         F.collect_list(F.struct("bin_id", "bin_offset", "token_start", "n_tokens")).alias("cuts")
     )
-    piece = F.slice("tokens", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", piece.alias("tokens"))))
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "origin", "n_tokens", "tokens")))
     return (
-        documents.select(doc_id(), "text")
-        .join(cuts, "doc_id")
-        .select("cuts", F.array_append(words, end).alias("tokens"))
-        .select("tokens", F.inline("cuts"))
+        items.join(cuts, "doc_id")
+        .select("origin", F.inline(F.transform("cuts", piece)))
         .groupBy("bin_id")
-        .agg(F.flatten(in_order["tokens"]).alias("tokens"))
+        .agg(in_order.alias("pieces"))
+        .select(
+            "bin_id",
+            F.flatten("pieces.tokens").alias("tokens"),
+            F.col("pieces.origin").alias("doc_ids"),
+            F.col("pieces.n_tokens").alias("lengths"),
+        )
     )
 
 

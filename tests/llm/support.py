@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from tests.support.tables import sample_dir
 
@@ -58,6 +60,18 @@ def frame(spark: SparkSession, documents: Iterable[Document], partitions: int =
     return spark.createDataFrame(table).repartition(partitions)
 
 
+def byte_vocabulary(folder: Path) -> str:
+    """A vocabulary file with an id per byte and 256 for the end, which asks for truncation."""
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    tokenizer = Tokenizer(models.BPE({letter: n for n, letter in enumerate(alphabet)}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.decoder = decoders.ByteLevel()
+    tokenizer.add_special_tokens(["<|endoftext|>"])
+    tokenizer.enable_truncation(16)
+    tokenizer.save(str(folder / "bytes.json"))
+    return str(folder / "bytes.json")
+
+
 def sample(table: str, *columns: str, size: str = "sf0.001") -> list[tuple]:
     rows = pq.read_table(f"{sample_dir(size)}/{table}.parquet", columns=list(columns))
     return list(zip(*(rows[name].to_pylist() for name in columns), strict=True))

@@ -1,8 +1,13 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
-from placegraph.llm.packing import best_fit, measure, pack, sequences
-from tests.llm.support import bag, frame, odd_documents, prose
+import pytest
+from tokenizers import Tokenizer
+
+from placegraph.llm.packing import best_fit, measure, pack, sequences, training_sequences
+from placegraph.llm.tokens import token_ids, word_tokens
+from tests.llm.support import bag, byte_vocabulary, frame, odd_documents, prose
 
 ITEMS = "doc_id long, source string, cluster long, n_tokens long"
 
@@ -69,3 +74,30 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     for row in sorted(placements.collect(), key=lambda row: row.piece):
         restored[row.doc_id] += bins[row.bin_id][row.bin_offset : row.bin_offset + row.n_tokens]
     assert bag(restored.values()) == bag([*text.split(), "$"] for _, text in documents)
+
+
+def test_sequences_of_token_ids_hold_every_piece_of_every_row(spark, tmp_path):
+    vocabulary, capacity = byte_vocabulary(tmp_path), 1000
+    documents = [*odd_documents(), (1, "no <|endoftext|> here")]
+    rows = training_sequences(frame(spark, documents), token_ids(vocabulary), capacity).collect()
+    assert all(sum(row.lengths) == len(row.tokens) <= capacity for row in rows)
+    found = [
+        (doc_id, *row.tokens[end - length : end])
+        for row in rows
+        for doc_id, length, end in zip(row.doc_ids, row.lengths, accumulate(row.lengths))
+    ]
+
+    tokenizer, expected = Tokenizer.from_file(vocabulary), []
+    tokenizer.no_truncation()
+    tokenizer.encode_special_tokens = True
+    for doc_id, text in documents:
+        ids = [*tokenizer.encode(text or "").ids, 256]
+        assert len(ids) == len((text or "").encode()) + 1
+        expected += [(doc_id, *ids[at : at + capacity]) for at in range(0, len(ids), capacity)]
+    assert bag(found) == bag(expected)
+    assert training_sequences(frame(spark, []), word_tokens()).collect() == []
+
+
+def test_a_vocabulary_needs_the_end_token(tmp_path):
+    with pytest.raises(ValueError, match="no token"):
+        token_ids(byte_vocabulary(tmp_path), end="</s>")

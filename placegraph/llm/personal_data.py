@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegraph.llm.corpus import row_key, whole_text
+from placegraph.llm.corpus import row_key, unused_name, whole_text
+from placegraph.llm.masking import masked_text
 from placegraph.operators.relational import lookup_join
 from placegraph.workspace import releases_stages, stage, stage_counting
 
@@ -103,6 +104,34 @@ def find_personal_data(
     between kinds goes to the earlier. A null or empty text has no spans. Copies of a text give
     a pattern no further support.
     """
+    return (
+        documents.select(row_key())
+        .join(_spans_by_row(documents, bootstrapping), "row", "left")
+        .select("row.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+    )
+
+
+@releases_stages
+def redact_personal_data(
+    documents: DataFrame, bootstrapping: Bootstrapping = Bootstrapping()
+) -> DataFrame:
+    """Replace what `find_personal_data` finds in `text` by its kind, such as `[PHONE]`.
+
+    Overlapping spans share one mask. All rows and columns stay. A text without personal data is
+    untouched, and a null one stays null.
+    """
+    key, spans = unused_name(documents, "row"), unused_name(documents, "spans")
+    text = masked_text(F.col(spans), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
+    return (
+        documents.withColumn(key, row_key())
+        .join(_spans_by_row(documents, bootstrapping).toDF(key, spans), key, "left")
+        .withColumn("text", text)
+        .drop(key, spans)
+    )
+
+
+def _spans_by_row(documents: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
+    """The `spans` of each `row` key that has any."""
     mentions = stage(find_mentions(documents))
     patterns = learn_patterns(mentions, bootstrapping)
     rank = F.array_position(F.array(*(F.lit(seed.kind) for seed in SEEDS)), F.col("kind"))
@@ -120,12 +149,7 @@ def find_personal_data(
     )
     span = F.struct("kind", "start", "end", "seed", "confidence").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct(~F.col("seed"), rank, span)))["span"]
-    found = stage(seeds.unionByName(learned).groupBy("row").agg(in_order.alias("spans")))
-    return (
-        documents.select(row_key())
-        .join(found, "row", "left")
-        .select("row.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
-    )
+    return stage(seeds.unionByName(learned).groupBy("row").agg(in_order.alias("spans")))
 
 
 def find_mentions(documents: DataFrame) -> DataFrame:

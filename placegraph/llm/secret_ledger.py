@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegraph.llm.corpus import text_digest, unused_name, whole_text
+from placegraph.llm.masking import masked_text
 from placegraph.sources import folders
 from placegraph.workspace import releases_stages, stage, stage_measuring
 
@@ -142,14 +143,7 @@ class Ledger:
         All rows and columns stay. A text without secrets is untouched, and a null one stays null.
         """
         secrets = unused_name(documents, "secrets")
-
-        def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-            pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-            return pa.array([text and _mask(text, found, mask) for text, found in pairs], "string")
-
-        # Only texts with secrets are handed to Python.
-        affected = F.when(F.size(secrets) > 0, whole_text())
-        text = F.coalesce(F.arrow_udf(masked, "string")(affected, secrets), "text")
+        text = masked_text(F.col(secrets), lambda _: F.lit(mask))
         return self.scan(documents, secrets).withColumn("text", text).drop(secrets)
 
     def _current_secrets(self, findings: Column) -> Column:
@@ -191,12 +185,3 @@ def _scan_blobs(
                 findings[row.as_py()] += [(version, *span) for span in rule.spans(text.as_py())]
         found = pa.array(findings, pa.list_(_FINDING))
         yield batch.select(["digest", "rules"]).append_column("findings", found)
-
-
-def _mask(text: str, spans: Iterable[dict], mask: str) -> str:
-    parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], mask]
-        done = max(done, span["end"])
-    return "".join(parts) + text[done:]

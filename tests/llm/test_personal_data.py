@@ -3,7 +3,12 @@ import random
 import re
 
 from placegraph.llm import queries
-from placegraph.llm.personal_data import Bootstrapping, find_mentions, find_personal_data
+from placegraph.llm.personal_data import (
+    Bootstrapping,
+    find_mentions,
+    find_personal_data,
+    redact_personal_data,
+)
 from tests.llm.support import bag, frame, odd_documents, sample
 from tests.support.session import executed_plan
 
@@ -87,3 +92,19 @@ def test_trust_spreads_from_seeds_to_patterns_to_unseen_identifiers(spark):
 
 def test_an_empty_table_has_no_personal_data(spark):
     assert find_personal_data(frame(spark, [])).collect() == []
+
+
+def test_redaction_masks_seeds_and_discoveries_and_keeps_all_else(spark):
+    seeded = [(n, f"é ring me on +1 202 555 01{n:02}") for n in range(12)]
+    others = [(20, "so ring me on 555-0199 😀"), (21, "Write to ada@example.org.")]
+    documents = frame(spark, [*seeded, *others, *odd_documents()])
+    redacted = redact_personal_data(documents, Bootstrapping(iterations=1))
+    assert redacted.dtypes == documents.dtypes
+    assert bag(row[:2] for row in redacted.collect()) == bag(
+        [
+            *((n, "é ring me on [PHONE]") for n, _ in seeded),
+            (20, "so ring me on [PHONE] 😀"),
+            (21, "Write to [EMAIL]."),
+            *odd_documents(),
+        ]
+    )

@@ -2,15 +2,23 @@
 
     <<beginOptional>> ... <<endOptional>>    may be left out; regions nest
     <<var;name="holder";words=1-20>>         any 1 to 20 words
-    <<var;name="verb";match="is|are">>       one of the given phrases
+    <<var;name="verb";match="is|are">>       one of the phrases that the expression spells out
+    <<var;name="year";match=".{0,20}">>      free text: any words, or none
+
+Expressions of literals, groups, `|` and `?` are spelled out. Any other stands for free text of up
+to forty words, or for `.{m,n}` one word per five characters. An `original` attribute, as in the
+templates of the SPDX License List, is ignored.
 
 All other wording is mandatory and must match word for word. Punctuation, spacing and case are
-ignored, as the SPDX matching guidelines ask.
+ignored, as the SPDX matching guidelines ask. If free text precedes the first mandatory word, such
+as a copyright line, the match begins at that word.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -19,8 +27,18 @@ from placegraph.llm.words import split_at_punctuation
 # The key of a transition that takes any word. No word has this hash in practice.
 ANY_WORD = 0
 
-_FREE_TEXT = re.compile(r'var;name="\w+";words=(\d+)-(\d+)')
-_CHOICE = re.compile(r'var;name="\w+";match="([^"]*)"')
+_FREE_TEXT_WORDS = 40
+_CHARACTERS_PER_WORD = 5
+
+_COUNTED = re.compile(r'var;name="\w+";words=(\d+)-(\d+)')
+_REPLACEABLE = re.compile(r'var;.*;\s*match="(.*)"\s*', re.DOTALL)
+_TEMPLATE_SUFFIX = ".template.txt"
+
+
+def read_templates(folder: str) -> list[tuple[str, str]]:
+    """The label and markup of each `<label>.template.txt` in a local folder."""
+    files = sorted(file for file in Path(folder).iterdir() if file.name.endswith(_TEMPLATE_SUFFIX))
+    return [(f.name.removesuffix(_TEMPLATE_SUFFIX).lower(), f.read_text("utf-8")) for f in files]
 
 
 class Automaton:
@@ -29,21 +47,20 @@ class Automaton:
     def __init__(self, markup: str) -> None:
         self.moves: list[dict[int, set[int]]] = [defaultdict(set)]
         reached, skipping = {0}, []
-        for index, part in enumerate(re.split("<<(.*?)>>", markup, flags=re.DOTALL)):
+        for index, part in enumerate(_parts(markup)):
             if index % 2 == 0:
                 reached = self._chain(reached, _hashes(part))
-            elif part == "beginOptional":
+            elif part.startswith("beginOptional"):
                 skipping.append(reached)
             elif part == "endOptional" and skipping:
                 reached = reached | skipping.pop()
-            elif choice := _CHOICE.fullmatch(part):
-                ends = [self._chain(reached, _hashes(phrase)) for phrase in choice[1].split("|")]
-                reached = set().union(*ends)
-            elif free := _FREE_TEXT.fullmatch(part):
-                reached = last = self._chain(reached, [ANY_WORD] * int(free[1]))
-                for _ in range(int(free[2]) - int(free[1])):
+            elif counts := _word_counts(part):
+                reached = last = self._chain(reached, [ANY_WORD] * counts[0])
+                for _ in counts[1:]:
                     last = self._chain(last, [ANY_WORD])
                     reached = reached | last
+            elif phrases := _phrases(part):
+                reached = set().union(*(self._chain(reached, _hashes(one)) for one in phrases))
             else:
                 raise ValueError(f"Unexpected markup in a licence template: <<{part}>>")
         self.accepting = reached
@@ -89,5 +106,47 @@ class Automaton:
         return reached
 
 
+def _parts(markup: str) -> list[str]:
+    """Wording and tags by turns, without a heading that holds free text."""
+    parts, depth = re.split("<<(.*?)>>", markup, flags=re.DOTALL), 0
+    for index, part in enumerate(parts):
+        if index % 2:
+            depth += part.startswith("beginOptional") - (part == "endOptional")
+        elif not depth and _hashes(part):
+            return parts[index:] if any(map(_word_counts, parts[1:index:2])) else parts
+    return parts
+
+
+def _word_counts(tag: str) -> range | None:
+    """How many words may stand in a region of free text; None for any other tag."""
+    if counted := _COUNTED.fullmatch(tag):
+        return range(int(counted[1]), int(counted[2]) + 1)
+    if not (region := _REPLACEABLE.fullmatch(tag)) or _phrases(tag):
+        return None
+    limit = re.fullmatch(r"\.\{\d+,(\d+)\}", region[1])
+    most = math.ceil(int(limit[1]) / _CHARACTERS_PER_WORD) if limit else _FREE_TEXT_WORDS
+    return range(most + 1)
+
+
+def _phrases(tag: str) -> list[str]:
+    """All that a replaceable region accepts, if its expression can be spelled out."""
+    if not (region := _REPLACEABLE.fullmatch(tag)):
+        return []
+    plain = re.sub(r"\\s\*", " ?", region[1].replace("(?:", "("))
+    plain = re.sub(r"\\s\+?|\\\W", " ", plain)
+    if re.search(r"[\\*+\[{]|\(\?", plain):
+        return []
+    return sorted(_spelled_out("(" + re.sub(r"([^)])\?", r"(\1)?", plain) + ")"))
+
+
+def _spelled_out(expression: str) -> set[str]:
+    innermost = re.search(r"\(([^()]*)\)(\?)?", expression)
+    if not innermost:
+        return {expression}
+    before, after = expression[: innermost.start()], expression[innermost.end() :]
+    options = innermost[1].split("|") + ([""] if innermost[2] else [])
+    return set().union(*(_spelled_out(before + option + after) for option in options))
+
+
 def _hashes(wording: str) -> list[int]:
     return split_at_punctuation(pa.array([wording.lower()])).hashes.tolist()

@@ -1,11 +1,12 @@
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placegraph.llm import queries
-from placegraph.llm.license_markup import Automaton
+from placegraph.llm.license_markup import Automaton, read_templates
 from placegraph.llm.license_texts import TEMPLATES
 from placegraph.llm.licenses import scan_licenses
 from placegraph.llm.words import hash_words
@@ -85,3 +86,34 @@ def test_the_report_equals_a_plain_phrase_search(spark, tmp_path):
     assert bag(row[:6] for row in rows) == bag(expected)
     assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} for row in rows)
     assert scan_licenses(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("expression", [r"ab?|c", r"(?:a|b\s+c)(\sa)?", r"((a|b)c?)?", r"a\s*b"])
+def test_a_spelled_out_region_accepts_what_its_expression_does(expression):
+    automaton = Automaton(f'x y <<var;name="n";original="a";match="{expression}">> z')
+    for letters in product("abc ", repeat=5):
+        words = "".join(letters).split()
+        accepted = automaton.longest_match(hash_words(["x", "y", *words, "z"])) > 0
+        assert accepted == bool(re.fullmatch(expression, " ".join(words)))
+
+
+def test_templates_in_the_published_format_are_read_from_a_folder(spark, tmp_path):
+    # This licence is made up for the test.
+    (tmp_path / "Tea-1.0.template.txt").write_text(
+        '<<beginOptional;name="title">>Tea License<<endOptional>>\n'
+        '<<var;name="copyright";original="Copyright <year> <owner>";match=".{0,5000}">>\n'
+        'You may brew this <<var;name="work";original="work";match="works?|software">> if\n'
+        '<<var;name="bullet";original="1.";match=".{0,10}">> you thank\n'
+        '<<var;name="owner";original="the owner";match=".+">> in writing.'
+    )
+    grant = "You may brew this software if (a) you thank Made-Up Ltd. in writing"
+    texts = [
+        f"Tea License\nCopyright 2001 Nobody\n{grant}.",
+        grant.replace("software", "song"),
+        grant.replace("(a)", "and only if"),
+        grant.replace("thank", "pay"),
+    ]
+    templates = read_templates(str(tmp_path))
+    first, *others = sorted(scan_licenses(frame(spark, enumerate(texts)), templates).collect())
+    assert [(m.label, texts[0][m.start : m.end]) for m in first.licenses] == [("tea-1.0", grant)]
+    assert [row.licenses for row in others] == [[], [], []]

@@ -41,14 +41,21 @@ UNITS = """
 # Words that often open a sentence, and so are no names even with a capital.
 SENTENCE_OPENERS = """
     a after all an and are as at before but by calculate can compute did do does during each every
-    find for from given he her his how i if in is it its of on she so solve suppose that the their
-    then there these they this to we what when where which while who why with you
+    find for from given how i if in is it its of on so solve suppose that the then there these this
+    to we what when where which while who why with you
 """.split()
 
-_LITERAL, _NUMBER, _NAME, _UNIT, _OPENER = range(5)
-_PLACEHOLDERS = hash_words(["", "<number>", "<name>", "<unit>"])
+# These change along with a name. A template reads them all as one word, and they are no slots,
+# since "his" and "him" may both turn into "her".
+PRONOUNS = """
+    he him his himself she her hers herself they them their theirs themselves
+""".split()
+
+_LITERAL, _NUMBER, _NAME, _UNIT, _PRONOUN, _OPENER = range(6)
+_PLACEHOLDERS = hash_words(["", "<number>", "<name>", "<unit>", "<pronoun>"])
 _LEXICON = {
     **dict.fromkeys(SENTENCE_OPENERS, _OPENER),
+    **dict.fromkeys(PRONOUNS, _PRONOUN),
     **dict.fromkeys([*UNITS, *(f"{unit}s" for unit in UNITS)], _UNIT),
     **dict.fromkeys(NUMBER_WORDS, _NUMBER),
 }
@@ -189,14 +196,15 @@ def _readings(texts: pa.Array) -> tuple[Words, list[_Reading]]:
     types[(split_at_punctuation(texts).hashes != words.hashes) & (listed != _OPENER)] = _NAME
     types[(words.data[words.starts] - ord("0") < 10) | (listed == _NUMBER)] = _NUMBER
     types[(listed == _UNIT) & (np.roll(types, 1) == _NUMBER) & ~opens_text[:-1]] = _UNIT
+    types[listed == _PRONOUN] = _PRONOUN
 
     opens_token = opens_text.copy()
     opens_token[:-1] |= (types == _LITERAL) | (types != np.roll(types, 1))
     word_offsets = np.flatnonzero(opens_token)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes)])
     values, types = np.diff(sums[word_offsets]), types[word_offsets[:-1]]
-    is_slot = types != _LITERAL
-    tokens = np.where(is_slot, _PLACEHOLDERS[types], values)
+    is_slot = (types != _LITERAL) & (types != _PRONOUN)
+    tokens = np.where(types == _LITERAL, values, _PLACEHOLDERS[types])
     offsets = np.searchsorted(word_offsets, words.offsets)
     no_slots, each_word = np.zeros(count, bool), np.arange(count + 1)
     return words, [

@@ -71,3 +71,18 @@ def test_the_report_on_the_samples_equals_a_search_for_thirteen_words(spark, sma
     expected = {(n, bool(runs(text) & known)) for n, text in sample("documents", "doc_id", "text")}
     assert {row[:2] for row in queries.benchmark_leaks(spark, small_dir).collect()} == expected
     assert any(leaking for _, leaking in expected)
+
+
+def test_pronouns_may_change_along_with_a_name(spark):
+    question = (
+        "{0} has {1} pears in {3} bag. {2} gives {5} to {3} aunt, who thanks {4}. "
+        "{2} then eats one on {3} way home. How many are left to {4}?"
+    )
+    item = question.format("Tom", 12, "He", "his", "him", 5)
+    documents = [
+        (1, prose(1, 30) + question.format("Ada", 30, "She", "her", "her", 7)),
+        (2, "She has her bag, and he has his. They thank them on their way home to her aunt."),
+    ]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = sorted(contamination_report(frame(spark, documents), benchmark).collect())
+    assert [row.item_ids for row in rows] == [[1], []]

@@ -33,7 +33,8 @@ class BronzeTable:
         if not versions:
             return frames.empty(self.spark, schemas.SNAPSHOT)
         reader = self.spark.read.schema(schemas.ddl(schemas.SNAPSHOT))
-        return reader.parquet(f"{self.path}/index/version={versions[-1]}")
+        indexes = folders.complete_versions(self.spark, f"{self.path}/index")
+        return reader.parquet(indexes[max(versions)])
 
     def read(self, days_of: DataFrame | None = None) -> DataFrame:
         """All rows, or only those of the days that occur as a `snapshot_date` in `days_of`."""
@@ -55,16 +56,16 @@ class BronzeTable:
         """
         version = max(folders.complete_versions(self.spark, self.path), default=0) + 1
         index = self.index().union(written.select(*schemas.SNAPSHOT)).distinct()
-        index.write.parquet(f"{self.path}/index/version={version}", mode="overwrite")
+        index_path = folders.version_path(self.spark, f"{self.path}/index", version)
+        folders.marking_writer(index).parquet(index_path)
 
         days = snapshots.replace(self.read(written), frames.conform(rows, self.schema), written)
-        writer = folders.marking_writer(days).option("partitionOverwriteMode", "static")
-        writer.partitionBy("snapshot_date").json(f"{self.path}/version={version}", mode="overwrite")
+        writer = folders.marking_writer(days).partitionBy("snapshot_date")
+        writer.json(folders.version_path(self.spark, self.path, version))
 
     def _day_folders(self) -> dict[str, str]:
         current = {}
-        for version in folders.complete_versions(self.spark, self.path):
-            folder = f"{self.path}/version={version}"
+        for folder in folders.complete_versions(self.spark, self.path).values():
             for name in folders.matching(self.spark, folder, "snapshot_date=*"):
                 current[name.removeprefix("snapshot_date=")] = f"{folder}/{name}"
         return current

@@ -31,7 +31,22 @@ def complete_children(spark: SparkSession, folder: str, pattern: str) -> list[st
     return [found.split("/")[0] for found in matching(spark, folder, f"{pattern}/{_COMPLETE}")]
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of the fully written `version=<n>` subfolders, in ascending order."""
-    names = complete_children(spark, folder, "version=*")
-    return sorted(int(name.removeprefix("version=")) for name in names)
+def complete_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The fully written `version=<n>` subfolders by ascending number, each at its last attempt."""
+    attempts = sorted(
+        (int(name.removeprefix("version=")), len(name), name)
+        for name in complete_children(spark, folder, "version=*")
+    )
+    return {version: f"{folder}/{name}" for version, _, name in attempts}
+
+
+def version_path(spark: SparkSession, folder: str, version: int) -> str:
+    """An unused subfolder for a version. Each retry pads the number with one more zero.
+
+    What a stopped write left is thus never removed, and its straggling tasks cannot add files to
+    the attempt that follows it.
+    """
+    digits = str(version)
+    while matching(spark, folder, f"version={digits}"):
+        digits = f"0{digits}"
+    return f"{folder}/version={digits}"

@@ -32,8 +32,8 @@ def report(spark: SparkSession, lines: Iterable[Sequence], schema: Schema) -> Da
 
 
 def write_counting(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
-    """Overwrite a dataset through `save` and return its row count, taken during the write."""
+    """Write a dataset through `save` and return its row count, taken during the write."""
     counter = Observation()
     counted = rows.observe(counter, F.count("*").alias("rows"))
-    save(marking_writer(counted).mode("overwrite"))
+    save(marking_writer(counted))
     return counter.get["rows"]

@@ -31,15 +31,15 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The newest complete version, or None if nothing has been written."""
-        return max(self._versions("full") + self._versions("changes"), default=None)
+        return max(self._versions("full") | self._versions("changes"), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
         full = self._versions("full", before)
         if not full:
             return frames.empty(self.spark, self.schema)
-        rows = self._scan("full", full[-1:], self.schema)
-        pending = [version for version in self._versions("changes", before) if version > full[-1]]
+        rows = self._scan("full", [full[max(full)]], self.schema)
+        pending = [path for n, path in self._versions("changes", before).items() if n > max(full)]
         if not pending:
             return rows
         change_schema = {**self.schema, "deleted": "boolean", "version": "bigint"}
@@ -62,7 +62,7 @@ class KeyedTable:
             return
         changes = frames.conform(changes, {**self.schema, "deleted": "boolean"})
         full = self._versions("full")
-        pending = [other for other in self._versions("changes") if full and other > full[-1]]
+        pending = [other for other in self._versions("changes") if full and other > max(full)]
         if full and len(pending) < self.max_pending_changes:
             self._write("changes", version, changes)
         else:
@@ -79,16 +79,14 @@ class KeyedTable:
             return 0 if newest is None else newest + 1
         return version if newest is None or version > newest else None
 
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
+    def _versions(self, kind: str, before: int | None = None) -> dict[int, str]:
         versions = folders.complete_versions(self.spark, f"{self.path}/{kind}")
-        return [version for version in versions if before is None or version < before]
+        return {n: path for n, path in versions.items() if before is None or n < before}
 
-    def _scan(self, kind: str, versions: list[int], schema: Schema) -> DataFrame:
-        root = f"{self.path}/{kind}"
-        reader = self.spark.read.schema(schemas.ddl(schema)).option("basePath", root)
-        return reader.parquet(*(f"{root}/version={n}" for n in versions)).select(*schema)
+    def _scan(self, kind: str, paths: list[str], schema: Schema) -> DataFrame:
+        reader = self.spark.read.option("basePath", f"{self.path}/{kind}")
+        return reader.schema(schemas.ddl(schema)).parquet(*paths).select(*schema)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        # Overwriting only ever clears the remains of a write that was stopped.
-        writer = folders.marking_writer(rows).mode("overwrite")
-        writer.parquet(f"{self.path}/{kind}/version={version}")
+        path = folders.version_path(self.spark, f"{self.path}/{kind}", version)
+        folders.marking_writer(rows).parquet(path)

@@ -83,7 +83,7 @@ class Lake:
         folder = f"{self.root}/{table}"
         if not (versions := folders.complete_versions(self.spark, folder)):
             raise MissingDataError(f"No complete {table} at {folder}. {remedy}")
-        return f"{folder}/version={versions[-1]}"
+        return versions[max(versions)]
 
     def _read(self, table: str, schema: Schema, file_format: str, phase: str) -> DataFrame:
         path = self._current(table, f"Run the {phase} phase first.")
@@ -93,16 +93,17 @@ class Lake:
         return self._write(table, rows, **_PARQUET)
 
     def _write(self, table: str, rows: DataFrame, **options: str | bool) -> int:
-        version = max(folders.complete_versions(self.spark, f"{self.root}/{table}"), default=0) + 1
-        return self._save(f"{table}/version={version}", rows, **options)
+        folder = f"{self.root}/{table}"
+        version = max(folders.complete_versions(self.spark, folder), default=0) + 1
+        return self._save(folders.version_path(self.spark, folder, version), rows, **options)
 
     def _write_parts(self, table: str, rows: DataFrame, by: Sequence[str]) -> int:
         """Spark writes the new partitions aside, and moves them in when all tasks have ended."""
         options = {"partitionBy": list(by), "partitionOverwriteMode": "dynamic", **_PARQUET}
-        return self._save(table, rows.hint("rebalance", *by), **options)
+        balanced = rows.hint("rebalance", *by)
+        return self._save(f"{self.root}/{table}", balanced, mode="overwrite", **options)
 
-    def _save(self, folder: str, rows: DataFrame, **options: object) -> int:
-        path = f"{self.root}/{folder}"
+    def _save(self, path: str, rows: DataFrame, **options: object) -> int:
         count = frames.write_counting(rows, lambda writer: writer.save(path, **options))
         log.info("Wrote %d rows to %s", count, path)
         return count

@@ -114,6 +114,27 @@ def test_keyed_table_ignores_repeated_and_unfinished_versions(spark, tmp_path):
     assert values(table.read(), *PAIR) == [("a", 1), ("b", 4)]
 
 
+def test_a_retry_leaves_the_files_of_a_stopped_write_alone(spark, tmp_path):
+    lake, table = Lake(spark, str(tmp_path)), KeyedTable(spark, f"{tmp_path}/keyed", PAIR, ["id"])
+    bronze = lake.bronze("venues")
+
+    def write(town):
+        pairs = frame(spark, PAIR, [("a", town)])
+        records = frame(spark, bronze.schema, [(town, FIRST)])
+        lake.write_report("pairs", pairs)
+        table.replace(pairs)
+        bronze.write(records, records)
+
+    write(1)
+    for folder in ("reports/pairs/version=1", "keyed/full/version=0", "bronze/venues/version=1"):
+        (tmp_path / folder / "_SUCCESS").unlink()  # as if that write had been stopped
+    remains = set(tmp_path.rglob("part-*"))
+    write(2)
+    assert remains < set(tmp_path.rglob("part-*"))
+    assert values(lake.read_report("pairs"), "value") == values(table.read(), "value") == [(2,)]
+    assert values(bronze.read(), "town_id") == values(bronze.index(), "town_id") == [(2,)]
+
+
 def test_writes_count_even_where_completion_markers_are_turned_off(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["id"])
     with overridden(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):

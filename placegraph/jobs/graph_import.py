@@ -110,7 +110,7 @@ def import_folder(folder: str, store: GraphStore) -> int:
 def import_files(files: DataFrame, store: GraphStore) -> int:
     """Import those files that have not gone in yet, whatever their date; return their number."""
     ledger = store.imported_files
-    parsers = {"nodes": graph_files.node_records, "edges": graph_files.edge_records}
+    parsers = {"nodes": graph_files.node_values, "edges": graph_files.edge_records}
     waiting, counts = stage_measuring(
         files.join(ledger.read(), list(ledger.keys), "left_anti"),
         files=F.count("*"),
@@ -144,7 +144,7 @@ def _merge_nodes(records: DataFrame, table: KeyedTable) -> None:
     stored = table.read().join(records, NODE_KEY, "left_semi")
     values = union_all(
         rows.select("*", F.inline_outer("given")).select(*NODE_KEY, "first_loaded", *_VALUE)
-        for rows in (stored, records.drop("name").withColumn("first_loaded", F.col("export_date")))
+        for rows in (stored, records.withColumn("first_loaded", F.col("export_date")))
     )
     first_loaded = F.min("first_loaded").alias("first_loaded")
     given = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), F.col("last"))))

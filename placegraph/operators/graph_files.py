@@ -57,6 +57,11 @@ def node_records(files: DataFrame) -> DataFrame:
     )
 
 
+def node_values(files: DataFrame) -> DataFrame:
+    """The `node_records` without their typed columns, which only repeat what is `given`."""
+    return node_records(files).drop(*schemas.NODE_PROPERTIES)
+
+
 def edge_records(files: DataFrame) -> DataFrame:
     """One row per record of the edge files. All edges take the type of their file's first record.
 

@@ -6,9 +6,9 @@ Null and empty texts pass every filter, and an empty table stays empty.
 """
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegraph.llm import packing
@@ -17,6 +17,7 @@ from placegraph.llm.decontamination import drop_contaminated
 from placegraph.llm.near_duplicates import drop_near_duplicates
 from placegraph.llm.queries import toxicity_model
 from placegraph.llm.secret_ledger import Ledger
+from placegraph.llm.tokens import token_ids, word_tokens
 from placegraph.llm.toxicity import drop_toxic
 from placegraph.session import get_session
 from placegraph.workspace import release, releases_stages, scratch_path, stage
@@ -67,8 +68,22 @@ STAGES = [
 @releases_stages
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`; each result is written as Parquet and read by the next."""
+    return _run_stages(STAGES, spark, sf_dir)
+
+
+@releases_stages
+def export(spark: SparkSession, sf_dir: str, output: str, tokens: Column) -> None:
+    """Write what a trainer needs under `output`: the kept `documents` and their `sequences`."""
+    kept = _run_stages(STAGES[:-1], spark, sf_dir)
+    kept.write.parquet(f"{output}/documents.parquet")
+    packing.training_sequences(kept, tokens).write.parquet(f"{output}/sequences.parquet")
+
+
+def _run_stages(
+    stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str
+) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
+    for _, function in stages:
         docs, superseded = _run_stage(function, docs, sf_dir), docs
         release(superseded)
     return docs
@@ -83,9 +98,13 @@ def _run_stage(function: Callable[..., DataFrame], docs: DataFrame, sf_dir: str)
 def main() -> None:
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("inputs", help="folder of the tables documents, labels and benchmark")
-    parser.add_argument("output", help="new folder for the placements of the kept documents")
+    parser.add_argument("output", help="new folder for the kept documents and their sequences")
+    parser.add_argument("--vocabulary", help="a tokenizer's JSON file; by default tokens are words")
+    parser.add_argument("--end", default="<|endoftext|>", help="the token that ends each document")
     args = parser.parse_args()
-    run(get_session(), args.inputs).write.parquet(args.output)
+    spark = get_session()
+    tokens = token_ids(args.vocabulary, args.end) if args.vocabulary else word_tokens(args.end)
+    export(spark, args.inputs, args.output, tokens)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from placegraph.llm.tokens import word_tokens
 from placegraph.workspace import stage
 from tests.llm.support import bag, frame, odd_documents, prose
 
@@ -44,6 +47,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     assert bag(placed.select("doc_id").collect()) == bag(docs.select("doc_id").collect())
 
 
+def test_the_export_holds_the_masked_documents_and_all_their_tokens(spark, tables):
+    corpus_pipeline.export(spark, tables, f"{tables}/out", word_tokens("$"))
+    kept, sequences = (
+        spark.read.parquet(f"{tables}/out/{name}.parquet").collect()
+        for name in ("documents", "sequences")
+    )
+    assert {row.doc_id for row in kept} == {n for n, _ in [*CLEAN, WITH_SECRET, *odd_documents()]}
+    tokens = Counter(token for row in sequences for token in row.tokens)
+    words = Counter(word.decode() for row in kept for word in (row.text or "").encode().split())
+    assert tokens == words + Counter({"$": len(kept)})
+    assert tokens["[REDACTED]"] == 1
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     for name, schema in {
         "documents": "doc_id long, text string, source string",

@@ -64,7 +64,7 @@ def build_street_network(inputs: InputTables, lake: Lake) -> DataFrame:
     network = streets.walking_network(checked.where(is_walkable), junctions)
     lake.write_gold("walkable_junctions", network.junctions)
     lake.write_gold("walkable_segments", network.segments)
-    return lake.write_report("quarantine/street_segments", checked.where(~is_walkable))
+    return lake.write_report("quarantine/street_segments", checked.where(~is_walkable).drop("area"))
 
 
 def read_street_network(lake: Lake) -> streets.Network:

@@ -7,7 +7,7 @@ is known to be small. State is staged as it goes, so a lost executor costs a few
 import heapq
 import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -57,9 +57,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
         ranks = (F.struct(F.xxhash64(F.lit(step), end), end.alias("id")) for end in ends)
         node_type = edges.schema["source"].dataType.simpleString()
         merge = (
-            edges.select(*ends, *map(F.to_json, ranks))
-            .toDF("source", "target", "source_rank", "target_rank")
-            .groupBy(F.pmod(F.xxhash64(*ends), F.lit(shares)))
+            edges.withColumn("share", F.pmod(F.xxhash64(*ends), F.lit(shares)))
+            .repartition("share")
+            .sortWithinPartitions("share")  # ahead of the ranks, which are far larger than the ends
+            .select("share", *ends, *map(F.to_json, ranks))
+            .toDF("share", "source", "target", "source_rank", "target_rank")
+            .groupBy("share")
             .applyInArrow(_least_connected, f"node {node_type}, component {node_type}, rank string")
         )
         merges.append(stage(first_per_key(merge, ["node"], ["rank"]).drop("rank")))
@@ -87,6 +90,32 @@ def _least_connected(edges: pa.Table) -> pa.Table:
     return pa.table(list(columns), names=["node", "component", "rank"])
 
 
+def with_pieces(edges: DataFrame, area: str, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """Add to each edge its `piece`: the least node that the edges of its share connect it to.
+
+    Shares are even ranges of the column `area`. Pieces that have a node in common belong to one
+    component, so the better areas keep neighbours together, the less is left to connect.
+    """
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            share = pa.Table.from_batches(batches)
+            nodes, *ends = _numbered(share)
+            roots = united(np.arange(len(nodes)), *ends)
+            yield from share.append_column("piece", nodes.take(roots[ends[0]])).to_batches()
+
+    shares = edges.repartitionByRange(edges.count() // edges_per_task + 1, area, "source", "target")
+    node_type = edges.schema["source"].dataType.simpleString()
+    return shares.mapInArrow(label, f"{edges.schema.toDDL()}, piece {node_type}")
+
+
+def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The nodes of some edges in order, and the places of all sources and targets among them."""
+    ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks)
+    nodes = ends.unique().sort()
+    return nodes, *np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+
+
 def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the sets of the given pairs. Every element points straight at the least of its set."""
     while (apart := roots[left] != roots[right]).any():

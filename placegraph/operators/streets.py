@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WALKABLE = "walkable"
 
 _ENDS = ("from_junction", "to_junction")
+_AREAS_PER_DEGREE = 10
+_OFF_EARTH = -1
 _TILE = ["x", "y", "z"]
 _TILE_SIDES_M = (1_500.0, 12_000.0)
 _EDGES_PER_TASK = 1_000_000
@@ -38,35 +40,61 @@ class Network(NamedTuple):
 
 
 def check_segments(segments: DataFrame, junctions: DataFrame) -> DataFrame:
-    """Each segment once, with a `status`: the first reason not to walk it, or else walkable."""
+    """Each segment once, with a `status`: the first reason not to walk it, or else walkable.
+
+    `area` numbers the map square in which a walkable segment starts.
+    """
     on_earth = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
-    known = junctions.select("junction_id", on_earth.eqNullSafe(True))
+    row, column = (F.floor((F.col(axis) + 180) * _AREAS_PER_DEGREE) for axis in ("lat", "lon"))
+    area = F.when(on_earth, row * 360 * _AREAS_PER_DEGREE + column).otherwise(_OFF_EARTH)
+    known = junctions.select("junction_id", area)
     checked = segments.distinct()
     for end in _ENDS:
-        checked = lookup_join(checked, known.toDF(end, f"{end}_ok"), [end], "left")
-    first, second = (F.col(f"{end}_ok") for end in _ENDS)
+        checked = lookup_join(checked, known.toDF(end, f"{end}_area"), [end], "left")
+    first, second = (F.col(f"{end}_area") for end in _ENDS)
     status = (
         F.when(first.isNull() | second.isNull(), "unknown_end")
-        .when(~(first & second), "bad_coordinates")
+        .when((first == _OFF_EARTH) | (second == _OFF_EARTH), "bad_coordinates")
         .when(~F.col("length_m").between(0, sys.float_info.max).eqNullSafe(True), "bad_length")
         .when(F.col("highway") == "motorway", "motorway")
         .when(F.col("from_junction") == F.col("to_junction"), "loop")
         .otherwise(WALKABLE)
     )
-    return checked.select(*segments.columns, status.alias("status"))
+    return checked.select(*segments.columns, status.alias("status"), first.alias("area"))
+
 
+def walking_network(
+    walkable: DataFrame, junctions: DataFrame, edges_per_task: int = _EDGES_PER_TASK
+) -> Network:
+    """Split checked segments into connected components, each named after its least junction.
 
-def walking_network(walkable: DataFrame, junctions: DataFrame) -> Network:
-    """Split walkable segments into connected components, each named after its least junction."""
-    labels = stage(networks.connected_components(walkable.select(*_ENDS).toDF("source", "target")))
-    segments = lookup_join(walkable, labels.toDF("from_junction", "component"), ["from_junction"])
-    sizes = labels.groupBy("component").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_junctions")
+    Streets link nearby junctions, so one task joins up the streets of a stretch of the map into
+    pieces. Only the pieces that meet at the border of two stretches are left to be connected.
+    """
+    edges = walkable.withColumnsRenamed(dict(zip(_ENDS, ("source", "target"))))
+    edges = networks.with_pieces(edges, "area", edges_per_task).drop("area")
+    segments = stage(edges.withColumnsRenamed(dict(zip(("source", "target"), _ENDS))))
+    ends = segments.select(F.explode(F.array(*_ENDS)).alias("junction_id"), "piece")
+    on_border = (F.min("piece") != F.max("piece")).alias("on_border")
+    labels = stage(ends.groupBy("junction_id").agg(F.min("piece").alias("piece"), on_border))
+    border = stage(labels.where("on_border").select("junction_id", F.col("piece").alias("source")))
+    meetings = ends.join(border, "junction_id").select("source", F.col("piece").alias("target"))
+    pieces = stage(
+        segments.groupBy("piece")
+        .agg(F.sum("length_m").alias("length_m"))
+        .join(labels.groupBy("piece").count(), "piece", "left")
+        .join(networks.connected_components(meetings).toDF("piece", "component"), "piece", "left")
+        .withColumn("component", F.coalesce("component", "piece"))
+    )
+    components = pieces.groupBy("component").agg(
+        F.min("piece").alias("component_id"),
+        F.sum("count").alias("component_junctions"),
+        F.sum("length_m").alias("component_length_m"),
     )
-    lengths = segments.groupBy("component").agg(F.sum("length_m").alias("component_length_m"))
-    components = stage(sizes.join(lengths, "component"))
-    members = junctions.join(labels.toDF("junction_id", "component"), "junction_id"), segments
-    return Network(*(rows.join(components, "component").drop("component") for rows in members))
+    pieces = lookup_join(pieces.select("piece", "component"), components, ["component"])
+    pieces = stage(pieces.drop("component"))
+    members = junctions.join(labels.drop("on_border"), "junction_id"), segments
+    return Network(*(rows.join(pieces, "piece").drop("piece") for rows in members))
 
 
 @releases_stages

@@ -5,16 +5,18 @@ small ones. Going down a level at a time, a cube of origins keeps only those cub
 could still hold one of its neighbours. An origin thus ends up with a handful of candidates, even
 when its neighbours are in a large city on another continent. This is the dual-tree method of Gray
 and Moore ("'N-Body' Problems in Statistical Learning", 2000), with a join per level.
+Only origins beside crowded cubes, and the targets that they still need, go down to the last levels.
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegraph.functions import geo
-from placegraph.operators.relational import lookup_join, top_per_key
-from placegraph.workspace import stage
+from placegraph.operators.relational import lookup_join, top_per_key, union_all
+from placegraph.workspace import stage, stage_counting
 
 _AXES = ("x", "y", "z")
 _WORLD_BITS = 24  # a cube of 2^24 m holds the Earth
@@ -36,31 +38,49 @@ def nearest_per_kind(origins: DataFrame, targets: DataFrame, count: int = 3) ->
     origins = origins.withColumns(position)
     # However many targets share a point, only the first few of them can ever be chosen.
     targets = top_per_key(targets, ["kind", "lat", "lon"], ["poi_id"], count)
-    targets = stage(targets.drop("rank").withColumns(position))
-
-    depth = _leaf_level(targets)
-    candidates = _candidate_leaves(
-        _summarise(origins, [], depth), _summarise(targets, ["kind"], depth), depth, count
-    )
-    leaf = _cube_id(F.lit(depth))
-    by_leaf = targets.select(
-        "kind", leaf.alias("targets"), "poi_id", F.struct("lat", "lon").alias("poi")
-    )
-    distance = geo.haversine_m(F.col("lat"), F.col("lon"), F.col("poi.lat"), F.col("poi.lon"))
-    measured = lookup_join(
-        origins.withColumn("origins", leaf),
-        lookup_join(candidates, by_leaf, ["kind", "targets"]),
-        ["origins"],
-    ).select("venue_id", "kind", "poi_id", distance.alias("distance_m"))
+    # With neighbours in one task, a cube is summarised there and crosses the shuffle as one row.
+    targets = stage(targets.drop("rank").repartitionByRange("lat", "lon")).withColumns(position)
+
+    pairs, measured = None, []
+    for above, depth in pairwise((0, *_LEAF_LEVELS)):
+        levels, leaf = range(above + 1, depth + 1), _cube_id(F.lit(depth))
+        cubes = _summarise(origins, [], levels), _summarise(targets, ["kind"], levels)
+        descends = F.col("crowded") & F.lit(depth != _LEAF_LEVELS[-1])
+        pairs, any_descend = stage_counting(
+            _candidate_leaves(pairs, *cubes, levels, count), descends
+        )
+        origins, targets = origins.withColumn("origins", leaf), targets.withColumn("targets", leaf)
+        measured.append(_measure(origins, targets, pairs.where(~descends)))
+        if not any_descend:
+            break
+        pairs = stage(pairs.where(descends).drop("crowded"))
+        origins = stage(lookup_join(origins, pairs, ["origins"], "left_semi").drop("origins"))
+        targets = lookup_join(targets, pairs, ["kind", "targets"], "left_semi")
+        targets = stage(targets.drop("targets"))
     order = [geo.millimetres(F.col("distance_m")), "poi_id"]
-    ranked = top_per_key(measured, ["venue_id", "kind"], order, count)
+    ranked = top_per_key(union_all(measured), ["venue_id", "kind"], order, count)
     return ranked.select("venue_id", "kind", "rank", "poi_id", "distance_m")
 
 
+def _measure(origins: DataFrame, targets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distance from each origin to every target in the leaves that its own is paired with."""
+    by_leaf = targets.select("kind", "targets", "poi_id", F.struct("lat", "lon").alias("poi"))
+    distance = geo.haversine_m(F.col("lat"), F.col("lon"), F.col("poi.lat"), F.col("poi.lon"))
+    met = lookup_join(lookup_join(origins, pairs, ["origins"]), by_leaf, ["kind", "targets"])
+    return met.select("venue_id", "kind", "poi_id", distance.alias("distance_m"))
+
+
 def _candidate_leaves(
-    origin_cubes: DataFrame, target_cubes: DataFrame, depth: int, count: int
+    pairs: DataFrame | None,
+    origin_cubes: DataFrame,
+    target_cubes: DataFrame,
+    levels: range,
+    count: int,
 ) -> DataFrame:
-    """Per `kind`, each leaf of `origins` with the leaves of `targets` that it has to search."""
+    """Per `kind`, each leaf of `origins` with the leaves of `targets` that it has to search.
+
+    `crowded` tells whether any of these is. `pairs` is the result for the level above, if any.
+    """
     a, b = F.col("origins_cube"), F.col("targets_cube")
     gaps = [(a[f"low_{n}"] - b[f"high_{n}"], b[f"low_{n}"] - a[f"high_{n}"]) for n in _AXES]
     measures = [
@@ -82,9 +102,10 @@ def _candidate_leaves(
         named = cubes.withColumnsRenamed({"parent": side, "cube": f"{side}_cube"})
         return named.where(F.col("level") == level).drop("level")
 
-    whole_earth = children(target_cubes, "targets", 1).select("kind", "targets").distinct()
-    pairs = whole_earth.withColumn("origins", F.col("targets"))
-    for level in range(1, depth + 1):
+    if pairs is None:
+        whole_earth = children(target_cubes, "targets", 1).select("kind", "targets").distinct()
+        pairs = whole_earth.withColumn("origins", F.col("targets"))
+    for level in levels:
         pairs = lookup_join(pairs, children(target_cubes, "targets", level), ["kind", "targets"])
         pairs = (
             pairs.join(children(origin_cubes, "origins", level), "origins")
@@ -92,9 +113,10 @@ def _candidate_leaves(
             .withColumn("enough", enough)
             .withColumn("bound", bound)
             .where(F.col("closest") <= F.col("bound") + _TIE_SLACK_M)
-            .select("kind", "origins", "targets")
+            .select("kind", "origins", "targets", "points")
         )
-    return pairs
+    crowded = F.max("points").over(Window.partitionBy("kind", "origins")) > _MAX_TARGETS_PER_LEAF
+    return pairs.select("kind", "origins", "targets", crowded.alias("crowded"))
 
 
 def _cube_id(level: Column) -> Column:
@@ -105,17 +127,8 @@ def _cube_id(level: Column) -> Column:
     return (x * per_axis + y) * per_axis + z
 
 
-def _leaf_level(targets: DataFrame) -> int:
-    """The first of the leaf levels at which no cube is crowded."""
-    for level in _LEAF_LEVELS[:-1]:
-        sizes = targets.groupBy("kind", _cube_id(F.lit(level))).count()
-        if sizes.where(F.col("count") > _MAX_TARGETS_PER_LEAF).isEmpty():
-            return level
-    return _LEAF_LEVELS[-1]
-
-
-def _summarise(points: DataFrame, group: list[str], depth: int) -> DataFrame:
-    """The occupied cubes of every level, with their points' number and bounding box."""
+def _summarise(points: DataFrame, group: list[str], levels: range) -> DataFrame:
+    """The occupied cubes of some levels, with their points' number and bounding box."""
     level = F.col("level")
     bounds = [
         bound(axis).alias(f"{name}_{axis}")
@@ -123,7 +136,7 @@ def _summarise(points: DataFrame, group: list[str], depth: int) -> DataFrame:
         for axis in _AXES
     ]
     return stage(
-        points.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(depth))))
+        points.withColumn("level", F.explode(F.lit(list(levels))))
         .withColumns({"parent": _cube_id(level - 1), "id": _cube_id(level)})
         .groupBy(*group, "level", "parent", "id")
         .agg(F.struct("id", F.count("*").alias("points"), *bounds).alias("cube"))

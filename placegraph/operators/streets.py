@@ -16,7 +16,8 @@ from placegraph.functions import geo
 from placegraph.operators import networks
 from placegraph.operators.nearest import nearest_per_kind
 from placegraph.operators.proximity import PAIR_KEY, near_pairs
-from placegraph.operators.relational import lookup_join, union_all
+from placegraph.operators.relational import first_per_key, lookup_join, union_all
+from placegraph.operators.spatial import pairs_within
 from placegraph.workspace import releases_stages, stage, stage_counting
 
 # Send the local search along with the tasks, so that executors need not have it installed.
@@ -28,7 +29,9 @@ _ENDS = ("from_junction", "to_junction")
 _AREAS_PER_DEGREE = 10
 _OFF_EARTH = -1
 _TILE = ["x", "y", "z"]
-_TILE_SIDES_M = (1_500.0, 12_000.0)
+_CUBE_M = 1_500.0
+_TILINGS = ((8, 1), (8, 8), (1, 1))  # a tile's side and its margin, in cubes
+_USUAL_APPROACH_M = 200.0
 _EDGES_PER_TASK = 1_000_000
 
 
@@ -111,16 +114,8 @@ def route_pairs(
     long it is, and straight on to the POI. Its `status` is routed, or else disconnected: no chain
     of streets joins the two junctions, and the walk's columns are null.
     """
-    point = F.struct("lat", "lon")
     places = union_all(rows.select("lat", "lon") for rows in (venues, pois)).distinct()
-    junction = F.struct("junction_id", "component_id").alias("poi_id")
-    approaches = stage(
-        nearest_per_kind(
-            places.withColumn("venue_id", point),
-            network.junctions.select(F.lit("junction").alias("kind"), junction, "lat", "lon"),
-            count=1,
-        ).select("venue_id.*", F.struct("poi_id.*", "distance_m").alias("approach"))
-    )
+    approaches = _approaches(places, network.junctions)
     entrances = venues.join(approaches, ["lat", "lon"]).select("id", "approach")
     exits = pois.join(approaches, ["lat", "lon"]).select("kind", "poi_id", "approach")
     pairs = near_pairs(venues, pois, radius_m)
@@ -143,6 +138,27 @@ def route_pairs(
     )
 
 
+@releases_stages
+def _approaches(places: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Each `lat` and `lon` with its `approach`: the nearest junction and the distance to it.
+
+    One radius join settles the places that lie by a street. The others search without a limit.
+    """
+    places = stage(places.withColumn("venue_id", F.struct("lat", "lon")))
+    junction = F.struct("junction_id", "component_id").alias("poi_id")
+    junctions = junctions.select(F.lit("junction").alias("kind"), junction, "lat", "lon")
+    distance = geo.millimetres(F.col("distance_m"))
+    close = pairs_within(places, junctions.drop("kind"), _USUAL_APPROACH_M)
+    # A junction at the very radius could tie with one just beyond it.
+    close = close.where(distance < geo.millimetres(F.lit(_USUAL_APPROACH_M)))
+    found = [stage(first_per_key(close, ["venue_id"], [distance, "poi_id"]))]
+    remote, any_remote = stage_counting(places.join(found[0], "venue_id", "left_anti"))
+    if any_remote:
+        found.append(nearest_per_kind(remote, junctions, count=1))
+    approach = F.struct("poi_id.*", "distance_m").alias("approach")
+    return stage(union_all(found).select("venue_id.*", approach))
+
+
 @releases_stages
 def shortest_routes(
     goals: DataFrame, network: Network, edges_per_task: int = _EDGES_PER_TASK
@@ -150,16 +166,18 @@ def shortest_routes(
     """The least `cost`, and a `path` with it, from each junction `origin` to each of its `node`s.
 
     Most routes are found inside one task, among the streets of the map tile around their origin.
-    Such a search stops when it would have to leave the tile, so what it has found is exact. Open
-    goals try a larger tile, and what is left, or lies in too crowded a tile, goes hop by hop.
+    Such a search stops when it would have to leave the tile's margin, so what it has found is
+    exact. Open goals try a wider margin, then a small tile in case theirs was too crowded, and
+    what is left goes hop by hop.
     """
     streets = network.segments.select(*_ENDS, "length_m").toDF("source", "target", "cost")
-    places = network.junctions.select("junction_id", "lat", "lon")
-    edges = stage(networks.both_ways(streets).join(places.toDF("source", "lat", "lon"), "source"))
-    goals = stage(goals.join(places.toDF("origin", "lat", "lon"), "origin"))
+    axes = geo.cartesian_m(F.col("lat"), F.col("lon"))
+    cubes = network.junctions.select("junction_id", *(F.floor(axes[n] / _CUBE_M) for n in _TILE))
+    edges = stage(networks.both_ways(streets).join(cubes.toDF("source", *_TILE), "source"))
+    goals = stage(goals.join(cubes.toDF("origin", *_TILE), "origin"))
     routes = []
-    for side_m in _TILE_SIDES_M:
-        routes.append(stage(_routes_in_tiles(goals, edges, side_m, edges_per_task)))
+    for side, margin in _TILINGS:
+        routes.append(stage(_routes_in_tiles(goals, edges, side, margin, edges_per_task)))
         goals, left = stage_counting(goals.join(routes[-1], ["origin", "node"], "left_anti"))
         if not left:
             return union_all(routes)
@@ -170,24 +188,15 @@ def shortest_routes(
 
 
 def _routes_in_tiles(
-    goals: DataFrame, edges: DataFrame, side_m: float, edges_per_task: int
+    goals: DataFrame, edges: DataFrame, side: int, margin: int, edges_per_task: int
 ) -> DataFrame:
-    """A tile is a cube of origins, and gets the edges that start in it or in a cube beside it."""
-
-    def around(axis: str) -> Column:
-        return F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1))
-
-    axes = geo.cartesian_m(F.col("lat"), F.col("lon"))
-    goals = goals.withColumns({axis: F.floor(metres / side_m) for axis, metres in axes.items()})
-    cube = {f"cube_{axis}": F.floor(metres / side_m) for axis, metres in axes.items()}
-    edges, tiles = edges.withColumns(cube), goals.select(*_TILE).distinct()
-    for axis in _TILE:
-        tiles = tiles.withColumn(f"cube_{axis}", around(axis))
-    tiles = stage(tiles.join(edges.groupBy(*cube).count(), list(cube)))
-    roomy = tiles.groupBy(*_TILE).agg(F.sum("count").alias("edges"))
-    tiles = tiles.join(roomy.where(F.col("edges") <= edges_per_task), _TILE, "left_semi")
-    nearby = lookup_join(edges, tiles, list(cube)).select(*_TILE, "source", "target", "cost")
-    asked = goals.join(tiles, _TILE, "left_semi").select(*_TILE, "origin", "node")
+    """A tile is a block of cubes with origins, and gets the edges that start in or around it."""
+    goals, edges = _in_tiles(goals, side, 0), _in_tiles(edges, side, margin)
+    tiles = stage(goals.select(*_TILE).distinct())
+    sizes = edges.groupBy(*_TILE).count().join(tiles, _TILE, "left_semi")
+    roomy = stage(sizes.where(F.col("count") <= edges_per_task).select(*_TILE))
+    nearby = edges.join(roomy, _TILE, "left_semi").select(*_TILE, "source", "target", "cost")
+    asked = goals.join(roomy, _TILE, "left_semi").select(*_TILE, "origin", "node")
     return (
         stage(asked)
         .groupBy(*_TILE)
@@ -196,6 +205,14 @@ def _routes_in_tiles(
     )
 
 
+def _in_tiles(rows: DataFrame, side: int, margin: int) -> DataFrame:
+    """Replace each row's cube by every tile that holds it or has it in its margin."""
+    for axis in _TILE:
+        first, last = (F.floor((F.col(axis) + step) / side) for step in (-margin, margin))
+        rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
+    return rows
+
+
 def _search_tile(goals: pa.Table, edges: pa.Table) -> pa.Table:
     streets, wanted = defaultdict(list), defaultdict(set)
     for source, *street in zip(*(edges[name].to_pylist() for name in ("source", "target", "cost"))):

@@ -101,6 +101,7 @@ class GraphStore:
         return self.edge_table.read().where(F.col("first_loaded").isNotNull()).drop("dangling_on")
 
 
+@releases_stages
 def import_folder(folder: str, store: GraphStore) -> int:
     """Import the node and edge files under a path; see `graph_folders` for its layout."""
     return import_files(graph_folders.read(store.spark, folder), store)

@@ -1,48 +1,169 @@
 """Folders of graph export files, as `<export date>/<file id>/<file name>`.
 
 The id orders the files of a date, and its level may be left out. Levels may also be spelled as
-Spark partitions, `export_date=.../file_id=.../file_name=.../part-...`, which is how `write` does.
+Spark partitions, `export_date=.../file_id=.../file_name=.../part-...`, and the last three of those
+may be joined by commas into one name, which saves two folders per file.
+
+Exports are very many small files, which Spark's own file source commits and lists one by one in
+a single process. So tasks write, list and read them, wherever PyArrow can reach the folder.
 """
 
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegraph.errors import MissingDataError
-from placegraph.operators.relational import spread
+from placegraph.operators.relational import spread, union_all
 from placegraph.sources import folders
+from placegraph.workspace import stage_measuring
+
+# Send task code along with the tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEVELS = ("export_date", "file_id", "file_name")
 _PATH = (
     r"/(?:export_date=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/(?:(?:file_id=)?(-?[0-9]+)/)?"
     r"(?:file_name=([^/]*)/)?([^/]*)\z"
 )
+_JOINED_LEVELS = r"/(file_id=-?[0-9]+),(file_name=[^/,]*),(part-[^/]*)\z"
+_UNSAFE = r"""[\x00-\x1f"#%'*,/:=?\[\\\]^{}]"""
+_HIDDEN = r"(?s)\..*|_[^=]*|.*\._COPYING_"  # the names that Spark's readers pass over
+_SHELVES = 128
+_BYTES_PER_TASK = 32 << 20
+_BYTES_PER_BATCH = 4 << 20
 
 
 def write(files: DataFrame, root: str) -> None:
     """Add a UTF-8 file under `root` for each row with a `body`."""
     bodies = spread(files.where(F.col("body").isNotNull()).select(*_LEVELS, "body"))
-    bodies.write.partitionBy(*_LEVELS).mode("append").text(root)
+    if not (reached := _reach(files.sparkSession, root)):
+        bodies.write.partitionBy(*_LEVELS).mode("append").text(root)
+        return
+    # A path depends on its row alone, so a task that is run again adds no second file.
+    shelf = F.pmod(F.xxhash64("file_id"), F.lit(_SHELVES))
+    named = bodies.select(
+        F.format_string("shelf=%d/export_date=%s", shelf, F.col("export_date").cast("string")),
+        F.zeroifnull("file_id"),
+        F.coalesce("file_name", F.lit("")),
+        F.hex(F.xxhash64("body")),
+        F.concat("body", F.lit("\n")).cast("binary"),
+    )
+    written = named.mapInArrow(lambda rows: _write_files(*reached, rows), "files long")
+    written.write.format("noop").mode("append").save()
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:
     """The `export_date`, `file_id`, `file_name` and `body` of every file in a dated folder."""
     if not folders.matching(spark, root, "*"):
         raise MissingDataError(f"There are no graph files in {root}.")
-    day, number, partition, name = (
-        F.regexp_extract("_metadata.file_path", _PATH, group) for group in range(1, 5)
-    )
-    # A path is a URI, and Spark escapes a partition's value once more inside it.
+    if reached := _reach(spark, root):
+        files = _read_in_tasks(spark, *reached)
+    else:
+        files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+        files = files.select(F.col("_metadata.file_path").alias("path"), "value")
+    path = F.regexp_replace("path", _JOINED_LEVELS, "/$1/$2/$3")
+    day, number, partition, name = (F.regexp_extract(path, _PATH, group) for group in range(1, 5))
+    # A path is a URI, and a partition's value is escaped once more inside it.
     name = F.when(partition == "", name).otherwise(_unescaped(partition))
-    return (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-        .select(
-            day.try_cast("date").alias("export_date"),
-            F.zeroifnull(number.try_cast("bigint")).alias("file_id"),
-            _unescaped(name).alias("file_name"),
-            F.col("value").alias("body"),
+    return files.select(
+        day.try_cast("date").alias("export_date"),
+        F.zeroifnull(number.try_cast("bigint")).alias("file_id"),
+        _unescaped(name).alias("file_name"),
+        F.col("value").cast("string").alias("body"),
+    ).where(F.col("export_date").isNotNull())
+
+
+def _reach(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str] | None:
+    """PyArrow's store and path for what Spark knows as `root`; None if only Spark can open it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    if uri.getScheme() == "file":
+        return fs.LocalFileSystem(), uri.getPath()
+    try:
+        store, folder = fs.FileSystem.from_uri(uri.toASCIIString())
+        store.get_file_info(folder)
+    except (pa.ArrowException, OSError, ValueError, ImportError):
+        return None
+    return store, folder
+
+
+def _write_files(
+    store: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write each file under a hidden name first, so that no import meets half of one."""
+    made, draft = set(), f".{uuid.uuid4().hex}"
+    for batch in batches:
+        for folder, number, name, digest, body in zip(*batch.to_pydict().values()):
+            folder = f"{root}/{folder}"
+            if folder not in made:
+                store.create_dir(folder)
+                made.add(folder)
+            with store.open_output_stream(f"{folder}/{draft}") as file:
+                file.write(body)
+            name = re.sub(_UNSAFE, lambda found: quote(found[0], safe=""), name)
+            path = f"{folder}/file_id={number},file_name={name},part-{digest}"
+            store.move(f"{folder}/{draft}", path)
+        yield pa.record_batch({"files": [len(batch)]})
+
+
+def _read_in_tasks(spark: SparkSession, store: fs.FileSystem, root: str) -> DataFrame:
+    """The `path` and `value` of all files. The folders of each depth are listed side by side."""
+    cores, is_folder = spark.sparkContext.defaultParallelism, F.col("size").isNull()
+    pending = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    found, size = [], 0
+    while True:
+        entries, totals = stage_measuring(
+            pending.mapInArrow(lambda paths: _list_folders(store, paths), "path string, size long"),
+            folders=F.count_if(is_folder),
+            size=F.zeroifnull(F.sum("size")),
         )
-        .where(F.col("export_date").isNotNull())
-    )
+        found.append(entries.where(F.col("size") > 0))
+        size += totals["size"]
+        if not totals["folders"]:
+            break
+        pending = entries.where(is_folder).repartition(cores)
+    files = union_all(found).repartition(max(cores, size // _BYTES_PER_TASK), "path")
+    return files.mapInArrow(lambda paths: _read_files(store, paths), "path string, value binary")
+
+
+def _list_folders(
+    store: fs.FileSystem, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The `path` of each visible entry of some folders, and its `size` if it is a file."""
+    schema = pa.schema({"path": pa.string(), "size": pa.int64()})
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            entries = [
+                {"path": entry.path, "size": entry.size if entry.is_file else None}
+                for entry in store.get_file_info(fs.FileSelector(folder))
+                if entry.type in (fs.FileType.File, fs.FileType.Directory)
+                and not re.fullmatch(_HIDDEN, entry.base_name)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, schema)
+
+
+def _read_files(
+    store: fs.FileSystem, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, size = [], 0
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with store.open_input_stream(path) as file:
+                files.append({"path": quote(path, safe="/=,"), "value": file.read()})
+            size += len(files[-1]["value"])
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files)
+                files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
 
 
 def _unescaped(text: Column) -> Column:

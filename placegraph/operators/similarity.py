@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from placegraph.functions import text
 from placegraph.operators.relational import lookup_join, top_per_key
-from placegraph.workspace import releases_stages, stage, stage_counting
+from placegraph.workspace import releases_stages, stage, stage_counting, stage_measuring
 
 # Send the scoring functions along with the tasks, so that executors need not have them installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TEXT = ["town_id", "text"]
+_TILE = ["town_id", "share", "block"]
 _TEXTS_PER_BLOCK = 65_536
 _TEXTS_PER_SHARE = 4_096
+_WORDS_PER_TASK = 500_000
 _COMMON_TERMS = 64
 _LEADERS_PER_MATCH = 8
 _TIE_DECIMALS = 9
@@ -36,24 +38,31 @@ _TIE_SLACK = 1e-8
 
 @releases_stages
 def similar_shows(
-    shows: DataFrame, count: int = 3, texts_per_block: int = _TEXTS_PER_BLOCK
+    shows: DataFrame,
+    count: int = 3,
+    texts_per_block: int = _TEXTS_PER_BLOCK,
+    words_per_task: int = _WORDS_PER_TASK,
 ) -> DataFrame:
     """For each show, the `count` most similar other shows of its town, ties to the least id.
 
     `shows` has `id`, `town_id`, `title` and `description`. Word rarity is measured over all towns.
+    Steps that hold words take about `words_per_task` at a time, so more text means more tasks.
     """
     bag = F.sort_array(text.words(F.concat_ws(" ", "title", "description")))
     fingerprint = F.unhex(F.sha1(F.array_join("words", " ")))
-    shows, total = stage_counting(
-        shows.select("id", "town_id", bag.alias("words")).withColumn("text", fingerprint)
+    shows, totals = stage_measuring(
+        shows.select("id", "town_id", bag.alias("words")).withColumn("text", fingerprint),
+        shows=F.count("*"),
+        words=F.zeroifnull(F.sum(F.size("words"))),
     )
+    vectors = _unit_vectors(shows, totals["shows"], totals["words"], words_per_task)
 
     # A show may be among the matches of its own text, so one more than `count` is kept throughout.
     keep = count + 1
     best_first = [F.round("similarity", _TIE_DECIMALS).desc(), "similar_id"]
     matches = (
-        _tiles(_unit_vectors(shows, total), texts_per_block)
-        .groupBy("town_id", "share", "block")
+        _tiles(vectors, texts_per_block, words_per_task)
+        .groupBy(*_TILE)
         .applyInArrow(
             lambda tile: _best_matches(tile, keep),
             "town_id bigint, text binary, other_text binary, similar_id string, similarity double",
@@ -82,26 +91,42 @@ def similar_shows(
     )
 
 
-def _unit_vectors(shows: DataFrame, total: int) -> DataFrame:
+def _dealt(rows: DataFrame, keys: list[str], words: int, words_per_task: int) -> DataFrame:
+    """Partition by the number of words, which take far more room than their shuffled size shows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, words // words_per_task + 1), *keys)
+
+
+def _unit_vectors(shows: DataFrame, total: int, words: int, words_per_task: int) -> DataFrame:
     """One row per distinct text of a town: its least show id, `terms` and normalised `weights`."""
-    rarity = (
+    key = [*_TEXT, "id"]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return _dealt(rows, key, words, words_per_task)
+
+    rarity, vocabulary = stage_counting(
         shows.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.log(total / F.count("*")).alias("rarity"))
         .where(F.col("rarity") > 0)
     )
+    if vocabulary > words_per_task:
+        rarity = rarity.hint("shuffle_hash")  # a merge join would sort every occurrence
+    firsts = shows.groupBy(*_TEXT).agg(F.min("id").alias("id"))
     occurrences = (
-        shows.groupBy(*_TEXT)
-        .agg(F.min("id").alias("id"), F.any_value("words").alias("words"))
-        .select(*_TEXT, "id", F.explode("words").alias("word"))
-        .groupBy(*_TEXT, "id", "word")
+        dealt(shows)
+        .join(dealt(firsts).hint("shuffle_hash"), key)
+        .groupBy(*key)
+        .agg(F.any_value("words").alias("words"))
+        .select(*key, F.explode("words").alias("word"))
+        .groupBy(*key, "word")
         .count()
     )
     weight = F.col("count") * F.col("rarity")
     entry = F.struct(F.xxhash64("word").alias("term"), weight.alias("weight"))
     return stage(
-        lookup_join(occurrences, rarity, ["word"])
-        .groupBy(*_TEXT, "id")
+        dealt(lookup_join(occurrences, rarity, ["word"]))
+        .groupBy(*key)
         .agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(weight * weight)).alias("norm"))
         .select(
             *_TEXT,
@@ -112,12 +137,15 @@ def _unit_vectors(shows: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _tiles(vectors: DataFrame, texts_per_block: int) -> DataFrame:
+def _tiles(vectors: DataFrame, texts_per_block: int, words_per_task: int) -> DataFrame:
     """Let every share of a town's texts search every block of them. A small town is one tile."""
     sizes = vectors.groupBy("town_id").agg(
         F.ceil(F.count("*") / min(texts_per_block, _TEXTS_PER_SHARE)).alias("shares"),
         F.ceil(F.count("*") / texts_per_block).alias("blocks"),
+        F.sum(F.size("terms")).alias("words"),
     )
+    copied = F.col("words") * (F.col("shares") + F.col("blocks") - 1)
+    sizes, totals = stage_measuring(sizes, words=F.zeroifnull(F.sum(copied)))
     share, block = (F.pmod(F.xxhash64("text"), F.col(count)) for count in ("shares", "blocks"))
 
     def tile(row: Column, column: Column) -> Column:
@@ -127,11 +155,12 @@ def _tiles(vectors: DataFrame, texts_per_block: int) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: tile(share, other)),
         F.transform(F.sequence(F.lit(0), F.col("shares") - 1), lambda other: tile(other, block)),
     )
-    return (
-        lookup_join(vectors, sizes, ["town_id"])
+    copies = (
+        lookup_join(vectors, sizes.drop("words"), ["town_id"])
         .select("*", F.inline(tiles))
         .withColumns({"searches": F.col("share") == share, "is_indexed": F.col("block") == block})
     )
+    return _dealt(copies, _TILE, totals["words"], words_per_task)
 
 
 def _best_matches(tile: pa.Table, keep: int) -> pa.Table:

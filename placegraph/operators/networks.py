@@ -197,18 +197,48 @@ def trace_paths(reached: DataFrame, goals: DataFrame, by: Sequence[str]) -> Data
 
 
 @releases_stages
-def page_rank(links: DataFrame, iterations: int = 20) -> DataFrame:
+def page_rank(
+    links: DataFrame, iterations: int = 20, links_per_task: int = _EDGES_PER_TASK
+) -> DataFrame:
     """The `score` of each linked `node` after a fixed number of iterations, all starting at 1.
 
     A link passes on its `share` of its source's score. Every node must be the target of a link,
     as it is in an undirected graph.
+
+    Scores never leave a component. One that fits a task goes through all iterations there; only
+    larger ones take a shuffle per iteration.
     """
     # Numbers join faster than names. Staging them fixes them, even if a task has to be rerun.
     nodes = links.select(F.col("source").alias("node")).distinct()
     nodes = stage(nodes.withColumn("number", F.monotonically_increasing_id()))
-    links = stage(_relabel(links.select("source", "target", "share"), nodes))
+    links, total = stage_counting(_relabel(links.select("source", "target", "share"), nodes))
+    components = connected_components(links).toDF("source", "component")
+    links = lookup_join(links, components, ["source"], "left")
+    links = stage(links.withColumn("component", F.coalesce("component", "source")))
+    large, any_large = stage_counting(
+        links.groupBy("component").count().where(F.col("count") > links_per_task)
+    )
+    scores = (
+        links.join(large, "component", "left_anti")
+        .groupBy(F.pmod(F.xxhash64("component"), F.lit(total // links_per_task + 1)))
+        .applyInArrow(lambda own: _rank_in_task(own, iterations), "number long, score double")
+    )
+    if any_large:
+        in_large = stage(links.join(large, "component", "left_semi").drop("component"))
+        scores = scores.unionByName(_rank_by_joins(in_large, iterations))
+    return nodes.join(scores, "number").drop("number")
+
+
+def _rank_in_task(links: pa.Table, iterations: int) -> pa.Table:
+    nodes, sources, targets = _numbered(links)
+    scores, shares = np.ones(len(nodes)), links["share"].to_numpy()
+    for _ in range(iterations):
+        scores = BASE_SCORE + DAMPING * np.bincount(targets, scores[sources] * shares, len(nodes))
+    return pa.table({"number": nodes, "score": scores})
+
 
-    scores = nodes.select(F.col("number").alias("source"), F.lit(1.0).alias("score"))
+def _rank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
+    scores = links.select("source").distinct().withColumn("score", F.lit(1.0))
     score = BASE_SCORE + DAMPING * F.sum(F.col("score") * F.col("share"))
     states = RollingStage()
     for iteration in range(1, iterations + 1):
@@ -216,7 +246,7 @@ def page_rank(links: DataFrame, iterations: int = 20) -> DataFrame:
         scores = shares.groupBy("target").agg(score).toDF("source", "score")
         if iteration % _STEPS_PER_STAGE == 0:
             scores, _ = states.advance(scores)
-    return nodes.join(scores.toDF("number", "score"), "number").drop("number")
+    return scores.toDF("number", "score")
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:

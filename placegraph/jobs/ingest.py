@@ -40,12 +40,14 @@ def ingest(
     feeds: Sequence[str] = DATASETS,
     on_failure: OnFailure = OnFailure.FALL_BACK,
     since: date | None = None,
+    spans: Mapping[str, snapshots.Span] | None = None,
 ) -> DataFrame:
     """Write each town's last usable batch of a day as its snapshot of that day.
 
     A failed batch falls back to the town's newest stored snapshot as a whole, so live and stored
     rows never mix. A batch that yields no rows is rejected and replaces nothing. With `since`,
-    the runs of earlier UTC days are not read again.
+    the runs of earlier UTC days are not read again. A caller that has the `given_spans` of the
+    feeds may pass them as `spans`.
 
     Returns the log of the batches read, which is added to the report `ingest_batches`: each has a
     `verdict`, a `reason` unless it went in live, an `origin` (live, fallback, or null if it was
@@ -57,7 +59,7 @@ def ingest(
     if since is not None:
         payloads = payloads.where(F.col("run_at") >= datetime.combine(since, time.min, UTC))
     pages = stage(batches.pages_read(payloads, feeds))
-    verdicts = batches.verdicts(pages)
+    verdicts = stage(batches.verdicts(pages))
     if on_failure is OnFailure.ERROR:
         _require_no_failure(verdicts)
 
@@ -68,11 +70,7 @@ def ingest(
         [feed for feed in feeds if NORMALISERS[feed].drops_records],
         lambda feed: stage(normalise_batches(feed, payloads, pages, sound, towns)),
     )
-    fallbacks = for_each(
-        spark,
-        feeds if on_failure is OnFailure.FALL_BACK else (),
-        lambda feed: snapshots.newest(inputs.bronze_if_any(feed)),
-    )
+    fallbacks = (spans or given_spans(inputs, feeds)) if on_failure is OnFailure.FALL_BACK else {}
     batch_log = stage(_decide(verdicts, filtered, fallbacks))
 
     def write(feed: str) -> None:
@@ -84,7 +82,8 @@ def ingest(
         else:
             parts = [normalise_batches(feed, payloads, pages, live, towns)]
         if feed in fallbacks:
-            parts.append(_redated(fallbacks[feed], written.where(F.col("origin") == "fallback")))
+            stored = snapshots.newest(inputs.bronze_if_any(feed), fallbacks[feed])
+            parts.append(_redated(stored, written.where(F.col("origin") == "fallback")))
         bronze.write(union_all(conform(part, bronze.schema) for part in parts), written)
 
     for_each(spark, feeds, write)
@@ -93,6 +92,11 @@ def ingest(
     return batch_log
 
 
+def given_spans(inputs: InputTables, feeds: Sequence[str] = DATASETS) -> dict[str, snapshots.Span]:
+    """The span of each feed's given Bronze, which says what a failed batch falls back to."""
+    return for_each(inputs.spark, feeds, lambda feed: snapshots.span_of(inputs.bronze_if_any(feed)))
+
+
 def daily_summary(batch_log: DataFrame, lake: Lake, feeds: Sequence[str] = DATASETS) -> DataFrame:
     """Per town, feed and day: its batches, and the origin and stored size of its snapshot."""
     stored = union_all(
@@ -113,7 +117,7 @@ def daily_summary(batch_log: DataFrame, lake: Lake, feeds: Sequence[str] = DATAS
 
 
 def _decide(
-    verdicts: DataFrame, filtered: Mapping[str, DataFrame], fallbacks: Mapping[str, DataFrame]
+    verdicts: DataFrame, filtered: Mapping[str, DataFrame], fallbacks: Mapping[str, snapshots.Span]
 ) -> DataFrame:
     verdict = F.col("verdict")
     sizes = [
@@ -124,10 +128,10 @@ def _decide(
     ]
     if fallbacks:
         stored = union_all(
-            rows.select("town_id", F.lit(feed).alias("feed")) for feed, rows in fallbacks.items()
-        )
+            span.towns.withColumn("feed", F.lit(feed)) for feed, span in fallbacks.items()
+        ).select("town_id", "feed", F.col("newest_rows").alias("count"))
         failed = verdicts.where(verdict == "failed").select(*BATCH_KEY)
-        sizes.append(failed.join(stored.groupBy("town_id", "feed").count(), ["town_id", "feed"]))
+        sizes.append(failed.join(stored, ["town_id", "feed"]))
 
     yields = F.col("count").isNotNull()
     last_usable = F.max(F.when(yields, F.col("run_at"))).over(Window.partitionBy(*_DAY_KEY))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from placegraph.domain import DATASETS, EDGE_SETS, NODE_SETS, WALKING_RADIUS_M
 from placegraph.jobs.clean import all_bronze, clean, clean_files
-from placegraph.jobs.ingest import OnFailure, ingest
+from placegraph.jobs.ingest import OnFailure, given_spans, ingest
 from placegraph.jobs.load import load
 from placegraph.jobs.transform import transform
 from placegraph.operators.relational import union_all
 from placegraph.sources.inputs import InputTables
 from placegraph.sources.lake import Lake, Stores
+from placegraph.workspace import releases_stages
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ class PhaseResult(NamedTuple):
     seconds: float
 
 
+@releases_stages
 def run_phases(
     inputs: InputTables,
     lake: Lake,
@@ -45,20 +47,25 @@ def run_phases(
 ) -> list[PhaseResult]:
     """Run the chosen phases in their fixed order; the first error stops the run.
 
-    Phases share nothing but what they write, and each can be repeated, so after a stop the run
+    A phase needs only what earlier ones wrote, and each can be repeated, so after a stop the run
     may start over or resume at the phase that failed. A dry run leaves the stores untouched.
     With `bronze_files`, the clean phase reads the dated JSON array files in that folder.
     """
     if unknown := set(phases) - set(PHASES):
         raise ValueError(f"Unknown phases {sorted(unknown)}; choose from {PHASES}.")
 
+    spans = {}  # No phase changes the given Bronze, so cleaning reuses what ingest found there.
+
     def ingested_rows() -> int:
-        batch_log = ingest(inputs, lake, on_failure=on_failure, since=since)
+        if on_failure is OnFailure.FALL_BACK:
+            spans.update(given_spans(inputs))
+        batch_log = ingest(inputs, lake, on_failure=on_failure, since=since, spans=spans)
         return batch_log.where("written").agg(F.zeroifnull(F.sum("row_count"))).first()[0]
 
     def cleaned_rows() -> int:
-        written = clean_files(bronze_files, inputs, lake) if bronze_files else clean(inputs, lake)
-        return sum(written.values())
+        if bronze_files:
+            return sum(clean_files(bronze_files, inputs, lake).values())
+        return sum(clean(inputs, lake, spans=spans).values())
 
     steps = {
         "ingest": ingested_rows,

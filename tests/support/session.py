@@ -1,10 +1,12 @@
 """The Spark session of the tests, and ways to look at how it runs a query."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placegraph.session import get_session
+from placegraph.session import get_session, overridden
 
 
 def local_session(checkpoints: Path) -> SparkSession:
@@ -33,3 +35,26 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def planned_queries(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block has ended, the first plan of each query that it ran."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(known))
+
+    plans, earlier = [], {query.executionId() for query in executions()}
+    settings = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.ui.explainMode": "simple"}
+    with overridden(spark, settings):
+        yield plans
+    for query in executions():
+        if query.executionId() not in earlier:
+            plans.append(query.physicalPlanDescription().rpartition("== Initial Plan ==")[2])
+
+
+def scans(plans: list[str], path: str) -> int:
+    """How many scans of the plans read a location that contains `path`."""
+    return sum("FileScan" in line and path in line for plan in plans for line in plan.splitlines())

load_job: read each batch and stored table once per merge

Symptom: A load read its batches and the stored tables two or three times and matched every edge with its ends twice. The oldest and newest Bronze dates took a scan each.
Evidence: Each merge began with a semi join that recomputed the batch, and the report's counts had scans of their own. At 0.05 GB: 19,957,046 rows read in 145 scans and 177 stages, shuffle 297 MB written and 421 MB read, largest task 105 MB.
Fix: Merge batch and table directly and count in that pass. Look up ends only for edges that are not stored yet. Take both Bronze dates from one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 1030 s, shuffle 3.07 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.65 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 503 -> 218 MB; at 6 GB of input CPU 5190 -> 3240 s, shuffle 20.30 -> 16.61 GB, spill 0.00 -> 0.00 GB, read 32.11 -> 21.90 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1446 -> 1313 s, shuffle 2.47 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.24 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -1,8 +1,7 @@
 """Load: Silver into the document collections, and the graph datasets into the graph store."""
 
 import logging
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,7 +14,7 @@ from placegraph.operators.relational import union_all
 from placegraph.schemas import Schema
 from placegraph.sources.keyed_table import KeyedTable
 from placegraph.sources.lake import Lake, Stores
-from placegraph.workspace import for_each, releases_stages, stage_counting
+from placegraph.workspace import for_each, releases_stages, stage, stage_counting
 
 log = logging.getLogger(__name__)
 
@@ -49,48 +48,67 @@ def load(lake: Lake, stores: Stores, dry_run: bool = False) -> list[LoadCounts]:
 
     def load_documents(dataset: str) -> LoadCounts:
         table, whole = stores.documents(dataset), {dataset: F.lit(True)}
-        replace = partial(merge.replace_rows, keys=table.keys)
-        return _store(silver[dataset], replace, table, "documents", whole, dry_run)[0]
+        replaced = merge.replace_rows(table.read(), silver[dataset], table.keys)
+        return _store(replaced, table, "documents", whole, dry_run)[0]
 
     report = list(for_each(lake.spark, DATASETS, load_documents).values())
 
-    patch = partial(merge.patch_rows, keys=graph.NODE_KEY)
+    patched = merge.patch_rows(stores.nodes.read(), nodes, graph.NODE_KEY)
     labels = {nodes.label: F.col("label") == nodes.label for nodes in NODE_SETS}
-    report += _store(nodes, patch, stores.nodes, "graph_nodes", labels, dry_run)
+    report += _store(patched, stores.nodes, "graph_nodes", labels, dry_run)
 
     known = union_all([stores.nodes.read(), nodes]) if dry_run else stores.nodes.read()
-    linked = graph.with_both_ends(edges, known)
-    types = {edges.type: F.col("type") == edges.type for edges in EDGE_SETS}
-    offered = edges.agg(*(F.count_if(match).alias(name) for name, match in types.items())).first()
-    report += [
-        counts._replace(submitted=offered[counts.dataset])  # dangling edges were offered too
-        for counts in _store(linked, merge.add_rows, stores.edges, "graph_edges", types, dry_run)
-    ]
+    report += _load_edges(edges, known, stores.edges, dry_run)
 
     for counts in report:
         log.info("%s %s", "Would load" if dry_run else "Loaded", counts)
     return report
 
 
+def _load_edges(
+    edges: DataFrame, nodes: DataFrame, table: KeyedTable, dry_run: bool
+) -> list[LoadCounts]:
+    """Compare the edges with the stored ones first, so that only new ones need their ends found."""
+    types = {edges.type: F.col("type") == edges.type for edges in EDGE_SETS}
+    was_stored = ~F.col("outcome").eqNullSafe("inserted")
+    tallies = [
+        F.struct(
+            F.zeroifnull(F.sum(F.when(belongs, F.col("times_given")))).alias("offered"),
+            F.count_if(belongs & was_stored).alias("stored"),
+        ).alias(name)
+        for name, belongs in types.items()
+    ]
+
+    def new_among(merged: DataFrame) -> DataFrame:
+        return merged.where(merge.is_change()).select(*table.keys)
+
+    merged = merge.add_rows(table.read(), edges)
+    if dry_run:
+        new, before = new_among(merged), merged.agg(*tallies).first()
+    else:
+        observation = Observation()
+        new = stage(new_among(merged.observe(observation, *tallies)))
+        before = observation.get
+    linked = graph.with_both_ends(new, nodes).withColumn("outcome", F.lit("inserted"))
+    return [
+        counts._replace(
+            submitted=before[counts.dataset]["offered"],  # dangling edges were offered too
+            stored=before[counts.dataset]["stored"] + counts.inserted,
+        )
+        for counts in _store(linked, table, "graph_edges", types, dry_run)
+    ]
+
+
 def _store(
-    batch: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    table: KeyedTable,
-    store: str,
-    parts: Mapping[str, Column],
-    dry_run: bool,
+    merged: DataFrame, table: KeyedTable, store: str, parts: Mapping[str, Column], dry_run: bool
 ) -> list[LoadCounts]:
-    """Merge a batch with the stored rows of its keys, counting the outcomes in each of `parts`."""
-    outcome, stored, is_new = F.col("outcome"), table.read(), table.version() is None
-    counted = (outcome.isNotNull(), outcome == "inserted", outcome == "modified")
+    """Write the changes among merged rows, counting the outcomes in each of `parts` on the way."""
+    outcome, is_new = F.col("outcome"), table.version() is None
+    counted = (outcome.isNotNull(), outcome == "inserted", outcome == "modified", F.lit(True))
     tallies = [
         F.array(*(F.count_if(belongs & condition) for condition in counted)).alias(name)
         for name, belongs in parts.items()
     ]
-    sizes = (F.count_if(belongs).alias(name) for name, belongs in parts.items())
-    before = dict.fromkeys(parts, 0) if is_new else stored.agg(*sizes).first()
-
-    merged = combine(stored.join(batch, list(table.keys), "left_semi"), batch)
     if dry_run:
         counts = merged.agg(*tallies).first()
     else:
@@ -103,7 +121,4 @@ def _store(
             if any_changed:
                 table.upsert(changes)
         counts = observation.get
-    return [
-        LoadCounts(store, name, *counts[name], stored=before[name] + counts[name][1])
-        for name in parts
-    ]
+    return [LoadCounts(store, name, *counts[name]) for name in parts]

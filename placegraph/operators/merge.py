@@ -27,12 +27,13 @@ def patch_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
 
 def add_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """For tables whose columns are all keys: each row is stored once, however often it is given."""
+    """For tables whose columns are all keys: a row is stored once, whatever its `times_given`."""
     sides = stored.withColumn("_stored", F.lit(True)).unionByName(
         batch.withColumn("_stored", F.lit(False))
     )
     outcome = F.when(~F.bool_or("_stored"), "inserted").when(~F.bool_and("_stored"), "unchanged")
-    return sides.groupBy(*stored.columns).agg(outcome.alias("outcome"))
+    times_given = F.count_if(~F.col("_stored")).alias("times_given")
+    return sides.groupBy(*stored.columns).agg(outcome.alias("outcome"), times_given)
 
 
 def _merge(

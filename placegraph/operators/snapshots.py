@@ -42,8 +42,10 @@ def newest(bronze: DataFrame, span: Span | None = None) -> DataFrame:
     return rows_of(bronze, _date_per_town(bronze, F.max("snapshot_date")))
 
 
-def oldest(bronze: DataFrame) -> DataFrame:
+def oldest(bronze: DataFrame, span: Span | None = None) -> DataFrame:
     """All rows of each town's first snapshot."""
+    if span:
+        return rows_of(bronze, span.keys("oldest"), span.dates["oldest"])
     return rows_of(bronze, _date_per_town(bronze, F.min("snapshot_date")))
 
 

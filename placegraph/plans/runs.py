@@ -70,10 +70,11 @@ def transform_job(
 def load_job(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load each town's oldest snapshots, then its newest, and report what the second load did."""
     inputs, stores = InputTables(spark, data_dir), Stores(spark, scratch_path(spark, "stores"))
+    spans = for_each(spark, DATASETS, lambda name: snapshots.span_of(inputs.bronze(name)))
 
-    def prepare(choose: Callable[[DataFrame], DataFrame]) -> Lake:
+    def prepare(choose: Callable[[DataFrame, snapshots.Span], DataFrame]) -> Lake:
         lake = scratch_lake(spark)
-        raw = for_each(spark, DATASETS, lambda dataset: choose(inputs.bronze(dataset)))
+        raw = for_each(spark, DATASETS, lambda name: choose(inputs.bronze(name), spans[name]))
         clean.write_silver(raw, inputs, lake)
         transform.build_graph(lake)
         return lake

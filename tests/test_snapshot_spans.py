@@ -40,7 +40,7 @@ def test_ingest_and_clean_look_for_the_newest_dates_once(spark, small_dir, tmp_p
 
 
 @pytest.mark.parametrize("history", [ODD_ROWS, []])
-@pytest.mark.parametrize("choose", [snapshots.newest])
+@pytest.mark.parametrize("choose", [snapshots.newest, snapshots.oldest])
 def test_a_span_chooses_the_same_rows(spark, choose, history):
     bronze = frame(spark, HISTORY, history)
     chosen = choose(bronze, snapshots.span_of(bronze))

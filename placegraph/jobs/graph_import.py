graph_folder_import: merge all export dates in one pass

Symptom: Importing 5 MB of exports shuffled 285 MB.
Evidence: Every export date shuffled the stored nodes and edges again, and nodes travelled as one row per property. Shuffle was 285 MB written and 294 MB read in 74 stages, 172 MB of it in the node merges; 3,553,014 rows were read and the largest task held 172 MB.
Fix: Merge a folder's dates together, nodes before edges. Drop overridden records before the shuffle, send the rest whole, and check each edge once with the set of its dates. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1228 -> 905 s, shuffle 3.24 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.38 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 440 -> 168 MB; at 6 GB of input CPU 4256 -> 3056 s, shuffle 19.33 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.31 GB, longest task 72 -> 88 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1497 -> 898 s, shuffle 3.24 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.39 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 440 -> 168 MB.

@@ -10,7 +10,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placegraph import schemas
@@ -104,12 +104,16 @@ class GraphStore:
 @releases_stages
 def import_folder(folder: str, store: GraphStore) -> int:
     """Import the node and edge files under a path; see `graph_folders` for its layout."""
-    return import_files(graph_folders.read(store.spark, folder), store)
+    return import_files(graph_folders.read(store.spark, folder), store, date_by_date=False)
 
 
 @releases_stages
-def import_files(files: DataFrame, store: GraphStore) -> int:
-    """Import those files that have not gone in yet, whatever their date; return their number."""
+def import_files(files: DataFrame, store: GraphStore, date_by_date: bool = True) -> int:
+    """Import those files that have not gone in yet, whatever their date; return their number.
+
+    `date_by_date` writes a version of the tables for each export date, and so goes through the
+    store once per date. Without it, all dates share one merge. The store ends up the same.
+    """
     ledger = store.imported_files
     parsers = {"nodes": graph_files.node_values, "edges": graph_files.edge_records}
     waiting, counts = stage_measuring(
@@ -123,16 +127,18 @@ def import_files(files: DataFrame, store: GraphStore) -> int:
         lambda kind: stage_by_date(parsers[kind](waiting), "export_date"),
     )
 
-    def offered(kind: str, day: date) -> DataFrame:
+    def offered(kind: str, first: date, last: date) -> DataFrame:
         records = parsed[kind][0] if kind in parsed else parsers[kind](waiting.limit(0))
-        return graph_files.usable(records).where(F.col("export_date") == day)
+        return graph_files.usable(records).where(F.col("export_date").between(first, last))
 
-    for day in sorted({day for _, days in parsed.values() for day in days}):
+    days = sorted({day for _, days in parsed.values() for day in days})
+    periods = [(days[0], days[-1])] if days and not date_by_date else [(day, day) for day in days]
+    for period in periods:
         if "nodes" in parsed:
-            _merge_nodes(offered("nodes", day), store.node_table)
+            _merge_nodes(offered("nodes", *period), store.node_table)
         if "edges" in parsed or store.edge_table.version() is not None:
-            _merge_edges(offered("edges", day), store)
-        log.info("Merged the files exported on %s", day)
+            _merge_edges(offered("edges", *period), store)
+        log.info("Merged the files exported from %s to %s", *period)
     if parsed:
         problems = graph_files.problems(*(records for records, _ in parsed.values()))
         store.skipped.upsert(problems.fillna({"position": 0}))
@@ -142,31 +148,48 @@ def import_files(files: DataFrame, store: GraphStore) -> int:
 
 
 def _merge_nodes(records: DataFrame, table: KeyedTable) -> None:
-    stored = table.read().join(records, NODE_KEY, "left_semi")
-    values = union_all(
-        rows.select("*", F.inline_outer("given")).select(*NODE_KEY, "first_loaded", *_VALUE)
-        for rows in (stored, records.withColumn("first_loaded", F.col("export_date")))
-    )
+    arrivals = records.groupBy(*NODE_KEY).agg(F.min("export_date").alias("first_loaded"))
+    stored = table.read().join(arrivals, NODE_KEY, "left_semi")
+    # Few records are left of any node, so they travel whole and are taken apart where they meet.
+    nodes = union_all([stored, arrivals, _not_overridden(records)]).repartition(*NODE_KEY)
+    values = nodes.select(*NODE_KEY, "first_loaded", F.explode_outer("given").alias("one"))
     first_loaded = F.min("first_loaded").alias("first_loaded")
-    given = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), F.col("last"))))
     merged = (
-        values.groupBy(*NODE_KEY, "name", "fits")
-        .agg(first_loaded, F.max(F.struct(*_VALUE)).alias("last"))
+        values.groupBy(*NODE_KEY, "one.name", "one.fits")
+        .agg(first_loaded, F.max("one").alias("last"))
         .groupBy(*NODE_KEY)
-        .agg(first_loaded, given.alias("given"))
+        .agg(first_loaded, F.sort_array(F.collect_list("last")).alias("given"))
     )
     table.upsert(merged)
 
 
+def _not_overridden(records: DataFrame) -> DataFrame:
+    """What is `given` by the last of a node's records that give the same properties.
+
+    Spark drops the earlier ones within each task too, so an often repeated node crowds no task.
+    """
+    order = ("export_date", "file_id", "position")
+    alike = Window.partitionBy(*NODE_KEY, "name", "fits").orderBy(*map(F.desc, order))
+
+    def with_origin(one: Column) -> Column:
+        return F.struct(*(name if name in order else one[name].alias(name) for name in _VALUE))
+
+    given = F.transform(F.arrays_zip("name", "fits", "value"), with_origin)
+    return (
+        records.select(*NODE_KEY, *order, "given.name", "given.fits", "given.value")
+        .withColumn("rank", F.rank().over(alike))
+        .where(F.col("rank") == 1)
+        .select(*NODE_KEY, given.alias("given"))
+    )
+
+
 def _merge_edges(records: DataFrame, store: GraphStore) -> None:
     """Check the offered edges, and again those that have dangled, against the stored nodes."""
     table = store.edge_table
-    offered = records.select(*EDGE_KEY, "export_date").dropna().distinct()
-    stored, has_dangled = table.read(), F.size("dangling_on") > 0
-    open_edges = stored.where(has_dangled).unionByName(
-        stored.where(~has_dangled).join(offered, EDGE_KEY, "left_semi")
-    )
-    edges = open_edges.join(offered, EDGE_KEY, "full")
+    offers = records.select(*EDGE_KEY, "export_date").dropna()
+    offered = offers.groupBy(*EDGE_KEY).agg(F.collect_set("export_date").alias("offered_on"))
+    is_open = F.col("offered_on").isNotNull() | (F.size("dangling_on") > 0)
+    edges = table.read().join(offered, EDGE_KEY, "full").where(is_open)
     ids = store.node_table.read().groupBy("id").agg(F.min("first_loaded"))
     for end in ("from", "to"):
         edges = lookup_join(edges, ids.toDF(f"{end}_id", f"{end}_since"), [f"{end}_id"], "left")
@@ -174,8 +197,8 @@ def _merge_edges(records: DataFrame, store: GraphStore) -> None:
     def has_ends(day: Column) -> Column:
         return ((F.col("from_since") <= day) & (F.col("to_since") <= day)).eqNullSafe(True)
 
-    given_on = F.array_union(F.coalesce("dangling_on", F.array()), F.array("export_date"))
-    given_on = F.sort_array(F.array_compact(given_on))
+    days = (F.coalesce(name, F.array()) for name in ("dangling_on", "offered_on"))
+    given_on = F.sort_array(F.array_union(*days))
     checked = F.struct(
         F.least("first_loaded", F.array_min(F.filter(given_on, has_ends))).alias("first_loaded"),
         F.filter(given_on, lambda day: ~has_ends(day)).alias("dangling_on"),
